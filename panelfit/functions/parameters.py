@@ -34,10 +34,6 @@ def element_index(name: Column | str) -> Column:
     return F.nullif(F.regexp_extract(name, r"^[^.]*\.([0-9]+)\z", 1), F.lit("")).try_cast("int")
 
 
-def element_name(base: Column, index: Column) -> Column:
-    return F.concat(base, F.lit("."), index.cast("string"))
-
-
 def product_index(name: Column) -> Column:
     """Which product owns a name. Only the plain spelling counts: ``upc_trend.01`` is no product's."""
     digits = F.regexp_extract(name, r"^upc[^.]*\.([1-9][0-9]*)\z", 1)
