@@ -10,7 +10,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task code travels inside each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

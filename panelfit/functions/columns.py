@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, aligned by name, with nulls where a part lacks a column."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def require_columns(rows: DataFrame, table: str, required: Mapping[str, str]) -> None:
     """Raise one error that names every required column that is absent or of the wrong kind."""
     types = {field.name: field.dataType for field in rows.schema}

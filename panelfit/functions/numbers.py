@@ -43,6 +43,17 @@ def parse_whole_number(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast(kind)).when(exact % 1 == 0, exact.try_cast(kind))
 
 
+def parse_vector(texts: Column, kind: str) -> Column:
+    """An array of texts as numbers of ``kind``. If all are plain decimals, one cast replaces a test of each."""
+    joined, plain = F.array_join(texts, " "), texts.try_cast(f"array<{kind}>")
+    if kind == "double":
+        return F.when(joined.rlike(r"[^-0-9.\s]"), F.transform(texts, parse_number)).otherwise(
+            F.transform(plain, finite_or_null)
+        )
+    each = F.transform(texts, lambda text: parse_whole_number(text, kind))
+    return F.when(joined.rlike(r"[^-0-9\s]"), each).otherwise(plain)
+
+
 def to_cents(total: Column) -> Column:
     """A total at 2 decimals, so that the order of addition cannot tip it over a threshold."""
     return F.round(total, 2)

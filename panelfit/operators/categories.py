@@ -11,7 +11,6 @@ from panelfit.functions.columns import TEXT, WHOLE, require_columns
 from panelfit.functions.paths import group_file_stem
 from panelfit.operators.panel import GROUP, Sales, listed_products, rows_per_product
 from panelfit.operators.skew import number_rows
-from panelfit.session import checkpoint
 
 Renames = Sequence[tuple[str, str]]
 
@@ -44,9 +43,9 @@ def regroup(panel: DataFrame, renames: Renames) -> DataFrame:
 
 def list_categories(rows: DataFrame, *also: Column) -> DataFrame:
     """One row per category, numbered from 1 by its smallest ``upc_id`` in ``list_position``."""
-    categories = checkpoint(rows.groupBy("thg_category").agg(F.min("upc_id").alias("_first"), *also))
-    numbered = number_rows(categories.withColumn("_list", F.isnotnull("_first")), ["_list"], ["_first"], "_place")
-    return numbered.withColumn("list_position", F.col("_place").cast("int")).drop("_list", "_first", "_place")
+    categories = rows.groupBy("thg_category").agg(F.min("upc_id").alias("first_product"), *also)
+    numbered = number_rows(categories, [], ["first_product"], "list_position").drop("first_product")
+    return numbered.withColumn("list_position", F.col("list_position").cast("int"))
 
 
 def describe_regrouping(sales: Sales, renames: Renames) -> DataFrame:

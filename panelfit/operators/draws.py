@@ -65,7 +65,7 @@ class DrawFiles:
     @cached_property
     def heavy(self) -> HeavyGroups:
         """The files with more draws than one task should hold of a single parameter."""
-        return HeavyGroups.find(self._blocks, ["path"], F.col("n_draws"))
+        return HeavyGroups.find(self._blocks, "path", F.col("n_draws"))
 
     @cached_property
     def files(self) -> DataFrame:

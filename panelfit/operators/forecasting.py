@@ -22,6 +22,7 @@ from panelfit.session import checkpoint
 
 # A category's seasonal swing counts half when this many products have shown it.
 _SEASON_PRODUCTS = 20
+_RECENT_WEEKS = 8
 _LAST_WEEKS = 4
 
 
@@ -97,7 +98,7 @@ def delisting_risk(observations: DataFrame, cutoff: int) -> Learned:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """``auc``: the chance that a delisted product has a higher risk than another one, ties counting half."""
     levels = scored.groupBy("risk").agg(F.count_if("delisted").alias("gone"), F.count_if(~F.col("delisted")).alias("other"))
-    ranked = running_totals(levels.withColumn("all", F.isnotnull("risk")), ["all"], ["risk"], {"below": F.col("other")})
+    ranked = running_totals(levels, [], ["risk"], {"below": F.col("other")})
     wins = F.sum(F.col("gone") * (F.col("below") - F.col("other") / 2))
     auc = F.try_divide(F.try_divide(wins, F.sum("gone")), F.sum("other"))
     return ranked.agg(F.sum("gone").alias("n_delisted"), F.sum("other").alias("n_other"), auc.alias("auc"))
@@ -114,7 +115,12 @@ def _snapshots(observations: DataFrame, cutoff: int) -> DataFrame:
     def mean(name: str, weeks: int) -> Column:
         return F.avg(F.when(age.between(0, weeks - 1), F.col(name)))
 
-    level = F.median(F.when(age.between(0, 7), F.col("sales")))
+    def sales_at(ages: range) -> Column:
+        return F.array(*[F.max(F.when(age == at, F.col("sales"))) for at in ages])
+
+    n_recent = F.count_if(age.between(0, _RECENT_WEEKS - 1))
+    recent = F.sort_array(sales_at(range(_RECENT_WEEKS)), asc=False)
+    level = sum(F.get(recent, middle((n_recent - 1) / 2).cast("int")) for middle in (F.floor, F.ceil)) / 2
     signals = [
         *[mean("sales", weeks) - level for weeks in (1, 4, QUARTER, 2 * QUARTER, YEAR)],
         *[mean("reach", 1) - mean("reach", weeks) for weeks in (2, 4, 8, QUARTER, 2 * QUARTER, YEAR)],
@@ -134,7 +140,7 @@ def _snapshots(observations: DataFrame, cutoff: int) -> DataFrame:
             level.alias("level"),
             mean("sales", 1).alias("last"),
             F.array(*[_clip(signal, 1.5) for signal in signals]).alias("signals"),
-            F.array(*[F.max(F.when(age == -week, F.col("sales"))) for week in range(1, QUARTER + 1)]).alias("future"),
+            sales_at(range(-1, -QUARTER - 1, -1)).alias("future"),
         )
         .where(F.isnotnull("last"))
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfit.functions.columns import union_all
 from panelfit.functions.paths import (
     INPUT_SUFFIX,
     RESULT_SUFFIX,
@@ -64,7 +63,7 @@ def study_inventory(
         assigned.select(without_suffix(path, INPUT_SUFFIX).alias("group_name"), F.lit(True).alias("listed")),
     ]
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
+        union_all(sightings)
         .where(F.isnotnull("group_name"))
         .groupBy("group_name")
         .agg(

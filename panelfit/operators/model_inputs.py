@@ -67,7 +67,7 @@ def group_sizes(series: DataFrame) -> DataFrame:
 
 def slices_of_series(series: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """The inputs of ``product_series``: a slice per product, by ascending id, and a last one with the counts."""
-    heavy = HeavyGroups.find(series, ["path"], F.col("n_obs")) if heavy is None else heavy
+    heavy = HeavyGroups.find(series, "path", F.col("n_obs")) if heavy is None else heavy
     placed = running_totals(series, ["path"], ["upc_id"], {"index": F.lit(1), "through": F.col("n_obs")}, heavy)
     product_fields = {
         **{name: F.col("series")[name] for name in series.schema["series"].dataType.elementType.names},
@@ -84,7 +84,7 @@ def slices_of_series(series: DataFrame, heavy: HeavyGroups | None = None) -> Dat
 
 
 def heavy_inputs(slices: DataFrame) -> HeavyGroups:
-    return HeavyGroups.find(slices, ["path"], F.array_size("upc_id"))
+    return HeavyGroups.find(slices, "path", F.array_size("upc_id"))
 
 
 def input_observations(slices: DataFrame, fields: Sequence[str] = tuple(OBSERVATION_FIELDS)) -> DataFrame:

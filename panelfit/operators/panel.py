@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import NUMBER, TEXT, WHOLE, named, require_columns
 from panelfit.functions.numbers import is_above
+from panelfit.operators.skew import HeavyGroups
 from panelfit.settings import name_list
 
 # A group is the unit of fitting. One brand can be in several categories.
@@ -55,22 +56,28 @@ def is_valid(min_dollars: float = 0, min_units: float = 0, min_acv: float | Colu
     return identified & is_above("dollars", min_dollars) & is_above("units", min_units) & is_above("acv", min_acv)
 
 
-def join_keeping_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which a name that both sides have means the left side's column."""
-    taken = {name.lower() for name in left.columns}
-    added = [named(name) for name in right.columns if name.lower() not in taken]
-    return left.join(right.select(key, *added), key).select(*map(named, left.columns), *added)
+def heavy_products(observations: DataFrame) -> HeavyGroups:
+    return HeavyGroups.find(observations, "upc_id")
+
+
+def join_products(
+    observations: DataFrame, products: DataFrame, heavy: HeavyGroups | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join observations to one row per product, spreading heavy products. A shared name means the observation's."""
+    heavy, added = heavy_products(observations) if heavy is None else heavy, _new_columns(observations, products)
+    joined = heavy.join(observations, products.select("upc_id", *added), "obs_id", how)
+    return joined.select(*map(named, observations.columns), *added)
 
 
 def listed_products(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
-    """The products that have a listed brand, with that brand's columns; ``None`` takes any category."""
+    """The products that have a listed brand, with its other columns; ``None`` takes any category."""
     products = sales.products if categories is None else sales.products.where(in_categories(categories))
-    return join_keeping_left(products, sales.brands, "brand_id")
+    return products.join(sales.brands.select("brand_id", *_new_columns(products, sales.brands)), "brand_id")
 
 
 def join_panel(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
     """Every observation of a listed product and brand, unscreened, with the columns of all three tables."""
-    return join_keeping_left(sales.observations, listed_products(sales, categories), "upc_id")
+    return join_products(sales.observations, listed_products(sales, categories))
 
 
 def product_keys(products: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,3 +113,8 @@ def panel_counts(products: DataFrame) -> DataFrame:
 
 def sort_for_export(panel: DataFrame) -> DataFrame:
     return panel.orderBy("brand_id", "upc_id", "t")
+
+
+def _new_columns(left: DataFrame, right: DataFrame) -> list[Column]:
+    taken = {name.lower() for name in left.columns}
+    return [named(name) for name in right.columns if name.lower() not in taken]

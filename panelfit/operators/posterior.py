@@ -68,7 +68,7 @@ def category_growth(results: DrawFiles, slices: DataFrame) -> DataFrame:
         .groupBy("thg_category", "draw")
         .agg((F.sum("weighted") / F.max("dollars")).alias("value"))
     )
-    heavy = HeavyGroups.find(categories, ["thg_category"], F.col("n_draws"))
+    heavy = HeavyGroups.find(categories, "thg_category", F.col("n_draws"))
     found = intervals(draws, ["thg_category"], [_share_positive("p_growth")], heavy)
     return categories.join(found.select("thg_category", *STATISTICS, "p_growth"), "thg_category")
 

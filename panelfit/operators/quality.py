@@ -9,8 +9,9 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfit.functions.columns import named
 from panelfit.functions.numbers import finite_or_null, is_finite
-from panelfit.operators.panel import GROUP, MEASURES, Sales, listed_products, product_keys
+from panelfit.operators.panel import GROUP, MEASURES, Sales, heavy_products, join_products, listed_products, product_keys
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -35,12 +36,11 @@ def flag_problems(sales: Sales) -> DataFrame:
         "not_positive": reduce(or_, [is_finite(name) & (F.col(name) <= 0) for name in MEASURES]),
         "repeated_period": F.col("obs_id") > F.col("_first_id"),
     }
-    problems = F.array_compact(F.array(*[F.when(test, problem) for problem, test in tests.items()]))
-    return (
-        observations.join(products.drop("brand_id"), "upc_id", "left")
-        .join(repeated, ["upc_id", "t"], "left")
-        .select(observations["*"], problems.alias("problems"))
-    )
+    problems = F.array_remove(F.array(*[F.when(test, problem).otherwise("") for problem, test in tests.items()]), "")
+    heavy = heavy_products(observations)
+    known = heavy.join(observations, products.drop("brand_id"), "obs_id", "left")
+    known = heavy.join(known, repeated, "obs_id", "left", also_on=["t"])
+    return known.select(*map(named, observations.columns), problems.alias("problems"))
 
 
 def approx_panel_counts(sales: Sales) -> DataFrame:
@@ -49,9 +49,8 @@ def approx_panel_counts(sales: Sales) -> DataFrame:
     The observations are sketched once; subtotals merge the sketches instead of reading the rows again.
     """
     cells = (
-        sales.observations.select("upc_id", "t")
-        .dropna()
-        .join(product_keys(listed_products(sales), GROUP), "upc_id")
+        join_products(sales.observations.select("obs_id", "upc_id", "t"), product_keys(listed_products(sales), GROUP))
+        .where(F.isnotnull("t"))
         .groupBy("thg_category", "t")
         .agg(
             F.count("*").alias("n_obs"),
@@ -85,8 +84,8 @@ def approx_measure_quantiles(
         for name in MEASURES
     ]
     return (
-        observations.select("upc_id", *[finite_or_null(F.col(name).cast("double")).alias(name) for name in MEASURES])
-        .join(product_keys(products, ["thg_category"]), "upc_id")
+        join_products(observations.select("obs_id", "upc_id", *MEASURES), product_keys(products, ["thg_category"]))
+        .withColumns({name: finite_or_null(F.col(name).cast("double")) for name in MEASURES})
         .groupBy("thg_category")
         .agg(F.array(*profiles).alias("profiles"))
         .select("thg_category", F.inline("profiles"))

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.operators.skew import HeavyGroups, spread_running_totals
+from panelfit.operators.skew import HeavyGroups, broadcast_if_few, spread_running_totals
+from panelfit.session import checkpoint
 
 # The bounds of the credible interval that every summary reports.
 INTERVAL = {"low": 0.1, "high": 0.9}
@@ -27,9 +28,10 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with ``n_values``, the named quantiles of ``value`` and the aggregates in ``also``.
 
-    Null values are skipped; a group without values has null quantiles.
+    Null values are skipped; a group without values has null quantiles. Groups are measured by their first
+    key, unless ``heavy`` already says which are large.
     """
-    heavy = HeavyGroups.find(rows, keys) if heavy is None else heavy
+    heavy = HeavyGroups.find(rows, keys[0]) if heavy is None else heavy
     aggregates = [F.count(value).alias("n_values"), *also]
 
     in_order = F.sort_array(F.collect_list(value)).alias("_sorted")
@@ -42,9 +44,9 @@ def exact_quantiles(
         return light
 
     large = heavy.keep(rows)
-    totals = large.groupBy(*keys).agg(*aggregates)
-    found = _select_by_rank(large, totals.select(*keys, "n_values"), keys, value, quantiles)
-    return light.unionByName(totals.join(found, list(keys), "left"))
+    totals = checkpoint(large.groupBy(*keys).agg(*aggregates))
+    sizes = broadcast_if_few(totals.select(*keys, "n_values"), totals.count())
+    return light.unionByName(totals.join(_select_by_rank(large, sizes, keys, value, quantiles), list(keys), "left"))
 
 
 def intervals(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import random_stream, to_lists, to_vector
-from panelfit.operators.panel import GROUP, is_valid, product_keys, rows_per_product
+from panelfit.operators.panel import GROUP, is_valid, join_products, product_keys, rows_per_product
 from panelfit.operators.quantiles import INTERVAL, exact_quantiles
 from panelfit.operators.sales_history import Periods, dollars_in_two_years
 from panelfit.operators.skew import number_rows
@@ -33,7 +33,7 @@ def pick_pilot_groups(observations: DataFrame, products: DataFrame, one_in: int,
 
 def observations_of_groups(observations: DataFrame, products: DataFrame, groups: DataFrame) -> DataFrame:
     """All valid observations of ``groups``, with their group."""
-    return observations.where(is_valid()).join(product_keys(products, GROUP).join(groups, GROUP, "left_semi"), "upc_id")
+    return join_products(observations.where(is_valid()), product_keys(products, GROUP).join(groups, GROUP, "left_semi"))
 
 
 def bootstrap_growth(

@@ -81,6 +81,6 @@ def launch_curves(observations: DataFrame, products: DataFrame) -> DataFrame:
     categories = product_keys(products, ["thg_category"])
     keys, spread = ["time_since_start", "thg_category"], {"dollars_low": 0.1, "dollars_median": 0.5, "dollars_high": 0.9}
     weeks = launch_weeks(observations).join(categories, "upc_id")
-    heavy = HeavyGroups.find(categories, ["thg_category"])
+    heavy = HeavyGroups.find(categories, "thg_category")
     curves = exact_quantiles(weeks, keys, "dollars", spread, [F.avg("acv").alias("mean_acv")], heavy)
     return curves.select("thg_category", "time_since_start", F.col("n_values").alias("n_upcs"), "mean_acv", *spread)

@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelfit.session import BROADCAST_ROWS, GROUP_ROWS, checkpoint, task_count
 
+MAX_LISTED_KEYS = 100
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their measured ``count`` allows it."""
@@ -23,36 +25,61 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The keys of the groups that are too large for one task; false if there are none."""
+    """The values of the column ``key`` whose groups are too large for one task; false if there are none.
+
+    A few are ``listed`` in filters, which reach the scan. More than that are kept in a ``table`` and joined.
+    """
 
-    keys: DataFrame
-    count: int
+    key: str
+    listed: tuple = ()
+    table: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> HeavyGroups:
-        """Measure the groups of ``rows``, each row counting ``weight`` (default 1). Keys must not be null."""
-        sizes = rows.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
-        heavy = sizes.where(F.col("_size") > GROUP_ROWS.of(rows.sparkSession)).select(*keys)
-        count = heavy.count()
-        return cls(checkpoint(heavy) if count else heavy, count)
+    def find(cls, rows: DataFrame, key: str, weight: Column | None = None) -> HeavyGroups:
+        """Measure the groups of ``rows``, each row counting ``weight`` (default 1). A null key is no group."""
+        sizes = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
+        heavy = sizes.where(F.isnotnull(key) & (F.col("_size") > GROUP_ROWS.of(rows.sparkSession))).select(key)
+        first = heavy.orderBy(key).take(MAX_LISTED_KEYS + 1)
+        if len(first) <= MAX_LISTED_KEYS:
+            return cls(key, tuple(row[0] for row in first))
+        table = checkpoint(heavy)
+        return cls(key, table=broadcast_if_few(table, table.count()))
 
     def __bool__(self) -> bool:
-        return self.count > 0
+        return bool(self.listed) or self.table is not None
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that says whether a row's group is heavy."""
+        if self.table is None:
+            return rows.withColumn(name, F.isnotnull(self.key) & F.col(self.key).isin(*self.listed))
+        marked = rows.join(self.table.withColumn(name, F.lit(True)), self.key, "left")
+        return marked.withColumn(name, F.isnotnull(name))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of the heavy groups."""
-        return rows.join(broadcast_if_few(self.keys, self.count), self.keys.columns, "left_semi")
+        return self.mark(rows, "_heavy").where("_heavy").drop("_heavy")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows of all other groups."""
-        return rows.join(broadcast_if_few(self.keys, self.count), self.keys.columns, "left_anti") if self else rows
-
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a column that says whether a row's group is heavy."""
-        if not self:
-            return rows.withColumn(name, F.lit(False))
-        marks = broadcast_if_few(self.keys.withColumn(name, F.lit(True)), self.count)
-        return rows.join(marks, self.keys.columns, "left").withColumn(name, F.col(name).isNotNull())
+        return self.mark(rows, "_heavy").where(~F.col("_heavy")).drop("_heavy") if self else rows
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left join on the key, salted where it is heavy.
+
+        Such rows are dealt over all tasks by the column ``spread_by``, and their rows of ``lookup`` are copied
+        to each. Rows with a null key, which a left join keeps, are dealt out too.
+        """
+        keys, salts = [self.key, *also_on], task_count(rows.sparkSession)
+        if how == "inner" and not self:
+            return rows.join(lookup, keys)
+        is_dealt = F.col("_heavy") | F.isnull(self.key)
+        salt = F.when(is_dealt, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_heavy"), salts - 1).otherwise(0)))
+        left = self.mark(rows, "_heavy").withColumn("_salt", salt).drop("_heavy")
+        right = self.mark(lookup, "_heavy").withColumn("_salt", every_salt).drop("_heavy")
+        return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def running_totals(
@@ -64,10 +91,12 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named weight, its sum over the group's rows up to and including this one.
 
-    ``order`` must be unique within a group. Pass ``heavy`` if the groups, or coarser ones that
-    contain them, have been measured already.
+    ``order`` must be unique within a group. Without ``keys`` all rows are one group. Groups are measured by
+    their first key, unless ``heavy`` already says which are large.
     """
-    heavy = HeavyGroups.find(rows, keys) if heavy is None else heavy
+    if not keys:
+        return spread_running_totals(rows, keys, order, weights)
+    heavy = HeavyGroups.find(rows, keys[0]) if heavy is None else heavy
     light = heavy.drop(rows).withColumns({name: F.sum(w).over(_so_far(keys, order)) for name, w in weights.items()})
     return light.unionByName(spread_running_totals(heavy.keep(rows), keys, order, weights)) if heavy else light
 
@@ -83,18 +112,34 @@ def spread_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Mapping[str, Column]
 ) -> DataFrame:
     """Running totals of heavy groups: cut them into ranges, total each range, and add what came before."""
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    tasks = task_count(rows.sparkSession)
     # Range bounds are sampled, so both readers below must see one stored assignment.
-    ranged = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(rows.repartitionByRange(tasks, *keys, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(w).alias(name) for name, w in weights.items()])
-    earlier = [(F.sum(name).over(_so_far(keys, ["_range"])) - F.col(name)).alias(name) for name in weights]
+    earlier = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumns({name: F.sum(name).over(earlier) for name in weights})
+    # Only a range's first group can have begun earlier, so at most one row per task is left to broadcast.
+    carried = F.broadcast(carried.dropna(how="all", subset=list(weights)))
     within = _so_far([*keys, "_range"], order)
     return (
-        ranged.join(totals.select(*keys, "_range", *earlier), [*keys, "_range"])
-        .withColumns({name: F.col(name) + F.sum(w).over(within) for name, w in weights.items()})
+        ranged.join(carried, [*keys, "_range"], "left")
+        .withColumns({name: F.coalesce(name, F.lit(0)) + F.sum(w).over(within) for name, w in weights.items()})
         .drop("_range")
     )
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str]):
+def cut_at_multiples(parts: DataFrame, array: str, size: int) -> DataFrame:
+    """Cut parts of long vectors, each starting at ``offset``, so that none crosses a multiple of ``size``.
+
+    Adds ``stretch``, the multiple at or before the piece. An empty part stays as one empty piece.
+    """
+    offset = F.col("offset")
+    last = offset + F.greatest(F.size(array) - 1, F.lit(0))
+    start = F.greatest("stretch", "offset")
+    piece = F.slice(array, start - offset + 1, F.col("stretch") + size - start)
+    stretches = parts.withColumn("stretch", F.explode(F.sequence(offset - offset % size, last, F.lit(size))))
+    return stretches.withColumns({array: piece, "offset": start})
+
+
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

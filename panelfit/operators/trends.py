@@ -66,7 +66,7 @@ def robust_growth(observations: DataFrame, scale: float = 0.2, min_periods: int
     products = rows.groupBy("upc_id").agg(F.count("*").alias("n_rows"), F.min("t").alias("start"), _count_periods())
     eligible = checkpoint(products.where(F.col("n_periods") >= min_periods))
     level, slope = F.get("state", 0), F.get("state", 1)
-    return solve_groups(rows, eligible, ["upc_id"], RobustLine(scale)).select(
+    return solve_groups(rows, eligible, "upc_id", RobustLine(scale)).select(
         "upc_id",
         F.col("n_rows").alias("n_obs"),
         F.exp(level + slope * F.col("start")).alias("start_dollars"),
@@ -86,7 +86,7 @@ def pool_trends(observations: DataFrame, products: DataFrame, min_periods: int =
     brands = slopes.groupBy("brand_id").agg(F.count("*").alias("n_rows"))
     between, mean, own = F.get("state", 0), F.get("state", 1), F.col("slope")
     trends = {"own": own, "brand": mean, "pooled": mean + (own - mean) * between / (between + F.col("variance"))}
-    return slopes.join(solve_groups(slopes, brands, ["brand_id"], BetweenVariance()), "brand_id").select(
+    return slopes.join(solve_groups(slopes, brands, "brand_id", BetweenVariance()), "brand_id").select(
         "upc_id", "brand_id", *[F.exp(QUARTER * trend).alias(f"{name}_factor") for name, trend in trends.items()]
     )
 

@@ -83,14 +83,13 @@ def period_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upc_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product's longest run has enough dollars, units and periods."""
-    runs = screening.longest_runs(read_table(spark, data_dir, "obs_table"), SCREENING)
-    return screening.check_products(runs, SCREENING).drop("window_dollars")
+    return screening.check_products(read_table(spark, data_dir, "obs_table"), SCREENING).drop("run", "window_dollars")
 
 
 def brand_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each brand's surviving products sell enough in the evaluation window, and its name is allowed."""
     sales = read_sales(spark, data_dir)
-    products = screening.check_products(screening.longest_runs(sales.observations, SCREENING), SCREENING)
+    products = screening.check_products(sales.observations, SCREENING)
     return screening.check_brands(screening.surviving_products(products, sales, SCREENING), SCREENING)
 
 

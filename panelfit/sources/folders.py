@@ -79,9 +79,6 @@ class Folder:
         info = self._system.get_file_info(self._full(path))
         return info.size if info.is_file else None
 
-    def make(self) -> None:
-        self._system.create_dir(self._full(""))
-
     def open(self, path: str) -> pa.NativeFile:
         return self._system.open_input_file(self._full(path))
 

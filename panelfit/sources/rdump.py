@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.functions.numbers import parse_number, parse_whole_number
+from panelfit.functions.numbers import parse_vector
 from panelfit.operators.model_inputs import FIELDS, SCALAR_FIELDS, heavy_inputs
-from panelfit.operators.skew import HeavyGroups
-from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint
+from panelfit.operators.skew import HeavyGroups, cut_at_multiples
+from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, spread, task_count
 from panelfit.sources.text_files import read_chunks, write_files
 
 _ARROW = r"[ \t]*<-"
@@ -29,22 +29,21 @@ _CUT = "\x00"
 
 
 def parse_inputs(files: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
-    """Slices from a table of whole files, ``path`` and ``content``. Each file is parsed where it lies."""
-
-    def elements(name: str) -> Column:
-        found = F.regexp_extract_all("content", F.lit(f"{_LINE_START}{name}{_ARROW}{_VALUE}"), 1)
-        return F.get(F.transform(F.slice(found, -1, 1), _split_value), 0)
-
-    start = F.lit(0).cast("bigint")
-    typed = [_typed(elements(name), name) for name in fields]
-    return files.select("path", start.alias("obs_offset"), start.alias("upc_offset"), *typed)
+    """Slices from a table of whole files, ``path`` and ``content``. A very long one is parsed by many tasks."""
+    step = CHUNK_BYTES.of(files.sparkSession)
+    is_large = F.octet_length("content") > step
+    slices = _parse_whole(spread(files.where(~is_large), "path"), fields)
+    if files.where(is_large).isEmpty():
+        return slices
+    cut = F.posexplode(F.regexp_extract_all("content", F.lit(f"(?s).{{1,{step}}}+[^,]*+,?"), 0)).alias("chunk", "text")
+    chunks = files.where(is_large).select("path", cut).repartition(task_count(files.sparkSession), "path", "chunk")
+    return slices.unionByName(_parse_chunks(chunks, fields))
 
 
 def read_inputs(files: DataFrame, location: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Slices of the listed files. A file larger than a chunk is read and parsed by many tasks."""
     is_large = F.col("size") > CHUNK_BYTES.of(files.sparkSession)
-    small = read_chunks(files.where(~is_large), location, ",").withColumnRenamed("text", "content")
-    slices = parse_inputs(small, fields)
+    slices = _parse_whole(read_chunks(files.where(~is_large), location, ",").withColumn("content", F.col("text")), fields)
     if files.where(is_large).isEmpty():
         return slices
     return slices.unionByName(_parse_chunks(read_chunks(files.where(is_large), location, ","), fields))
@@ -84,10 +83,15 @@ def _split_value(value: Column) -> Column:
     )
 
 
-def _typed(elements: Column, name: str) -> Column:
-    kind = FIELDS[name]
-    parse = parse_number if kind == "double" else lambda text: parse_whole_number(text, kind)
-    return F.transform(elements, parse).alias(name)
+def _parse_whole(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    def vector(name: str) -> Column:
+        found = F.regexp_extract_all("content", F.lit(f"{_LINE_START}{name}{_ARROW}{_VALUE}"), 1)
+        # As one-element lists, the last value and its elements are each computed once however often they are used.
+        split = F.transform(F.slice(found, -1, 1), _split_value)
+        return F.get(F.transform(split, lambda texts: parse_vector(texts, FIELDS[name])), 0).alias(name)
+
+    start = F.lit(0).cast("bigint")
+    return files.select("path", start.alias("obs_offset"), start.alias("upc_offset"), *map(vector, fields))
 
 
 def _parse_chunks(chunks: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -95,14 +99,8 @@ def _parse_chunks(chunks: DataFrame, fields: Sequence[str]) -> DataFrame:
     parts = checkpoint(_vector_parts(chunks))
     placed = parts.join(_place_parts(parts.drop("elements"), fields), ["path", "chunk", "index"])
 
-    size = GROUP_ROWS.of(chunks.sparkSession)
-    last_element = F.col("offset") + F.greatest(F.col("size") - 1, F.lit(0))
-    starts = F.sequence(F.col("offset") - F.col("offset") % size, last_element, F.lit(size))
-    skip = F.greatest(F.col("obs_offset") - F.col("offset"), F.lit(0))
-    take = F.col("obs_offset") + size - F.col("offset") - skip
-    cut = placed.withColumn("obs_offset", F.explode(starts)).select(
-        "path", "obs_offset", "present", "field", "offset", F.slice("elements", skip + 1, take).alias("elements")
-    )
+    cut = cut_at_multiples(placed, "elements", GROUP_ROWS.of(chunks.sparkSession))
+    cut = cut.withColumnRenamed("stretch", "obs_offset")
     # A file in which nothing can be read still has its first slice.
     firsts = parts.where("chunk = 0 AND index = 0").select("path", F.lit(0).cast("bigint").alias("obs_offset"))
 
@@ -111,7 +109,7 @@ def _parse_chunks(chunks: DataFrame, fields: Sequence[str]) -> DataFrame:
         return F.when(F.bool_or(F.array_contains("present", name)), F.flatten(found["elements"])).alias(name)
 
     texts = cut.unionByName(firsts, allowMissingColumns=True).groupBy("path", "obs_offset").agg(*map(gather, fields))
-    typed = [_typed(F.col(name), name) for name in fields]
+    typed = [parse_vector(F.col(name), FIELDS[name]).alias(name) for name in fields]
     return texts.select("path", "obs_offset", F.col("obs_offset").alias("upc_offset"), *typed)
 
 

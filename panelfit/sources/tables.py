@@ -14,7 +14,6 @@ from panelfit.operators.chains import ChainFiles
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import FIELDS
 from panelfit.operators.panel import Sales
-from panelfit.session import spread
 from panelfit.sources.rdump import parse_inputs
 
 
@@ -33,7 +32,7 @@ def read_renames(spark: SparkSession, data_dir: str) -> Renames:
 
 def archived_inputs(spark: SparkSession, data_dir: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """The slices of ``input_files``, which has a row per input file: ``path`` and ``content``."""
-    return parse_inputs(spread(read_table(spark, data_dir, "input_files"), "path"), fields)
+    return parse_inputs(read_table(spark, data_dir, "input_files"), fields)
 
 
 def archived_results(spark: SparkSession, data_dir: str) -> DrawFiles:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfit.operators.skew import broadcast_if_few
-from panelfit.session import CHUNK_BYTES, checkpoint, task_count
+from panelfit.operators.skew import HeavyGroups, broadcast_if_few, spread_running_totals
+from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
 from panelfit.sources.folders import Folder
 
 _READ_AHEAD = 1 << 16
@@ -132,12 +132,29 @@ def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
             in_order.mapInArrow(join_segments, "path string").count()
 
 
-def write_list(lines: DataFrame, location: str, path: str, order: Sequence[str]) -> None:
-    """Write the column ``line`` as one text file, which is empty if there are no rows."""
-    pieces = lines.select(*order, F.concat("line", F.lit("\n")).alias("text"))
-    opening = lines.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("text"))
-    pieces = pieces.unionByName(opening, allowMissingColumns=True)
-    write_files(pieces.withColumns({"path": F.lit(path), "segment": F.lit(None)}), location, order)
+def write_lines(lines: DataFrame, location: str, order: Sequence[str]) -> None:
+    """As :func:`write_files` for short rows without a ``segment``: files are measured, and the long ones cut."""
+    lines = checkpoint(lines)
+    heavy = HeavyGroups.find(lines, "path")
+    pieces = heavy.drop(lines).withColumn("segment", F.lit(None))
+    if heavy:
+        numbered = spread_running_totals(heavy.keep(lines), ["path"], order, {"segment": F.lit(1)})
+        segment = F.expr(f"segment div {GROUP_ROWS.of(lines.sparkSession)}")
+        pieces = pieces.unionByName(numbered.withColumn("segment", segment))
+    write_files(pieces, location, order)
+
+
+def write_lists(spark: SparkSession, location: str, lists: Mapping[str, DataFrame]) -> None:
+    """Write a text file per path, with a line per row, or empty without rows.
+
+    Each DataFrame has the column ``line`` and is sorted by its ``place``, if it has one, and then by the line.
+    """
+    lines = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(lists))).alias("path"))
+    lines = lines.withColumns({"place": F.lit(None).cast("bigint"), "text": F.lit("")})
+    for path, rows in lists.items():
+        rows = rows.withColumns({"path": F.lit(path), "text": F.concat("line", F.lit("\n"))})
+        lines = lines.unionByName(rows, allowMissingColumns=True).select(*lines.columns)
+    write_lines(lines, location, ["place", "text"])
 
 
 def _record_start(source: pa.NativeFile, offset: int, size: int, separator: bytes) -> int:

@@ -11,6 +11,8 @@ from panelfit.session import checkpoint
 from panelfit.sources.folders import Folder
 from panelfit.sources.stored_tables import StoredTable
 
+Store = Callable[[DataFrame, int], None]
+
 _MEASURED = "upc_id bigint, t int, dollars double, units double, acv double, avgunitprice double, updated_at timestamp"
 
 OBSERVATION_SCHEMA = f"obs_id bigint, {_MEASURED}"
@@ -30,27 +32,28 @@ def arrivals(spark: SparkSession, location: str, schema: str, files_per_batch: i
     return reader.parquet(Folder(location).uri())
 
 
-def start(
-    stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], location: str, every: str | None
-) -> StreamingQuery:
+def start(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
     """Call ``store(rows, batch)`` for each batch: ``every`` so often, or if that is ``None`` until all is read.
 
     After a stop Spark replays the unfinished batch under the same number, which stored tables recognise.
     """
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        # The batch runs exactly once, so its state is saved even if the job then finds nothing to write.
-        store(checkpoint(rows.hint("rebalance")), batch)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     return writer.option("checkpointLocation", f"{Folder(location).uri()}/progress").start()
 
 
+def start_stateful(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
+    """As :func:`start`, for an aggregate or a deduplication; ``store`` gets the rows that are new or changed.
+
+    Each batch is run exactly once, so its state is saved however often, or whether, ``store`` reads it.
+    """
+    return start(stream, lambda rows, batch: store(checkpoint(rows.hint("rebalance")), batch), location, every)
+
+
 def keep_current(stream: DataFrame, table: str, key: list[str], location: str, every: str | None) -> StreamingQuery:
     """Upsert the rows that a streaming aggregate changes into the table ``table`` under ``location``."""
 
     def store(changed: DataFrame, batch: int) -> None:
         StoredTable(changed.sparkSession, f"{location}/{table}").upsert(changed, key, batch)
 
-    return start(stream, "update", store, location, every)
+    return start_stateful(stream, store, location, every)

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from panelfit.functions.numbers import fixed_point, is_above, to_cents
 from panelfit.operators.feed import change_status, judge_changes, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
-from panelfit.operators.runs import edges_of_counts, mark_runs
+from panelfit.operators.runs import describe_runs, edges_of_counts
 from panelfit.operators.sales_history import Periods
 from panelfit.operators.skew import broadcast_if_few
 from panelfit.session import checkpoint
 from panelfit.sources.stored_tables import StoredTable
-from panelfit.streaming.runner import keep_current, start
+from panelfit.streaming.runner import keep_current, start, start_stateful
 
 UNKNOWN_CATEGORY = "(unknown)"
 
+_RUN_EXTENT = ["first_t", "last_t", "n_periods"]
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -39,7 +40,7 @@ def ingest_feed(
         StoredTable(rows.sparkSession, f"{location}/accepted").append(rows.where(is_accepted), batch)
         StoredTable(rows.sparkSession, f"{location}/quarantine").append(rows.where(~is_accepted), batch)
 
-    return start(changes, "append", store, location, every)
+    return start_stateful(changes, store, location, every)
 
 
 def track_observations(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -81,19 +82,19 @@ def track_longest_runs(
         if table.exists():
             known = table.read().join(counts, "upc_id", "left_semi").select("upc_id", F.inline("periods"))
             counts = counts.unionByName(known).groupBy("upc_id", "t").agg(F.sum("n_rows").alias("n_rows"))
-        in_run = F.when(F.col("_is_longest"), F.col("t"))
-        runs = mark_runs(edges_of_counts(counts, F.col("n_rows"))).groupBy("upc_id")
-        described = runs.agg(
-            F.min(in_run).alias("first_t"),
-            F.max(in_run).alias("last_t"),
-            F.count(in_run).cast("int").alias("n_periods"),
-            (F.max("_run") + 1).alias("n_runs"),
-            (F.count(in_run) >= min_periods).alias("ready"),
-            F.collect_list(F.when(F.col("_earlier") == 0, F.struct("t", "n_rows"))).alias("periods"),
+        edges = edges_of_counts(counts).withColumn("obs_id", F.col("is_last").cast("int"))
+        periods = F.collect_list(F.when(~F.col("is_last"), F.struct("t", "n_rows"))).alias("periods")
+        longest = [F.max(F.when(F.col("is_longest"), F.col(name))).cast("int").alias(name) for name in _RUN_EXTENT]
+        products = describe_runs(edges, periods).groupBy("upc_id")
+        described = products.agg(
+            *longest,
+            (F.max("run_no") + 1).alias("n_runs"),
+            (F.max("n_periods") >= min_periods).alias("ready"),
+            F.flatten(F.collect_list("periods")).alias("periods"),
         )
         table.upsert(described, ["upc_id"], batch)
 
-    return start(observations.where(is_valid()).select("upc_id", "t"), "append", store, location, every)
+    return start(observations.where(is_valid()).select("upc_id", "t"), store, location, every)
 
 
 def track_brand_totals(
@@ -139,4 +140,4 @@ def track_brand_totals(
     opening = StoredTable(feed.sparkSession, f"{location}/brand_totals")
     if not opening.exists():
         opening.replace(judged(by_brand(contributions(sales.observations, 1))))
-    return start(latest_changes(feed), "update", store, location, every)
+    return start_stateful(latest_changes(feed), store, location, every)

@@ -12,12 +12,15 @@ from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of, grou
 from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line
 from panelfit.operators.run_log import ATTEMPT, attempt_status
 from panelfit.operators.summaries import STATISTICS, result_brands, summarize_brands
+from panelfit.session import checkpoint, task_count
 from panelfit.settings import Sampling
 from panelfit.sources.folders import Folder
 from panelfit.sources.rdump import read_inputs
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.text_files import read_lines
-from panelfit.streaming.runner import start
+from panelfit.streaming.runner import start, start_stateful
+
+_POSITION = ["pos", "path"]
 
 
 def track_attempts(
@@ -31,7 +34,7 @@ def track_attempts(
         ready.append(complete.join(ready.read(), ATTEMPT, "left_anti") if ready.exists() else complete, batch)
         attempts.upsert(changed, ATTEMPT, batch)
 
-    return start(attempt_status(reports, chains), "update", store, location, every)
+    return start_stateful(attempt_status(reports, chains), store, location, every)
 
 
 def track_chain_progress(
@@ -42,33 +45,18 @@ def track_chain_progress(
     Draw lines can arrive before their header, so the figures are kept by field position, in the table
     ``positions``, and get their names when the header is known. Position 0 records the closing line.
     """
-    line, is_header = F.col("line"), F.col("line").startswith(HEADER_START)
-    kinds = {"is_header": is_header, "is_draw": is_draw_line(line), "closes": line.startswith(CLOSING_START)}
-    value = F.when(F.col("is_draw"), parse_number(F.col("field")))
-    positions = (
-        lines.where(chain_of("path", chains).isNotNull())
-        .withColumns(kinds)
-        .where("is_header OR is_draw OR closes")
-        .select("path", "line_no", *kinds, F.posexplode(F.split("line", ",")).alias("index", "field"))
-        .withColumn("value", value)
-        .groupBy("path", F.when(F.col("closes"), 0).otherwise(F.col("index") + 1).alias("pos"))
-        .agg(
-            F.min(F.when(F.col("is_header"), F.struct("line_no", F.col("field").alias("name")))).alias("header"),
-            F.count("value").alias("n_values"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
 
-    def store(changed: DataFrame, batch: int) -> None:
-        spark = changed.sparkSession
-        known = StoredTable(spark, f"{location}/positions").upsert(changed, ["path", "pos"], batch).read()
-        touched = changed.select("path").distinct()
+    def store(arrived: DataFrame, batch: int) -> None:
+        positions = StoredTable(arrived.sparkSession, f"{location}/positions")
+        figures = checkpoint(_position_figures(arrived))
+        touched = figures.select("path").distinct()
+        if positions.exists():
+            figures = figures.unionByName(positions.read().join(figures, _POSITION, "left_semi"))
+        known = positions.upsert(_merge_figures(figures), _POSITION, batch).read()
         progress = _name_positions(known.join(touched, "path", "left_semi"), chains)
-        StoredTable(spark, f"{location}/chain_progress").upsert(progress, ["path"], batch, removed=touched)
+        StoredTable(arrived.sparkSession, f"{location}/chain_progress").upsert(progress, ["path"], batch, touched)
 
-    return start(positions, "update", store, location, every)
+    return start(lines.where(chain_of("path", chains).isNotNull()), store, location, every)
 
 
 def landed_files(spark: SparkSession, study: str, files_per_batch: int | None = None) -> DataFrame:
@@ -106,7 +94,36 @@ def summarize_landed_results(files: DataFrame, study: str, location: str, every:
         rows = summarize_brands(results, brands).select("path", "param", "thg_category", "brand_id", *STATISTICS)
         StoredTable(landed.sparkSession, f"{location}/summaries").append(rows, batch)
 
-    return start(pairs, "update", store, location, every)
+    return start_stateful(pairs, store, location, every)
+
+
+def _position_figures(lines: DataFrame) -> DataFrame:
+    """What some lines say about each position: a row of figures, a row per header, and one for a closing line."""
+    line, value = F.col("line"), F.col("value")
+    fields = F.posexplode(F.split(line, ",")).alias("index", "field")
+    pos = (F.col("index") + 1).alias("pos")
+    numbers = (
+        lines.where(is_draw_line(line))
+        .repartition(task_count(lines.sparkSession), "path", F.shiftright("line_no", 6))
+        .select("path", fields)
+        .select("path", pos, parse_number(F.col("field")).alias("value"))
+        .groupBy(*_POSITION)
+        .agg(
+            F.count(value).alias("n_values"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+    )
+    names = lines.where(line.startswith(HEADER_START)).select("path", "line_no", fields)
+    names = names.select("path", pos, F.struct("line_no", F.col("field").alias("name")).alias("header"))
+    closings = lines.where(line.startswith(CLOSING_START)).select("path", F.lit(0).alias("pos"))
+    return numbers.unionByName(names, allowMissingColumns=True).unionByName(closings, allowMissingColumns=True)
+
+
+def _merge_figures(figures: DataFrame) -> DataFrame:
+    merges = {"n_values": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max, "header": F.min}
+    return figures.groupBy(*_POSITION).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def _name_positions(positions: DataFrame, chains: int) -> DataFrame:
@@ -116,6 +133,7 @@ def _name_positions(positions: DataFrame, chains: int) -> DataFrame:
         positions.where(is_brand_name(F.col("header.name")))
         .join(files, "path")
         .where(F.col("header.line_no") == F.col("first"))
+        .withColumns({"n_values": F.coalesce("n_values", F.lit(0)), "mean": F.try_divide("total", "n_values")})
         .groupBy("path", "closed", F.col("header.name").alias("name"))
         .agg(F.min_by(F.struct("n_values", "mean", "min_value", "max_value"), "pos").alias("figures"))
         .withColumns({"group_name": group_of_chain("path"), "chain": chain_of("path", chains)})
