@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +29,17 @@ def cluster_shapes(shapes: DataFrame, k: int, seed: int, starts: int = 2) -> tup
     The best of several k-means runs is kept. Equal shapes share a cluster, and all clusters are used if there
     are enough distinct shapes.
     """
-    # K-means draws its start by position, so rows are put in an order that depends on their ids alone.
-    shapes = checkpoint(shapes.repartition(task_count(shapes.sparkSession), "upc_id").sortWithinPartitions("upc_id"))
-    assigned = shapes.withColumn("cluster", F.lit(1))
-    if not shapes.isEmpty():
-        points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        runs = [KMeans(k=k, seed=seed + start, tol=1e-3).fit(points) for start in range(starts)]
+    shapes = checkpoint(shapes)
+    # K-means draws its start by position, so the points are put in an order that depends on their values alone.
+    copies = shapes.groupBy("shape").agg(F.count("*").alias("copies"))
+    points = checkpoint(copies.repartition(task_count(shapes.sparkSession), "shape").sortWithinPartitions("shape"))
+    assigned, k = shapes.withColumn("cluster", F.lit(1)), min(k, points.count())
+    if k > 1:
+        kmeans = KMeans(featuresCol="shape", weightCol="copies", k=k, initSteps=k, tol=1e-3)
+        runs = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]
         best = min(runs, key=lambda run: float(f"{run.summary.trainingCost:.9g}"))
-        assigned = best.transform(points).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster"))
-        assigned = _fill_empty_clusters(checkpoint(assigned), k)
+        assigned = best.transform(shapes).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster"))
+        assigned = _fill_empty_clusters(assigned, k)
     means = _mean_shapes(assigned)
     return assigned.join(F.broadcast(means), "cluster").select(*assigned.columns, _distance().alias("distance")), means
 

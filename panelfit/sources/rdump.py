@@ -23,7 +23,7 @@ _ARROW = r"[ \t]*<-"
 _VALUE = rf"\s*+(c\([^()]*+\)|(?!c\(|[\w.]+{_ARROW})[^\n]+)"
 _LINE_START = r"(?md)^"
 
-# What is put around a chunk to make it a well-formed text of its own. No real field has this name.
+# A chunk is made a well-formed text of its own by this field name, and by this element at each cut.
 _CONTINUED = ".continued"
 _CUT = "\x00"
 
@@ -115,8 +115,9 @@ def _parse_chunks(chunks: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _vector_parts(chunks: DataFrame) -> DataFrame:
     """The fields of each chunk. The first may continue an earlier vector, and the last may be ``open``."""
-    opening = F.when(F.col("chunk") > 0, f"{_CONTINUED} <- c(").otherwise("")
+    opening = F.when(F.col("chunk") > 0, f"{_CONTINUED} <- c({_CUT},").otherwise("")
     closing = F.when(F.col("text").endswith(","), f"{_CUT})").otherwise("")
+    n_leading = ((F.col("chunk") > 0) & (F.col("index") == 0)).cast("int")
     found = F.regexp_extract_all(F.concat(opening, "text", closing), F.lit(rf"{_LINE_START}[\w.]+{_ARROW}{_VALUE}"), 0)
     return (
         chunks.where(F.col("text") != "")
@@ -130,8 +131,8 @@ def _vector_parts(chunks: DataFrame) -> DataFrame:
             (F.col("value").startswith("c(") & F.col("value").endswith(f"{_CUT})")).alias("open"),
             _split_value(F.col("value")).alias("elements"),
         )
-        .withColumn("size", F.array_size("elements") - F.col("open").cast("int"))
-        .withColumn("elements", F.slice("elements", 1, F.col("size")))
+        .withColumn("size", F.array_size("elements") - F.col("open").cast("int") - n_leading)
+        .withColumn("elements", F.slice("elements", n_leading + 1, F.col("size")))
     )
 
 

@@ -11,7 +11,7 @@ from panelfit.functions.parameters import is_brand_name
 from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of, group_of_chain, without_suffix
 from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line
 from panelfit.operators.run_log import ATTEMPT, attempt_status
-from panelfit.operators.summaries import STATISTICS, result_brands, summarize_brands
+from panelfit.operators.summaries import result_brands, summarize_brands
 from panelfit.session import checkpoint, task_count
 from panelfit.settings import Sampling
 from panelfit.sources.folders import Folder
@@ -20,6 +20,8 @@ from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.text_files import read_lines
 from panelfit.streaming.runner import start, start_stateful
 
+SUMMARY_SCHEMA = "path string, param string, thg_category string, brand_id bigint, low double, mean double, high double"
+
 _POSITION = ["pos", "path"]
 
 
@@ -88,11 +90,15 @@ def summarize_landed_results(files: DataFrame, study: str, location: str, every:
     group = F.coalesce(*[without_suffix(path, suffix) for suffix in kinds.values()])
     pairs = files.withColumn("group_name", group).dropna().groupBy("group_name").agg(*seen).dropna()
 
+    summaries = StoredTable(files.sparkSession, f"{location}/summaries")
+    no_rows = files.sparkSession.createDataFrame([], SUMMARY_SCHEMA).limit(0)
+    if not summaries.exists():
+        summaries.replace(no_rows)
+
     def store(landed: DataFrame, batch: int) -> None:
         results = DrawFiles(read_lines(landed.select("result.*"), study))
         brands = result_brands(results, read_inputs(landed.select("input.*"), study, ["brand_id"]))
-        rows = summarize_brands(results, brands).select("path", "param", "thg_category", "brand_id", *STATISTICS)
-        StoredTable(landed.sparkSession, f"{location}/summaries").append(rows, batch)
+        summaries.append(summarize_brands(results, brands).select(*no_rows.columns), batch)
 
     return start_stateful(pairs, store, location, every)
 
