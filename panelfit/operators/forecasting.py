@@ -53,13 +53,14 @@ def forecast_dollars(observations: DataFrame, products: DataFrame, cutoff: int)
         (F.sum("label") / (F.count("label") + _SEASON_PRODUCTS)).alias("season")
     )
     distance = (F.col("ahead") + 1) / QUARTER
-    signals = F.concat("signals", F.transform("signals", lambda signal: signal * distance))
-    features = array_to_vector(F.concat(signals, F.array(distance, F.coalesce("season", F.lit(0)))))
+    signals = [F.col("signals")[name] for name in cases.select("signals.*").columns]
+    features = F.array(*signals, *[signal * distance for signal in signals], distance, F.coalesce("season", F.lit(0)))
     cases = cases.join(seasons, ["category", "origin", "ahead"], "left").withColumn("features", features)
 
-    training = checkpoint(cases.select("features", "label").dropna())
+    as_vector = {"features": array_to_vector(F.col("features"))}
+    training = checkpoint(cases.select("features", "label").dropna()).withColumns(as_vector)
     model = None if training.isEmpty() else LinearRegression(solver="normal", regParam=0.002).fit(training)
-    current = cases.where(F.col("origin") == cutoff)
+    current = cases.where(F.col("origin") == cutoff).withColumns(as_vector)
     current = model.transform(current) if model else current.withColumn("prediction", F.lit(0.0))
     actual = _held_out(observations, cutoff).select("upc_id", "t", F.col("dollars").alias("actual"))
     scored = checkpoint(
@@ -79,9 +80,8 @@ def delisting_risk(observations: DataFrame, cutoff: int) -> Learned:
     """For products selling at ``cutoff``: the ``risk`` of no sales in the last four weeks of the next quarter,
     and whether they were then ``delisted``. A logistic regression reads it from the same momentum signals."""
     is_gone = F.forall(F.slice("future", -_LAST_WEEKS, _LAST_WEEKS), F.isnull)
-    cases = _snapshots(observations, cutoff).select(
-        "upc_id", "origin", array_to_vector(F.col("signals")).alias("features"), is_gone.cast("double").alias("label")
-    )
+    features = array_to_vector(F.expr("array(signals.*)"))
+    cases = _snapshots(observations, cutoff).withColumns({"features": features, "label": is_gone.cast("double")})
     training, current = cases.where(F.col("origin") < cutoff), cases.where(F.col("origin") == cutoff)
     rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
@@ -121,13 +121,14 @@ def _snapshots(observations: DataFrame, cutoff: int) -> DataFrame:
     n_recent = F.count_if(age.between(0, _RECENT_WEEKS - 1))
     recent = F.sort_array(sales_at(range(_RECENT_WEEKS)), asc=False)
     level = sum(F.get(recent, middle((n_recent - 1) / 2).cast("int")) for middle in (F.floor, F.ceil)) / 2
-    signals = [
-        *[mean("sales", weeks) - level for weeks in (1, 4, QUARTER, 2 * QUARTER, YEAR)],
-        *[mean("reach", 1) - mean("reach", weeks) for weeks in (2, 4, 8, QUARTER, 2 * QUARTER, YEAR)],
-        *[mean("price", weeks) - mean("price", 2 * QUARTER) for weeks in (1, 4)],
-        mean("reach", 1) - F.max(F.when(age.between(0, 2 * QUARTER - 1), F.col("reach"))),
-        1 - F.count_if(age.between(0, QUARTER - 1)) / QUARTER,
-    ]
+    spans, half_year, reach = (4, QUARTER, 2 * QUARTER, YEAR), 2 * QUARTER, mean("reach", 1)
+    signals = {
+        **{f"sales_{weeks}": mean("sales", weeks) - level for weeks in (1, *spans)},
+        **{f"reach_{weeks}": reach - mean("reach", weeks) for weeks in (2, _RECENT_WEEKS, *spans)},
+        **{f"price_{weeks}": mean("price", weeks) - mean("price", half_year) for weeks in (1, 4)},
+        "reach_from_peak": reach - F.max(F.when(age.between(0, half_year - 1), F.col("reach"))),
+        "weeks_missed": 1 - F.count_if(age.between(0, QUARTER - 1)) / QUARTER,
+    }
     next_origin = F.col("t") + F.pmod(cutoff - F.col("t").cast("bigint"), F.lit(QUARTER))
     return checkpoint(
         weekly_sales(observations.where(F.col("t") <= cutoff))
@@ -139,7 +140,7 @@ def _snapshots(observations: DataFrame, cutoff: int) -> DataFrame:
         .agg(
             level.alias("level"),
             mean("sales", 1).alias("last"),
-            F.array(*[_clip(signal, 1.5) for signal in signals]).alias("signals"),
+            F.struct(*[_clip(signal, 1.5).alias(name) for name, signal in signals.items()]).alias("signals"),
             sales_at(range(-1, -QUARTER - 1, -1)).alias("future"),
         )
         .where(F.isnotnull("last"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,12 @@ def cluster_shapes(shapes: DataFrame, k: int, seed: int, starts: int = 2) -> tup
     points = checkpoint(copies.repartition(task_count(shapes.sparkSession), "shape").sortWithinPartitions("shape"))
     assigned, k = shapes.withColumn("cluster", F.lit(1)), min(k, points.count())
     if k > 1:
-        kmeans = KMeans(featuresCol="shape", weightCol="copies", k=k, initSteps=k, tol=1e-3)
-        runs = [kmeans.setSeed(seed + start).fit(points) for start in range(starts)]
+        kmeans = KMeans(weightCol="copies", k=k, initSteps=k, tol=1e-3)
+        features = {"features": array_to_vector(F.col("shape"))}
+        runs = [kmeans.setSeed(seed + start).fit(points.withColumns(features)) for start in range(starts)]
         best = min(runs, key=lambda run: float(f"{run.summary.trainingCost:.9g}"))
-        assigned = best.transform(shapes).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster"))
-        assigned = _fill_empty_clusters(assigned, k)
+        predicted = best.transform(shapes.withColumns(features))
+        assigned = _fill_empty_clusters(predicted.select(*shapes.columns, F.expr("prediction + 1 AS cluster")), k)
     means = _mean_shapes(assigned)
     return assigned.join(F.broadcast(means), "cluster").select(*assigned.columns, _distance().alias("distance")), means
 

@@ -18,6 +18,9 @@ SESSION_OPTIONS = {
     # Split a hot join key even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries. These let them share generated code and Python workers, and plan sooner.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,13 +36,13 @@ class Limit:
         return int(spark.conf.get(self.option, str(self.default)))
 
 
-GROUP_ROWS = Limit("spark.panelfit.groupRows", 200_000)
+GROUP_ROWS = Limit("spark.panelfit.groupRows", 50_000)
 """The most rows of one group that a task handles whole; larger groups are spread over tasks."""
 
 BROADCAST_ROWS = Limit("spark.panelfit.broadcastRows", 500_000)
 """The most rows of narrow keys that are broadcast; larger sides are joined by shuffle."""
 
-CHUNK_BYTES = Limit("spark.panelfit.chunkBytes", 16 << 20)
+CHUNK_BYTES = Limit("spark.panelfit.chunkBytes", 4 << 20)
 """Text files are read in byte ranges of this size."""
 
 
@@ -57,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="panelfit-")
     if not context.getCheckpointDir():
@@ -78,7 +81,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for when a step costs far more than the size of its input suggests."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    option, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(option, None) is None:
+        return cores
+    return max(int(spark.conf.get(option)), cores)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -96,3 +102,7 @@ def session_option(spark: SparkSession, option: str, value: str) -> Iterator[Non
         yield
     finally:
         spark.conf.set(option, previous)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -12,21 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfit.functions.columns import union_all
 from panelfit.functions.numbers import parse_vector
 from panelfit.operators.model_inputs import FIELDS, SCALAR_FIELDS, heavy_inputs
 from panelfit.operators.skew import HeavyGroups, cut_at_multiples
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, spread, task_count
 from panelfit.sources.text_files import read_chunks, write_files
 
-_ARROW = r"[ \t]*<-"
-# A closed vector, or else a bare value that is neither the start of a vector nor the next field.
-_VALUE = rf"\s*+(c\([^()]*+\)|(?!c\(|[\w.]+{_ARROW})[^\n]+)"
-_LINE_START = r"(?md)^"
+_OPENING = r"[\w.]+[ \t]*<-"
+# A name and a closed vector, or else a bare value that is neither the start of a vector nor the next field.
+_STATEMENT = rf"(?md)^{_OPENING}\s*+(?:c\([^()]*+\)|(?!c\(|{_OPENING})[^\n]+)"
 
 # A chunk is made a well-formed text of its own by this field name, and by this element at each cut.
 _CONTINUED = ".continued"
 _CUT = "\x00"
 
+# An offset beyond that of any element.
+_END = 1 << 40
+
 
 def parse_inputs(files: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Slices from a table of whole files, ``path`` and ``content``. A very long one is parsed by many tasks."""
@@ -35,15 +38,17 @@ def parse_inputs(files: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> Dat
     slices = _parse_whole(spread(files.where(~is_large), "path"), fields)
     if files.where(is_large).isEmpty():
         return slices
-    cut = F.posexplode(F.regexp_extract_all("content", F.lit(f"(?s).{{1,{step}}}+[^,]*+,?"), 0)).alias("chunk", "text")
-    chunks = files.where(is_large).select("path", cut).repartition(task_count(files.sparkSession), "path", "chunk")
+    up_to_a_comma = F.regexp_extract_all("content", F.lit(f"(?s).{{1,{step}}}+[^,]*+,?"), 0)
+    chunks = files.where(is_large).select("path", F.posexplode(up_to_a_comma).alias("chunk", "text"))
+    chunks = chunks.repartition(task_count(files.sparkSession), "path", "chunk")
     return slices.unionByName(_parse_chunks(chunks, fields))
 
 
 def read_inputs(files: DataFrame, location: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Slices of the listed files. A file larger than a chunk is read and parsed by many tasks."""
     is_large = F.col("size") > CHUNK_BYTES.of(files.sparkSession)
-    slices = _parse_whole(read_chunks(files.where(~is_large), location, ",").withColumn("content", F.col("text")), fields)
+    small = read_chunks(files.where(~is_large), location, ",")
+    slices = _parse_whole(small.withColumnRenamed("text", "content"), fields)
     if files.where(is_large).isEmpty():
         return slices
     return slices.unionByName(_parse_chunks(read_chunks(files.where(is_large), location, ","), fields))
@@ -52,26 +57,35 @@ def read_inputs(files: DataFrame, location: str, fields: Sequence[str] = tuple(F
 def write_inputs(slices: DataFrame, location: str, heavy: HeavyGroups | None = None) -> None:
     """Write each input at its ``path``. Whole numbers have no decimal point and missing ones are ``NaN``."""
     heavy = heavy_inputs(slices) if heavy is None else heavy
-    is_first, after_all = F.col("obs_offset") == 0, 1 << 40
-
-    def pieces(number: int, name: str) -> list[Column]:
-        values = F.array_join(F.col(name).cast("array<string>"), ", ", "NaN")
-        has_values = F.array_size(name) > 0
-        if name in SCALAR_FIELDS:
-            value = F.when(F.array_size(name) == 1, values).otherwise(F.concat(F.lit("c("), values, F.lit(")")))
-            texts = [(F.col("obs_offset"), F.when(has_values, F.concat(F.lit(f"{name} <- "), value, F.lit("\n"))))]
-        else:
-            lead = F.when(is_first, f"{name} <- c(").when(has_values, ", ")
-            closing = F.when(is_first & F.isnotnull(name), ")\n")
-            texts = [(F.col("obs_offset"), F.concat(lead, values)), (F.lit(after_all), closing)]
-        return [F.struct(F.lit(number).alias("field"), at.alias("at"), text.alias("text")) for at, text in texts]
-
-    present = [name for name in FIELDS if name in slices.columns]
-    all_pieces = F.array(*[piece for number, name in enumerate(present) for piece in pieces(number, name)])
-    stretch = F.expr(f"at div {GROUP_ROWS.of(slices.sparkSession)}")
-    segment = F.when(F.col("heavy"), F.col("field") * (2 * after_all) + stretch)
-    rendered = heavy.mark(slices, "heavy").select("path", "heavy", F.inline(all_pieces)).where(F.isnotnull("text"))
-    write_files(rendered.withColumn("segment", segment), location, ["field", "at"])
+    pieces = [
+        F.struct((number * 2 * _END + offset).alias("at"), text.alias("text"))
+        for number, name in enumerate(FIELDS)
+        for offset, text in _render(name)
+    ]
+    rendered = heavy.mark(slices, "heavy").select("path", "heavy", F.inline(F.array(*pieces))).dropna()
+    segment = F.when(F.col("heavy"), F.expr(f"at div {GROUP_ROWS.of(slices.sparkSession)}"))
+    write_files(rendered.withColumn("segment", segment), location, ["at"])
+
+
+def _render(name: str) -> list[tuple[Column, Column]]:
+    """The texts that a slice adds to a field, each with its place in the field; null where it adds none."""
+    values, size = F.array_join(F.col(name).cast("array<string>"), ", ", "NaN"), F.array_size(name)
+    offset = F.col("obs_offset")
+    if name in SCALAR_FIELDS:
+        value = F.when(size == 1, values).when(size > 1, F.concat(F.lit("c("), values, F.lit(")")))
+        return [(offset, F.concat(F.lit(f"{name} <- "), value, F.lit("\n")))]
+    lead = F.when(offset == 0, f"{name} <- c(").when(size > 0, ", ")
+    return [(offset, F.concat(lead, values)), (F.lit(_END), F.when((offset == 0) & F.isnotnull(name), ")\n"))]
+
+
+def _statements(text: Column) -> Column:
+    """The fields of a text, in order, as structs of ``name`` and the text of the ``value``."""
+
+    def take_apart(statement: Column) -> Column:
+        name = F.regexp_extract(statement, r"^[\w.]+", 0)
+        return F.struct(name.alias("name"), F.regexp_replace(statement, rf"^{_OPENING}\s*", "").alias("value"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(_STATEMENT), 0), take_apart)
 
 
 def _split_value(value: Column) -> Column:
@@ -85,51 +99,52 @@ def _split_value(value: Column) -> Column:
 
 def _parse_whole(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     def vector(name: str) -> Column:
-        found = F.regexp_extract_all("content", F.lit(f"{_LINE_START}{name}{_ARROW}{_VALUE}"), 1)
-        # As one-element lists, the last value and its elements are each computed once however often they are used.
-        split = F.transform(F.slice(found, -1, 1), _split_value)
-        return F.get(F.transform(split, lambda texts: parse_vector(texts, FIELDS[name])), 0).alias(name)
+        last = F.slice(F.filter("statements", lambda statement: statement["name"] == name), -1, 1)
+        # As one-element lists, the value and its elements are each computed once however often they are used.
+        texts = F.transform(last["value"], _split_value)
+        return F.get(F.transform(texts, lambda elements: parse_vector(elements, FIELDS[name])), 0).alias(name)
 
-    start = F.lit(0).cast("bigint")
-    return files.select("path", start.alias("obs_offset"), start.alias("upc_offset"), *map(vector, fields))
+    offsets = [F.lit(0).cast("bigint").alias(name) for name in ("obs_offset", "upc_offset")]
+    return files.withColumn("statements", _statements(F.col("content"))).select("path", *offsets, *map(vector, fields))
 
 
 def _parse_chunks(chunks: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Slices from chunks that were cut after commas, so mostly in the middle of vectors."""
-    parts = checkpoint(_vector_parts(chunks))
-    placed = parts.join(_place_parts(parts.drop("elements"), fields), ["path", "chunk", "index"])
-
-    cut = cut_at_multiples(placed, "elements", GROUP_ROWS.of(chunks.sparkSession))
-    cut = cut.withColumnRenamed("stretch", "obs_offset")
-    # A file in which nothing can be read still has its first slice.
-    firsts = parts.where("chunk = 0 AND index = 0").select("path", F.lit(0).cast("bigint").alias("obs_offset"))
 
     def gather(name: str) -> Column:
         found = F.sort_array(F.collect_list(F.when(F.col("field") == name, F.struct("offset", "elements"))))
         return F.when(F.bool_or(F.array_contains("present", name)), F.flatten(found["elements"])).alias(name)
 
-    texts = cut.unionByName(firsts, allowMissingColumns=True).groupBy("path", "obs_offset").agg(*map(gather, fields))
-    typed = [parse_vector(F.col(name), FIELDS[name]).alias(name) for name in fields]
-    return texts.select("path", "obs_offset", F.col("obs_offset").alias("upc_offset"), *typed)
+    parts = checkpoint(_vector_parts(chunks))
+    placed = parts.join(_place_parts(parts.drop("elements"), fields), ["path", "chunk", "index"])
+    cut = cut_at_multiples(placed, "elements", GROUP_ROWS.of(chunks.sparkSession))
+    # A file in which nothing can be read still has its first slice.
+    firsts = parts.where("chunk = 0 AND index = 0").select("path", F.lit(0).alias("stretch"))
+    offsets = [F.col("stretch").alias(name) for name in ("obs_offset", "upc_offset")]
+    return (
+        union_all([cut, firsts])
+        .repartition(task_count(chunks.sparkSession), "path", "stretch")
+        .groupBy("path", "stretch")
+        .agg(*map(gather, fields))
+        .select("path", *offsets, *[parse_vector(F.col(name), FIELDS[name]).alias(name) for name in fields])
+    )
 
 
 def _vector_parts(chunks: DataFrame) -> DataFrame:
     """The fields of each chunk. The first may continue an earlier vector, and the last may be ``open``."""
     opening = F.when(F.col("chunk") > 0, f"{_CONTINUED} <- c({_CUT},").otherwise("")
     closing = F.when(F.col("text").endswith(","), f"{_CUT})").otherwise("")
-    n_leading = ((F.col("chunk") > 0) & (F.col("index") == 0)).cast("int")
-    found = F.regexp_extract_all(F.concat(opening, "text", closing), F.lit(rf"{_LINE_START}[\w.]+{_ARROW}{_VALUE}"), 0)
+    value, n_leading = F.col("statement.value"), ((F.col("chunk") > 0) & (F.col("index") == 0)).cast("int")
     return (
         chunks.where(F.col("text") != "")
-        .select("path", "chunk", F.posexplode_outer(found).alias("index", "statement"))
-        .withColumn("value", F.regexp_replace("statement", rf"^[\w.]+{_ARROW}\s*", ""))
+        .select("*", F.posexplode_outer(_statements(F.concat(opening, "text", closing))).alias("index", "statement"))
         .select(
             "path",
             "chunk",
             F.coalesce("index", F.lit(0)).alias("index"),
-            F.regexp_extract("statement", r"^[\w.]+", 0).alias("name"),
-            (F.col("value").startswith("c(") & F.col("value").endswith(f"{_CUT})")).alias("open"),
-            _split_value(F.col("value")).alias("elements"),
+            "statement.name",
+            (value.startswith("c(") & value.endswith(f"{_CUT})")).alias("open"),
+            _split_value(value).alias("elements"),
         )
         .withColumn("size", F.array_size("elements") - F.col("open").cast("int") - n_leading)
         .withColumn("elements", F.slice("elements", n_leading + 1, F.col("size")))

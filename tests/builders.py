@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfit.operators.panel import Sales
+from panelfit.queries.files_sql import INPUTS
 from panelfit.queries.preparation_sql import IS_VALID
 from panelfit.sources.rdump import parse_inputs
 from tests.compare import run_sql
@@ -33,8 +34,14 @@ def make_sales(spark: SparkSession, rows: list[dict], products: list[tuple], bra
 
 def valid_rows(data_dir: str) -> pd.DataFrame:
     """The valid observations of a data folder, with their product's brand and category where it is listed."""
-    columns = "upc_id, t, dollars, acv, brand_id, thg_category"
-    return run_sql(f"SELECT {columns} FROM obs_table LEFT JOIN upc_table USING (upc_id) WHERE {IS_VALID}", data_dir).to_pandas()
+    rows = f"obs_table LEFT JOIN upc_table USING (upc_id) WHERE {IS_VALID}"
+    return run_sql(f"SELECT upc_id, t, dollars, acv, brand_id, thg_category FROM {rows}", data_dir).to_pandas()
+
+
+def fittable_inputs(data_dir: str) -> dict[str, pd.DataFrame]:
+    """The observations of each fittable input of a data folder, in file order."""
+    rows = run_sql(f"WITH {INPUTS} FROM observed SEMI JOIN fittable USING (path) ORDER BY pos", data_dir)
+    return dict(list(rows.to_pandas().groupby("path")))
 
 
 def write_tree(root: Path, files: dict[str, str]) -> str:

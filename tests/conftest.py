@@ -51,3 +51,12 @@ def either_limits(request: pytest.FixtureRequest) -> None:
     """Runs a test twice: with the usual limits and with small ones."""
     if request.param == "split":
         request.getfixturevalue("small_limits")
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """Runs a test twice: on the sample tables with the usual limits, and on the odd ones with small limits."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("small_limits")
+    return request.getfixturevalue("odd_dir")

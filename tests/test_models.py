@@ -1,6 +1,7 @@
 """The samplers against exact posteriors, and how fitting treats models that misbehave."""
 
 from dataclasses import replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,12 @@ from pyspark import TaskContext
 from panelfit.models import FunctionModel, HierarchicalGrowth, LinearGrowth, ProgramModel
 from panelfit.models.external import PYTHON, example_program
 from panelfit.operators.fitting import fit_groups, fit_until_converged, prepare_model, single_draws, summarize_draws
+from panelfit.queries import fitting
+from panelfit.queries.preparation_sql import MODEL_INPUTS
 from panelfit.session import session_option
 from panelfit.settings import Sampling
-from tests.builders import as_slices, growth_input, linear_posterior
+from tests.builders import as_slices, fittable_inputs, growth_input, linear_posterior
+from tests.compare import run_sql
 
 INPUTS = {"A/one row.R": growth_input([1]), "A/few.R": growth_input([30, 2, 12]), "B/blocks.R": growth_input([3] * 70)}
 SHORT = Sampling(chains=2, num_warmup=5, num_samples=10)
@@ -136,3 +140,37 @@ def test_only_groups_that_disagree_get_more_draws(spark):
     assert set(single_draws(result.draws).where("name = 'brand_x'").groupBy("path").count().collect()) == {
         (path, 2 * samples) for path, _, samples, _ in expected
     }
+
+
+def test_the_standard_study_matches_the_exact_posteriors(spark, tables):
+    groups = {(row["thg_category"], row["brand_id"]): row for row in run_sql(MODEL_INPUTS, tables).to_pylist()}
+    for category, brand, n_upc, n_obs, n_draws, *interval in fitting.run_growth_study(spark, tables).collect():
+        fields = groups.pop((category, brand))
+        exact = NormalDist(*linear_posterior(fields)["brand_growth"])
+        assert (n_upc, n_obs, n_draws) == (fields["n_upc"], fields["n_obs"], 4000)
+        assert interval == pytest.approx([exact.inv_cdf(q) for q in (0.1, 0.5, 0.9)], abs=0.15 * exact.stdev)
+    assert not groups
+
+
+def test_the_standard_hierarchical_fit_matches_brute_force(spark, odd_dir):
+    inputs = fittable_inputs(odd_dir)
+    exact = {(path, name): found for path in inputs for name, found in hierarchical_posterior(inputs[path]).items()}
+    for row in fitting.fit_hierarchical_growth(spark, odd_dir).collect():
+        mean, sd = exact.pop((row.path, row.name))
+        assert abs(row.mean - mean) < 0.08 * sd and 1.8 < (row.high - row.low) / sd < 2.8
+    assert not exact
+
+
+def test_the_standard_program_runs_account_for_every_input(spark, odd_dir):
+    inputs, paths = fittable_inputs(odd_dir), run_sql("FROM input_files", odd_dir)["path"].to_pylist()
+    statuses = {(path, "fitted" if path in inputs else "bad_input") for path in paths}
+    fitted = fitting.fit_user_model(spark, odd_dir).collect()
+    assert {(row.path, row.status) for row in fitted} == statuses
+    for row in (row for row in fitted if row.path in inputs):
+        mean, sd = linear_posterior(inputs[row.path])[row.name]
+        assert abs(row.mean - mean) < 0.2 * sd
+
+    grown = fitting.sample_until_converged(spark, odd_dir).collect()
+    assert {(row.path, row.status) for row in grown} == statuses
+    for row in (row for row in grown if row.path in inputs):
+        assert row.converged and row.max_rhat < 1.05 and row.n_draws == 8 * row.num_samples == 500 * 2**row.n_fits

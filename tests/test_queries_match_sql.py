@@ -48,14 +48,7 @@ STATEMENTS = {
     results.upc_trend_contrasts: results_sql.TREND_CONTRASTS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
-
-
-@each_query
-def test_on_odd_tables_with_large_groups_split(spark, odd_dir, small_limits, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, tables, query):
+    assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
