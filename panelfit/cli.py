@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelfit.config import DATABASE, StudyConfig
 from panelfit.plans.combine import combine_chain_files
-from panelfit.plans.fit import fit_assigned, refit_incomplete, resume_fitting
+from panelfit.plans.fit import fit_assigned, refit_incomplete, resume_fitting, stored_run_log
 from panelfit.plans.prepare import prepare_inputs, refresh_inputs
 from panelfit.plans.sales_data import merge_observations, pull_panel
 from panelfit.plans.study import run_study
@@ -37,6 +37,7 @@ ARGUMENTS = {
     "chains": {"help": "folder of raw chain files"},
     "output": {"help": "folder to write to"},
     "category": {"help": "only this category"},
+    "label": {"default": "", "help": "the category of results that lie directly in the folder"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
 }
 
@@ -69,7 +70,7 @@ def resume(spark: SparkSession, config: StudyConfig, folder: str, manifests: str
 
 def refit(spark: SparkSession, config: StudyConfig, folder: str) -> None:
     """Try again, under new seeds, the groups that the study's run log shows as incomplete."""
-    run_log = StoredTable(spark, f"{folder}/util/chain_runs").read()
+    run_log = stored_run_log(spark, folder).read()
     refit_incomplete(run_log, read_input_files(spark, folder), folder, config.model(), config.sampling())
 
 
@@ -78,9 +79,11 @@ def combine(spark: SparkSession, config: StudyConfig, chains: str, folder: str)
     combine_chain_files(spark, chains, folder, config.sampling().chains)
 
 
-def summarize(spark: SparkSession, config: StudyConfig, folder: str, output: str, category: str | None = None) -> None:
+def summarize(
+    spark: SparkSession, config: StudyConfig, folder: str, output: str, category: str | None = None, label: str = ""
+) -> None:
     """Reduce result files to a brand table and a product table per category."""
-    summarize_results(spark, folder, output, category)
+    summarize_results(spark, folder, output, category, label)
 
 
 def pull(spark: SparkSession, config: StudyConfig, output: str) -> None:

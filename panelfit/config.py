@@ -19,7 +19,12 @@ from panelfit.sources.database import Database, read_database_sales
 from panelfit.sources.folders import Folder
 from panelfit.sources.tables import read_renames, read_sales
 
-MODELS = {"linear": LinearGrowth, "hierarchical": HierarchicalGrowth, "program": ProgramModel, "example": example_program}
+MODELS = {
+    "linear": LinearGrowth,
+    "hierarchical": HierarchicalGrowth,
+    "program": ProgramModel,
+    "example": example_program,
+}
 SECTIONS = {"renames", "screening", "sampling", "model", "database"}
 
 # As the source of a job, this means the database of the settings and not a folder.

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+BATCH_BYTES = 4 << 20
+_ROW_BYTES = 256
+
 
 def to_vector(cell: pa.ListScalar) -> np.ndarray:
     """One list as an array; null elements of a double list become NaN."""
@@ -28,6 +31,19 @@ def to_lists(vectors: Sequence[np.ndarray] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema, size: Callable[[dict], int]) -> Iterator[pa.RecordBatch]:
+    """Rows as batches of a few megabytes, given the rough ``size`` in bytes of each one's large fields."""
+    held, held_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        held_bytes += _ROW_BYTES + size(row)
+        if held_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def stable_seed(*key: int | str) -> int:
     """A 128-bit seed that depends on ``key`` alone, not on the process, the partition or the task attempt."""
     return int.from_bytes(hashlib.blake2b("\0".join(map(str, key)).encode(), digest_size=16).digest(), "big")

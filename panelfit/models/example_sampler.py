@@ -49,7 +49,8 @@ def main():
             pull = xy - sum(level * x for level, (_, x, _) in zip(levels, sums))
             growth = normal(pull / xx, xx**-0.5)
             if step >= 0:
-                density = growth * (pull - growth * xx / 2) + sum(a * (y - a * n / 2) for a, (n, _, y) in zip(levels, sums))
+                density = growth * (pull - growth * xx / 2)
+                density += sum(a * (y - a * n / 2) for a, (n, _, y) in zip(levels, sums))
                 output.write(",".join([f"{value:.9g}" for value in (density, growth, *levels)]) + "\n")
         print(f"# Elapsed Time: {time.monotonic() - started:.3f} seconds", file=output)
 

@@ -6,8 +6,8 @@ to the header by position: absent ones are missing, surplus ones are ignored, an
 its first column. A field that is not a finite number is missing, which is null here.
 
 Spark's CSV reader would apply one header to all files, so they are handled as rows of
-``path, line_no, line``. Lines meet their header in blocks of 64, never file by file, so one file can be
-spread over any number of tasks.
+``path, line_no, line``. Lines meet their header in blocks of 64, or one by one if they are very wide, and
+never file by file. So a long or a wide file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from panelfit.functions.numbers import parse_number
 from panelfit.functions.parameters import base_name, element_index
 from panelfit.functions.paths import folder_of
 from panelfit.operators.skew import HeavyGroups, running_totals
-from panelfit.session import checkpoint, task_count
+from panelfit.session import CHUNK_BYTES, checkpoint, task_count
 
 NameTest = Callable[[Column], Column]
 
@@ -32,6 +32,7 @@ CLOSING_START = "# Elapsed"
 NOT_DRAW_STARTS = ("#", "l")
 
 _BLOCK = ["path", "block"]
+_NEVER_WIDE_BYTES = 200
 
 
 def is_draw_line(line: Column) -> Column:
@@ -54,13 +55,19 @@ class DrawFiles:
         line = F.col("line")
         marks = self.lines.select(
             "path",
-            F.shiftright("line_no", 6).alias("block"),
-            F.when(is_draw_line(line), _line_bit()).otherwise(0).alias("bit"),
+            _block_of_line().alias("block"),
+            F.when(is_draw_line(line), F.expr("shiftleft(1L, line_no & 63)")).otherwise(0).alias("bit"),
             F.when(line.startswith(HEADER_START), F.struct("line_no", "line")).alias("header"),
             line.startswith(CLOSING_START).alias("closed"),
+            _lane_of_line(self.lines).alias("lane"),
         )
-        outline = [F.bit_or("bit").alias("bits"), F.min("header").alias("header"), F.max("closed").alias("closed")]
-        return checkpoint(marks.groupBy(*_BLOCK).agg(*outline).withColumn("n_draws", F.bit_count("bits")))
+        outline = marks.groupBy(*_BLOCK).agg(
+            F.bit_or("bit").alias("bits"),
+            F.min("header").alias("header"),
+            F.max("closed").alias("closed"),
+            F.max("lane").alias("last_lane"),
+        )
+        return checkpoint(outline.withColumn("n_draws", F.bit_count("bits")))
 
     @cached_property
     def heavy(self) -> HeavyGroups:
@@ -89,19 +96,21 @@ class DrawFiles:
 
     def draw_lines(self, per_file: DataFrame, numbered: bool = False) -> DataFrame:
         """The draw lines of the files in ``per_file``, with its columns and, if ``numbered``, ``draw`` from 1."""
-        blocks = self._blocks.where(F.col("n_draws") > 0).select(*_BLOCK, "bits")
+        tasks, keys = task_count(self.lines.sparkSession), _BLOCK
+        blocks = self._blocks.where(F.col("n_draws") > 0).select(*_BLOCK, "bits", "last_lane")
+        has_wide_lines = not blocks.where(F.col("last_lane") > 0).isEmpty()
         if numbered:
             blocks = running_totals(blocks, ["path"], ["block"], {"through": F.bit_count("bits")}, self.heavy)
-        lines = (
-            self.lines.where(is_draw_line(F.col("line")))
-            .withColumn("block", F.shiftright("line_no", 6))
-            .repartition(task_count(self.lines.sparkSession), *_BLOCK)
-            .join(blocks.join(per_file, "path").hint("merge"), _BLOCK)
-        )
+        blocks = blocks.join(per_file, "path")
+        lines = self.lines.where(is_draw_line(F.col("line"))).withColumn("block", _block_of_line())
+        if has_wide_lines:
+            blocks = blocks.repartition(tasks, *_BLOCK).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
+            lines, keys = lines.withColumn("lane", _lane_of_line(lines)), [*_BLOCK, "lane"]
+        lines = lines.repartition(tasks, *keys).join(blocks.hint("merge"), keys)
         if numbered:
             from_here_on = F.bit_count(F.expr("shiftrightunsigned(bits, line_no & 63)"))
             lines = lines.withColumn("draw", (F.col("through") - from_here_on + 1).cast("int"))
-        return lines.drop("block", "bits", "through")
+        return lines.drop("block", "lane", "last_lane", "bits", "through")
 
     def read(self, layout: DataFrame, values: Mapping[str, str], numbered: bool = False) -> DataFrame:
         """A row for each row of ``layout`` and each draw line of its file.
@@ -110,7 +119,8 @@ class DrawFiles:
         """
         entry = F.struct(*[name for name in layout.columns if name != "path"])
         last_needed = F.max(F.greatest(F.lit(0), *values.values())).alias("last_needed")
-        lines = self.draw_lines(layout.groupBy("path").agg(F.collect_list(entry).alias("layout"), last_needed), numbered)
+        per_file = layout.groupBy("path").agg(F.collect_list(entry).alias("layout"), last_needed)
+        lines = self.draw_lines(per_file, numbered)
         kept = ["path", "line_no", *(["draw"] if numbered else [])]
         return (
             lines.select(*kept, "layout", F.split("line", ",", F.col("last_needed") + 1).alias("fields"))
@@ -119,10 +129,6 @@ class DrawFiles:
             .drop("fields")
         )
 
-    def values(self, wanted: NameTest | None = None, numbered: bool = False) -> DataFrame:
-        """The long form: ``path, line_no, name, pos, value`` for every draw line and wanted name."""
-        return self.read(self.columns(wanted), {"value": "pos"}, numbered)
-
 
 def long_draws(results: DrawFiles) -> DataFrame:
     """Every value of the result files, with its draw number, its category and its name taken apart."""
@@ -133,5 +139,16 @@ def long_draws(results: DrawFiles) -> DataFrame:
     return values.select("path", "draw", "name", "thg_category", "pos", "param", "idx", "value")
 
 
-def _line_bit() -> Column:
-    return F.expr("shiftleft(1L, line_no & 63)")
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal lines evenly over tasks, keeping neighbours together so that partial aggregates still combine them."""
+    return lines.repartition(task_count(lines.sparkSession), "path", _block_of_line(), _lane_of_line(lines))
+
+
+def _block_of_line() -> Column:
+    return F.shiftright("line_no", 6)
+
+
+def _lane_of_line(lines: DataFrame) -> Column:
+    """Within its block, a wide line has a lane of its own; the others share lane 0."""
+    is_wide = F.octet_length("line") > max(_NEVER_WIDE_BYTES, CHUNK_BYTES.of(lines.sparkSession) // 512)
+    return F.when(is_wide, F.col("line_no").bitwiseAND(63)).otherwise(0)

@@ -97,7 +97,9 @@ def delisting_risk(observations: DataFrame, cutoff: int) -> Learned:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """``auc``: the chance that a delisted product has a higher risk than another one, ties counting half."""
-    levels = scored.groupBy("risk").agg(F.count_if("delisted").alias("gone"), F.count_if(~F.col("delisted")).alias("other"))
+    levels = scored.groupBy("risk").agg(
+        F.count_if("delisted").alias("gone"), F.count_if(~F.col("delisted")).alias("other")
+    )
     ranked = running_totals(levels, [], ["risk"], {"below": F.col("other")})
     wins = F.sum(F.col("gone") * (F.col("below") - F.col("other") / 2))
     auc = F.try_divide(F.try_divide(wins, F.sum("gone")), F.sum("other"))

@@ -15,6 +15,8 @@ from panelfit.functions.paths import (
     stem_of,
     without_suffix,
 )
+from panelfit.operators.skew import HeavyGroups
+from panelfit.session import checkpoint
 from panelfit.settings import Sampling
 
 # Manifest lines of up to this many bytes are stray characters, not paths.
@@ -28,12 +30,14 @@ def assignments(manifest_lines: DataFrame) -> DataFrame:
 
 def describe_assignments(assigned: DataFrame, inputs: DataFrame) -> DataFrame:
     """Add each assignment's path parts, whether its input is among ``inputs``, and how often it is listed."""
+    assigned = checkpoint(assigned)
     paths = (
         assigned.groupBy("path")
         .agg(F.count("*").alias("times_listed"))
         .join(inputs.select("path", F.lit(True).alias("found")), "path", "left")
     )
-    return assigned.join(paths, "path").select(
+    listed = HeavyGroups.find(assigned, "path").join(assigned, paths, F.struct("manifest", "line_no"))
+    return listed.select(
         "manifest",
         "line_no",
         "path",

@@ -35,7 +35,8 @@ def fitted_values(results: DrawFiles, slices: DataFrame) -> DataFrame:
     """An interval of expected dollars for each observation of every fittable input that has a result."""
     observations = _packed_observations(results, slices)
     layout = _element_layout(results).join(observations, _PRODUCT, "left_semi")
-    draws = _packed_draws(results, results.read(layout, {"level": "level_pos", "trend": "trend_pos"}), ["level", "trend"])
+    values = results.read(layout, {"level": "level_pos", "trend": "trend_pos"})
+    draws = _packed_draws(results, values, ["level", "trend"])
 
     def interval(observed: np.ndarray, drawn: np.ndarray) -> Sequence[np.ndarray]:
         dollars = np.exp(_predict(observed, drawn))
@@ -163,6 +164,7 @@ def _per_observation(
     return (
         _meet(observations, draws)
         .withColumn("found", reduce_draws(F.transform("observations", numbers), "draws"))
-        .select("path", F.size("draws").cast("bigint").alias("n_draws"), F.inline(F.arrays_zip("observations", "found")))
+        .withColumn("n_draws", F.size("draws").cast("bigint"))
+        .select("path", "n_draws", F.inline(F.arrays_zip("observations", "found")))
         .select("path", "observations.pos", "n_draws", "found.*")
     )

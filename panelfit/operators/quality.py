@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 from panelfit.functions.numbers import finite_or_null, is_finite
-from panelfit.operators.panel import GROUP, MEASURES, Sales, heavy_products, join_products, listed_products, product_keys
+from panelfit.operators.panel import (
+    GROUP,
+    MEASURES,
+    Sales,
+    heavy_products,
+    join_products,
+    listed_products,
+    product_keys,
+)
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -93,13 +93,13 @@ def stragglers(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:
 
 
 def next_attempts(paths: DataFrame, log: DataFrame, seed: int) -> DataFrame:
-    """For each ``path``: the next ``attempt``, and as ``rng_key`` the first seed from ``seed`` on that it has not used."""
-    earlier = log.select(F.col("input_path").alias("path"), "attempt", "rng_key").join(paths, "path", "left_semi")
+    """For each ``path``: the next ``attempt``, and as ``rng_key`` its first unused seed from ``seed`` on."""
+    earlier = log.select(F.col("input_path").alias("path"), "attempt", "rng_key").distinct()
+    earlier = earlier.join(paths, "path", "left_semi")
     following = earlier.where(F.col("rng_key") >= seed).select("path", F.try_add("rng_key", F.lit(1)).alias("rng_key"))
     unused = (
         following.unionByName(paths.select("path", F.lit(seed).alias("rng_key")))
-        .distinct()
-        .join(earlier.select("path", "rng_key").distinct(), ["path", "rng_key"], "left_anti")
+        .join(earlier, ["path", "rng_key"], "left_anti")
     )
     return (
         unused.unionByName(earlier.select("path", "attempt"), allowMissingColumns=True)

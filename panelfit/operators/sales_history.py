@@ -79,7 +79,8 @@ def launch_weeks(observations: DataFrame, first_period: int = 1) -> DataFrame:
 def launch_curves(observations: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and time since start: how many launches still sell, how widely, and for how much."""
     categories = product_keys(products, ["thg_category"])
-    keys, spread = ["time_since_start", "thg_category"], {"dollars_low": 0.1, "dollars_median": 0.5, "dollars_high": 0.9}
+    keys = ["time_since_start", "thg_category"]
+    spread = {"dollars_low": 0.1, "dollars_median": 0.5, "dollars_high": 0.9}
     weeks = launch_weeks(observations).join(categories, "upc_id")
     heavy = HeavyGroups.find(categories, "thg_category")
     curves = exact_quantiles(weeks, keys, "dollars", spread, [F.avg("acv").alias("mean_acv")], heavy)

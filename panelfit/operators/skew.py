@@ -64,7 +64,12 @@ class HeavyGroups:
         return self.mark(rows, "_heavy").where(~F.col("_heavy")).drop("_heavy") if self else rows
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner", also_on: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        spread_by: Column | str,
+        how: str = "inner",
+        also_on: Sequence[str] = (),
     ) -> DataFrame:
         """An inner or left join on the key, salted where it is heavy.
 

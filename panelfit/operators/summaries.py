@@ -172,12 +172,13 @@ def parameter_catalog(results: DrawFiles) -> DataFrame:
 def approx_intervals(results: DrawFiles, rank_error: float = 0.0025) -> DataFrame:
     """Exact means and sketched bounds of every brand and product name, in fixed memory per name."""
     columns = results.columns(is_brand_or_product_name)
-    bounds = F.percentile_approx("value", list(INTERVAL.values()), int(1 / rank_error))
+    sketched = F.percentile_approx("value", list(INTERVAL.values()), int(1 / rank_error))
+    bounds = [F.get(sketched, i).alias(name) for i, name in enumerate(INTERVAL)]
     return (
         results.read(columns.select("path", "pos"), {"value": "pos"})
         .groupBy("pos", "path")
-        .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean"), bounds.alias("bounds"))
+        .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean"), *bounds)
         .where(F.col("n_values") > 0)
         .join(columns, ["pos", "path"])
-        .select("path", "name", "n_values", "mean", *[F.get("bounds", i).alias(name) for i, name in enumerate(INTERVAL)])
+        .select("path", "name", "n_values", "mean", *INTERVAL)
     )

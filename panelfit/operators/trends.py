@@ -164,16 +164,21 @@ def _slope_variance(freedom: Column) -> Column:
 
 def _add_up_by_group(moments: DataFrame, products: DataFrame) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in moments.columns if name != "upc_id"]
-    return moments.join(product_keys(products, GROUP), "upc_id").groupBy(*GROUP).agg(F.count("*").alias("n_upc"), *totals)
+    groups = moments.join(product_keys(products, GROUP), "upc_id").groupBy(*GROUP)
+    return groups.agg(F.count("*").alias("n_upc"), *totals)
 
 
 def _solve_normal_equations(moments: DataFrame, terms: Sequence[str], target: str) -> DataFrame:
     """Add a coefficient column per term, by eliminating the first term and solving for the rest."""
+
+    def moment(a: str, b: str) -> Column:
+        return F.col(f"{a}_{b}")
+
     first, *rest = terms
-    pivot = F.col(f"{first}_{first}")
+    pivot = moment(first, first)
     if rest:
         pairs = combinations_with_replacement([*rest, target], 2)
-        reduced = {f"{a}_{b}": F.col(f"{a}_{b}") - F.col(f"{first}_{a}") * F.col(f"{first}_{b}") / pivot for a, b in pairs}
+        reduced = {f"{a}_{b}": moment(a, b) - moment(first, a) * moment(first, b) / pivot for a, b in pairs}
         moments = _solve_normal_equations(moments.withColumns(reduced), rest, target)
-    explained = sum((F.col(f"{first}_{term}") * F.col(term) for term in rest), F.lit(0.0))
-    return moments.withColumn(first, (F.col(f"{first}_{target}") - explained) / pivot)
+    explained = sum((moment(first, term) * F.col(term) for term in rest), F.lit(0.0))
+    return moments.withColumn(first, (moment(first, target) - explained) / pivot)

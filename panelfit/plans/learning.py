@@ -20,7 +20,7 @@ def store_learned(learned: Learned, location: str) -> DataFrame:
     """Save the model, write the table ``quality`` with its held-out scores and its path, and return the predictions."""
     saved_at = None
     if learned.model is not None:
-        saved_at = f"{Folder(location).uri()}/model-{uuid.uuid4().hex[:12]}"
+        saved_at = f"{Folder(location).uri}/model-{uuid.uuid4().hex[:12]}"
         learned.model.save(saved_at)
     quality = learned.quality.withColumn("model", F.lit(saved_at).cast("string"))
     stored = StoredTable(quality.sparkSession, f"{location}/quality").replace(quality)

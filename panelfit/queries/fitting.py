@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from panelfit.models import HierarchicalGrowth, LinearGrowth
 from panelfit.models.external import example_program
 from panelfit.operators import chains, diagnostics, inventory, run_log
-from panelfit.operators.fitting import summarize_draws
 from panelfit.operators.model_inputs import GROWTH_FIELDS
 from panelfit.operators.panel import GROUP
 from panelfit.operators.summaries import STATISTICS, widen
+from panelfit.operators.tiles import summarize_draws
 from panelfit.plans import fit, imports, study
 from panelfit.queries.standard import SAMPLING, SCREENING
 from panelfit.session import new_folder
@@ -24,9 +24,8 @@ def run_growth_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the sales tables to a growth interval for each category and brand."""
     sales, renames = read_sales(spark, data_dir), read_renames(spark, data_dir)
     rows = study.run_study(sales, SCREENING, renames, new_folder(spark, "study"), LinearGrowth(), SAMPLING)
-    return widen(rows.where(F.col("level") == "brand"), [*GROUP, "n_upc", "n_obs", "n_draws"], ["brand_growth"]).withColumns(
-        {name: F.col(name).cast("int") for name in ("n_upc", "n_obs")}
-    )
+    sizes = {name: F.col(name).cast("int") for name in ("n_upc", "n_obs", "n_draws")}
+    return widen(rows.where(F.col("level") == "brand").withColumns(sizes), [*GROUP, *sizes], ["brand_growth"])
 
 
 def fit_hierarchical_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ wrong_length AS (
   HAVING count(*) <> CASE WHEN starts_with(field, 'N_') THEN 1 WHEN field = 'obs_per_upc' THEN n_upc ELSE n_obs END),
 wrong_index AS (
   SELECT path FROM observed JOIN products USING (path, upc_id) WHERE upc_in_brand <> upc_index
-  UNION SELECT path FROM products p JOIN stated USING (path) GROUP BY path, counts HAVING list(p.n_obs ORDER BY upc_index) <> counts),
+  UNION SELECT path FROM products p JOIN stated USING (path) GROUP BY path, counts
+  HAVING list(p.n_obs ORDER BY upc_index) <> counts),
 broken AS (
   SELECT path FROM observed WINDOW w AS (PARTITION BY path, upc_id ORDER BY pos)
   QUALIFY t::BIGINT - lag(t) OVER w <> 1 OR time_since_start <> row_number() OVER w - 1)
@@ -43,9 +44,11 @@ FROM expected LEFT JOIN chains USING (group_name, chain) LEFT JOIN ragged USING
 
 FILE_INVENTORY = """
 WITH inputs AS (SELECT path[:-3] AS group_name, true AS found FROM input_files WHERE ends_with(path, '.R')),
-results AS (SELECT path[:-5] AS group_name, sum(strlen(line) + 1) AS size FROM draw_lines WHERE ends_with(path, '.csv') GROUP BY ALL),
+results AS (SELECT path[:-5] AS group_name, sum(strlen(line) + 1) AS size FROM draw_lines
+  WHERE ends_with(path, '.csv') GROUP BY ALL),
 chains AS (
-  SELECT path[:-7] AS group_name, count(DISTINCT path) AS n FROM chain_lines WHERE regexp_matches(path, '_[1-8][.]csv$') GROUP BY ALL)
+  SELECT path[:-7] AS group_name, count(DISTINCT path) AS n FROM chain_lines
+  WHERE regexp_matches(path, '_[1-8][.]csv$') GROUP BY ALL)
 SELECT group_name, regexp_extract(group_name, '(?s)^(.*)/', 1) AS thg_category, found IS NOT NULL AS has_input,
        size IS NOT NULL AS has_result, coalesce(n, 0)::INT AS n_chain_files, size::BIGINT AS result_bytes,
        group_name || '.R' IN (SELECT line FROM manifest_lines) AS assigned
@@ -57,7 +60,8 @@ WITH attempts AS (
          count(DISTINCT run_id) FILTER (exit_code <> 0) AS n_bad
   FROM chain_runs GROUP BY ALL)
 SELECT input_path, count(*)::INT AS n_attempts, max(n_ok)::INT AS best_chains,
-       min(attempt) FILTER (n_ok = 8) AS published_attempt, bool_or(n_ok = 8) AS complete, sum(n_bad)::BIGINT AS n_failures
+       min(attempt) FILTER (n_ok = 8) AS published_attempt, bool_or(n_ok = 8) AS complete,
+       sum(n_bad)::BIGINT AS n_failures
 FROM attempts GROUP BY ALL"""
 
 CHAIN_TIMES = """
@@ -80,7 +84,8 @@ SELECT *, {DURATION.format("half_seconds")} AS half_text, {DURATION.format("all_
 STRAGGLERS = f"""
 WITH {CHAIN_TIMES},
 cutoffs AS (
-  SELECT input_path, attempt, round(greatest(max(time) FILTER (place = 6), 2.5 * max(time) FILTER (place = 4)), 6) AS cutoff_seconds
+  SELECT input_path, attempt, round(greatest(max(time) FILTER (place = 6), 2.5 * max(time) FILTER (place = 4)), 6)
+         AS cutoff_seconds
   FROM times GROUP BY input_path, attempt HAVING count(*) >= 6),
 judged AS (
   SELECT *, time IS NULL OR round(time, 6) > cutoff_seconds AS slow
@@ -113,11 +118,13 @@ FROM parameters LEFT JOIN found USING (group_name, name) WHERE NOT ends_with(nam
 EFFECTIVE_SAMPLE_SIZE = f"""
 WITH {CHAINS}, {CHAIN_VALUES},
 pairs AS (
-  SELECT group_name, chain, name, a.length, a.constant, (b.place - a.place) // 2 AS pair, sum(a.centred * b.centred) AS total,
+  SELECT group_name, chain, name, a.length, a.constant, (b.place - a.place) // 2 AS pair,
+         sum(a.centred * b.centred) AS total,
          sum(a.centred ** 2) FILTER (a.place = b.place) AS squares
   FROM present a JOIN present b USING (group_name, chain, name) WHERE b.place >= a.place GROUP BY ALL),
 worth AS (
-  SELECT group_name, name, length, if(constant, 1, length / greatest(1, 2 * sum(total) FILTER (so_far) / max(squares) - 1)) AS ess
+  SELECT group_name, name, length, if(constant, 1,
+         length / greatest(1, 2 * sum(total) FILTER (so_far) / max(squares) - 1)) AS ess
   FROM (SELECT *, bool_and(total > 0) OVER (PARTITION BY group_name, chain, name ORDER BY pair) AS so_far FROM pairs)
   GROUP BY group_name, chain, name, length, constant)
 SELECT group_name, name, coalesce(sum(length), 0)::BIGINT AS n_values, coalesce(sum(ess), 0) AS ess
@@ -129,5 +136,6 @@ steps AS (SELECT *, value - lag(value) OVER (PARTITION BY group_name, chain, nam
 SELECT group_name, chain, n_draws, count(*) FILTER (name = 'divergent__' AND value = 1) AS n_divergent,
        count(*) FILTER (name = 'treedepth__' AND value >= 13) AS n_max_depth,
        avg(value) FILTER (name = 'accept_stat__') AS mean_accept,
-       sum(step ** 2) FILTER (name = 'energy__') / sum(centred ** 2) FILTER (name = 'energy__' AND NOT constant) AS ebfmi
+       sum(step ** 2) FILTER (name = 'energy__') / sum(centred ** 2) FILTER (name = 'energy__' AND NOT constant)
+         AS ebfmi
 FROM chains LEFT JOIN steps USING (group_name, chain) WHERE header IS NOT NULL GROUP BY ALL"""

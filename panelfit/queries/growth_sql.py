@@ -14,7 +14,8 @@ years AS (
          bool_or(t > 104) OVER (PARTITION BY upc_id) AS has
   FROM grouped WHERE t BETWEEN 53 AND 156)
 SELECT thg_category, brand_id, round(sum(if(is_current, 0, dollars)), 2) AS base_dollars,
-       round(sum(if(is_current, dollars, 0)), 2) AS current_dollars, round(sum(if(had, 0, dollars)), 2) AS launched_dollars,
+       round(sum(if(is_current, dollars, 0)), 2) AS current_dollars,
+       round(sum(if(had, 0, dollars)), 2) AS launched_dollars,
        round(sum(if(has, 0, dollars)), 2) AS lost_dollars,
        round(sum(if(had AND has, if(is_current, dollars, -dollars), 0)), 2) AS organic_change,
        sum(dollars) FILTER (had AND is_current) / sum(dollars) FILTER (has AND NOT is_current) AS organic_ratio
@@ -28,7 +29,8 @@ weeks AS (
 shares AS (
   SELECT *, dollars / units AS unit_price, dollars / sum(dollars) OVER (PARTITION BY thg_category, t) AS category_share
   FROM weeks)
-SELECT s.*, sum(w.dollars) FILTER (s.t - w.t < 13) AS trailing_dollars, sum(w.dollars) FILTER (s.t - w.t = 52) AS year_ago_dollars
+SELECT s.*, sum(w.dollars) FILTER (s.t - w.t < 13) AS trailing_dollars,
+       sum(w.dollars) FILTER (s.t - w.t = 52) AS year_ago_dollars
 FROM shares s JOIN weeks w ON w.thg_category = s.thg_category AND w.brand_id = s.brand_id AND s.t - w.t BETWEEN 0 AND 52
 GROUP BY ALL"""
 
@@ -52,7 +54,8 @@ slopes AS (
 errors AS (
   SELECT slopes.*, sqrt(sum((y - slope * x) ** 2) / nullif(max(n_obs - n_upc - 1), 0) / sum(x * x)) AS error
   FROM centred JOIN slopes USING (thg_category, brand_id) GROUP BY ALL)
-SELECT thg_category, brand_id, n_upc, n_obs, round(slope, 10) AS growth, if(error < 1e-6, 0, error) AS std_error FROM errors"""
+SELECT thg_category, brand_id, n_upc, n_obs, round(slope, 10) AS growth, if(error < 1e-6, 0, error) AS std_error
+FROM errors"""
 
 PRICE_AND_DISTRIBUTION_EFFECTS = f"""
 WITH {GROUPED},
@@ -63,7 +66,8 @@ centred AS (
   FROM grouped WINDOW product AS (PARTITION BY upc_id)),
 systems AS (
   SELECT thg_category, brand_id, count(*) AS n_obs, array_value(sum(p * p) + 0.01, sum(p * a), sum(p * g)) AS u,
-         array_value(sum(a * p), sum(a * a) + 0.01, sum(a * g)) AS v, array_value(sum(g * p), sum(g * a), sum(g * g) + 0.01) AS w,
+         array_value(sum(a * p), sum(a * a) + 0.01, sum(a * g)) AS v,
+         array_value(sum(g * p), sum(g * a), sum(g * g) + 0.01) AS w,
          array_value(sum(y * p), sum(y * a), sum(y * g)) AS b
   FROM centred GROUP BY thg_category, brand_id HAVING count(*) >= 13)
 SELECT thg_category, brand_id, n_obs,

@@ -119,7 +119,8 @@ def regroup_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modal_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's most common brand spelling on its packs, and a safe file stem from it."""
-    return categories.modal_brand_names(read_table(spark, data_dir, "obs_table"), read_table(spark, data_dir, "upc_table"))
+    observations, products = read_table(spark, data_dir, "obs_table"), read_table(spark, data_dir, "upc_table")
+    return categories.modal_brand_names(observations, products)
 
 
 def approx_panel_counts(spark: SparkSession, data_dir: str) -> DataFrame:

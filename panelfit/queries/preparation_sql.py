@@ -96,7 +96,8 @@ WITH sides AS (
   SELECT 0, 1, * FROM (WITH observations AS ({MERGED_OBSERVATIONS}), {SCREENS}, {RENAMED} {PANEL_OF_KEPT})),
 matched AS (
   SELECT thg_category, brand_id, sum(was) AS was, sum(now) AS now FROM sides
-  GROUP BY thg_category, brand_id, obs_id, upc_id, t, dollars, units, acv, if(isfinite(avgunitprice), avgunitprice, NULL))
+  GROUP BY thg_category, brand_id, obs_id, upc_id, t, dollars, units, acv,
+  if(isfinite(avgunitprice), avgunitprice, NULL))
 SELECT thg_category, brand_id,
        CASE WHEN sum(was) = 0 THEN 'added' WHEN sum(now) = 0 THEN 'removed'
             WHEN bool_and(was = now) THEN 'unchanged' ELSE 'changed' END AS status,
@@ -121,9 +122,11 @@ SCREENING_FUNNEL = f"""{WITH_SCREENS},
 reached AS (
   SELECT * FROM (
     SELECT 1 AS step, upc_id FROM observations UNION ALL SELECT 2, upc_id FROM valid
-    UNION ALL SELECT 3, upc_id FROM longest UNION ALL SELECT 4, upc_id FROM survivors UNION ALL SELECT 5, upc_id FROM kept)
+    UNION ALL SELECT 3, upc_id FROM longest UNION ALL SELECT 4, upc_id FROM survivors UNION ALL SELECT 5, upc_id
+    FROM kept)
   JOIN listed USING (upc_id) WHERE {IS_CHOSEN}),
-stages(step, stage) AS (VALUES (1, 'selected'), (2, 'observations'), (3, 'longest_run'), (4, 'products'), (5, 'brands')),
+stages(step, stage) AS (VALUES (1, 'selected'), (2, 'observations'), (3, 'longest_run'), (4, 'products'),
+  (5, 'brands')),
 counts AS (
   SELECT step, stage, count(upc_id) AS n_rows, count(DISTINCT upc_id) AS n_upcs, count(DISTINCT brand_id) AS n_brands
   FROM stages LEFT JOIN reached USING (step) GROUP BY ALL)
@@ -156,7 +159,8 @@ WITH {LISTED},
 levels(min_acv) AS (VALUES (0), (5), (20)),
 grid AS (FROM levels, (VALUES (4), (13), (26), (52)) p(min_periods), (VALUES (0), (2000), (20000)) d(min_upc_dollars)),
 steps AS (
-  SELECT *, coalesce(t::BIGINT - lag(t) OVER (PARTITION BY min_acv, upc_id ORDER BY t, obs_id) <> 1, false)::INT AS breaks
+  SELECT *, coalesce(t::BIGINT - lag(t) OVER (PARTITION BY min_acv, upc_id ORDER BY t, obs_id) <> 1, false)::INT
+         AS breaks
   FROM obs_table JOIN listed USING (upc_id) JOIN levels ON acv > min_acv WHERE {IS_VALID}),
 longest AS (
   SELECT min_acv AS level, upc_id, brand_id, count(*) AS n, sum(dollars) AS total
@@ -165,7 +169,8 @@ longest AS (
   QUALIFY row_number() OVER (PARTITION BY min_acv, upc_id ORDER BY n DESC, run) = 1)
 SELECT grid.*, coalesce(sum(n), 0)::BIGINT AS n_obs, count(upc_id) AS n_upcs, count(DISTINCT brand_id) AS n_brands,
        coalesce(sum(total), 0) AS dollars
-FROM grid LEFT JOIN longest ON level = min_acv AND n >= min_periods AND round(total, 2) > min_upc_dollars GROUP BY ALL"""
+FROM grid LEFT JOIN longest ON level = min_acv AND n >= min_periods AND round(total, 2) > min_upc_dollars
+GROUP BY ALL"""
 
 ROLLING_ELIGIBILITY = f"""
 WITH {LISTED},
@@ -174,7 +179,8 @@ totals AS (
          round(sum(if(t BETWEEN window_end - 51 AND window_end, dollars, 0)), 2) AS window_dollars
   FROM obs_table JOIN listed USING (upc_id), range(52, 157, 13) ends(window_end) WHERE {IS_VALID} GROUP BY ALL)
 SELECT *, window_dollars > 20000 AS eligible,
-       CASE (window_dollars > 20000)::INT - (lag(window_dollars) OVER (PARTITION BY brand_id ORDER BY window_end) > 20000)::INT
+       CASE (window_dollars > 20000)::INT
+         - (lag(window_dollars) OVER (PARTITION BY brand_id ORDER BY window_end) > 20000)::INT
             WHEN 1 THEN 'entered' WHEN -1 THEN 'left' WHEN 0 THEN 'same' END AS movement
 FROM totals"""
 

@@ -25,14 +25,16 @@ FROM owners LEFT JOIN cells USING (path, name) GROUP BY path, upc_id, upc_index"
 
 JUDGED_RESULTS = f"""{RESULTS}, {INPUTS},
 expected AS (
-  SELECT DISTINCT n.path, upc_id, split_part(name, '.', 1) AS param, split_part(name, '.', 1) || '.' || upc_index AS name
+  SELECT DISTINCT n.path, upc_id, split_part(name, '.', 1) AS param,
+         split_part(name, '.', 1) || '.' || upc_index AS name
   FROM names n JOIN products ON result = n.path WHERE {IS_PRODUCT_ELEMENT}),
 judged AS (
   SELECT path, CASE WHEN n_draws = 0 THEN 'no_draws' WHEN header IS NULL THEN 'no_header'
                     WHEN NOT EXISTS (FROM inputs WHERE result = files.path) THEN 'no_input'
                     WHEN NOT EXISTS (FROM brands WHERE result = files.path) THEN 'input_without_brand'
                     WHEN NOT EXISTS (FROM products WHERE result = files.path) THEN 'input_without_products'
-                    WHEN path IN (SELECT path FROM expected ANTI JOIN names USING (path, name)) THEN 'absent_product_element'
+                    WHEN path IN (SELECT path FROM expected ANTI JOIN names USING (path, name))
+                      THEN 'absent_product_element'
                END AS reason
   FROM files)"""
 
@@ -42,20 +44,23 @@ UPDATED_BRAND_SUMMARIES = f"""
 WITH stored AS (
   WITH {RESULTS}
   SELECT path[:-5] AS group_name, name AS param, count(value) AS n_values, {INTERVAL}
-  FROM names LEFT JOIN cells USING (path, name) WHERE starts_with(name, 'brand') AND ends_with(path, '.csv') GROUP BY ALL),
+  FROM names LEFT JOIN cells USING (path, name) WHERE starts_with(name, 'brand') AND ends_with(path, '.csv')
+  GROUP BY ALL),
 fresh AS (
   WITH {CHAINS}
   SELECT group_name, name AS param, count(value) AS n_values, {INTERVAL}
   FROM names JOIN chains USING (path) JOIN finished USING (group_name) LEFT JOIN cells USING (path, name) GROUP BY ALL)
 SELECT *, 'kept' AS origin FROM stored ANTI JOIN fresh USING (group_name)
 UNION ALL
-SELECT *, if(group_name IN (SELECT group_name FROM stored), 'replaced', 'inserted') FROM fresh WHERE starts_with(param, 'brand')"""
+SELECT *, if(group_name IN (SELECT group_name FROM stored), 'replaced', 'inserted') FROM fresh
+WHERE starts_with(param, 'brand')"""
 
 PARAMETER_CATALOG = f"""
 WITH {RESULTS},
 per_file AS (
   SELECT path, {FOLDER} AS thg_category,
-         CASE WHEN starts_with(name, 'brand') THEN 'brand' WHEN {IS_PRODUCT_ELEMENT} THEN 'upc' ELSE 'other' END AS level,
+         CASE WHEN starts_with(name, 'brand') THEN 'brand' WHEN {IS_PRODUCT_ELEMENT} THEN 'upc' ELSE 'other' END
+           AS level,
          if(starts_with(name, 'brand'), name, split_part(name, '.', 1)) AS param, count(*) AS n, min(pos) AS pos
   FROM names GROUP BY ALL),
 totals AS (SELECT thg_category, count(DISTINCT path) AS total FROM per_file GROUP BY ALL)
@@ -70,14 +75,16 @@ pairs AS (
   SELECT path, a.name AS name_a, b.name AS name_b, count(*) AS n_draws, round(corr(a.value, b.value), 9) AS correlation
   FROM present a JOIN present b USING (path, draw) WHERE a.name < b.name GROUP BY path, a.name, b.name
   HAVING count(*) >= 3 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value))
-SELECT path, name_a, name_b, (row_number() OVER (PARTITION BY path ORDER BY abs(correlation) DESC, name_a, name_b))::INT AS place,
+SELECT path, name_a, name_b, (row_number() OVER (PARTITION BY path ORDER BY abs(correlation) DESC, name_a,
+       name_b))::INT AS place,
        n_draws, correlation
 FROM pairs QUALIFY place <= 10"""
 
 PREDICTIONS = f"""{RESULTS}, {INPUTS},
 fitted AS (
   SELECT f.result AS path, pos, upc_id, upc_index, time_since_start, o.dollars
-  FROM fittable f JOIN observed o USING (path) JOIN products USING (path, upc_id) WHERE f.result IN (SELECT path FROM files)),
+  FROM fittable f JOIN observed o USING (path) JOIN products USING (path, upc_id)
+  WHERE f.result IN (SELECT path FROM files)),
 lines_of_products AS (
   SELECT l.path, l.draw, l.name, l.value AS level, t.value AS trend
   FROM cells l JOIN cells t ON t.path = l.path AND t.draw = l.draw AND t.name = replace(l.name, 'level', 'trend')
@@ -123,9 +130,11 @@ CATEGORY_GROWTH = f"""
 WITH {RESULTS}, {INPUTS}, {GROWTH_VALUES},
 members AS (SELECT DISTINCT thg_category, g.path, length, dollars FROM growth g JOIN fittable ON result = g.path),
 wanted AS (
-  SELECT *, unnest(range(n_draws)) AS d FROM (SELECT *, max(length) OVER (PARTITION BY thg_category) AS n_draws FROM members)),
+  SELECT *, unnest(range(n_draws)) AS d
+  FROM (SELECT *, max(length) OVER (PARTITION BY thg_category) AS n_draws FROM members)),
 category_draws AS (
-  SELECT w.thg_category, n_draws, count(*) AS n_groups, sum(dollars) AS total, sum(dollars * value) / sum(dollars) AS value
+  SELECT w.thg_category, n_draws, count(*) AS n_groups, sum(dollars) AS total,
+         sum(dollars * value) / sum(dollars) AS value
   FROM wanted w JOIN growth g ON g.path = w.path AND place = d % w.length GROUP BY w.thg_category, n_draws, d)
 SELECT thg_category, n_groups, max(total) AS dollars, n_draws, {INTERVAL}, avg((value > 0)::INT) AS p_growth
 FROM category_draws GROUP BY ALL"""
@@ -136,6 +145,7 @@ contrasts AS (
   SELECT c.path, upc_id, c.value - g.value AS value
   FROM cells c JOIN growth g USING (path, draw) JOIN products ON result = c.path AND name = 'upc_trend.' || upc_index
   WHERE c.value IS NOT NULL),
-found AS (SELECT path, upc_id, count(*) AS n_draws, {INTERVAL}, avg((value > 0)::INT) AS p_faster FROM contrasts GROUP BY ALL)
+found AS (SELECT path, upc_id, count(*) AS n_draws, {INTERVAL}, avg((value > 0)::INT) AS p_faster FROM contrasts
+  GROUP BY ALL)
 SELECT *, CASE WHEN low > 0 THEN 'faster' WHEN high < 0 THEN 'slower' ELSE 'unclear' END AS verdict
 FROM (SELECT * REPLACE (round(low, 14) AS low, round(mean, 14) AS mean, round(high, 14) AS high) FROM found)"""

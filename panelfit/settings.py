@@ -45,6 +45,7 @@ class Sampling:
     """How each group is sampled. ``options`` reach the model unchanged.
 
     A group whose chains do not all succeed is run again under a new seed, ``max_attempts`` times in all.
+    Results are stored after about ``groups_per_wave`` groups, which bounds what a stop can cost and changes no draw.
     """
 
     chains: int = 8
@@ -53,9 +54,10 @@ class Sampling:
     seed: int = 561
     max_attempts: int = 3
     options: Mapping[str, object] = field(default_factory=lambda: {"max_depth": 13})
+    groups_per_wave: int = field(default=100_000, repr=False)
 
     def __post_init__(self) -> None:
-        least = {"chains": 1, "num_warmup": 0, "num_samples": 1, "seed": 0, "max_attempts": 1}
+        least = {"chains": 1, "num_warmup": 0, "num_samples": 1, "seed": 0, "max_attempts": 1, "groups_per_wave": 1}
         for name, minimum in least.items():
             if getattr(self, name) < minimum:
                 raise ValueError(f"{name} must be at least {minimum}, not {getattr(self, name)}")

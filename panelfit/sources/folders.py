@@ -13,8 +13,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,49 +24,30 @@ UNFINISHED = "_unfinished-"
 COMMIT = "commit="
 
 
-@dataclass(frozen=True)
 class Folder:
-    """All paths that the methods take or return are relative to ``location``."""
+    """All paths that the methods take or return are relative to the folder.
 
-    location: str
+    ``uri`` names it for Spark. A location without a scheme is a mounted path, whatever the default file system.
+    """
 
-    @cached_property
-    def _mount(self) -> tuple[fs.FileSystem, str]:
-        location = re.sub(r"^file:(//)?", "", self.location)
-        if "://" not in location:
-            return fs.LocalFileSystem(), os.path.abspath(location)
-        system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
-        return system, root.rstrip("/")
-
-    @property
-    def _system(self) -> fs.FileSystem:
-        return self._mount[0]
-
-    def _full(self, path: str) -> str:
-        parts = [part for part in path.split("/") if part]
-        if ".." in parts:
-            raise ValueError(f"{path!r} leads out of {self.location}")
-        return posixpath.join(self._mount[1], *parts)
-
-    def absolute(self) -> Folder:
-        """The same folder, named so that it does not depend on a process's working directory."""
-        return self if re.match(r"\w+:/", self.location) else Folder(os.path.abspath(self.location))
-
-    def uri(self) -> str:
-        """The folder as Spark must be told it: a plain path is a mounted one, whatever the default file system."""
-        location = self.absolute().location.rstrip("/")
-        return f"file://{location}" if location.startswith("/") else location
+    def __init__(self, location: str) -> None:
+        location = re.sub(r"^file:(//)?", "", str(location))
+        if "://" in location:
+            self._system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+            self._root, self.uri = root.rstrip("/"), location.rstrip("/")
+        else:
+            self._system, self._root = fs.LocalFileSystem(), os.path.abspath(location)
+            self.uri = f"file://{self._root}"
 
     def path_to(self, other: Folder) -> str | None:
         """Where ``other`` lies within this folder: ``""`` if it is this folder, ``None`` if it is outside."""
-        mine, theirs = self._full("") + "/", other._full("") + "/"
-        return theirs[len(mine) :] if self._system.equals(other._system) and theirs.startswith(mine) else None
+        mine, theirs = f"{self.uri}/", f"{other.uri}/"
+        return theirs.removeprefix(mine) if theirs.startswith(mine) else None
 
     def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, int | None]]:
         """Paths and sizes under ``path``, without unfinished files and table data. A folder's size is ``None``."""
-        found = self._system.get_file_info(fs.FileSelector(self._full(path), True, recursive))
-        skip = len(self._full("").rstrip("/")) + 1
-        listed = [(info.path[skip:], info.size if info.is_file else None) for info in found]
+        found = self._system.get_file_info(fs.FileSelector(self._full(path), allow_not_found=True, recursive=recursive))
+        listed = [(info.path[len(self._root) :].lstrip("/"), info.size if info.is_file else None) for info in found]
         return [(name, size) for name, size in listed if not re.search(f"(^|/)({UNFINISHED}|{COMMIT})", name)]
 
     def exists(self, path: str = "") -> bool:
@@ -91,11 +70,10 @@ class Folder:
             sink.write(text.encode())
 
     @contextmanager
-    def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """A stream whose bytes appear at ``path`` all at once when the block ends, or not at all."""
-        target = self._full(path)
+    def create(self, path: str, workspace: str = "") -> Iterator[pa.NativeFile]:
+        """A stream whose bytes gather in ``workspace`` and appear at ``path`` all at once, or not at all."""
+        target, unfinished = self._full(path), self._full(f"{workspace}/{UNFINISHED}{uuid.uuid4().hex}")
         self._system.create_dir(posixpath.dirname(target))
-        unfinished = posixpath.join(posixpath.dirname(target), UNFINISHED + uuid.uuid4().hex)
         try:
             with self._system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as sink:
                 yield sink
@@ -107,11 +85,18 @@ class Folder:
 
     @contextmanager
     def workspace(self) -> Iterator[str]:
-        """A new subfolder that listings pass over. It is removed again when the block ends."""
+        """A new subfolder that listings pass over. It is removed, with what lost tasks left in it, at the end."""
         name = UNFINISHED + uuid.uuid4().hex
-        self._system.create_dir(self._full(name))
+        made_here = self._full(name)
+        self._system.create_dir(made_here)
         try:
             yield name
         finally:
             with suppress(OSError):
-                self._system.delete_dir(self._full(name))
+                self._system.delete_dir(made_here)
+
+    def _full(self, path: str) -> str:
+        parts = [part for part in path.split("/") if part]
+        if ".." in parts:
+            raise ValueError(f"{path!r} leads out of {self.uri}")
+        return posixpath.join(self._root, *parts)

@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class StoredTable:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        return Folder(self.location).exists(POINTER)
+        return self._folder.exists(POINTER)
 
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and self._state()["batch"] >= batch
@@ -128,7 +129,7 @@ class StoredTable:
             "format": self.file_format,
             "schema": schema.jsonValue(),
         }
-        Folder(self.location).write_text(POINTER, json.dumps(following, indent=1))
+        self._folder.write_text(POINTER, json.dumps(following, indent=1))
         return self
 
     def _scan(self, state: dict, commits: list[str]) -> DataFrame:
@@ -138,18 +139,22 @@ class StoredTable:
             schema.add("_removed", "boolean")
         if len(state["commits"]) > 1:
             schema.add("commit", "string")
-            reader = reader.option("basePath", Folder(self.location).uri())
+            reader = reader.option("basePath", self._folder.uri)
         if state["by_category"]:
             schema.add("category", "string")
         return reader.schema(schema).load([self._subfolder(commit) for commit in commits])
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.location)
+
     def _subfolder(self, commit: str) -> str:
-        return f"{Folder(self.location).uri()}/{COMMIT}{commit}"
+        return f"{self._folder.uri}/{COMMIT}{commit}"
 
     def _state(self) -> dict:
         if not self.exists():
             return {"version": 0, "batch": -1, "commits": [], "key": []}
-        return json.loads(Folder(self.location).read_text(POINTER))
+        return json.loads(self._folder.read_text(POINTER))
 
 
 def _options(file_format: str) -> dict[str, str]:

@@ -25,9 +25,9 @@ def read_assignments(spark: SparkSession, location: str) -> DataFrame:
     if size is None:
         files = list_files(spark, location)
     else:
-        location, _, name = Folder(location).absolute().location.rpartition("/")
+        location, _, name = Folder(location).uri.rpartition("/")
         files = spark.createDataFrame([(name, size)], "path string, size bigint")
-    return assignments(read_lines(files, location or "/").withColumnRenamed("path", "manifest"))
+    return assignments(read_lines(files, f"{location}/").withColumnRenamed("path", "manifest"))
 
 
 def read_input_files(spark: SparkSession, location: str) -> DataFrame:

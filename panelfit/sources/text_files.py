@@ -13,17 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelfit.functions.arrays import BATCH_BYTES, in_batches
 from panelfit.operators.skew import HeavyGroups, broadcast_if_few, spread_running_totals
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
 from panelfit.sources.folders import Folder
 
 _READ_AHEAD = 1 << 16
-_BATCH_BYTES = 4 << 20
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """``path`` and ``size`` of every file under a folder, as they are now. Subfolders are listed by tasks."""
-    folder = Folder(location).absolute()
+def list_files(spark: SparkSession, location: str, within: str = "") -> DataFrame:
+    """``path`` and ``size`` of every file under a folder, or only ``within`` one subfolder, as they are now.
+
+    Deeper folders are listed by tasks.
+    """
+    folder = Folder(location)
     if not folder.exists():
         raise FileNotFoundError(f"folder {location} does not exist")
     schema = pa.schema([("path", pa.string()), ("size", pa.int64())])
@@ -36,38 +39,33 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
                 if files:
                     yield pa.record_batch(list(zip(*files)), schema=schema)
 
-    top = spark.createDataFrame(folder.entries(), "path string, size bigint")
+    top = spark.createDataFrame(folder.entries(within), "path string, size bigint")
     return checkpoint(top.mapInArrow(descend, top.schema))
 
 
 def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
-    """The text of the listed files as ``path, chunk, n_chunks, text``, cut only after a ``separator``.
+    """The text of the listed files as ``path, chunk, text``, cut only after a ``separator``.
 
     A chunk holds the records that start in its byte range, so it is empty if a long record spans it.
     """
     spark = files.sparkSession
-    folder, step, mark = Folder(location).absolute(), CHUNK_BYTES.of(spark), separator.encode()
-    schema = pa.schema([("path", pa.string()), ("chunk", pa.int32()), ("n_chunks", pa.int32()), ("text", pa.string())])
+    folder, step, mark = Folder(location), CHUNK_BYTES.of(spark), separator.encode()
+    schema = pa.schema([("path", pa.string()), ("chunk", pa.int32()), ("text", pa.string())])
+
+    def with_text(row: dict) -> dict:
+        with folder.open(row["path"]) as source:
+            start, end = (_record_start(source, (row["chunk"] + i) * step, row["size"], mark) for i in (0, 1))
+            return {**row, "text": source.read_at(end - start, start).decode(errors="replace")}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                with folder.open(row["path"]) as source:
-                    start, end = (_record_start(source, (row["chunk"] + i) * step, row["size"], mark) for i in (0, 1))
-                    held.append({**row, "text": source.read_at(end - start, start).decode(errors="replace")})
-                held_bytes += end - start
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, schema)
-                    held, held_bytes = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held, schema)
+        rows = (with_text(row) for batch in batches for row in batch.to_pylist())
+        yield from in_batches(rows, schema, lambda row: len(row["text"]))
 
+    last_chunk = F.greatest(F.ceil(F.col("size") / step) - 1, F.lit(0)).cast("int")
     return (
-        files.select("path", "size", F.greatest(F.ceil(F.col("size") / step), F.lit(1)).cast("int").alias("n_chunks"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+        files.select("path", "size", F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk"))
         .repartition(task_count(spark), "path", "chunk")
-        .mapInArrow(read, "path string, chunk int, n_chunks int, text string")
+        .mapInArrow(read, "path string, chunk int, text string")
     )
 
 
@@ -99,14 +97,14 @@ def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
     segments, which are sorted and written in parallel and then copied end to end. Either way a file
     appears whole or not at all, replacing an older one, so tasks and jobs can safely run again.
     """
-    spark, folder = pieces.sparkSession, Folder(location).absolute()
+    spark, folder = pieces.sparkSession, Folder(location)
     with folder.workspace() as workspace:
         staged = F.concat_ws("-", F.lit(f"{workspace}/segment"), F.sha2("path", 256), "segment")
         target = F.when(F.col("segment").isNull(), F.col("path")).otherwise(staged)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, runs in groupby(_runs(batches, "target"), itemgetter(0)):
-                with folder.create(name) as sink:
+                with folder.create(name, workspace) as sink:
                     for _, run in runs:
                         sink.write(_text_bytes(run["text"]))
                 if run["segment"][0].is_valid:
@@ -114,10 +112,10 @@ def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
 
         def join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, runs in groupby(_runs(batches, "path"), itemgetter(0)):
-                with folder.create(name) as sink:
+                with folder.create(name, workspace) as sink:
                     for segment in (segment for _, run in runs for segment in run["target"].to_pylist()):
                         with folder.open(segment) as source:
-                            shutil.copyfileobj(source, sink, _BATCH_BYTES)
+                            shutil.copyfileobj(source, sink, BATCH_BYTES)
                 yield pa.record_batch({"path": [name]})
 
         segments = checkpoint(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelfit.functions.columns import union_all
 from panelfit.session import checkpoint
 from panelfit.sources.folders import Folder
 from panelfit.sources.stored_tables import StoredTable
@@ -24,12 +27,14 @@ RUN_LOG_SCHEMA = (
 )
 
 
-def arrivals(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+def arrivals(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """A stream of the files that land under a folder, including any that bring an old modification time along."""
+    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Folder(location).uri())
+    return reader.load(Folder(location).uri)
 
 
 def start(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
@@ -39,7 +44,7 @@ def start(stream: DataFrame, store: Store, location: str, every: str | None) ->
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{Folder(location).uri()}/progress").start()
+    return writer.option("checkpointLocation", f"{Folder(location).uri}/progress").start()
 
 
 def start_stateful(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
@@ -50,10 +55,19 @@ def start_stateful(stream: DataFrame, store: Store, location: str, every: str |
     return start(stream, lambda rows, batch: store(checkpoint(rows.hint("rebalance")), batch), location, every)
 
 
-def keep_current(stream: DataFrame, table: str, key: list[str], location: str, every: str | None) -> StreamingQuery:
-    """Upsert the rows that a streaming aggregate changes into the table ``table`` under ``location``."""
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered rows, however far apart they arrive. ``key`` is an id that is never null.
+
+    Spark's streaming deduplication would shuffle every copy to one task, so each task drops its own first.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
-    def store(changed: DataFrame, batch: int) -> None:
-        StoredTable(changed.sparkSession, f"{location}/{table}").upsert(changed, key, batch)
 
-    return start_stateful(stream, store, location, every)
+def with_stored_rows(rows: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
+    """A batch's partial figures together with the stored rows of the same keys, ready to be merged."""
+    return union_all([rows, table.read().join(rows, key, "left_semi")]) if table.exists() else rows

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.numbers import fixed_point, is_above, to_cents
-from panelfit.operators.feed import change_status, judge_changes, latest_changes
+from panelfit.operators.feed import change_status, changed_ids, judge_changes, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
 from panelfit.operators.runs import describe_runs, edges_of_counts
 from panelfit.operators.sales_history import Periods
-from panelfit.operators.skew import broadcast_if_few
 from panelfit.session import checkpoint
 from panelfit.sources.stored_tables import StoredTable
-from panelfit.streaming.runner import keep_current, start, start_stateful
+from panelfit.streaming.runner import first_deliveries, start, start_stateful, with_stored_rows
 
 UNKNOWN_CATEGORY = "(unknown)"
 
+_COUNTED = ["obs_id", "upc_id", "t", *MEASURES]
 _RUN_EXTENT = ["first_t", "last_t", "n_periods"]
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -33,7 +33,7 @@ def ingest_feed(
     """
     delay = F.unix_micros("received_at") - F.unix_micros("updated_at")
     late = F.coalesce(delay > late_after // _MICROSECOND, F.lit(False))
-    changes = feed.dropDuplicates(["change_id"]).withColumns({"status": change_status(), "late": late})
+    changes = first_deliveries(feed, "change_id").withColumns({"status": change_status(), "late": late})
 
     def store(rows: DataFrame, batch: int) -> None:
         is_accepted = F.col("status") == "accepted"
@@ -44,27 +44,39 @@ def ingest_feed(
 
 
 def track_observations(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``observations`` at each one's latest version. A deletion stays as a row, so that an older
-    change arriving afterwards cannot bring the observation back."""
-    return keep_current(latest_changes(feed), "observations", ["obs_id"], location, every)
+    """Keep the table ``observations`` at each one's latest version.
+
+    A deletion stays as a row, so that an older change arriving afterwards cannot bring the observation back.
+    """
+
+    def store(changes: DataFrame, batch: int) -> None:
+        StoredTable(changes.sparkSession, f"{location}/observations").upsert(changes, ["obs_id"], batch)
+
+    return start_stateful(latest_changes(feed), store, location, every)
 
 
 def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``pass_rates``: per UTC day and category, the share of upserts that pass the observation screen."""
+    """Keep the table ``pass_rates``: per UTC day and category, the share of upserts that pass the first screen."""
+    key, totals = ["change_day", "thg_category"], [F.sum(name).alias(name) for name in ("n_changes", "n_passed")]
     day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / timedelta(days=1).total_seconds()))
     passes = F.isnotnull("t")
     for measure in MEASURES:
         passes &= is_above(measure, 0)
-    rates = (
-        feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
-        .select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
-        .join(products.select("upc_id", "thg_category"), "upc_id", "left")
-        .dropDuplicates(["change_id"])
-        .groupBy("change_day", F.coalesce("thg_category", F.lit(UNKNOWN_CATEGORY)).alias("thg_category"))
-        .agg(F.count("*").alias("n_changes"), F.count_if("passes").alias("n_passed"))
-        .withColumn("pass_rate", F.col("n_passed") / F.col("n_changes"))
-    )
-    return keep_current(rates, "pass_rates", ["change_day", "thg_category"], location, every)
+
+    def store(changes: DataFrame, batch: int) -> None:
+        table = StoredTable(changes.sparkSession, f"{location}/pass_rates")
+        counts = (
+            changes.groupBy("upc_id", "change_day")
+            .agg(F.count("*").alias("n_changes"), F.count_if("passes").alias("n_passed"))
+            .join(products.select("upc_id", "thg_category"), "upc_id", "left")
+            .fillna({"thg_category": UNKNOWN_CATEGORY})
+        )
+        merged = with_stored_rows(counts, table, key).groupBy(*key).agg(*totals)
+        table.upsert(merged.withColumn("pass_rate", F.col("n_passed") / F.col("n_changes")), key, batch)
+
+    upserts = feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
+    judged = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
+    return start_stateful(first_deliveries(judged, "change_id"), store, location, every)
 
 
 def track_longest_runs(
@@ -106,6 +118,7 @@ def track_brand_totals(
     ``changed`` remembers the former. Totals are decimals, so taking a value back leaves no residue.
     """
     brands = listed_products(sales).select("upc_id", "brand_id")
+    totals, changed = (StoredTable(feed.sparkSession, f"{location}/{name}") for name in ("brand_totals", "changed"))
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         counted = rows.where(is_valid() & F.col("t").between(*window))
@@ -118,26 +131,25 @@ def track_brand_totals(
     def by_brand(rows: DataFrame) -> DataFrame:
         return add_up(add_up(rows, "upc_id").join(brands, "upc_id"), "brand_id")
 
-    def judged(totals: DataFrame) -> DataFrame:
+    def judged(sums: DataFrame) -> DataFrame:
         dollars = to_cents(F.col("exact_dollars")).cast("double")
-        return totals.where(F.col("n_obs") > 0).withColumns({"window_dollars": dollars, "eligible": dollars > min_dollars})
+        verdict = {"window_dollars": dollars, "eligible": dollars > min_dollars}
+        return sums.where(F.col("n_obs") > 0).withColumns(verdict)
 
     def store(changes: DataFrame, batch: int) -> None:
-        totals, changed = (StoredTable(changes.sparkSession, f"{location}/{name}") for name in ("brand_totals", "changed"))
-        applied = checkpoint(judge_changes(sales.observations, changes).where(F.col("effect") != "outdated"))
-        ids, columns = broadcast_if_few(applied.select("obs_id"), applied.count()), ["obs_id", "upc_id", "t", *MEASURES]
-        before = sales.observations.select(*columns).join(ids, "obs_id", "left_semi")
+        touched = checkpoint(sales.observations.join(changed_ids(changes), "obs_id", "left_semi"))
+        applied = checkpoint(judge_changes(touched, changes).where(F.col("effect") != "outdated").select(*_COUNTED))
+        before = touched.select(*_COUNTED)
         if changed.exists():
-            earlier = changed.read().join(ids, "obs_id", "left_semi")
+            earlier = changed.read().join(changed_ids(applied), "obs_id", "left_semi")
             before = earlier.unionByName(before.join(earlier, "obs_id", "left_anti"))
-        moves = by_brand(contributions(applied, 1).unionByName(contributions(before, -1)))
-        stored = totals.read().select(*moves.columns).join(moves, "brand_id", "left_semi")
-        moved = checkpoint(add_up(moves.unionByName(stored), "brand_id"))
+        taken_back = contributions(before.join(applied, "obs_id", "left_semi"), -1)
+        moves = checkpoint(by_brand(contributions(applied, 1).unionByName(taken_back)))
+        moved = add_up(with_stored_rows(moves, totals, ["brand_id"]), "brand_id")
         # Totals go first: if the job stops between the two, the replay skips them and only records the changes.
-        totals.upsert(judged(moved), ["brand_id"], batch, removed=moved.where(F.col("n_obs") == 0))
-        changed.upsert(applied.select(*columns), ["obs_id"], batch)
+        totals.upsert(judged(moved), ["brand_id"], batch, removed=moves)
+        changed.upsert(applied, ["obs_id"], batch)
 
-    opening = StoredTable(feed.sparkSession, f"{location}/brand_totals")
-    if not opening.exists():
-        opening.replace(judged(by_brand(contributions(sales.observations, 1))))
+    if not totals.exists():
+        totals.replace(judged(by_brand(contributions(sales.observations, 1))))
     return start_stateful(latest_changes(feed), store, location, every)

@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from panelfit.functions.numbers import parse_number
 from panelfit.functions.parameters import is_brand_name
 from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of, group_of_chain, without_suffix
-from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line
+from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line, spread_lines
 from panelfit.operators.run_log import ATTEMPT, attempt_status
 from panelfit.operators.summaries import result_brands, summarize_brands
-from panelfit.session import checkpoint, task_count
+from panelfit.session import checkpoint
 from panelfit.settings import Sampling
 from panelfit.sources.folders import Folder
 from panelfit.sources.rdump import read_inputs
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.text_files import read_lines
-from panelfit.streaming.runner import start, start_stateful
+from panelfit.streaming.runner import arrivals, start, start_stateful, with_stored_rows
 
 SUMMARY_SCHEMA = "path string, param string, thg_category string, brand_id bigint, low double, mean double, high double"
 
@@ -52,9 +52,8 @@ def track_chain_progress(
         positions = StoredTable(arrived.sparkSession, f"{location}/positions")
         figures = checkpoint(_position_figures(arrived))
         touched = figures.select("path").distinct()
-        if positions.exists():
-            figures = figures.unionByName(positions.read().join(figures, _POSITION, "left_semi"))
-        known = positions.upsert(_merge_figures(figures), _POSITION, batch).read()
+        merged = _merge_figures(with_stored_rows(figures, positions, _POSITION))
+        known = positions.upsert(merged, _POSITION, batch).read()
         progress = _name_positions(known.join(touched, "path", "left_semi"), chains)
         StoredTable(arrived.sparkSession, f"{location}/chain_progress").upsert(progress, ["path"], batch, touched)
 
@@ -67,16 +66,13 @@ def landed_files(spark: SparkSession, study: str, files_per_batch: int | None =
     Files must appear whole, as this library's do. Spark's watcher skips names that start with ``_`` or ``.``.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = Folder(study).uri()
 
     def without_scheme(uri: Column) -> Column:
         return F.regexp_replace(uri, r"^\w+:(//[^/]*)?", "")
 
-    path = F.substr(without_scheme(F.col("path")), F.length(without_scheme(F.lit(root))) + 2)
-    return reader.load(root).select(path.alias("path"), F.col("length").alias("size"))
+    path = F.substr(without_scheme(F.col("path")), F.length(without_scheme(F.lit(Folder(study).uri))) + 2)
+    files = arrivals(spark, study, schema, files_per_batch, "binaryFile")
+    return files.select(path.alias("path"), F.col("length").alias("size"))
 
 
 def summarize_landed_results(files: DataFrame, study: str, location: str, every: str | None = None) -> StreamingQuery:
@@ -84,9 +80,9 @@ def summarize_landed_results(files: DataFrame, study: str, location: str, every:
 
     The state holds only the names of files that have been seen, so either may wait for the other indefinitely.
     """
-    path = F.col("path")
+    path, file = F.col("path"), F.struct("path", "size")
     kinds = {"input": INPUT_SUFFIX, "result": RESULT_SUFFIX}
-    seen = [F.max(F.when(path.endswith(suffix), F.struct("path", "size"))).alias(kind) for kind, suffix in kinds.items()]
+    seen = [F.max(F.when(path.endswith(suffix), file)).alias(kind) for kind, suffix in kinds.items()]
     group = F.coalesce(*[without_suffix(path, suffix) for suffix in kinds.values()])
     pairs = files.withColumn("group_name", group).dropna().groupBy("group_name").agg(*seen).dropna()
 
@@ -109,8 +105,7 @@ def _position_figures(lines: DataFrame) -> DataFrame:
     fields = F.posexplode(F.split(line, ",")).alias("index", "field")
     pos = (F.col("index") + 1).alias("pos")
     numbers = (
-        lines.where(is_draw_line(line))
-        .repartition(task_count(lines.sparkSession), "path", F.shiftright("line_no", 6))
+        spread_lines(lines.where(is_draw_line(line)))
         .select("path", fields)
         .select("path", pos, parse_number(F.col("field")).alias("value"))
         .groupBy(*_POSITION)

@@ -10,7 +10,8 @@ from pyspark import TaskContext
 
 from panelfit.models import FunctionModel, HierarchicalGrowth, LinearGrowth, ProgramModel
 from panelfit.models.external import PYTHON, example_program
-from panelfit.operators.fitting import fit_groups, fit_until_converged, prepare_model, single_draws, summarize_draws
+from panelfit.operators.fitting import fit_groups, fit_until_converged, prepare_model
+from panelfit.operators.tiles import single_draws, summarize_draws
 from panelfit.queries import fitting
 from panelfit.queries.preparation_sql import MODEL_INPUTS
 from panelfit.session import session_option

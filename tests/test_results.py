@@ -73,6 +73,8 @@ def test_summaries_are_aligned_by_name_and_never_read_back_as_draws(spark, tmp_p
     rejected = StoredTable(spark, f"{output}/rejected").read().collect()
     assert_same_rows(rejected, [("B/orphan.csv", "no_input"), ("B/narrow.csv", "absent_product_element")])
 
+    summarize.summarize_results(spark, f"{study}/A", str(output), label="Fresh")
+    assert read_tree(output)["Fresh_brands.csv"] == first["A_brands.csv"].replace(",A,", ",Fresh,")
     with pytest.raises(ValueError, match="folder of their own"):
         summarize.summarize_results(spark, study, f"{study}/")
 
