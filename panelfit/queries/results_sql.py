@@ -8,8 +8,9 @@ WIDE_COLUMNS = """
 quantile_cont(value, 0.1) FILTER (name = {name}) AS {param}_low, avg(value) FILTER (name = {name}) AS {param}_mean,
 quantile_cont(value, 0.9) FILTER (name = {name}) AS {param}_high"""
 
-BRAND_COLUMNS = ",".join(WIDE_COLUMNS.format(param=p, name=f"'{p}'") for p in ("brand_level", "brand_growth", "brand_sigma"))
-PRODUCT_COLUMNS = ",".join(WIDE_COLUMNS.format(param=p, name=f"'{p}.' || upc_index") for p in ("upc_level", "upc_trend"))
+BRAND_PARAMS, PRODUCT_PARAMS = ("brand_level", "brand_growth", "brand_sigma"), ("upc_level", "upc_trend")
+BRAND_COLUMNS = ",".join(WIDE_COLUMNS.format(param=p, name=f"'{p}'") for p in BRAND_PARAMS)
+PRODUCT_COLUMNS = ",".join(WIDE_COLUMNS.format(param=p, name=f"'{p}.' || upc_index") for p in PRODUCT_PARAMS)
 
 BRAND_TABLE = f"""
 WITH {RESULTS}, {INPUTS}

@@ -23,7 +23,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | P
     """The same columns, types and rows, in any order; floats may differ in their last digits."""
     found, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(sql, data_dir)
     assert found.column_names == expected.column_names, (found.column_names, expected.column_names)
-    assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types)), (found.schema, expected.schema)
+    for one, other in zip(found.schema, expected.schema):
+        assert _kind(one.type) == _kind(other.type), (one, other)
     assert_same_rows(_rows(found), _rows(expected))
 
 

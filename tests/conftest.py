@@ -13,7 +13,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     # Each task may fail once, so that tests can lose one as a cluster does.
     session = build_session("local[4,2]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ SCHEMAS = {
     "started_at time, seconds double, exit_code int, message text",
 }
 
-START = datetime(2022, 3, 26, 22, tzinfo=timezone.utc)
+START = datetime(2022, 3, 26, 22, tzinfo=UTC)
 BIG_ID = 2**60 + 1
 BRANDS = ["Green Farm", None, "", "A/B\\C: 100% #1 + é食", "ALL OTHER", "all other", ' "Quoted", Co. ', "Green Farm"]
 CATEGORIES = ["YOGURT", "KEFIR", "JUICE", "SALSA", "HUMMUS", "DIPS"] * 3 + ["YOGURT ", "Juice", "KIDS' TEA/É", None]
@@ -106,7 +106,8 @@ def _sales(dice: random.Random) -> dict[str, list[tuple]]:
 
 
 def _study(dice: random.Random) -> dict[str, list[tuple]]:
-    inputs, listed, results, chains, runs = [], ["", '"', "é", "—", "..rc", "a/.b.c", "x/y.z/", "gone/1_x.R"], [], [], []
+    inputs, results, chains, runs = [], [], [], []
+    listed = ["", '"', "é", "—", "..rc", "a/.b.c", "x/y.z/", "gone/1_x.R"]
     for number in range(44):
         group, n_products = f"{dice.choice(FOLDERS)}{number}_{dice.choice(NAMES)}", dice.choice([1, 2, 3, 5])
         if number != 43:
@@ -127,8 +128,8 @@ def _study(dice: random.Random) -> dict[str, list[tuple]]:
                 seconds = round(dice.uniform(10, 20) * dice.choice([1, 1, 1, 1, 400]), 3)
                 seconds = _sometimes(dice, seconds, [None, math.nan, math.inf, -1.0, 0.0, 59.999], trouble)
                 exit_code, started = _sometimes(dice, 0, [None, 70, -9], trouble), START + timedelta(seconds=len(runs))
-                report = (len(runs), f"{group}.R", attempt, chain, 559 + 2 * attempt, 1, started, seconds, exit_code, None)
-                runs += [report] * _sometimes(dice, 1, [2], 0.1)
+                report = (len(runs), f"{group}.R", attempt, chain, 559 + 2 * attempt, 1, started, seconds, exit_code)
+                runs += [(*report, None)] * _sometimes(dice, 1, [2], 0.1)
     manifests = _numbered(dice, "list one", listed[::2]) + _numbered(dice, "_list.é", listed[1::2])
     names = ("input_files", "manifest_lines", "draw_lines", "chain_lines", "chain_runs")
     return dict(zip(names, (inputs, manifests, results, chains, runs)))
@@ -136,7 +137,8 @@ def _study(dice: random.Random) -> dict[str, list[tuple]]:
 
 def _input_text(dice: random.Random, number: int, n_products: int) -> str:
     """A sound input, or for the first numbers one with a particular fault."""
-    lengths, ids = [dice.randrange(2, 9) for _ in range(n_products)], dice.sample([BIG_ID, *range(100, 120)], n_products)
+    lengths = [dice.randrange(2, 9) for _ in range(n_products)]
+    ids = dice.sample([BIG_ID, *range(100, 120)], n_products)
     rows = [(i, age) for i, length in enumerate(lengths) for age in range(length)]
     rows = sorted(rows, key=lambda row: row[1]) if number % 7 == 6 else rows
     fields = {
@@ -179,7 +181,8 @@ def _input_text(dice: random.Random, number: int, n_products: int) -> str:
 
 def _header(dice: random.Random, n_products: int) -> list[str]:
     usual = ["accept_stat__", "treedepth__", "divergent__", "energy__", "brand_level", "brand_growth", "brand_sigma"]
-    others = ["brand_growth", "brand_Growth", "brand_s.1", "Brand_r", "upc_sigma", "upc_cov.1.1", "upc_level.01", "z.7", ""]
+    others = ["brand_growth", "brand_Growth", "brand_s.1", "Brand_r"]
+    others += ["upc_sigma", "upc_cov.1.1", "upc_level.01", "z.7", ""]
     names = [name for name in usual if dice.random() < 0.92] + dice.sample(others, 2)
     names += [f"{param}.{i + 1}" for param in ("upc_level", "upc_trend") for i in range(n_products)]
     return ["lp__", *dice.sample(names, len(names))]
@@ -192,14 +195,16 @@ def _output(dice: random.Random, header: list[str], trouble: float) -> list[str]
         spread = _sometimes(dice, 0.1, [0], 0.08)
         for _ in range(count):
             value = memory * value + dice.gauss(0, spread)
-            usual = {"treedepth__": dice.randrange(11, 15), "divergent__": dice.randrange(2), "brand_sigma": 0.3 + value}
+            usual = {"treedepth__": dice.randrange(11, 15), "divergent__": dice.randrange(2)}
+            usual["brand_sigma"] = 0.3 + value
             number = usual.get(name, 3.3 + value if "level" in name else value)
             column.append(_sometimes(dice, dice.choice(["{:.7g}", " {:+.6E} "]).format(number), NOT_NUMBERS, dirt))
         columns.append(column)
     draws = [",".join(_sometimes(dice, row, [row[:3], row + row], trouble / 3)) for row in zip(*columns)]
     opening = ",".join(header)
     lines = _sometimes(dice, [opening, *draws], [draws, [*draws[:1], opening, *draws[1:]]], trouble)
-    return [*lines, "", "# note, with, commas", *draws[:1], *_sometimes(dice, [], [["lp__,brand_x"], ["lost"]], trouble)]
+    strays = _sometimes(dice, [], [["lp__,brand_x"], ["lost"]], trouble)
+    return [*lines, "", "# note, with, commas", *draws[:1], *strays]
 
 
 def _numbered(dice: random.Random, path: str, lines: list[str]) -> list[tuple]:

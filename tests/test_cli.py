@@ -27,7 +27,8 @@ def test_the_stages_through_files_agree_with_the_study_through_tables(spark, dat
     names = {path.name for path in whole.glob("summaries/*.csv")}
     assert names and names == {path.name for path in staged.glob("summaries/*.csv")}
     for name in names:
-        pd.testing.assert_frame_equal(*(pd.read_csv(folder / "summaries" / name) for folder in (staged, whole)), rtol=1e-9)
+        from_files, from_tables = (pd.read_csv(folder / "summaries" / name) for folder in (staged, whole))
+        pd.testing.assert_frame_equal(from_files, from_tables, rtol=1e-9)
 
 
 def test_a_report_is_stored_as_a_table(spark, data_dir, tmp_path):
@@ -45,7 +46,11 @@ def test_the_example_settings_are_the_standard_ones(monkeypatch):
 
 @pytest.mark.parametrize(
     ("text", "message"),
-    [("[screning]", "unknown sections"), ("[model]\nname = 'x'", "must be one of"), ("[model]\nsd = 1", r"\[model\].*sd")],
+    [
+        ("[screning]", "unknown sections"),
+        ("[model]\nname = 'x'", "must be one of"),
+        ("[model]\nsd = 1", r"\[model\].*sd"),
+    ],
 )
 def test_mistakes_in_the_settings_are_named(tmp_path, text, message):
     (tmp_path / "study.toml").write_text(text)

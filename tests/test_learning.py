@@ -33,7 +33,8 @@ def test_forecasts_beat_repeating_the_last_week(spark, large_dir, weekly, tmp_pa
     found, active = found.pivot(index="upc_id", columns="t"), weekly.dollars.dropna(subset=[CUTOFF])
     actual = active[list(range(144, 157))].values
     np.testing.assert_allclose(found.actual, actual)
-    error, naive = (np.nanmean(np.abs(np.log(guess / actual))) for guess in (found.forecast.values, active[[CUTOFF]].values))
+    guesses = (found.forecast.values, active[[CUTOFF]].values)
+    error, naive = (np.nanmean(np.abs(np.log(guess / actual))) for guess in guesses)
     assert np.isfinite(np.log(found.forecast.values)).all() and error < 0.92 * naive
 
     quality = StoredTable(spark, f"{tmp_path}/quality").read().first()
@@ -44,8 +45,10 @@ def test_forecasts_beat_repeating_the_last_week(spark, large_dir, weekly, tmp_pa
 def test_delisted_products_get_the_higher_risks(spark, large_dir, weekly, tmp_path):
     found = store_learned(delisting_risk(read_sales(spark, large_dir).observations, CUTOFF), str(tmp_path))
     found = found.toPandas().set_index("upc_id")
-    assert found.delisted.to_dict() == weekly.dollars.dropna(subset=[CUTOFF])[[153, 154, 155, 156]].isna().all(axis=1).to_dict()
-    auc = (np.sign(np.subtract.outer(found.risk[found.delisted].values, found.risk[~found.delisted].values)).mean() + 1) / 2
+    last_weeks = weekly.dollars.dropna(subset=[CUTOFF])[[153, 154, 155, 156]]
+    assert found.delisted.to_dict() == last_weeks.isna().all(axis=1).to_dict()
+    margins = np.subtract.outer(found.risk[found.delisted].values, found.risk[~found.delisted].values)
+    auc = (np.sign(margins).mean() + 1) / 2
     assert found.risk.between(0, 1).all() and auc > 0.85
 
     quality = StoredTable(spark, f"{tmp_path}/quality").read().first()
@@ -57,7 +60,8 @@ def test_later_observations_change_no_prediction(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
     altered = sales.observations.withColumn("dollars", F.expr(f"IF(t > {CUTOFF}, t % 3 * 1000, dollars)"))
     versions = (sales.observations, altered.where("t < 150"))
-    assert_same_rows(*(forecast_dollars(v, sales.products, CUTOFF).predictions.drop("actual").collect() for v in versions))
+    forecasts = [forecast_dollars(version, sales.products, CUTOFF).predictions for version in versions]
+    assert_same_rows(*(forecast.drop("actual").collect() for forecast in forecasts))
     assert_same_rows(*(delisting_risk(v, CUTOFF).predictions.drop("delisted").collect() for v in versions))
 
 
@@ -70,7 +74,8 @@ def test_without_history_the_last_level_is_forecast(spark):
 
 def test_clusters_explain_most_of_the_variation_in_launches(spark, large_dir, weekly, tmp_path):
     observations = read_sales(spark, large_dir).observations
-    first, second = (cluster_launches(rows, str(tmp_path), 4, 561) for rows in (observations, observations.repartition(3)))
+    versions = (observations, observations.repartition(3))
+    first, second = (cluster_launches(rows, str(tmp_path), 4, 561) for rows in versions)
     assert_same_rows(first.collect(), second.collect())
 
     found = first.toPandas().set_index("upc_id").sort_index()

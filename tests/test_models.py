@@ -97,7 +97,8 @@ def test_a_function_gets_its_data_and_options_and_is_retried_whole(spark):
     assert found == {("A/few.R", "brand_depth", 20, 18), ("A/few.R", "upc_id.1", 20, 9000)}
     failures = result.log.where("exit_code != 0").select("input_path", "attempt", "chain", "rng_key", "message")
     errors = {"A/one row.R": "ValueError: too little data", "B/blocks.R": "the chains name different columns"}
-    assert set(failures.collect()) == {(path, n, 2, 560 + n, error) for path, error in errors.items() for n in (1, 2, 3)}
+    expected = {(path, n, 2, 560 + n, error) for path, error in errors.items() for n in (1, 2, 3)}
+    assert set(failures.collect()) == expected
     assert result.log.count() == 2 * (1 + 3 + 3)
 
 
@@ -124,8 +125,8 @@ def test_a_lost_task_is_run_again_with_the_same_draws(spark):
                 raise SystemExit(1)
             return super().draw(work, chain, sampling)
 
-    lost, whole = (single_draws(fit(spark, model, INPUTS, SHORT).draws).collect() for model in (DiesOnce(), LinearGrowth()))
-    assert sorted(lost) == sorted(whole)
+    lost, whole = (single_draws(fit(spark, model, INPUTS, SHORT).draws) for model in (DiesOnce(), LinearGrowth()))
+    assert sorted(lost.collect()) == sorted(whole.collect())
 
 
 def test_only_groups_that_disagree_get_more_draws(spark):

@@ -156,8 +156,8 @@ def test_refresh_rewrites_only_what_changed_and_equals_a_full_preparation(spark,
 
     later = build_sales(spark, {(3, 3): {}, (4, 1): {"acv": 0.0}, (9, 3): {"dollars": 10.01}})
     groups = refresh_inputs(later, screening, [], str(study)).collect()
-    expected = [("A", 1, "changed", 8, 11), ("A", 4, "added", 0, 3), ("B", 1, "removed", 2, 0), ("C", 1, "unchanged", 3, 3)]
-    assert_same_rows(groups, expected)
+    expected = [("A", 1, "changed", 8, 11), ("A", 4, "added", 0, 3), ("B", 1, "removed", 2, 0)]
+    assert_same_rows(groups, [*expected, ("C", 1, "unchanged", 3, 3)])
     assert (study / "C/1_Green_Farm.R").stat().st_mtime_ns == untouched.st_mtime_ns
 
     store_inputs(screen_panel(later, screening), str(fresh))

@@ -2,8 +2,16 @@
 
 import pytest
 
-from panelfit.queries import fitting, fitting_sql, growth, growth_sql, preparation, preparation_sql, results,
-results_sql
+from panelfit.queries import (
+    fitting,
+    fitting_sql,
+    growth,
+    growth_sql,
+    preparation,
+    preparation_sql,
+    results,
+    results_sql,
+)
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {

@@ -92,7 +92,8 @@ def test_wide_tables_have_every_parameter_and_report_absent_elements(spark, tmp_
 def test_imports_give_each_file_its_own_header_and_report_empty_inputs(spark, tmp_path):
     study = write_tree(tmp_path / "study", {**STUDY, "B/empty.R": ""})
     draws = imports.import_results(spark, study, str(tmp_path / "draws")).where("name = 'upc_l.1' AND draw = 1")
-    expected = [("A/7_Blue_Sky.csv", 3, 10.0), ("A/0_#+.csv", 3, 2.0), ("B/orphan.csv", 3, 10.0), ("B/narrow.csv", 3, 2.0)]
+    expected = [("A/7_Blue_Sky.csv", 3, 10.0), ("A/0_#+.csv", 3, 2.0)]
+    expected += [("B/orphan.csv", 3, 10.0), ("B/narrow.csv", 3, 2.0)]
     assert_same_rows(draws.select("path", "pos", "value").collect(), expected)
     assert {path.name for path in tmp_path.glob("draws/*/category=*")} == {"category=A", "category=B"}
 
@@ -104,7 +105,7 @@ def test_a_refitted_group_replaces_all_its_rows_and_twice_is_once(spark, tmp_pat
     stored = {f"A/{name}.csv": "lp__,brand_a,brand_b\n0,1,2\n" for name in ("refitted", "emptied", "old")}
     summarize.store_brand_summaries(DrawFiles(as_lines(spark, stored)), str(tmp_path))
     headers = {"refitted": "brand_a", "emptied": "tau", "new": "brand_c"}
-    files = {f"A/{name}_{i}.csv": f"lp__,{header}\n0,{i}\n# Elapsed" for name, header in headers.items() for i in (1, 2)}
+    files = {f"A/{name}_{i}.csv": f"lp__,{headers[name]}\n0,{i}\n# Elapsed" for name in headers for i in (1, 2)}
     once, twice = (summarize.update_brand_summaries(ChainFiles(as_lines(spark, files), 2), str(tmp_path)) for _ in "12")
     expected = [("A/refitted", "brand_a", 1.5, "replaced"), ("A/new", "brand_c", 1.5, "inserted")]
     expected += [("A/old", "brand_a", 1.0, "kept"), ("A/old", "brand_b", 2.0, "kept")]
@@ -119,6 +120,7 @@ def test_correlations_do_not_depend_on_the_tiling(spark, odd_dir):
 
 @pytest.mark.parametrize("tile_draws", [2, 100])
 def test_a_column_that_is_constant_only_on_the_shared_draws_is_left_out(spark, tile_draws):
-    lines = ["lp__,brand_a,brand_b,brand_c", "0,0.1,1,3", "0,0.1,2,2", "0,0.1,3,1", *(f"0,{i}e7,," for i in range(1, 6))]
+    lines = ["lp__,brand_a,brand_b,brand_c", "0,0.1,1,3", "0,0.1,2,2", "0,0.1,3,1"]
+    lines += [f"0,{i}e7,," for i in range(1, 6)]
     found = strongest_correlations(DrawFiles(as_lines(spark, {"x.csv": "\n".join(lines)})), 10, tile_draws=tile_draws)
     assert found.collect() == [("x.csv", "brand_b", "brand_c", 1, 3, -1.0)]

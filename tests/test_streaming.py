@@ -1,4 +1,4 @@
-"""Each stream ends on the batch answer, although its rows arrive shuffled and it is stopped in the middle of a batch."""
+"""Each stream ends on the batch answer, although its rows arrive shuffled and it is stopped within a batch."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,7 +101,8 @@ def test_corrections_take_earlier_values_back(spark, odd_dir, stream):
 
 
 def test_complete_attempts_are_announced_once(spark, odd_dir, stream):
-    table, expected = stream("chain_runs", sampling.track_attempts), attempt_status(read_table(spark, odd_dir, "chain_runs"))
+    table = stream("chain_runs", sampling.track_attempts)
+    expected = attempt_status(read_table(spark, odd_dir, "chain_runs"))
     assert_same_rows(table("attempts").collect(), expected.collect())
     assert_same_rows(table("ready").collect(), expected.where("status = 'complete'").select(*ATTEMPT).collect())
 

@@ -71,7 +71,8 @@ def test_rdump_fields_are_read_by_the_rules(spark, either_limits):
         f"t <- c({'1, ' * 200}2,": None,
     }
     rows = [(text, "x" * shift + "\n" + text) for text in cases for shift in range(240, 257)]
-    files = spark.createDataFrame([(f"{i}|{text}", content) for i, (text, content) in enumerate(rows)], ["path", "content"])
+    named = [(f"{i}|{text}", content) for i, (text, content) in enumerate(rows)]
+    files = spark.createDataFrame(named, ["path", "content"])
     found = whole_inputs(parse_inputs(files)).select("path", "t").collect()
     assert_same_rows([(path.split("|")[1], t) for path, t in found], [(text, cases[text]) for text, _ in rows])
 
