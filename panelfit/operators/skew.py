@@ -23,6 +23,20 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns. While the keys are few, ``rows`` is not shuffled.
+
+    The keys are counted first, so they should be cheap to compute.
+    """
+    return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    count = keys.count()
+    return rows.join(broadcast_if_few(keys, count), keys.columns, "left_anti") if count else rows
+
+
 @dataclass(frozen=True)
 class HeavyGroups:
     """The values of the column ``key`` whose groups are too large for one task; false if there are none.

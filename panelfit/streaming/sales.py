@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.numbers import fixed_point, is_above, to_cents
-from panelfit.operators.feed import change_status, changed_ids, judge_changes, latest_changes
+from panelfit.operators.feed import change_status, judge_changes, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
 from panelfit.operators.runs import describe_runs, edges_of_counts
 from panelfit.operators.sales_history import Periods
+from panelfit.operators.skew import with_keys
 from panelfit.session import checkpoint
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.streaming.runner import first_deliveries, start, start_stateful, with_stored_rows
@@ -137,11 +138,11 @@ def track_brand_totals(
         return sums.where(F.col("n_obs") > 0).withColumns(verdict)
 
     def store(changes: DataFrame, batch: int) -> None:
-        touched = checkpoint(sales.observations.join(changed_ids(changes), "obs_id", "left_semi"))
+        touched = checkpoint(with_keys(sales.observations, changes.select("obs_id")))
         applied = checkpoint(judge_changes(touched, changes).where(F.col("effect") != "outdated").select(*_COUNTED))
         before = touched.select(*_COUNTED)
         if changed.exists():
-            earlier = changed.read().join(changed_ids(applied), "obs_id", "left_semi")
+            earlier = with_keys(changed.read(), applied.select("obs_id"))
             before = earlier.unionByName(before.join(earlier, "obs_id", "left_anti"))
         taken_back = contributions(before.join(applied, "obs_id", "left_semi"), -1)
         moves = checkpoint(by_brand(contributions(applied, 1).unionByName(taken_back)))
