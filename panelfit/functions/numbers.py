@@ -65,8 +65,13 @@ def fixed_point(value: Column) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """A sum that has the same bits however the rows are ordered and partitioned."""
-    return F.sum(fixed_point(value)).cast("double")
+    """A sum, good to about 12 decimals, that has the same bits however the rows are ordered and partitioned.
+
+    Each value is split into two whole numbers, and doubles add whole numbers exactly up to 2^53.
+    """
+    coarse = F.rint(value * 2.0**10)
+    fine = F.rint((value * 2.0**10 - coarse) * 2.0**30)
+    return F.sum(coarse) / 2.0**10 + F.sum(fine) / 2.0**40
 
 
 def format_duration(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from panelfit.functions.paths import (
     stem_of,
     without_suffix,
 )
-from panelfit.operators.skew import HeavyGroups
+from panelfit.operators.skew import lookup_join
 from panelfit.session import checkpoint
 from panelfit.settings import Sampling
 
@@ -36,7 +36,7 @@ def describe_assignments(assigned: DataFrame, inputs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times_listed"))
         .join(inputs.select("path", F.lit(True).alias("found")), "path", "left")
     )
-    listed = HeavyGroups.find(assigned, "path").join(assigned, paths, F.struct("manifest", "line_no"))
+    listed = lookup_join(assigned, checkpoint(paths), ["path"], ["manifest", "line_no"])
     return listed.select(
         "manifest",
         "line_no",

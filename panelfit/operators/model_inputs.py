@@ -89,11 +89,11 @@ def heavy_inputs(slices: DataFrame) -> HeavyGroups:
 
 def input_observations(slices: DataFrame, fields: Sequence[str] = tuple(OBSERVATION_FIELDS)) -> DataFrame:
     """A row per element of ``upc_id``: ``path``, ``pos`` from 1, and that element of each field, or null."""
-    others = [name for name in fields if name != "upc_id"]
-    exploded = slices.select("path", "obs_offset", *others, F.posexplode("upc_id").alias("index", "upc_id"))
+    vectors = [F.coalesce(name, F.array().cast(f"array<{FIELDS[name]}>")).alias(name) for name in fields]
+    elements = F.posexplode(F.slice(F.arrays_zip(*fields), 1, F.size("upc_id"))).alias("index", "element")
     pos = (F.col("obs_offset") + F.col("index") + 1).cast("int").alias("pos")
-    elements = [F.get(name, "index").alias(name) if name in others else name for name in fields]
-    return exploded.select("path", pos, *elements)
+    exploded = slices.select("path", "obs_offset", *vectors).select("path", "obs_offset", elements)
+    return exploded.select("path", pos, "element.*")
 
 
 def input_brands(slices: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import NUMBER, TEXT, WHOLE, named, require_columns
 from panelfit.functions.numbers import is_above
-from panelfit.operators.skew import HeavyGroups
+from panelfit.operators.skew import HeavyGroups, lookup_join
+from panelfit.session import checkpoint
 from panelfit.settings import name_list
 
 # A group is the unit of fitting. One brand can be in several categories.
@@ -64,8 +65,8 @@ def join_products(
     observations: DataFrame, products: DataFrame, heavy: HeavyGroups | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join observations to one row per product, spreading heavy products. A shared name means the observation's."""
-    heavy, added = heavy_products(observations) if heavy is None else heavy, _new_columns(observations, products)
-    joined = heavy.join(observations, products.select("upc_id", *added), "obs_id", how)
+    added = _new_columns(observations, products)
+    joined = lookup_join(observations, products.select("upc_id", *added), ["upc_id"], ["obs_id"], how, heavy)
     return joined.select(*map(named, observations.columns), *added)
 
 
@@ -77,7 +78,7 @@ def listed_products(sales: Sales, categories: Sequence[str] | None = None) -> Da
 
 def join_panel(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
     """Every observation of a listed product and brand, unscreened, with the columns of all three tables."""
-    return join_products(sales.observations, listed_products(sales, categories))
+    return join_products(sales.observations, checkpoint(listed_products(sales, categories)))
 
 
 def product_keys(products: DataFrame, keys: Sequence[str]) -> DataFrame:

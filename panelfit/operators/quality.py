@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 from panelfit.functions.numbers import finite_or_null, is_finite
-from panelfit.operators.panel import (
-    GROUP,
-    MEASURES,
-    Sales,
-    heavy_products,
-    join_products,
-    listed_products,
-    product_keys,
-)
+from panelfit.operators.panel import GROUP, MEASURES, Sales, join_products, listed_products, product_keys
+from panelfit.operators.skew import HeavyGroups, lookup_join
+from panelfit.session import checkpoint
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -45,9 +39,9 @@ def flag_problems(sales: Sales) -> DataFrame:
         "repeated_period": F.col("obs_id") > F.col("_first_id"),
     }
     problems = F.array_remove(F.array(*[F.when(test, problem).otherwise("") for problem, test in tests.items()]), "")
-    heavy = heavy_products(observations)
-    known = heavy.join(observations, products.drop("brand_id"), "obs_id", "left")
-    known = heavy.join(known, repeated, "obs_id", "left", also_on=["t"])
+    heavy = HeavyGroups.find(observations, "upc_id")
+    known = join_products(observations, products.drop("brand_id"), heavy, "left")
+    known = lookup_join(known, checkpoint(repeated), ["upc_id", "t"], ["obs_id"], "left", heavy)
     return known.select(*map(named, observations.columns), problems.alias("problems"))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.operators.skew import HeavyGroups, broadcast_if_few, spread_running_totals
+from panelfit.operators.skew import HeavyGroups, broadcast_if_small, spread_running_totals
 from panelfit.session import checkpoint
 
 # The bounds of the credible interval that every summary reports.
@@ -45,7 +45,7 @@ def exact_quantiles(
 
     large = heavy.keep(rows)
     totals = checkpoint(large.groupBy(*keys).agg(*aggregates))
-    sizes = broadcast_if_few(totals.select(*keys, "n_values"), totals.count())
+    sizes = broadcast_if_small(totals.select(*keys, "n_values"))
     return light.unionByName(totals.join(_select_by_rank(large, sizes, keys, value, quantiles), list(keys), "left"))
 
 

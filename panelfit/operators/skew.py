@@ -12,29 +12,42 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelfit.session import BROADCAST_ROWS, GROUP_ROWS, checkpoint, task_count
+from panelfit.functions.columns import named
+from panelfit.session import BROADCAST_BYTES, GROUP_ROWS, checkpoint, task_count
 
 MAX_LISTED_KEYS = 100
 
+_FIELD_BYTES = 16
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured ``count`` allows it."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
+def measure_bytes(rows: DataFrame) -> int:
+    """About how much memory ``rows`` take. This computes them, so they should be stored or cheap."""
+    size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all its columns. While the keys are few, ``rows`` is not shuffled.
 
-    The keys are counted first, so they should be cheap to compute.
-    """
-    return rows.join(broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
+def fits_broadcast(rows: DataFrame) -> bool:
+    return measure_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it; otherwise they are joined by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all its columns. While the keys are few, ``rows`` is not shuffled."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`with_keys` leaves out."""
-    count = keys.count()
-    return rows.join(broadcast_if_few(keys, count), keys.columns, "left_anti") if count else rows
+    return rows if keys.isEmpty() else rows.join(broadcast_if_small(keys), keys.columns, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -56,8 +69,7 @@ class HeavyGroups:
         first = heavy.orderBy(key).take(MAX_LISTED_KEYS + 1)
         if len(first) <= MAX_LISTED_KEYS:
             return cls(key, tuple(row[0] for row in first))
-        table = checkpoint(heavy)
-        return cls(key, table=broadcast_if_few(table, table.count()))
+        return cls(key, table=broadcast_if_small(checkpoint(heavy)))
 
     def __bool__(self) -> bool:
         return bool(self.listed) or self.table is not None
@@ -77,28 +89,28 @@ class HeavyGroups:
         """The rows of all other groups."""
         return self.mark(rows, "_heavy").where(~F.col("_heavy")).drop("_heavy") if self else rows
 
-    def join(
-        self,
-        rows: DataFrame,
-        lookup: DataFrame,
-        spread_by: Column | str,
-        how: str = "inner",
-        also_on: Sequence[str] = (),
-    ) -> DataFrame:
-        """An inner or left join on the key, salted where it is heavy.
-
-        Such rows are dealt over all tasks by the column ``spread_by``, and their rows of ``lookup`` are copied
-        to each. Rows with a null key, which a left join keeps, are dealt out too.
-        """
-        keys, salts = [self.key, *also_on], task_count(rows.sparkSession)
-        if how == "inner" and not self:
-            return rows.join(lookup, keys)
-        is_dealt = F.col("_heavy") | F.isnull(self.key)
-        salt = F.when(is_dealt, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_heavy"), salts - 1).otherwise(0)))
-        left = self.mark(rows, "_heavy").withColumn("_salt", salt).drop("_heavy")
-        right = self.mark(lookup, "_heavy").withColumn("_salt", every_salt).drop("_heavy")
-        return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyGroups | None = None,
+) -> DataFrame:
+    """An inner or left join to a ``lookup`` with one row per key, when the first key of ``rows`` may be heavy.
+
+    A lookup that measures small is broadcast. Otherwise the join is salted: rows of a heavy or null key are dealt
+    over all tasks by the columns ``spread_by``, and the lookup's rows for heavy keys are copied to each task.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    heavy, salts = HeavyGroups.find(rows, keys[0]) if heavy is None else heavy, task_count(rows.sparkSession)
+    salt = F.when(F.col("_heavy") | F.isnull(keys[0]), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_heavy"), salts - 1).otherwise(0)))
+    left = heavy.mark(rows, "_heavy").withColumn("_salt", salt).drop("_heavy")
+    right = heavy.mark(lookup, "_heavy").withColumn("_salt", every_salt).drop("_heavy")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def running_totals(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelfit.operators.panel import GROUP, is_valid, product_keys
 from panelfit.operators.sales_history import QUARTER, YEAR
+from panelfit.operators.skew import lookup_join
 from panelfit.operators.solver import solve_groups
 from panelfit.session import checkpoint
 
@@ -86,7 +87,8 @@ def pool_trends(observations: DataFrame, products: DataFrame, min_periods: int =
     brands = slopes.groupBy("brand_id").agg(F.count("*").alias("n_rows"))
     between, mean, own = F.get("state", 0), F.get("state", 1), F.col("slope")
     trends = {"own": own, "brand": mean, "pooled": mean + (own - mean) * between / (between + F.col("variance"))}
-    return slopes.join(solve_groups(slopes, brands, "brand_id", BetweenVariance()), "brand_id").select(
+    solved = checkpoint(solve_groups(slopes, brands, "brand_id", BetweenVariance()).select("brand_id", "state"))
+    return lookup_join(slopes, solved, ["brand_id"], ["upc_id"]).select(
         "upc_id", "brand_id", *[F.exp(QUARTER * trend).alias(f"{name}_factor") for name, trend in trends.items()]
     )
 

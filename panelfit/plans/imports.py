@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX
 from panelfit.operators.draws import long_draws
 from panelfit.operators.input_checks import judge_inputs
 from panelfit.operators.model_inputs import input_observations
@@ -14,17 +15,18 @@ from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.study_files import read_input_files, read_result_files
 
 
-def import_inputs(spark: SparkSession, location: str, reports: str) -> DataFrame:
+def import_inputs(spark: SparkSession, location: str, reports: str, suffix: str = INPUT_SUFFIX) -> DataFrame:
     """The observations of all input files under ``location``. Files that give none are listed in ``empty_inputs``."""
-    slices = checkpoint(read_input_files(spark, location))
+    slices = checkpoint(read_input_files(spark, location, suffix))
     sizes = slices.groupBy("path").agg(F.count_if(F.array_size("upc_id") > 0).alias("n_filled"))
     report(sizes.where(F.col("n_filled") == 0).select("path"), f"{reports}/empty_inputs", "inputs have no observations")
     return input_observations(slices)
 
 
-def import_results(spark: SparkSession, location: str, table: str) -> DataFrame:
+def import_results(spark: SparkSession, location: str, table: str, suffix: str = RESULT_SUFFIX) -> DataFrame:
     """Store all result files under ``location`` as one long table of draws, by category, and return it."""
-    return StoredTable(spark, table, by_category=True).replace(long_draws(read_result_files(spark, location))).read()
+    draws = long_draws(read_result_files(spark, location, suffix))
+    return StoredTable(spark, table, by_category=True).replace(draws).read()
 
 
 def quarantine_inputs(slices: DataFrame, reports: str) -> DataFrame:

@@ -39,8 +39,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.panelfit.groupRows", 50_000)
 """The most rows of one group that a task handles whole; larger groups are spread over tasks."""
 
-BROADCAST_ROWS = Limit("spark.panelfit.broadcastRows", 500_000)
-"""The most rows of narrow keys that are broadcast; larger sides are joined by shuffle."""
+BROADCAST_BYTES = Limit("spark.panelfit.broadcastBytes", 32 << 20)
+"""The largest measured size of a join side that is broadcast; larger sides are joined by shuffle."""
 
 CHUNK_BYTES = Limit("spark.panelfit.chunkBytes", 4 << 20)
 """Text files are read in byte ranges of this size."""

@@ -30,14 +30,14 @@ def read_assignments(spark: SparkSession, location: str) -> DataFrame:
     return assignments(read_lines(files, f"{location}/").withColumnRenamed("path", "manifest"))
 
 
-def read_input_files(spark: SparkSession, location: str) -> DataFrame:
-    """The slices of all ``.R`` files under a folder."""
-    return read_inputs(ending_in(list_files(spark, location), INPUT_SUFFIX), location)
+def read_input_files(spark: SparkSession, location: str, suffix: str = INPUT_SUFFIX) -> DataFrame:
+    """The slices of all inputs under a folder."""
+    return read_inputs(ending_in(list_files(spark, location), suffix), location)
 
 
-def read_result_files(spark: SparkSession, location: str) -> DrawFiles:
-    """All ``.csv`` files under a folder. Raw chains belong in another: ``x_7.csv`` could be either."""
-    return DrawFiles(read_lines(ending_in(list_files(spark, location), RESULT_SUFFIX), location))
+def read_result_files(spark: SparkSession, location: str, suffix: str = RESULT_SUFFIX) -> DrawFiles:
+    """All results under a folder. Raw chains belong in another: ``x_7.csv`` could be either."""
+    return DrawFiles(read_lines(ending_in(list_files(spark, location), suffix), location))
 
 
 def read_chain_files(spark: SparkSession, location: str, chains: int = Sampling.chains) -> ChainFiles:

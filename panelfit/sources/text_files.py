@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import BATCH_BYTES, in_batches
-from panelfit.operators.skew import HeavyGroups, broadcast_if_few, spread_running_totals
+from panelfit.operators.skew import HeavyGroups, broadcast_if_small, spread_running_totals
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
 from panelfit.sources.folders import Folder
 
@@ -40,7 +40,7 @@ def list_files(spark: SparkSession, location: str, within: str = "") -> DataFram
                     yield pa.record_batch(list(zip(*files)), schema=schema)
 
     top = spark.createDataFrame(folder.entries(within), "path string, size bigint")
-    return checkpoint(top.mapInArrow(descend, top.schema))
+    return checkpoint(top.repartition(task_count(spark), "path").mapInArrow(descend, top.schema))
 
 
 def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
@@ -83,7 +83,7 @@ def read_lines(files: DataFrame, location: str) -> DataFrame:
         earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
         counted = read_chunks(large, location, "\n").select("path", "chunk", breaks.alias("breaks"))
         offsets = checkpoint(counted.select("path", "chunk", F.sum("breaks").over(earlier).alias("lines_before")))
-        chunks = chunks.join(broadcast_if_few(offsets, offsets.count()), ["path", "chunk"], "left")
+        chunks = chunks.join(broadcast_if_small(offsets), ["path", "chunk"], "left")
 
     line_no = (F.coalesce("lines_before", F.lit(0)) + F.col("index") + 1).cast("int")
     numbered = chunks.select("path", "lines_before", F.posexplode(lines).alias("index", "line"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from panelfit.session import BROADCAST_ROWS, CHUNK_BYTES, GROUP_ROWS, build_session
+from panelfit.session import BROADCAST_BYTES, CHUNK_BYTES, GROUP_ROWS, build_session
 from tests.odd_tables import write_odd_tables
 
 
@@ -42,7 +42,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def small_limits(spark: SparkSession) -> Iterator[None]:
     """Limits so low that small tables have both light and heavy groups, and files of many chunks."""
-    limits = {GROUP_ROWS: 12, CHUNK_BYTES: 256, BROADCAST_ROWS: 20}
+    limits = {GROUP_ROWS: 12, CHUNK_BYTES: 256, BROADCAST_BYTES: 600}
     for limit, value in limits.items():
         spark.conf.set(limit.option, value)
     yield

@@ -130,6 +130,8 @@ def _study(dice: random.Random) -> dict[str, list[tuple]]:
                 exit_code, started = _sometimes(dice, 0, [None, 70, -9], trouble), START + timedelta(seconds=len(runs))
                 report = (len(runs), f"{group}.R", attempt, chain, 559 + 2 * attempt, 1, started, seconds, exit_code)
                 runs += [(*report, None)] * _sometimes(dice, 1, [2], 0.1)
+    for chain in range(1, 9):
+        chains += _numbered(dice, f"YOGURT/no_draws_{chain}.csv", ["lp__,brand_growth", "# Elapsed"])
     manifests = _numbered(dice, "list one", listed[::2]) + _numbered(dice, "_list.é", listed[1::2])
     names = ("input_files", "manifest_lines", "draw_lines", "chain_lines", "chain_runs")
     return dict(zip(names, (inputs, manifests, results, chains, runs)))

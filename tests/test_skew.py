@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfit.operators import skew
 from panelfit.operators.quantiles import exact_quantiles
-from panelfit.operators.skew import HeavyGroups, broadcast_if_few, running_totals
+from panelfit.operators.skew import broadcast_if_small, lookup_join, running_totals
 from panelfit.queries import preparation, results
 from panelfit.session import session_option
 from tests.compare import assert_same_rows
@@ -51,21 +51,18 @@ def test_running_totals_equal_those_of_one_sorted_pass(rows, keys):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_heavy_key(spark, rows, how):
-    lookup = spark.createDataFrame([("ties", 1), ("few", 2), ("unused", 3)], "key string, extra int")
-    with (
-        session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_option(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
-        joined = HeavyGroups.find(rows, "key").join(rows, lookup, "id", how)
+    lookup = spark.createDataFrame([("ties", 1), ("few", 2), ("unused" * 200, 3)], "key string, extra int")
+    with session_option(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = lookup_join(rows, lookup, ["key"], ["id"], how)
         assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
         tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == 'ties'").task
     assert tasks.value_counts(normalize=True).max() < 0.6
 
 
 def test_only_measured_small_sides_are_broadcast(spark, small_limits, capsys):
-    left, right = (spark.createDataFrame([(1,)], "id int") for _ in range(2))
-    assert "Broadcast" in plan_of(left.join(broadcast_if_few(right, 20), "id"), capsys)
-    assert "Broadcast" not in plan_of(left.join(broadcast_if_few(right, 21), "id"), capsys)
+    left, small, large = (spark.createDataFrame([(1, "x" * size)], "id int, text string") for size in (1, 100, 1000))
+    assert "Broadcast" in plan_of(left.join(broadcast_if_small(small), "id"), capsys)
+    assert "Broadcast" not in plan_of(left.join(broadcast_if_small(large), "id"), capsys)
 
 
 def test_product_checks_take_one_narrow_shuffle_and_no_python(spark, data_dir, capsys):
