@@ -6,14 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfit.config import DATABASE, StudyConfig
+from panelfit.operators.diagnostics import MAX_RHAT
 from panelfit.plans.combine import combine_chain_files
-from panelfit.plans.fit import fit_assigned, refit_incomplete, resume_fitting, stored_run_log
+from panelfit.plans.fit import (
+    fit_assigned,
+    fit_inputs_until_converged,
+    refit_incomplete,
+    resume_fitting,
+    stored_run_log,
+)
 from panelfit.plans.prepare import prepare_inputs, refresh_inputs
-from panelfit.plans.sales_data import merge_observations, pull_panel
+from panelfit.plans.sales_data import merge_observations, merged_observations, pull_panel
 from panelfit.plans.study import run_study
 from panelfit.plans.summarize import summarize_results
 from panelfit.queries import fitting, growth, preparation, results
@@ -37,7 +45,10 @@ ARGUMENTS = {
     "chains": {"help": "folder of raw chain files"},
     "output": {"help": "folder to write to"},
     "category": {"help": "only this category"},
-    "label": {"default": "", "help": "the category of results that lie directly in the folder"},
+    "merged": {"help": "the output of merge, whose observations replace those of the source"},
+    "max_samples": {"type": int, "help": "the most draws per chain (default %(default)s)"},
+    "max_rhat": {"type": float, "help": "the split R-hat to get below (default %(default)s)"},
+    "label": {"help": "the category of results that lie directly in the folder"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
 }
 
@@ -53,9 +64,12 @@ def prepare(spark: SparkSession, config: StudyConfig, source: str, folder: str)
     prepare_inputs(config.sales(spark, source), config.screening(), config.renames(spark, source), folder)
 
 
-def refresh(spark: SparkSession, config: StudyConfig, source: str, folder: str) -> None:
+def refresh(spark: SparkSession, config: StudyConfig, source: str, folder: str, merged: str | None = None) -> None:
     """Rewrite only the inputs that new sales data has changed."""
-    refresh_inputs(config.sales(spark, source), config.screening(), config.renames(spark, source), folder)
+    sales = config.sales(spark, source)
+    if merged:
+        sales = replace(sales, observations=merged_observations(spark, merged).read())
+    refresh_inputs(sales, config.screening(), config.renames(spark, source), folder)
 
 
 def fit(spark: SparkSession, config: StudyConfig, folder: str, manifests: str) -> None:
@@ -74,6 +88,14 @@ def refit(spark: SparkSession, config: StudyConfig, folder: str) -> None:
     refit_incomplete(run_log, read_input_files(spark, folder), folder, config.model(), config.sampling())
 
 
+def converge(
+    spark: SparkSession, config: StudyConfig, folder: str, max_samples: int = 4000, max_rhat: float = MAX_RHAT
+) -> None:
+    """Fit all inputs into the table util/draws, doubling the draws of groups whose chains disagree."""
+    slices = read_input_files(spark, folder)
+    fit_inputs_until_converged(slices, folder, config.model(), config.sampling(), max_samples, max_rhat)
+
+
 def combine(spark: SparkSession, config: StudyConfig, chains: str, folder: str) -> None:
     """Join each group's raw chain files into one result file."""
     combine_chain_files(spark, chains, folder, config.sampling().chains)
@@ -92,8 +114,10 @@ def pull(spark: SparkSession, config: StudyConfig, output: str) -> None:
 
 
 def merge(spark: SparkSession, config: StudyConfig, data: str, output: str) -> None:
-    """Merge the change feed into the observations."""
-    merge_observations(read_table(spark, data, "obs_table"), read_table(spark, data, "obs_feed"), output)
+    """Merge the change feed into the observations, going on from an earlier merge in the same output."""
+    earlier = merged_observations(spark, output)
+    stored = earlier.read() if earlier.exists() else read_table(spark, data, "obs_table")
+    merge_observations(stored, read_table(spark, data, "obs_feed"), output)
 
 
 def report(spark: SparkSession, config: StudyConfig, name: str, data: str, output: str | None = None) -> None:
@@ -109,12 +133,15 @@ def build_parser() -> argparse.ArgumentParser:
     """A command per job. Its parameters are the arguments, and those with a default are options."""
     parser = argparse.ArgumentParser(prog="panelfit", description="Brand growth studies on retail sales panels.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (study, prepare, refresh, fit, resume, refit, combine, summarize, pull, merge, report):
+    for job in (study, prepare, refresh, fit, resume, refit, converge, combine, summarize, pull, merge, report):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--settings", help="the study's TOML file")
         for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-            command.add_argument(name if parameter.default is parameter.empty else f"--{name}", **ARGUMENTS[name])
+            if parameter.default is parameter.empty:
+                command.add_argument(name, **ARGUMENTS[name])
+            else:
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **ARGUMENTS[name])
     return parser
 
 

@@ -15,7 +15,7 @@ from panelfit.models.external import example_program
 from panelfit.operators.categories import Renames
 from panelfit.operators.panel import Sales
 from panelfit.settings import Sampling, Screening
-from panelfit.sources.database import Database, read_database_sales
+from panelfit.sources.database import Database, snapshot_database_sales
 from panelfit.sources.folders import Folder
 from panelfit.sources.tables import read_renames, read_sales
 
@@ -65,7 +65,7 @@ class StudyConfig:
 
     def sales(self, spark: SparkSession, source: str) -> Sales:
         if source == DATABASE:
-            return read_database_sales(spark, self.database(), self.screening().categories)
+            return snapshot_database_sales(spark, self.database(), self.screening().categories)
         return read_sales(spark, source)
 
     def renames(self, spark: SparkSession, source: str) -> Renames:

@@ -62,7 +62,7 @@ def combine_chains(chains: ChainFiles, groups: DataFrame, *carried: str) -> Data
     return draws.select(result, line_no, "chain", "line", *carried).unionByName(headers, allowMissingColumns=True)
 
 
-def judge_chain_files(chains: ChainFiles) -> DataFrame:
+def chain_file_verdicts(chains: ChainFiles) -> DataFrame:
     """A row for every chain of every group that has a chain file, with the first ``verdict`` that applies.
 
     ``absent``, ``no_header``, ``unfinished``, ``other_header`` (unlike that of the group's first chain

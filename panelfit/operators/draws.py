@@ -12,6 +12,7 @@ never file by file. So a long or a wide file is spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -33,6 +34,7 @@ NOT_DRAW_STARTS = ("#", "l")
 
 _BLOCK = ["path", "block"]
 _NEVER_WIDE_BYTES = 200
+_NEVER_WIDE_FIELDS = 16
 
 
 def is_draw_line(line: Column) -> Column:
@@ -94,15 +96,20 @@ class DrawFiles:
         found = [F.nullif(F.array_position(header, name), F.lit(0)).cast("int").alias(to) for to, name in names.items()]
         return self.files.where(F.isnotnull("header")).select("path", *found)
 
-    def draw_lines(self, per_file: DataFrame, numbered: bool = False) -> DataFrame:
-        """The draw lines of the files in ``per_file``, with its columns and, if ``numbered``, ``draw`` from 1."""
+    def draw_lines(self, per_file: DataFrame, numbered: bool = False, n_fields: int | None = None) -> DataFrame:
+        """The draw lines of the files in ``per_file``, with its columns and, if ``numbered``, ``draw`` from 1.
+
+        Columns beyond ``n_fields`` are pruned before the lines are shuffled.
+        """
         tasks, keys = task_count(self.lines.sparkSession), _BLOCK
         blocks = self._blocks.where(F.col("n_draws") > 0).select(*_BLOCK, "bits", "last_lane")
-        has_wide_lines = not blocks.where(F.col("last_lane") > 0).isEmpty()
+        has_wide_lines = (n_fields or math.inf) > _NEVER_WIDE_FIELDS and not blocks.where("last_lane > 0").isEmpty()
         if numbered:
             blocks = running_totals(blocks, ["path"], ["block"], {"through": F.bit_count("bits")}, self.heavy)
         blocks = blocks.join(per_file, "path")
         lines = self.lines.where(is_draw_line(F.col("line"))).withColumn("block", _block_of_line())
+        if n_fields:
+            lines = lines.withColumn("line", F.substring_index("line", ",", n_fields))
         if has_wide_lines:
             blocks = blocks.repartition(tasks, *_BLOCK).withColumn("lane", F.explode(F.sequence(F.lit(0), "last_lane")))
             lines, keys = lines.withColumn("lane", _lane_of_line(lines)), [*_BLOCK, "lane"]
@@ -119,8 +126,9 @@ class DrawFiles:
         """
         entry = F.struct(*[name for name in layout.columns if name != "path"])
         last_needed = F.max(F.greatest(F.lit(0), *values.values())).alias("last_needed")
-        per_file = layout.groupBy("path").agg(F.collect_list(entry).alias("layout"), last_needed)
-        lines = self.draw_lines(per_file, numbered)
+        # A file's layout has at most an entry per header name, so it is about as large as one of its lines.
+        per_file = checkpoint(layout.groupBy("path").agg(F.collect_list(entry).alias("layout"), last_needed))
+        lines = self.draw_lines(per_file, numbered, n_fields=per_file.agg(F.max("last_needed")).first()[0])
         kept = ["path", "line_no", *(["draw"] if numbered else [])]
         return (
             lines.select(*kept, "layout", F.split("line", ",", F.col("last_needed") + 1).alias("fields"))

@@ -13,7 +13,7 @@ from panelfit.operators.skew import number_rows
 from panelfit.session import checkpoint
 
 
-def judge_inputs(slices: DataFrame) -> DataFrame:
+def input_verdicts(slices: DataFrame) -> DataFrame:
     """``path`` and ``verdict``, which is ``ok`` or the first of these that applies:
 
     * ``absent_field``: a field is absent or empty;

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX
 from panelfit.operators.draws import long_draws
-from panelfit.operators.input_checks import judge_inputs
+from panelfit.operators.input_checks import input_verdicts
 from panelfit.operators.model_inputs import input_observations
 from panelfit.plans.reports import report
 from panelfit.session import checkpoint
@@ -31,6 +31,6 @@ def import_results(spark: SparkSession, location: str, table: str, suffix: str =
 
 def quarantine_inputs(slices: DataFrame, reports: str) -> DataFrame:
     """Every input's verdict. The faulty ones are listed in ``faulty_inputs``."""
-    verdicts = checkpoint(judge_inputs(slices))
+    verdicts = checkpoint(input_verdicts(slices))
     report(verdicts.where(F.col("verdict") != "ok"), f"{reports}/faulty_inputs", "inputs are faulty")
     return verdicts

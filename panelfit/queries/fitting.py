@@ -62,7 +62,7 @@ def validate_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_chain_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each of a group's eight chain files."""
-    return chains.judge_chain_files(archived_chains(spark, data_dir))
+    return chains.chain_file_verdicts(archived_chains(spark, data_dir))
 
 
 def result_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,12 +87,12 @@ cutoffs AS (
   SELECT input_path, attempt, round(greatest(max(time) FILTER (place = 6), 2.5 * max(time) FILTER (place = 4)), 6)
          AS cutoff_seconds
   FROM times GROUP BY input_path, attempt HAVING count(*) >= 6),
-judged AS (
+checked AS (
   SELECT *, time IS NULL OR round(time, 6) > cutoff_seconds AS slow
   FROM (SELECT *, unnest(range(1, 9))::INT AS chain FROM cutoffs) LEFT JOIN times USING (input_path, attempt, chain))
 SELECT input_path, attempt, cutoff_seconds, coalesce(list(chain ORDER BY chain) FILTER (slow), []) AS slow_chains,
        bool_or(slow) AS retry
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 CHAIN_VALUES = """
 present AS (

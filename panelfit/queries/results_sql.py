@@ -24,12 +24,12 @@ owners AS (
 SELECT path, upc_id, upc_index, {FOLDER} AS thg_category, {PRODUCT_COLUMNS}
 FROM owners LEFT JOIN cells USING (path, name) GROUP BY path, upc_id, upc_index"""
 
-JUDGED_RESULTS = f"""{RESULTS}, {INPUTS},
+CHECKED_RESULTS = f"""{RESULTS}, {INPUTS},
 expected AS (
   SELECT DISTINCT n.path, upc_id, split_part(name, '.', 1) AS param,
          split_part(name, '.', 1) || '.' || upc_index AS name
   FROM names n JOIN products ON result = n.path WHERE {IS_PRODUCT_ELEMENT}),
-judged AS (
+checked AS (
   SELECT path, CASE WHEN n_draws = 0 THEN 'no_draws' WHEN header IS NULL THEN 'no_header'
                     WHEN NOT EXISTS (FROM inputs WHERE result = files.path) THEN 'no_input'
                     WHEN NOT EXISTS (FROM brands WHERE result = files.path) THEN 'input_without_brand'
@@ -39,7 +39,7 @@ judged AS (
                END AS reason
   FROM files)"""
 
-REJECTED_RESULTS = f"WITH {JUDGED_RESULTS} FROM judged WHERE reason IS NOT NULL"
+REJECTED_RESULTS = f"WITH {CHECKED_RESULTS} FROM checked WHERE reason IS NOT NULL"
 
 UPDATED_BRAND_SUMMARIES = f"""
 WITH stored AS (

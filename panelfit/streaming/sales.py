@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.numbers import fixed_point, is_above, to_cents
-from panelfit.operators.feed import change_status, judge_changes, latest_changes
+from panelfit.operators.feed import change_status, decide_changes, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
 from panelfit.operators.runs import describe_runs, edges_of_counts
 from panelfit.operators.sales_history import Periods
@@ -76,8 +76,8 @@ def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every:
         table.upsert(merged.withColumn("pass_rate", F.col("n_passed") / F.col("n_changes")), key, batch)
 
     upserts = feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
-    judged = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
-    return start_stateful(first_deliveries(judged, "change_id"), store, location, every)
+    screened = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
+    return start_stateful(first_deliveries(screened, "change_id"), store, location, every)
 
 
 def track_longest_runs(
@@ -132,14 +132,14 @@ def track_brand_totals(
     def by_brand(rows: DataFrame) -> DataFrame:
         return add_up(add_up(rows, "upc_id").join(brands, "upc_id"), "brand_id")
 
-    def judged(sums: DataFrame) -> DataFrame:
+    def with_eligibility(sums: DataFrame) -> DataFrame:
         dollars = to_cents(F.col("exact_dollars")).cast("double")
         verdict = {"window_dollars": dollars, "eligible": dollars > min_dollars}
         return sums.where(F.col("n_obs") > 0).withColumns(verdict)
 
     def store(changes: DataFrame, batch: int) -> None:
         touched = checkpoint(with_keys(sales.observations, changes.select("obs_id")))
-        applied = checkpoint(judge_changes(touched, changes).where(F.col("effect") != "outdated").select(*_COUNTED))
+        applied = checkpoint(decide_changes(touched, changes).where(F.col("effect") != "outdated").select(*_COUNTED))
         before = touched.select(*_COUNTED)
         if changed.exists():
             earlier = with_keys(changed.read(), applied.select("obs_id"))
@@ -148,9 +148,9 @@ def track_brand_totals(
         moves = checkpoint(by_brand(contributions(applied, 1).unionByName(taken_back)))
         moved = add_up(with_stored_rows(moves, totals, ["brand_id"]), "brand_id")
         # Totals go first: if the job stops between the two, the replay skips them and only records the changes.
-        totals.upsert(judged(moved), ["brand_id"], batch, removed=moves)
+        totals.upsert(with_eligibility(moved), ["brand_id"], batch, removed=moves)
         changed.upsert(applied, ["obs_id"], batch)
 
     if not totals.exists():
-        totals.replace(judged(by_brand(contributions(sales.observations, 1))))
+        totals.replace(with_eligibility(by_brand(contributions(sales.observations, 1))))
     return start_stateful(latest_changes(feed), store, location, every)

@@ -13,17 +13,21 @@ from panelfit.sources.stored_tables import StoredTable
 EXAMPLE = str(Path(__file__).parent.parent / "examples/study.toml")
 
 
+def run(*commands):
+    for command in commands:
+        main([*map(str, command), "--settings", EXAMPLE])
+
+
 def test_the_stages_through_files_agree_with_the_study_through_tables(spark, data_root, tmp_path):
     data, staged, whole = str(data_root / "sf0.001"), tmp_path / "staged", tmp_path / "whole"
-    for command in (
+    run(
         ["prepare", data, staged],
         ["fit", staged, staged / "util/inputs.txt"],
         ["resume", staged, staged / "util/inputs.txt"],
         ["refit", staged],
         ["summarize", staged, staged / "summaries"],
         ["study", data, whole],
-    ):
-        main([*map(str, command), "--settings", EXAMPLE])
+    )
     names = {path.name for path in whole.glob("summaries/*.csv")}
     assert names and names == {path.name for path in staged.glob("summaries/*.csv")}
     for name in names:
@@ -31,6 +35,19 @@ def test_the_stages_through_files_agree_with_the_study_through_tables(spark, dat
         pd.testing.assert_frame_equal(from_files, from_tables, rtol=1e-9)
 
 
+def test_merged_changes_reach_the_inputs_and_the_next_fit(spark, data_root, tmp_path):
+    data, study, merged = data_root / "sf0.001", tmp_path / "study", tmp_path / "merged"
+    run(
+        ["prepare", data, study],
+        ["merge", data, merged],
+        ["refresh", data, study, "--merged", merged],
+        ["converge", study, "--max-samples", 500],
+    )
+    changed, inputs = (set((study / f"util/{name}.txt").read_text().splitlines()) for name in ("refit", "inputs"))
+    fitted = {row.path for row in StoredTable(spark, f"{study}/util/draws").read().select("path").collect()}
+    assert changed and changed <= inputs <= fitted
+
+
 def test_a_report_is_stored_as_a_table(spark, data_dir, tmp_path):
     main(["report", "screening_funnel", data_dir, "--output", str(tmp_path)])
     assert StoredTable(spark, str(tmp_path)).read().count() == 5
