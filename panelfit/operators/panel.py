@@ -70,10 +70,16 @@ def join_products(
     return joined.select(*map(named, observations.columns), *added)
 
 
+def join_brands(products: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
+    """Join products to one row per brand, spreading heavy brands. A shared name means the product's."""
+    added = _new_columns(products, brands)
+    return lookup_join(products, brands.select("brand_id", *added), ["brand_id"], ["upc_id"], how)
+
+
 def listed_products(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
     """The products that have a listed brand, with its other columns; ``None`` takes any category."""
     products = sales.products if categories is None else sales.products.where(in_categories(categories))
-    return products.join(sales.brands.select("brand_id", *_new_columns(products, sales.brands)), "brand_id")
+    return join_brands(products, sales.brands)
 
 
 def join_panel(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from panelfit.functions.paths import folder_of
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import check_fittable, input_products
 from panelfit.operators.quantiles import intervals
-from panelfit.operators.skew import HeavyGroups, number_rows
+from panelfit.operators.skew import HeavyGroups, lookup_join, number_rows
 from panelfit.operators.summaries import STATISTICS, by_result_path, result_brands
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
@@ -57,18 +57,20 @@ def category_growth(results: DrawFiles, slices: DataFrame) -> DataFrame:
 
     # Files of one length repeat alike, so they are added up before they are repeated, a stretch at a time.
     stretch = F.col("period") * GROUP_ROWS.of(slices.sparkSession)
-    draws = (
-        values.join(files, "path")
+    heavy = HeavyGroups.find(categories, "thg_category", F.col("n_draws"))
+    weighted = (
+        lookup_join(values, files, ["path"], ["place"], heavy=results.heavy)
         .groupBy("thg_category", "period", "place")
         .agg(F.sum(F.col("dollars") * F.col("value")).alias("weighted"))
-        .join(categories, "thg_category")
+    )
+    draws = (
+        lookup_join(weighted, categories, ["thg_category"], ["period", "place"], heavy=heavy)
         .withColumn("start", F.explode(F.sequence("place", "n_draws", stretch)))
         .repartition(task_count(slices.sparkSession), "thg_category", "start")
         .withColumn("draw", F.explode(F.sequence("start", F.least(F.col("start") + stretch - 1, "n_draws"), "period")))
         .groupBy("thg_category", "draw")
         .agg((F.sum("weighted") / F.max("dollars")).alias("value"))
     )
-    heavy = HeavyGroups.find(categories, "thg_category", F.col("n_draws"))
     found = intervals(draws, ["thg_category"], [_share_positive("p_growth")], heavy)
     return categories.join(found.select("thg_category", *STATISTICS, "p_growth"), "thg_category")
 

@@ -20,6 +20,7 @@ from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import GROWTH_FIELDS, check_fittable, input_observations, input_products
 from panelfit.operators.posterior import TREND, element_positions
 from panelfit.operators.quantiles import INTERVAL, intervals
+from panelfit.operators.skew import with_keys, without_keys
 from panelfit.operators.summaries import STATISTICS, by_result_path
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
@@ -117,14 +118,14 @@ def _element_layout(results: DrawFiles) -> DataFrame:
 
 def _packed_observations(results: DrawFiles, slices: DataFrame) -> DataFrame:
     """The observations of fittable inputs, by result path and product, a few hundred to a row."""
-    slices = by_result_path(slices).join(results.files, "path", "left_semi")
+    slices = with_keys(by_result_path(slices), results.files.select("path"))
     slices = checkpoint(slices.select("path", "obs_offset", *GROWTH_FIELDS))
+    slices = without_keys(slices, checkpoint(check_fittable(slices).where(~F.col("fittable")).select("path")))
     return checkpoint(
         input_observations(slices, GROWTH_FIELDS)
         .groupBy("path", "upc_id", F.expr(f"pos div {_OBSERVATIONS_PER_ROW}").alias("part"))
         .agg(F.collect_list(F.struct("pos", "time_since_start", "dollars")).alias("observations"))
         .join(input_products(slices), ["path", "upc_id"])
-        .join(check_fittable(slices).where("fittable"), "path", "left_semi")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 from panelfit.functions.numbers import finite_or_null, is_finite
-from panelfit.operators.panel import GROUP, MEASURES, Sales, join_products, listed_products, product_keys
+from panelfit.operators.panel import GROUP, MEASURES, Sales, join_brands, join_products, listed_products, product_keys
 from panelfit.operators.skew import HeavyGroups, lookup_join
 from panelfit.session import checkpoint
 
@@ -22,9 +22,8 @@ SKETCH_BITS = 14
 def flag_problems(sales: Sales) -> DataFrame:
     """Every observation with ``problems``, the list of what is wrong with it; empty if nothing is."""
     observations = sales.observations
-    products = sales.products.select("upc_id", "brand_id", F.lit(True).alias("_listed")).join(
-        sales.brands.select("brand_id", F.lit(True).alias("_brand_listed")), "brand_id", "left"
-    )
+    brands = sales.brands.selectExpr("brand_id", "true AS _brand_listed")
+    products = join_brands(sales.products.selectExpr("upc_id", "brand_id", "true AS _listed"), brands, "left")
     repeated = (
         observations.groupBy("upc_id", "t")
         .agg(F.min("obs_id").alias("_first_id"), F.count("*").alias("_rows"))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import random_stream, to_lists, to_vector
-from panelfit.operators.panel import GROUP, is_valid, join_products, product_keys, rows_per_product
+from panelfit.operators.panel import GROUP, is_valid, join_brands, join_products, product_keys, rows_per_product
 from panelfit.operators.quantiles import INTERVAL, exact_quantiles
 from panelfit.operators.sales_history import Periods, dollars_in_two_years
-from panelfit.operators.skew import number_rows
+from panelfit.operators.skew import lookup_join, number_rows
 from panelfit.session import checkpoint, task_count
 
 
@@ -27,7 +27,8 @@ def pick_pilot_groups(observations: DataFrame, products: DataFrame, one_in: int,
         .withColumn("ticket", F.xxhash64(F.lit(seed), *GROUP))
     )
     quotas = groups.groupBy("thg_category").agg(F.ceil(F.count("*") / one_in).alias("n_picked"))
-    drawn = number_rows(groups, ["thg_category"], ["ticket", "brand_id"], "place").join(quotas, "thg_category")
+    drawn = number_rows(groups, ["thg_category"], ["ticket", "brand_id"], "place")
+    drawn = lookup_join(drawn, quotas, ["thg_category"], ["brand_id"])
     return drawn.select(*GROUP, "n_obs", "n_picked", (F.col("place") <= F.col("n_picked")).alias("picked"))
 
 
@@ -57,7 +58,7 @@ def bootstrap_growth(
     )
     in_order = F.sort_array(F.collect_list(F.struct("upc_id", "base", "current")))
     blocks = checkpoint(
-        continuing.join(brands, "brand_id")
+        join_brands(continuing, brands)
         .withColumn("block", F.pmod(F.xxhash64("upc_id"), F.ceil(F.col("n_upcs") / block_products)))
         .repartition(task_count(observations.sparkSession), "brand_id", "block")
         .groupBy("brand_id", "block", "n_upcs")

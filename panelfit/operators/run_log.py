@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.numbers import format_duration, is_finite
+from panelfit.operators.skew import lookup_join
 from panelfit.settings import Sampling
 
 ATTEMPT = ["input_path", "attempt"]
@@ -95,7 +96,7 @@ def stragglers(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:
 def next_attempts(paths: DataFrame, log: DataFrame, seed: int) -> DataFrame:
     """For each ``path``: the next ``attempt``, and as ``rng_key`` its first unused seed from ``seed`` on."""
     earlier = log.select(F.col("input_path").alias("path"), "attempt", "rng_key").distinct()
-    earlier = earlier.join(paths, "path", "left_semi")
+    earlier = lookup_join(earlier, paths, ["path"], ["attempt", "rng_key"])
     following = earlier.where(F.col("rng_key") >= seed).select("path", F.try_add("rng_key", F.lit(1)).alias("rng_key"))
     unused = (
         following.unionByName(paths.select("path", F.lit(seed).alias("rng_key")))
