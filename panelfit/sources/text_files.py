@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -97,37 +98,18 @@ def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
     segments, which are sorted and written in parallel and then copied end to end. Either way a file
     appears whole or not at all, replacing an older one, so tasks and jobs can safely run again.
     """
-    spark, folder = pieces.sparkSession, Folder(location)
+    folder = Folder(location)
     with folder.workspace() as workspace:
         staged = F.concat_ws("-", F.lit(f"{workspace}/segment"), F.sha2("path", 256), "segment")
         target = F.when(F.col("segment").isNull(), F.col("path")).otherwise(staged)
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, runs in groupby(_runs(batches, "target"), itemgetter(0)):
-                with folder.create(name, workspace) as sink:
-                    for _, run in runs:
-                        sink.write(_text_bytes(run["text"]))
-                if run["segment"][0].is_valid:
-                    yield run.drop_columns("text").take([0])
-
-        def join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, runs in groupby(_runs(batches, "path"), itemgetter(0)):
-                with folder.create(name, workspace) as sink:
-                    for segment in (segment for _, run in runs for segment in run["target"].to_pylist()):
-                        with folder.open(segment) as source:
-                            shutil.copyfileobj(source, sink, BATCH_BYTES)
-                yield pa.record_batch({"path": [name]})
-
         segments = checkpoint(
-            pieces.withColumn("segment", F.col("segment").cast("bigint"))
-            .repartition(task_count(spark), "path", "segment")
-            .sortWithinPartitions("path", "segment", *order)
-            .select("path", "segment", target.alias("target"), "text")
-            .mapInArrow(write, "path string, segment bigint, target string")
+            _in_file_order(pieces.withColumn("segment", F.col("segment").cast("bigint")), ["path", "segment"], order)
+            .select("path", "segment", target.alias("target"), "text", "is_last")
+            .mapInArrow(partial(_write_texts, folder, workspace), "path string, segment bigint, target string")
         )
         if segments.count():
-            in_order = segments.repartition(task_count(spark), "path").sortWithinPartitions("path", "segment")
-            in_order.mapInArrow(join_segments, "path string").count()
+            in_order = _in_file_order(segments, ["path"], ["segment"])
+            in_order.mapInArrow(partial(_join_segments, folder, workspace), "path string").count()
 
 
 def write_lines(lines: DataFrame, location: str, order: Sequence[str]) -> None:
@@ -166,13 +148,45 @@ def _record_start(source: pa.NativeFile, offset: int, size: int, separator: byte
     return size
 
 
+def _in_file_order(rows: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Bring each file's rows together, in order, and mark the one that ``is_last``."""
+    following = F.lead("path").over(Window.partitionBy(*file).orderBy(*order or ["path"]))
+    spread = rows.repartition(task_count(rows.sparkSession), *file)
+    return spread.withColumn("is_last", following.isNull()).sortWithinPartitions(*file, *order)
+
+
+def _write_texts(folder: Folder, workspace: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each ``target``, and pass on those that are segments."""
+    for target, runs in groupby(_runs(batches, "target"), itemgetter(0)):
+        with folder.create(target, workspace) as sink:
+            for _, run in runs:
+                sink.write(_text_bytes(run["text"]))
+        if run["segment"][0].is_valid:
+            yield run.select(["path", "segment", "target"]).take([0])
+
+
+def _join_segments(folder: Folder, workspace: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, runs in groupby(_runs(batches, "path"), itemgetter(0)):
+        with folder.create(path, workspace) as sink:
+            for segment in (segment for _, run in runs for segment in run["target"].to_pylist()):
+                with folder.open(segment) as source:
+                    shutil.copyfileobj(source, sink, BATCH_BYTES)
+        yield pa.record_batch({"path": [path]})
+
+
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut sorted batches wherever ``key`` changes."""
+    """Cut batches of ``_in_file_order`` wherever ``key`` changes.
+
+    When an executor dies, its Python worker can see the input simply end. That must not pass for a whole file.
+    """
+    is_whole = True
     for batch in batches:
         runs, start = pc.run_end_encode(batch[key]), 0
         for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             yield value, batch.slice(start, end - start)
-            start = end
+            start, is_whole = end, batch["is_last"][end - 1].as_py()
+    if not is_whole:
+        raise EOFError("the rows ended in the middle of a file")
 
 
 def _text_bytes(texts: pa.Array) -> pa.Buffer:

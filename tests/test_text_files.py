@@ -1,5 +1,6 @@
 """Files with exact names, and the R-dump format."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from panelfit.sources.folders import Folder
 from panelfit.sources.rdump import parse_inputs, write_inputs
 from panelfit.sources.study_files import read_assignments, read_input_files
 from panelfit.sources.tables import archived_inputs
-from panelfit.sources.text_files import list_files, read_lines, write_lines
+from panelfit.sources.text_files import _write_texts, list_files, read_lines, write_lines
 from tests.builders import read_tree, write_tree
 from tests.compare import assert_same_rows
 
@@ -39,6 +40,14 @@ def test_a_failed_write_leaves_the_older_file(tmp_path):
     assert read_tree(tmp_path) == {"A/x.csv": "old"}
 
 
+def test_a_file_whose_rows_break_off_is_not_published(tmp_path):
+    names = ["whole", "cut off"]
+    rows = {"path": names, "segment": [None, None], "target": names, "text": ["a", "b"], "is_last": [True, False]}
+    with pytest.raises(EOFError):
+        list(_write_texts(Folder(str(tmp_path)), "", iter([pa.record_batch(rows)])))
+    assert read_tree(tmp_path) == {"whole": "a"}
+
+
 def test_paths_from_the_data_cannot_leave_the_folder(tmp_path):
     with pytest.raises(ValueError, match="leads out"):
         Folder(str(tmp_path / "study")).write_text("../x", "text")
