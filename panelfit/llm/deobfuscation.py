@@ -48,19 +48,19 @@ LOOKALIKES = {
     "9": "g",
     "!": "i",
     "$": "s",
-    "(": "c",
     "+": "t",
     "@": "a",
     "|": "il",
 }
 # Signs that are put between the letters of a word.
 SEPARATORS = " *-._~"
+# Marks the edge of a word.
+EDGE = ord("\n")
 
 _BLOCK_BYTES = 4 << 20
 _LATTICE_CHARS = 64
 _LATTICES_AT_ONCE = 1 << 13
 _SPACED_LETTERS = 3
-_EDGE = ord("\n")
 _SPACE = ord(" ")
 _NOTHING = -1
 
@@ -90,14 +90,14 @@ class Words:
 
     @classmethod
     def cut(cls, points: np.ndarray) -> Words:
-        return cls(points, np.diff(np.flatnonzero(points == _EDGE), prepend=-1))
+        return cls(points, np.diff(np.flatnonzero(points == EDGE), prepend=-1))
 
     def strings(self) -> pa.Array:
         return pa.array(self.points.astype("<i4").tobytes().decode("utf-32-le").split("\n")[:-1], pa.string())
 
     def with_edges(self) -> np.ndarray:
         """The code points with inner spaces read as word edges."""
-        return np.where(self.points == _SPACE, _EDGE, self.points)
+        return np.where(self.points == _SPACE, EDGE, self.points)
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ class CharacterModel:
     def advance(self, history: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The history after ``points``; an edge clears it."""
         kept = history & ((1 << 21 * (self.order - 2)) - 1)
-        return np.where(points == _EDGE, 0, kept << 21 | points)
+        return np.where(points == EDGE, 0, kept << 21 | points)
 
 
 def fit_character_model(docs: DataFrame, order: int = 4, table_bits: int = 21, text: str = "text") -> CharacterModel:
@@ -188,14 +188,14 @@ def _readings(spans: Words, channel: Channel) -> tuple[np.ndarray, np.ndarray, n
     """
     points, owners = spans.points, owners_of(spans.lengths)
     letters = np.strings.isalpha(points.view("<U1"))
-    in_word = (np.bincount(owners[letters], minlength=len(spans.lengths)) > 0)[owners] & (points != _EDGE)
+    in_word = (np.bincount(owners[letters], minlength=len(spans.lengths)) > 0)[owners] & (points != EDGE)
     signs = np.flatnonzero(in_word & ~letters)
     arcs = [
         (signs[points[signs] == ord(sign)], ord(letter), channel.lookalike)
         for sign, meant in LOOKALIKES.items()
         for letter in meant
     ]
-    inner = signs[(points[signs - 1] != _EDGE) & (points[signs + 1] != _EDGE)]
+    inner = signs[(points[signs - 1] != EDGE) & (points[signs + 1] != EDGE)]
     arcs.append((inner[np.isin(points[inner], list(map(ord, SEPARATORS)))], _NOTHING, channel.separator))
     repeats = np.flatnonzero(in_word & ~first_of_runs(points))
     in_long_run = (points[repeats] == points[repeats - 2]) | (points[repeats] == points[repeats + 1])
@@ -249,7 +249,7 @@ def _viterbi(
         lattice, history, score = lattice[parent], history[parent], score[parent] + costs[arc]
 
         written = np.flatnonzero(meant[arc] != _NOTHING)
-        points = np.where(meant[arc[written]] == _SPACE, _EDGE, meant[arc[written]])
+        points = np.where(meant[arc[written]] == _SPACE, EDGE, meant[arc[written]])
         score[written] += model.log_probability(history[written], points)
         history[written] = model.advance(history[written], points)
 

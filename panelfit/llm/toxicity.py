@@ -1,15 +1,16 @@
 """Toxicity scores for texts whose disguised words have been restored.
 
-A few words make a text toxic, however long it is. The model is therefore a noisy-or over *cues*: whole words or
-character n-grams of words, each with the chance that it alone makes a text toxic. Cues are learned from labelled
-documents by forward selection, so that a word which merely occurs in the same toxic texts as a better cue is explained
-away. Only the restored text enters a score.
+A few words make a text toxic, however much harmless text surrounds them. The model is therefore a logistic regression
+with no negative weights, over *cues*: whole words, and character n-grams of words, that toxic texts have far more often
+than clean ones. A cue counts by its *surprise*, which compares the number of the text's distinct words that have it
+with the number expected in a clean text of that length. Chance hits in a long text thus weigh little, while a word that
+clean texts never use weighs the same anywhere. Only the restored text enters a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,89 +21,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
-from panelfit.llm.deobfuscation import Channel, CharacterModel, Words, restore_blocks
+from panelfit.llm.deobfuscation import EDGE, Channel, CharacterModel, Words, restore_blocks
 from panelfit.llm.text import first_of_runs, mix, offsets_of, or_empty, owners_of, ranges, top_bits
+from panelfit.session import checkpoint
 
-GRAM_LENGTHS = (4, 5, 7)
+GRAM_LENGTHS = (4, 6)
 
 # A feature and the number of a text in its block share one 64-bit key.
 _FEATURE_BITS, _TEXT_BITS = 40, 23
+# Two counters that travel with those of the features.
+_TEXTS, _WORDS = -1, -2
 _PENDING_FEATURES = 1 << 20
+_EXPECTED_FLOOR = 0.5
 
 
 @dataclass(frozen=True)
-class CueSelection:
-    """Every labelled row counts towards the statistics of every feature. The choice among the ``max_candidates``
-    most telling features is then made on a sample of at most ``max_examples`` toxic rows, by hash of the text, of whose
-    candidates the ``max_example_cues`` most telling are considered. A cue must occur in ``min_texts`` toxic texts. Each
-    cue found in a text multiplies that text's weight by ``explained``."""
+class Training:
+    """Every labelled row counts towards the statistics of every feature. Cues are those that lean to toxic texts by
+    ``min_z`` standard errors and ``min_lift`` times the rate, the ``max_cues`` clearest if there are more.
 
-    max_candidates: int = 50_000
+    Their weights are fitted on a sample of at most ``max_examples`` rows per label, drawn by a hash of the text, each
+    with its ``max_example_cues`` clearest cues. ``ridge`` and ``lasso`` are the penalties on the weights.
+    """
+
+    min_z: float = 4.0
+    min_lift: float = 4.0
+    max_cues: int = 100_000
     max_examples: int = 20_000
-    max_example_cues: int = 256
-    min_texts: int = 3
-    explained: float = 0.5
+    max_example_cues: int = 128
+    ridge: float = 0.03
+    lasso: float = 0.02
+    steps: int = 400
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``cues`` are sorted feature hashes with their ``strengths``. ``leak`` is the score of a text without a cue."""
+class Cues:
+    """Feature hashes, clearest first, and the share of the distinct words of clean texts that have each."""
+
+    features: np.ndarray
+    clean_rates: np.ndarray
+
+    def surprises(self, words: Words, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cue, text and surprise for every cue that a text of a restored block has, ordered by cue."""
+        owners, features = _word_features(words)
+        places = pc.index_in(features, pa.array(self.features)).fill_null(-1).to_numpy().astype(np.int64)
+        used, users = _distinct_uses(numbers, lengths)
+        cues, texts, counts = _per_text(owners[places >= 0], places[places >= 0], used, users)
+        expected = self.clean_rates[cues] * np.bincount(users, minlength=len(lengths))[texts]
+        return cues, texts, np.maximum(np.log((counts + _EXPECTED_FLOOR) / (expected + _EXPECTED_FLOOR)), 0)
+
 
+@dataclass(frozen=True)
+class ToxicityModel:
     characters: CharacterModel
     channel: Channel
-    cues: np.ndarray
-    strengths: np.ndarray
-    leak: float
+    cues: Cues
+    weights: np.ndarray
+    intercept: float
 
 
 def fit_toxicity(
     labelled: DataFrame,
     characters: CharacterModel,
     channel: Channel = Channel(),
-    selection: CueSelection = CueSelection(),
+    training: Training = Training(),
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn cues from rows whose ``label`` is 0 (clean) or 1 (toxic); any other label, or none, is passed over.
+    """Learn from rows whose ``label`` is 0 (clean) or 1 (toxic); any other label, or none, is passed over.
 
-    A null text is empty, and a repeated row counts again. Without toxic rows there are no cues and all scores are low.
+    A null text is empty, and a repeated row counts again. Unless both labels occur there are no cues, and every text
+    gets the same score of at most one half.
     """
     rows = labelled.select(or_empty(text).alias("text"), named(label).cast("int").alias("toxic"))
     rows = rows.where(F.col("toxic").isin(0, 1))
     restore = partial(restore_blocks, model=characters, channel=channel)
-    counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic long, clean long")
-    totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # The null feature, which every text has, sorts first and brings the totals along.
-    telling = totals.where(F.isnull("feature") | (F.col("toxic") >= F.greatest(F.lit(selection.min_texts), "clean")))
-    ranked = telling.orderBy(F.isnotnull("feature"), F.col("clean") - F.col("toxic"), "feature")
-    features, toxic, clean = (
-        column.fill_null(0).to_numpy() for column in ranked.limit(selection.max_candidates + 1).toArrow().columns
-    )
-    n_toxic, n_clean = int(toxic[:1].sum()), int(clean[:1].sum())
-    features, toxic, clean = features[1:], toxic[1:], clean[1:]
-    if not len(features):
-        return ToxicityModel(characters, channel, features, np.empty(0), _leak(n_toxic, n_clean))
+    cues, n_toxic, n_clean = _find_cues(rows, restore, training)
 
-    sampled = rows.where((F.col("toxic") == 1) & (F.pmod(F.xxhash64("text"), F.lit(n_toxic)) < selection.max_examples))
-    find = partial(_find_candidates, restore=restore, candidates=features, most=selection.max_example_cues)
-    examples = sampled.mapInArrow(find, "cues array<int>").groupBy("cues").count()
-    examples = examples.orderBy(F.xxhash64("cues")).limit(selection.max_examples).toArrow()
-    chosen, strengths, leak = _select_cues(examples, toxic, clean, n_toxic, n_clean, selection)
-    order = np.argsort(features[chosen])
-    return ToxicityModel(characters, channel, features[chosen][order], strengths[order], leak)
+    ticket = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1)))
+    describe = partial(_describe_examples, restore=restore, cues=cues, most=training.max_example_cues)
+    described = rows.where(ticket < training.max_examples).mapInArrow(
+        describe, "toxic int, cues array<int>, surprises array<float>"
+    )
+    distinct = described.groupBy(*described.columns).count()
+    examples = distinct.orderBy(F.size("cues") > 0, F.xxhash64("surprises")).limit(2 * training.max_examples).toArrow()
+    weights, intercept = _fit_weights(examples, len(cues.features), (n_clean, n_toxic), training)
+    used = weights > 0
+    cues = Cues(cues.features[used], cues.clean_rates[used])
+    return ToxicityModel(characters, channel, cues, weights[used], intercept)
 
 
 def toxicity_score(text: str, model: ToxicityModel) -> Column:
-    """From 0 to 1, the chance that the whole text in a column is toxic. Null and empty texts score the model's leak.
+    """From 0 to 1, the chance that the whole text in a column is toxic.
 
-    Each word counts by its strongest cue, and each cue once, so a text scores the same when it is repeated.
+    Null and empty texts get the lowest score there is, and a text scores the same when it is repeated.
     """
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for restored in restore_blocks(texts, model.characters, model.channel):
-                yield pa.array(_score(*restored, model))
+        for batch in batches:
+            for words, numbers, lengths in restore_blocks(batch, model.characters, model.channel):
+                cues, texts, surprises = model.cues.surprises(words, numbers, lengths)
+                evidence = np.bincount(texts, model.weights[cues] * surprises, len(lengths))
+                yield pa.array(_sigmoid(model.intercept + evidence))
 
     return scores(or_empty(text))
 
@@ -113,117 +134,123 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, te
 
 
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers, ascending, and hashes of the n-grams of each word with its edges. A shorter word is taken whole."""
-    points = words.with_edges()
-    edges = np.roll(points, 1) == points[-1:]
-    hashes, finished = mix(0, np.roll(points, 1)), np.zeros(len(points), bool)
-    grams, present = [], []
+    """Word numbers, ascending, and the hashes of each whole word and of its n-grams, its edges included."""
+    points, starts = words.with_edges(), offsets_of(words.lengths)[:-1]
+    whole, is_start = np.zeros(len(points), np.uint64), np.zeros(len(points), bool)
+    placed = mix(mix(0, ranges(np.zeros_like(starts), words.lengths)), points)
+    whole[starts], is_start[starts] = np.add.reduceat(mix(placed, points), starts), True
+    grams, present = [whole], [is_start]
+    hashes, inside = mix(0, np.roll(points, 1)), np.ones(len(points), bool)
     for length in range(2, max(GRAM_LENGTHS) + 1):
-        hashes = mix(hashes, np.roll(points, 2 - length))
-        closes = np.roll(edges, 1 - length)
-        if length > 2:
-            grams.append(top_bits(hashes, _FEATURE_BITS))
-            present.append(~finished if length in GRAM_LENGTHS else ~finished & edges & closes)
-        finished = finished | closes
+        last = np.roll(points, 2 - length)
+        hashes = mix(hashes, last)
+        if length in GRAM_LENGTHS:
+            grams.append(hashes)
+            present.append(inside)
+        inside = inside & (last != EDGE)
     places, kinds = np.nonzero(np.column_stack(present))
-    return owners_of(words.lengths)[places], np.stack(grams)[kinds, places]
+    return owners_of(words.lengths)[places], top_bits(np.stack(grams)[kinds, places], _FEATURE_BITS)
+
 
+def _distinct_uses(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of word and text once."""
+    return _tally(numbers.astype(np.int64), owners_of(lengths))[:2]
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[first_of_runs(values)]
 
+def _per_text(owners: np.ndarray, values: np.ndarray, used: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From the ``values`` of the words ``owners`` to value, text, and the number of the text's words that have it."""
+    sizes = np.bincount(owners, minlength=used.max(initial=-1) + 1)
+    return _tally(values[ranges(offsets_of(sizes)[used], sizes[used])], np.repeat(users, sizes[used]))
 
-def _per_text(
-    owners: np.ndarray, values: np.ndarray, n_words: int, numbers: np.ndarray, lengths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """From ``values`` of the words ``owners`` to distinct pairs of value and text, sorted in that order."""
-    sizes = np.bincount(owners, minlength=n_words)
-    useful = sizes[numbers] > 0
-    uses = _distinct(numbers[useful].astype(np.int64) << _TEXT_BITS | owners_of(lengths)[useful])
-    words, texts = np.divmod(uses, 1 << _TEXT_BITS)
-    pairs = (values << _TEXT_BITS)[ranges(offsets_of(sizes)[words], sizes[words])] | np.repeat(texts, sizes[words])
-    pairs = _distinct(pairs)
-    return pairs >> _TEXT_BITS, pairs & ((1 << _TEXT_BITS) - 1)
 
+def _tally(values: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs = np.sort(values << _TEXT_BITS | texts)
+    starts = np.flatnonzero(first_of_runs(pairs))
+    return pairs[starts] >> _TEXT_BITS, pairs[starts] & ((1 << _TEXT_BITS) - 1), np.diff(starts, append=len(pairs))
 
-def _count_features(batches: Iterator[pa.RecordBatch], restore: partial) -> Iterator[pa.RecordBatch]:
+
+def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, int, int]:
+    """The cues, and the numbers of toxic and of clean rows."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic long, clean long")
+    totals = counted.groupBy("feature").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    totals = checkpoint(totals.where((toxic > 1) | (F.col("feature") < 0)))
+    counters = {row.feature: row[1:] for row in totals.where(F.col("feature") < 0).collect()}
+    (n_toxic, n_clean), (_, clean_words) = counters.get(_TEXTS, (0, 0)), counters.get(_WORDS, (0, 0))
+
+    share = n_toxic / max(n_toxic + n_clean, 1)
+    z = F.try_divide(toxic - (toxic + clean) * share, F.sqrt((toxic + clean) * share * (1 - share)))
+    leaning = totals.where((z >= training.min_z) & (toxic * (1 - share) >= clean * training.min_lift * share))
+    found = leaning.orderBy(z.desc(), "feature").limit(training.max_cues).toArrow()
+    return Cues(found["feature"].to_numpy(), found["clean"].to_numpy() / max(clean_words, 1)), n_toxic, n_clean
+
+
+def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each feature occurs."""
-    names = ["feature", "toxic", "clean"]
 
-    def combined(parts: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(parts).group_by("feature", use_threads=False)
-        sums = groups.aggregate([("toxic", "sum"), ("clean", "sum")])
-        return sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"}).select(names)
+    def table(features: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        bounds = np.append(np.flatnonzero(first_of_runs(features)), len(features))
+        toxic, total = np.diff(offsets_of(toxic)[bounds]), np.diff(offsets_of(total)[bounds])
+        return pa.record_batch({"feature": features[bounds[:-1]], "toxic": toxic, "clean": total - toxic})
+
+    def combined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        features, toxic, clean = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
+        order = np.argsort(features)
+        return table(features[order], toxic[order], (toxic + clean)[order])
 
     pending = []
     for batch in batches:
-        labels = batch["toxic"].to_numpy().astype(np.int64)
-        pending.append(pa.table([pa.nulls(1, pa.int64()), [labels.sum()], [(1 - labels).sum()]], names))
+        labels = batch["toxic"].to_numpy()
         for words, numbers, lengths in restore(batch["text"]):
-            features, texts = _per_text(*_word_features(words), len(words.lengths), numbers, lengths)
-            bounds = np.append(np.flatnonzero(first_of_runs(features)), len(features))
-            toxic = np.diff(offsets_of(labels[texts])[bounds])
-            pending.append(pa.table([features[bounds[:-1]], toxic, np.diff(bounds) - toxic], names))
+            used, users = _distinct_uses(numbers, lengths)
+            features, texts, _ = _per_text(*_word_features(words), used, users)
+            for keys, holders in ((features, texts), (_WORDS, users), (_TEXTS, np.arange(len(lengths)))):
+                pending.append(table(np.broadcast_to(keys, holders.shape), labels[holders], np.ones_like(holders)))
             labels = labels[len(lengths) :]
             if sum(map(len, pending)) > _PENDING_FEATURES:
-                yield from combined(pending).to_batches()
+                yield combined(pending)
                 pending = []
     if pending:
-        yield from combined(pending).to_batches()
+        yield combined(pending)
 
 
-def _matches(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers, ascending, and the places in ``features`` of those that each word has."""
-    owners, found = _word_features(words)
-    places = pc.index_in(found, pa.array(features)).fill_null(-1).to_numpy().astype(np.int64)
-    return owners[places >= 0], places[places >= 0]
-
-
-def _find_candidates(
-    batches: Iterator[pa.RecordBatch], restore: partial, candidates: np.ndarray, most: int
+def _describe_examples(
+    batches: Iterator[pa.RecordBatch], restore: Callable, cues: Cues, most: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        labels = batch["toxic"]
         for words, numbers, lengths in restore(batch["text"]):
-            cues, texts = _per_text(*_matches(words, candidates), len(words.lengths), numbers, lengths)
+            found, texts, surprises = cues.surprises(words, numbers, lengths)
             sizes = np.bincount(texts, minlength=len(lengths))
-            kept = np.minimum(sizes, most)
-            cues = cues[np.argsort(texts, kind="stable")][ranges(offsets_of(sizes)[:-1], kept)]
-            yield pa.record_batch({"cues": pa.ListArray.from_arrays(offsets_of(kept), cues.astype(np.int32))})
-
-
-def _select_cues(
-    examples: pa.Table, toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, selection: CueSelection
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Add the candidate that raises the likelihood most, until no gain pays for naming one among all candidates."""
-    lists, copies = examples["cues"].combine_chunks(), examples["count"].to_numpy()
-    cues, owners = lists.flatten().to_numpy(), owners_of(lists.value_lengths().to_numpy())
-    stands_for = copies * n_toxic / max(copies.sum(), 1)
-    # Texts with the very same candidates are copies, and no independent evidence.
-    weights = stands_for / np.sqrt(copies)
-    unexplained, chosen = np.ones(len(lists), bool), []
-    while True:
-        leak = _leak(stands_for[unexplained].sum(), n_clean)
-        support = np.bincount(cues, weights[owners], len(toxic))
-        purity, background = (support + 1e-9) / (support + clean + 1), _leak(weights.sum(), n_clean)
-        gains = support * np.log(purity / background) + clean * np.log((1 - purity) / (1 - background))
-        gains[(purity < 0.5) | np.isin(np.arange(len(gains)), chosen)] = 0
-        if gains[best := int(gains.argmax())] <= math.log(len(toxic) + 1):
-            chosen = np.array(chosen, np.int64)
-            return chosen, toxic[chosen] / (toxic[chosen] + clean[chosen] + 1), leak
-        chosen.append(best)
-        holders = owners[cues == best]
-        weights[holders] *= selection.explained
-        unexplained[holders] = False
-
-
-def _leak(toxic: float, clean: float) -> float:
-    return float((toxic + 0.5) / (toxic + clean + 5))
-
-
-def _score(words: Words, numbers: np.ndarray, lengths: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    owners, cues = _matches(words, model.cues)
-    order = np.lexsort((-model.strengths[cues], owners))
-    strongest = order[first_of_runs(owners[order])]
-    cues, texts = _per_text(owners[strongest], cues[strongest], len(words.lengths), numbers, lengths)
-    return 1 - (1 - model.leak) * np.exp(np.bincount(texts, np.log1p(-model.strengths[cues]), len(lengths)))
+            kept = np.argsort(texts, kind="stable")[ranges(offsets_of(sizes)[:-1], np.minimum(sizes, most))]
+            per_text = partial(pa.ListArray.from_arrays, offsets_of(np.minimum(sizes, most)))
+            lists = per_text(found[kept].astype(np.int32)), per_text(surprises[kept].astype(np.float32))
+            yield pa.record_batch([labels[: len(lengths)], *lists], ["toxic", "cues", "surprises"])
+            labels = labels[len(lengths) :]
+
+
+def _fit_weights(
+    examples: pa.Table, size: int, totals: tuple[int, int], training: Training
+) -> tuple[np.ndarray, float]:
+    """Projected Adam steps on the penalised log loss. Each example stands for its part of all rows of its label."""
+    cues, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "surprises"))
+    owners = owners_of(pc.list_value_length(examples["cues"]).to_numpy())
+    labels, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+    stands_for = copies * (np.array(totals) / np.maximum(np.bincount(labels, copies, 2), 1))[labels]
+
+    # The last parameter is the intercept. It stays at or below 0: a text without cues is never called toxic.
+    parameters = np.append(np.zeros(size), min(math.log((totals[1] + 0.5) / (totals[0] + 1)), 0))
+    momentum, energy = np.zeros(size + 1), np.zeros(size + 1)
+    for step in range(training.steps):
+        logits = parameters[-1] + np.bincount(owners, parameters[cues] * values, len(labels))
+        errors = stands_for * (_sigmoid(logits) - labels)
+        slopes = np.bincount(cues, errors[owners] * values, size) + training.ridge * parameters[:-1] + training.lasso
+        gradient = np.append(slopes, errors.sum())
+        momentum, energy = 0.8 * momentum + 0.2 * gradient, 0.9 * energy + 0.1 * gradient**2
+        parameters -= 0.1 * (1 - step / training.steps) * momentum / (np.sqrt(energy) + 1e-9)
+        parameters = np.append(np.maximum(parameters[:-1], 0), min(parameters[-1], 0))
+    return parameters[:-1], float(parameters[-1])
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
