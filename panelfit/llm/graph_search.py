@@ -106,20 +106,25 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Give all vectors length 1 by one more component. Inner products with a query then order them as distances do."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Single precision is enough to find the way, once nothing can overflow."""
+    return (vectors / np.abs(vectors).max(axis, keepdims=True)).astype(np.float32)
+
+
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Mirror the vectors in the unit sphere. Long ones, which win most inner products, then lie close together, and
+    nearness becomes a good guide for an inner-product search (Zhou et al., 2019)."""
+    scaled = _scaled(vectors)
+    return scaled / np.maximum(np.square(scaled).sum(axis=1, keepdims=True), 1e-12)
 
 
 def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     vectors, nodes = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
     # Long vectors answer most queries. They come first, and the first nodes are where searches start.
     order = np.random.default_rng(0).permutation(len(vectors))
-    order = order[np.argsort(_on_sphere(vectors)[order, -1].round(2), kind="stable")]
+    order = order[np.argsort(-np.linalg.norm(_scaled(vectors), axis=1)[order].round(3), kind="stable")]
     vectors, nodes = vectors[order], np.argsort(order)[nodes]
-    graph = _build_graph(_on_sphere(vectors), settings)
+    graph = _build_graph(_inverted(vectors), settings)
     nodes, ids = np.unique(np.stack([nodes, rows["id"].to_numpy()]), axis=1)
     columns = {
         **{name: pa.repeat(rows[name][0], len(vectors)) for name in _SHARD},
@@ -135,9 +140,12 @@ def _build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Two passes over a random graph, the first without relaxation. Nodes are rewired a batch at a time."""
     size = len(points)
     graph = np.random.default_rng(0).integers(size, size=(size, settings.degree), dtype=np.int32)
+    # With one more component, the largest inner product belongs to the nearest point.
+    targets = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
+    seekers = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
     for relaxation in (1.0, settings.relaxation):
         for nodes in _batches(np.arange(size)):
-            proposed = np.hstack([_beam_search(points, graph, points[nodes], settings.build_beam), graph[nodes]])
+            proposed = np.hstack([_beam_search(targets, graph, seekers[nodes], settings.build_beam), graph[nodes]])
             graph[nodes] = _robust_prune(points, nodes, proposed, relaxation, settings.degree)
             _link_back(points, graph, nodes, relaxation)
     # One edge to the next node closes a ring, so pruning can never cut a node or a cluster off.
@@ -213,10 +221,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, skip_own:
     if len(shard) and len(block):
         shard = shard.sort_by("node")
         vectors, asked, asker_ids = _matrix(shard["vector"]), _matrix(block["vector"]), block["id"].to_numpy()
-        points, (graph, _) = _on_sphere(vectors), _padded(shard["neighbours"])
+        points, directions, (graph, _) = _scaled(vectors), _scaled(asked, axis=1), _padded(shard["neighbours"])
         # Of a vector's copies only the smallest ids can rank.
         ids, filled = _padded(shard["ids"], k + 1)
-        directions = np.pad(asked / np.abs(asked).max(axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
         for some in _batches(np.arange(len(block))):
             nodes = _beam_search(points, graph, directions[some], beam)
             exact = np.cumsum(vectors[nodes] * asked[some, None], axis=2)[:, :, -1]
