@@ -44,7 +44,7 @@ class Training:
     with its ``max_example_cues`` clearest cues. ``ridge`` and ``lasso`` are the penalties on the weights.
     """
 
-    min_z: float = 4.0
+    min_z: float = 5.0
     min_lift: float = 4.0
     max_cues: int = 100_000
     max_examples: int = 20_000
