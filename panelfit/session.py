@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -55,7 +57,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -63,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="panelfit-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -96,12 +99,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
     """Set a SQL option for the duration of a block."""
-    previous = spark.conf.get(option)
+    previous = spark.conf.get(option, None)
     spark.conf.set(option, value)
     try:
         yield
     finally:
-        spark.conf.set(option, previous)
+        if previous is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, previous)
 
 
 def _is_local(spark: SparkSession) -> bool:

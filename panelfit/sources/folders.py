@@ -17,27 +17,48 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkContext
 
 # Files are written under a name that starts like this and are moved into place once they are whole.
 UNFINISHED = "_unfinished-"
 # The data of stored tables lies in subfolders named like this.
 COMMIT = "commit="
 
+_GENERATED = re.compile(rf"(^|/)({UNFINISHED}[0-9a-f]{{32}}|{COMMIT}v[0-9]{{9}}-[0-9a-f]{{12}})(/|$)")
 
-class Folder:
-    """All paths that the methods take or return are relative to the folder.
 
-    ``uri`` names it for Spark. A location without a scheme is a mounted path, whatever the default file system.
-    """
+def qualified(location: str) -> str:
+    """A location with its scheme. One that has none lies on Spark's default file system, as it does for Spark."""
+    location = str(location)
+    if not location.startswith("file:"):
+        if "://" in location:
+            return location
+        if not (default := default_file_system()).startswith("file:"):
+            if not location.startswith("/"):
+                raise ValueError(f"{location!r} must be an absolute path on {default}, or name its file system")
+            return default.removesuffix("/") + location
+    return "file://" + os.path.abspath(re.sub(r"^file:(//)?", "", location))
+
+
+def default_file_system() -> str:
+    context = SparkContext._active_spark_context
+    return context._jsc.hadoopConfiguration().get("fs.defaultFS") if context else "file:///"
+
+
+class Folder:
+    """All paths that the methods take or return are relative to the folder. ``uri`` names it for Spark."""
 
     def __init__(self, location: str) -> None:
-        location = re.sub(r"^file:(//)?", "", str(location))
-        if "://" in location:
+        location = qualified(location)
+        if location.startswith("file://"):
+            self._system, self._root, self.uri = fs.LocalFileSystem(), location.removeprefix("file://"), location
+        else:
             self._system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
             self._root, self.uri = root.rstrip("/"), location.rstrip("/")
-        else:
-            self._system, self._root = fs.LocalFileSystem(), os.path.abspath(location)
-            self.uri = f"file://{self._root}"
+
+    def mounted_path(self, path: str = "") -> str | None:
+        """The name under which any program can open ``path``, or ``None`` if the storage is not mounted."""
+        return self._full(path) if isinstance(self._system, fs.LocalFileSystem) else None
 
     def path_to(self, other: Folder) -> str | None:
         """Where ``other`` lies within this folder: ``""`` if it is this folder, ``None`` if it is outside."""
@@ -48,7 +69,7 @@ class Folder:
         """Paths and sizes under ``path``, without unfinished files and table data. A folder's size is ``None``."""
         found = self._system.get_file_info(fs.FileSelector(self._full(path), allow_not_found=True, recursive=recursive))
         listed = [(info.path[len(self._root) :].lstrip("/"), info.size if info.is_file else None) for info in found]
-        return [(name, size) for name, size in listed if not re.search(f"(^|/)({UNFINISHED}|{COMMIT})", name)]
+        return [(name, size) for name, size in listed if not _GENERATED.search(name)]
 
     def exists(self, path: str = "") -> bool:
         return self._system.get_file_info(self._full(path)).type != fs.FileType.NotFound

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,6 +21,7 @@ from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
 from panelfit.sources.folders import Folder
 
 _READ_AHEAD = 1 << 16
+_NAME_BYTES = 255
 
 
 def list_files(spark: SparkSession, location: str, within: str = "") -> DataFrame:
@@ -44,6 +46,25 @@ def list_files(spark: SparkSession, location: str, within: str = "") -> DataFram
     return checkpoint(top.repartition(task_count(spark), "path").mapInArrow(descend, top.schema))
 
 
+def find_files(paths: DataFrame, location: str) -> DataFrame:
+    """``path`` and ``size`` of those of ``paths`` that are files under a folder, without listing it."""
+    folder = Folder(location)
+
+    def size_of(path: str) -> int | None:
+        # Arrow refuses a name that no file can have.
+        with suppress(pa.ArrowInvalid):
+            return folder.file_size(path)
+
+    @F.arrow_udf("bigint")
+    def sizes(names: pa.Array) -> pa.Array:
+        return pa.array(map(size_of, names.to_pylist()), pa.int64())
+
+    parts = F.split("path", "/")
+    is_plain = F.forall(parts, lambda part: ~part.isin("", ".", "..") & (F.octet_length(part) <= _NAME_BYTES))
+    dealt = paths.where(is_plain).select("path").repartition(task_count(paths.sparkSession), "path")
+    return checkpoint(dealt.withColumn("size", sizes("path"))).dropna()
+
+
 def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
     """The text of the listed files as ``path, chunk, text``, cut only after a ``separator``.
 

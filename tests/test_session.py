@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from panelfit.session import new_folder, shared_folder
+from panelfit.sources.folders import qualified
 
 
 def stand_in(master, options):
@@ -21,6 +22,20 @@ def test_the_clusters_folder_is_used_for_checkpoints_and_working_files():
     assert spark.sparkContext.getCheckpointDir() == "hdfs://names/shared/"
 
 
+def test_a_location_without_a_scheme_lies_on_the_default_file_system(spark):
+    assert qualified("/shared/a") == qualified("file:/shared/a") == "file:///shared/a"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.defaultFS", "hdfs://names:8020/")
+    try:
+        working = new_folder(stand_in("yarn", {"spark.checkpoint.dir": "/shared"}), "study")
+        assert qualified(working).startswith("hdfs://names:8020/shared/panelfit/study-")
+        assert [qualified(uri) for uri in ("file:/mounted", "s3a://bucket/a")] == ["file:///mounted", "s3a://bucket/a"]
+        with pytest.raises(ValueError, match="absolute path"):
+            qualified("study")
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(stand_in("yarn", {}))

@@ -11,11 +11,12 @@ from panelfit.sources.folders import Folder
 from panelfit.sources.rdump import parse_inputs, write_inputs
 from panelfit.sources.study_files import read_assignments, read_input_files
 from panelfit.sources.tables import archived_inputs
-from panelfit.sources.text_files import _write_texts, list_files, read_lines, write_lines
+from panelfit.sources.text_files import _write_texts, find_files, list_files, read_lines, write_lines
 from tests.builders import read_tree, write_tree
 from tests.compare import assert_same_rows
 
 AWKWARD_PATHS = ["top.csv", "_hidden/.dot", "A & É/1_食,\"q\" #+%20'.csv", "a/b/Re:fresh[1]*{x}.gz"]
+AWKWARD_PATHS += ["commit=mine/_unfinished-business.csv"]
 
 
 def test_lines_survive_a_round_trip_under_any_name(spark, tmp_path, either_limits):
@@ -53,6 +54,13 @@ def test_paths_from_the_data_cannot_leave_the_folder(tmp_path):
         Folder(str(tmp_path / "study")).write_text("../x", "text")
 
 
+def test_only_plain_paths_of_existing_files_are_found(spark, tmp_path):
+    write_tree(tmp_path, {"study/A/x.R": "abc", "outside": ""})
+    paths = ["A/x.R", "A//x.R", "/A/x.R", "../outside", "A", "A/x.R/y", "A/gone.R", "n" * 300, "a\0b", None]
+    wanted = spark.createDataFrame([(path,) for path in paths], "path string")
+    assert find_files(wanted, str(tmp_path / "study")).collect() == [("A/x.R", 3)]
+
+
 def test_an_absent_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         list_files(spark, str(tmp_path / "nowhere"))
