@@ -5,6 +5,9 @@ subfolders that make up the table. A reader sees the table before or after a wri
 and a job that stops midway leaves it as it was. Nothing is ever deleted: subfolders that
 ``_current.json`` no longer names can be left to the storage's retention rules. A table has one writer
 at a time.
+
+Whenever ``MERGED_AT_ONCE`` upserts or stream batches of one tier have piled up, they are merged into one subfolder of
+the next tier. Both the number of subfolders and the rewrites of a row thus grow only with the logarithm of the history.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +26,7 @@ from panelfit.functions.columns import named
 from panelfit.sources.folders import COMMIT, Folder
 
 POINTER = "_current.json"
-MAX_PENDING_UPSERTS = 16
+MERGED_AT_ONCE = 8
 
 # RFC 4180 quoting, with text kept exactly as it is.
 CSV_OPTIONS = {
@@ -40,7 +43,7 @@ CSV_OPTIONS = {
 class StoredTable:
     """A Parquet or CSV table at ``location``.
 
-    With ``by_category``, rows are stored in one ``category=...`` folder per ``thg_category``.
+    With ``by_category``, rows are stored in one ``category=...`` folder per value of ``category_column``.
     Writes that give a ``batch`` number are skipped if that batch, or a later one, is already stored,
     which is what makes a stream's output exactly-once.
     """
@@ -49,6 +52,7 @@ class StoredTable:
     location: str
     by_category: bool = False
     file_format: str = "parquet"
+    category_column: str = "thg_category"
 
     def exists(self) -> bool:
         return self._folder.exists(POINTER)
@@ -65,19 +69,12 @@ class StoredTable:
         state = self._state()
         if not state["commits"]:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        rows = self._scan(state, state["commits"])
-        if category is not None:
-            rows = rows.where(F.col("category" if state["by_category"] and category else "thg_category") == category)
-        if state["key"]:
-            later = self._scan(state, state["commits"][1:]).groupBy(*state["key"]).agg(F.max("commit").alias("_newest"))
-            is_current = (F.col("commit") == F.coalesce("_newest", "commit")) & F.col("_removed").isNull()
-            rows = rows.join(later, state["key"], "left").where(is_current)
-        return rows.select(*map(named, StructType.fromJson(state["schema"]).names))
+        return self._current(state, state["commits"], category).select(*_columns(state))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
         state = self._state()
-        return self._scan(state, state["commits"][-1:]).select(*map(named, StructType.fromJson(state["schema"]).names))
+        return self._scan(state, state["commits"][-1:]).select(*_columns(state))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make ``rows`` the whole table."""
@@ -87,15 +84,15 @@ class StoredTable:
         state = self._state()
         if state["key"]:
             raise ValueError(f"{self.location} is updated by key; use upsert")
-        return self._commit(rows, rows.schema, state["commits"], [], batch)
+        self._commit(rows, rows.schema, state["commits"], [], batch)
+        return self if batch is None else self._merge_tiers()
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], batch: int | None = None, removed: DataFrame | None = None
     ) -> StoredTable:
         """Replace all stored rows of each key in ``rows``, and drop those of each key in ``removed``.
 
-        Only the changes are written. Readers lay them over the older rows, and after
-        ``MAX_PENDING_UPSERTS`` writes they are folded in. Keys must not be null.
+        Only the changes are written. Readers lay them over the older rows. Keys must not be null.
         """
         state = self._state()
         if not state["commits"]:
@@ -106,11 +103,32 @@ class StoredTable:
         if removed is not None:
             marks = removed.select(*key, F.lit(True).alias("_removed"))
             changes = rows.unionByName(marks, allowMissingColumns=True)
-        self._commit(changes, rows.schema, state["commits"], key, batch)
-        return self.replace(self.read()) if len(state["commits"]) >= MAX_PENDING_UPSERTS else self
+        return self._commit(changes, rows.schema, state["commits"], key, batch)._merge_tiers()
+
+    def _merge_tiers(self) -> StoredTable:
+        state = self._state()
+        earlier, merged = state["commits"][:-MERGED_AT_ONCE], state["commits"][-MERGED_AT_ONCE:]
+        if state["tiers"][-MERGED_AT_ONCE:] != MERGED_AT_ONCE * state["tiers"][-1:]:
+            return self
+        rows = self._current(state, merged, keep_removals=bool(earlier)).drop("commit", "_newest")
+        schema, tier = StructType.fromJson(state["schema"]), state["tiers"][-1] + 1
+        return self._commit(rows.hint("rebalance"), schema, earlier, state["key"], None, tier)._merge_tiers()
+
+    def _current(
+        self, state: dict, commits: list[str], category: str | None = None, keep_removals: bool = False
+    ) -> DataFrame:
+        rows = self._scan(state, commits)
+        if category is not None:
+            column = "category" if state["by_category"] and category else self.category_column
+            rows = rows.where(F.col(column) == category)
+        if not state["key"] or len(commits) == 1:
+            return rows
+        later = self._scan(state, commits[1:]).groupBy(*state["key"]).agg(F.max("commit").alias("_newest"))
+        newest = rows.join(later, state["key"], "left").where(F.col("commit") == F.coalesce("_newest", "commit"))
+        return newest if keep_removals else newest.where(F.isnull("_removed"))
 
     def _commit(
-        self, rows: DataFrame, schema: StructType, earlier: list[str], key: Sequence[str], batch: int | None
+        self, rows: DataFrame, schema: StructType, earlier: list, key: Sequence[str], batch: int | None, tier: int = 0
     ) -> StoredTable:
         if self.has_batch(batch):
             return self
@@ -118,12 +136,13 @@ class StoredTable:
         commit = f"v{state['version'] + 1:09d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if self.by_category:
-            writer = rows.withColumn("category", F.col("thg_category")).write.partitionBy("category")
+            writer = rows.withColumn("category", F.col(self.category_column)).write.partitionBy("category")
         writer.format(self.file_format).options(**_options(self.file_format)).save(self._subfolder(commit))
         following = {
             "version": state["version"] + 1,
             "batch": state["batch"] if batch is None else batch,
             "commits": [*earlier, commit],
+            "tiers": [*state["tiers"][: len(earlier)], tier],
             "key": list(key),
             "by_category": self.by_category,
             "format": self.file_format,
@@ -153,8 +172,13 @@ class StoredTable:
 
     def _state(self) -> dict:
         if not self.exists():
-            return {"version": 0, "batch": -1, "commits": [], "key": []}
-        return json.loads(self._folder.read_text(POINTER))
+            return {"version": 0, "batch": -1, "commits": [], "tiers": [], "key": []}
+        state = json.loads(self._folder.read_text(POINTER))
+        return {"tiers": [0] * len(state["commits"]), **state}
+
+
+def _columns(state: dict) -> list[Column]:
+    return [named(name) for name in StructType.fromJson(state["schema"]).names]
 
 
 def _options(file_format: str) -> dict[str, str]:

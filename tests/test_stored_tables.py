@@ -31,7 +31,7 @@ def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, tm
 
 
 def test_upserts_replace_whole_keys_before_and_after_they_are_folded_in(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(stored_tables, "MERGED_AT_ONCE", 4)
     table = StoredTable(spark, str(tmp_path), by_category=True)
     table.upsert(rows(("a", "A", 1), ("a", "A", 2), ("b", "B", 3), ("c", "B", 4)), ["name"])
     table.upsert(rows(("a", "A", 5)), ["name"], removed=rows(("a", "A", 0), ("b", "B", 0)))
@@ -42,6 +42,24 @@ def test_upserts_replace_whole_keys_before_and_after_they_are_folded_in(spark, t
     assert_same_rows(table.read().collect(), [("a", "A", 5), ("b", "B", 6), ("c", "B", 4)])
 
 
+def test_merging_newer_tiers_keeps_their_removals_and_leaves_the_oldest_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGED_AT_ONCE", 2)
+    table = StoredTable(spark, str(tmp_path))
+    (oldest,) = table.upsert(rows(("a", "A", 1)), ["name"]).upsert(rows(("b", "A", 2)), ["name"]).folders()
+    table.upsert(rows(("c", "A", 3)), ["name"], removed=rows(("a", "A", 0)))
+    assert table.folders()[0] == oldest and len(table.folders()) == 2
+    table.upsert(rows(("c", "A", 4)), ["name"])
+    assert len(table.folders()) == 1
+    assert_same_rows(table.read().collect(), [("b", "A", 2), ("c", "A", 4)])
+
+
+def test_appended_batches_are_merged(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch in range(18):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert len(table.folders()) == 2 + 2 and sorted(row.id for row in table.read().collect()) == list(range(18))
+
+
 def test_a_replayed_batch_is_skipped(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path))
     for batch in (0, 1, 1, 0):
