@@ -14,16 +14,11 @@ from panelfit.operators.skew import number_rows
 
 Renames = Sequence[tuple[str, str]]
 
-MAX_RULES = 10_000
-
 
 def ordered_renames(rules: DataFrame) -> Renames:
     """A table of hand-written rules as ``(old, new)`` pairs, in their order of application."""
     require_columns(rules, "regroup_rules", {"rule_no": WHOLE, "old_category": TEXT, "new_category": TEXT})
-    found = rules.orderBy("rule_no").select("old_category", "new_category").take(MAX_RULES + 1)
-    if len(found) > MAX_RULES:
-        raise ValueError(f"regroup_rules has more than {MAX_RULES} rules")
-    return [tuple(rule) for rule in found]
+    return [rule[1:] for rule in sorted(rules.select("rule_no", "old_category", "new_category").collect())]
 
 
 def final_category(category: Column, renames: Renames) -> Column:

@@ -15,13 +15,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.operators.panel import weekly_sales
+from panelfit.functions.columns import union_all
+from panelfit.operators.panel import GROUP, weekly_sales
 from panelfit.operators.sales_history import QUARTER, YEAR
-from panelfit.operators.skew import running_totals
+from panelfit.operators.skew import lookup_join, running_totals
 from panelfit.session import checkpoint
 
-# A category's seasonal swing counts half when this many products have shown it.
-_SEASON_PRODUCTS = 20
+# What a category or brand shows counts half when this many products have shown it.
+_PEERS = 20
 _RECENT_WEEKS = 8
 _LAST_WEEKS = 4
 
@@ -50,7 +51,7 @@ def forecast_dollars(observations: DataFrame, products: DataFrame, cutoff: int)
         .withColumn("label", F.when(F.isnotnull("outcome"), _clip(F.col("outcome") - F.col("level"), 0.75)))
     )
     seasons = cases.groupBy("category", (F.col("origin") + YEAR).alias("origin"), "ahead").agg(
-        (F.sum("label") / (F.count("label") + _SEASON_PRODUCTS)).alias("season")
+        (F.sum("label") / (F.count("label") + _PEERS)).alias("season")
     )
     distance = (F.col("ahead") + 1) / QUARTER
     signals = [F.col("signals")[name] for name in cases.select("signals.*").columns]
@@ -76,12 +77,17 @@ def forecast_dollars(observations: DataFrame, products: DataFrame, cutoff: int)
     return Learned(scored.drop("last"), model, quality)
 
 
-def delisting_risk(observations: DataFrame, cutoff: int) -> Learned:
+def delisting_risk(observations: DataFrame, products: DataFrame, cutoff: int) -> Learned:
     """For products selling at ``cutoff``: the ``risk`` of no sales in the last four weeks of the next quarter,
-    and whether they were then ``delisted``. A logistic regression reads it from the same momentum signals."""
+    and whether they were then ``delisted``. A logistic regression reads it from the same momentum signals, and from
+    how the product's brand and category are faring."""
     is_gone = F.forall(F.slice("future", -_LAST_WEEKS, _LAST_WEEKS), F.isnull)
-    features = array_to_vector(F.expr("array(signals.*)"))
-    cases = _snapshots(observations, cutoff).withColumns({"features": features, "label": is_gone.cast("double")})
+    cases = _snapshots(observations, cutoff).join(products.select("upc_id", *GROUP), "upc_id", "left")
+    cases = checkpoint(cases.select("upc_id", "origin", *GROUP, "signals", is_gone.cast("double").alias("label")))
+    for key, peers in [(key, _peer_signals(cases, key)) for key in GROUP]:
+        cases = lookup_join(cases, peers, [key, "origin"], ["upc_id"], "left")
+    around = [F.coalesce(f"{key}_{name}", F.lit(0.0)) for key in GROUP for name in ("reach", "delistings")]
+    cases = cases.withColumn("features", array_to_vector(F.concat(F.expr("array(signals.*)"), F.array(*around))))
     training, current = cases.where(F.col("origin") < cutoff), cases.where(F.col("origin") == cutoff)
     rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < rate < 1:
@@ -106,6 +112,15 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     return ranked.agg(F.sum("gone").alias("n_delisted"), F.sum("other").alias("n_other"), auc.alias("auc"))
 
 
+def _peer_signals(cases: DataFrame, key: str) -> DataFrame:
+    """Per brand or category and origin: its products' mean gain in distribution, and the share of those of a quarter
+    before that have left since. Both are known at the origin, and count little where the products are few."""
+    now = cases.select(key, "origin", F.col("signals")[f"reach_{QUARTER}"].alias("reach"))
+    before = cases.select(key, (F.col("origin") + QUARTER).alias("origin"), F.col("label").alias("delistings"))
+    means = [(F.sum(name) / (F.count(name) + _PEERS)).alias(f"{key}_{name}") for name in ("reach", "delistings")]
+    return checkpoint(union_all([now, before]).groupBy(key, "origin").agg(*means))
+
+
 def _snapshots(observations: DataFrame, cutoff: int) -> DataFrame:
     """What was known of each selling product at each quarterly ``origin`` up to ``cutoff``.
 

@@ -48,8 +48,9 @@ def bootstrap_growth(
 ) -> DataFrame:
     """Each brand's organic growth ``ratio`` with an interval from resampling its continuing products.
 
-    A large brand is cut into blocks. Each resample's draws are first dealt among the blocks, and each
-    block then draws that many of its own products, which is exactly the same as drawing from all.
+    Every brand is cut into blocks. Each resample's draws are first dealt among the blocks, and each block then
+    draws that many of its own products, which is exactly the same as drawing from all. A brand's only block gets all
+    the draws, so it finishes in its task, with the very numbers that dealing would give.
     """
     years = dollars_in_two_years(observations, base, current).dropna()
     continuing = checkpoint(years.join(product_keys(products, ["brand_id"]), "upc_id"))
@@ -69,7 +70,7 @@ def bootstrap_growth(
     def whole_brand_bounds(brand_ids: pa.Array, before: pa.Array, now: pa.Array) -> pa.Array:
         bounds = []
         for brand_id, a, b in zip(brand_ids.to_pylist(), map(to_vector, before), map(to_vector, now)):
-            totals = _resample(random_stream(seed, brand_id), a, b, np.full(resamples, len(a)))
+            totals = _resample(random_stream(seed, brand_id, 0), a, b, np.full(resamples, len(a)))
             bounds.append(np.quantile(totals[1] / totals[0], list(INTERVAL.values())))
         return to_lists(bounds)
 

@@ -64,7 +64,7 @@ def forecast_upc_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active product's risk of leaving the shelves in the held-out quarter, and whether it did."""
-    learned = forecasting.delisting_risk(read_table(spark, data_dir, "obs_table"), HOLD_OUT_AFTER)
+    learned = forecasting.delisting_risk(*_history(spark, data_dir), HOLD_OUT_AFTER)
     return learning.store_learned(learned, new_folder(spark, "delisting"))
 
 

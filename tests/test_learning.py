@@ -43,7 +43,8 @@ def test_forecasts_beat_repeating_the_last_week(spark, large_dir, weekly, tmp_pa
 
 
 def test_delisted_products_get_the_higher_risks(spark, large_dir, weekly, tmp_path):
-    found = store_learned(delisting_risk(read_sales(spark, large_dir).observations, CUTOFF), str(tmp_path))
+    sales = read_sales(spark, large_dir)
+    found = store_learned(delisting_risk(sales.observations, sales.products, CUTOFF), str(tmp_path))
     found = found.toPandas().set_index("upc_id")
     last_weeks = weekly.dollars.dropna(subset=[CUTOFF])[[153, 154, 155, 156]]
     assert found.delisted.to_dict() == last_weeks.isna().all(axis=1).to_dict()
@@ -62,14 +63,23 @@ def test_later_observations_change_no_prediction(spark, odd_dir):
     versions = (sales.observations, altered.where("t < 150"))
     forecasts = [forecast_dollars(version, sales.products, CUTOFF).predictions for version in versions]
     assert_same_rows(*(forecast.drop("actual").collect() for forecast in forecasts))
-    assert_same_rows(*(delisting_risk(v, CUTOFF).predictions.drop("delisted").collect() for v in versions))
+    risks = [delisting_risk(version, sales.products, CUTOFF).predictions for version in versions]
+    assert_same_rows(*(risk.drop("delisted").collect() for risk in risks))
+
+
+def test_a_brand_that_keeps_losing_products_raises_the_risk_of_the_rest(spark):
+    last_week = {upc: 156 if upc < 60 else CUTOFF - 13 * (upc % 6) + 1 for upc in range(120)}
+    observations = make_observations(spark, [{"upc_id": u, "t": t} for u in last_week for t in range(78, last_week[u])])
+    products = make_products(spark, [(upc, upc // 60, "A") for upc in last_week])
+    risks = {row.upc_id: row.risk for row in delisting_risk(observations, products, CUTOFF).predictions.collect()}
+    assert risks[60] > 2 * risks[0]
 
 
 def test_without_history_the_last_level_is_forecast(spark):
     observations = make_observations(spark, [{"upc_id": 1, "t": CUTOFF}])
     forecasts = forecast_dollars(observations, make_products(spark, []), CUTOFF)
     assert_same_rows(forecasts.predictions.collect(), [(1, t, 10.0, None) for t in range(144, 157)])
-    assert delisting_risk(observations, CUTOFF).predictions.collect() == [(1, 0.0, True)]
+    assert delisting_risk(observations, make_products(spark, []), CUTOFF).predictions.collect() == [(1, 0.0, True)]
 
 
 def test_clusters_explain_most_of_the_variation_in_launches(spark, large_dir, weekly, tmp_path):
