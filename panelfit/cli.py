@@ -12,22 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelfit.config import DATABASE, StudyConfig
 from panelfit.operators.diagnostics import MAX_RHAT
+from panelfit.operators.sales_history import QUARTER
 from panelfit.plans.combine import combine_chain_files
-from panelfit.plans.fit import (
-    fit_assigned,
-    fit_inputs_until_converged,
-    refit_incomplete,
-    resume_fitting,
-    stored_run_log,
-)
+from panelfit.plans.fit import fit_assigned, fit_inputs_until_converged, refit_incomplete, resume_fitting, study_inputs
 from panelfit.plans.prepare import prepare_inputs, refresh_inputs
 from panelfit.plans.sales_data import merge_observations, merged_observations, pull_panel
-from panelfit.plans.study import run_study
+from panelfit.plans.stored_fits import stored_run_log
+from panelfit.plans.study import backtest_study, run_study, update_study
 from panelfit.plans.summarize import summarize_results
 from panelfit.queries import fitting, growth, preparation, results
 from panelfit.session import build_session
 from panelfit.sources.stored_tables import StoredTable
-from panelfit.sources.study_files import read_input_files
 from panelfit.sources.tables import read_table
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -45,6 +40,9 @@ ARGUMENTS = {
     "chains": {"help": "folder of raw chain files"},
     "output": {"help": "folder to write to"},
     "category": {"help": "only this category"},
+    "changes": {"help": "Parquet file or folder of all changes since the source was copied"},
+    "cutoffs": {"type": int, "nargs": "+", "help": "the last period of each repeated study"},
+    "horizon": {"type": int, "help": "how many later periods to predict (default %(default)s)"},
     "merged": {"help": "the output of merge, whose observations replace those of the source"},
     "max_samples": {"type": int, "help": "the most draws per chain (default %(default)s)"},
     "max_rhat": {"type": float, "help": "the split R-hat to get below (default %(default)s)"},
@@ -55,8 +53,23 @@ ARGUMENTS = {
 
 def study(spark: SparkSession, config: StudyConfig, source: str, folder: str) -> None:
     """Prepare, fit and summarize in one restartable run."""
-    screening, model, sampling = config.screening(), config.model(), config.sampling()
-    run_study(config.sales(spark, source), screening, config.renames(spark, source), folder, model, sampling)
+    planned = config.study(spark, source, folder)
+    run_study(config.sales(spark, source), planned)
+
+
+def update(spark: SparkSession, config: StudyConfig, source: str, folder: str, changes: str) -> None:
+    """Apply a change feed to a finished study, refit the groups that it alters and publish the summaries again."""
+    planned = config.study(spark, source, folder)
+    update_study(config.sales(spark, source), spark.read.parquet(changes), planned)
+
+
+def backtest(
+    spark: SparkSession, config: StudyConfig, source: str, folder: str, cutoffs: list[int], horizon: int = QUARTER
+) -> None:
+    """Repeat the study as of earlier periods and score it against the sales that followed, in the table scores."""
+    planned = config.study(spark, source, folder)
+    scores = backtest_study(config.sales(spark, source), planned, cutoffs, horizon)
+    StoredTable(spark, f"{folder}/scores").replace(scores)
 
 
 def prepare(spark: SparkSession, config: StudyConfig, source: str, folder: str) -> None:
@@ -85,15 +98,15 @@ def resume(spark: SparkSession, config: StudyConfig, folder: str, manifests: str
 def refit(spark: SparkSession, config: StudyConfig, folder: str) -> None:
     """Try again, under new seeds, the groups that the study's run log shows as incomplete."""
     run_log = stored_run_log(spark, folder).read()
-    refit_incomplete(run_log, read_input_files(spark, folder), folder, config.model(), config.sampling())
+    refit_incomplete(run_log, study_inputs(spark, folder), folder, config.model(), config.sampling())
 
 
 def converge(
     spark: SparkSession, config: StudyConfig, folder: str, max_samples: int = 4000, max_rhat: float = MAX_RHAT
 ) -> None:
     """Fit all inputs into the table util/draws, doubling the draws of groups whose chains disagree."""
-    slices = read_input_files(spark, folder)
-    fit_inputs_until_converged(slices, folder, config.model(), config.sampling(), max_samples, max_rhat)
+    inputs = study_inputs(spark, folder)
+    fit_inputs_until_converged(inputs, folder, config.model(), config.sampling(), max_samples, max_rhat)
 
 
 def combine(spark: SparkSession, config: StudyConfig, chains: str, folder: str) -> None:
@@ -121,8 +134,9 @@ def merge(spark: SparkSession, config: StudyConfig, data: str, output: str) -> N
 
 
 def report(spark: SparkSession, config: StudyConfig, name: str, data: str, output: str | None = None) -> None:
-    """Run a query of the standard study, and store it as a table or show its first rows."""
-    rows = REPORTS[name](spark, data)
+    """Run a report under the given settings, or else the standard ones, and store it or show its first rows."""
+    takes_settings = "settings" in inspect.signature(REPORTS[name]).parameters
+    rows = REPORTS[name](spark, data, config.report_settings()) if takes_settings else REPORTS[name](spark, data)
     if output:
         StoredTable(spark, output).replace(rows)
     else:
@@ -133,7 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A command per job. Its parameters are the arguments, and those with a default are options."""
     parser = argparse.ArgumentParser(prog="panelfit", description="Brand growth studies on retail sales panels.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (study, prepare, refresh, fit, resume, refit, converge, combine, summarize, pull, merge, report):
+    stages = prepare, refresh, fit, resume, refit, converge, combine, summarize
+    for job in (study, update, backtest, *stages, pull, merge, report):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--settings", help="the study's TOML file")

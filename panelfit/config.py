@@ -14,6 +14,8 @@ from panelfit.models import HierarchicalGrowth, LinearGrowth, Model, ProgramMode
 from panelfit.models.external import example_program
 from panelfit.operators.categories import Renames
 from panelfit.operators.panel import Sales
+from panelfit.plans.study import Study
+from panelfit.queries.standard import ReportSettings
 from panelfit.settings import Sampling, Screening
 from panelfit.sources.database import Database, snapshot_database_sales
 from panelfit.sources.folders import Folder
@@ -68,6 +70,16 @@ class StudyConfig:
             return snapshot_database_sales(spark, self.database(), self.screening().categories)
         return read_sales(spark, source)
 
+    def study(self, spark: SparkSession, source: str, folder: str) -> Study:
+        origin = self.database().identity() if source == DATABASE else Folder(source).uri
+        return Study(folder, self.screening(), self.renames(spark, source), self.model(), self.sampling(), origin)
+
+    def report_settings(self) -> ReportSettings:
+        """The standard settings, with each section that the file has in place of theirs."""
+        readers = {"screening": self.screening, "sampling": self.sampling, "model": self.model}
+        given = {name: read() for name, read in readers.items() if name in self.sections}
+        return ReportSettings(**given, renames=self.sections.get("renames"))
+
     def renames(self, spark: SparkSession, source: str) -> Renames:
         """Those of the settings, or else those of the source folder's ``regroup_rules``, if it has any."""
         if "renames" not in self.sections and source != DATABASE and Folder(source).exists("regroup_rules.parquet"):

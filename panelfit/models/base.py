@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -19,6 +19,7 @@ BAD_OUTPUT = 76
 KILLED = -9
 
 Work = Mapping[str, Any]
+InputFolder = Callable[[], str]
 
 
 class ChainFailure(Exception):
@@ -50,13 +51,16 @@ class Model(Protocol):
     """
 
     fields: Sequence[str]
-    """The input fields that the model reads."""
+    """The input fields that the model reads from slices."""
 
     chains_apart: bool
     """Whether a chain is slow enough to deserve a task of its own."""
 
-    def prepare(self, slices: DataFrame) -> DataFrame:
-        """Units of work with ``path``, ``block`` and any other columns; a large input may have many blocks."""
+    def prepare(self, slices: DataFrame, as_files: InputFolder) -> DataFrame:
+        """Units of work with ``path``, ``block`` and any other columns; a large input may have many blocks.
+
+        ``as_files()`` names a folder in which the inputs lie as files, exactly as they were given.
+        """
 
     def draw(self, work: Work, chain: int, sampling: Sampling) -> Draws:
         """One chain's draws for one unit, which also carries ``attempt`` and ``rng_key``; lists arrive as arrays.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelfit.functions.numbers import parse_number
 from panelfit.functions.parameters import base_name, element_index
 from panelfit.functions.paths import folder_of
-from panelfit.operators.skew import HeavyGroups, running_totals
+from panelfit.operators.skew import HeavyGroups, lookup_join, running_totals
 from panelfit.session import CHUNK_BYTES, checkpoint, task_count
 
 NameTest = Callable[[Column], Column]
@@ -106,7 +106,10 @@ class DrawFiles:
         has_wide_lines = (n_fields or math.inf) > _NEVER_WIDE_FIELDS and not blocks.where("last_lane > 0").isEmpty()
         if numbered:
             blocks = running_totals(blocks, ["path"], ["block"], {"through": F.bit_count("bits")}, self.heavy)
-        blocks = blocks.join(per_file, "path")
+        if self.heavy:
+            blocks = lookup_join(blocks, per_file, ["path"], ["block"], heavy=self.heavy)
+        else:
+            blocks = blocks.join(per_file, "path")
         lines = self.lines.where(is_draw_line(F.col("line"))).withColumn("block", _block_of_line())
         if n_fields:
             lines = lines.withColumn("line", F.substring_index("line", ",", n_fields))

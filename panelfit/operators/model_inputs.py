@@ -60,9 +60,9 @@ def product_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def group_sizes(series: DataFrame) -> DataFrame:
+def group_sizes(series: DataFrame, *also: Column) -> DataFrame:
     """One row per group of ``product_series``, with ``path``, ``n_upc`` and ``n_obs``."""
-    return series.groupBy(*GROUP, "path").agg(F.count("*").alias("n_upc"), F.sum("n_obs").alias("n_obs"))
+    return series.groupBy(*GROUP, "path").agg(F.count("*").alias("n_upc"), F.sum("n_obs").alias("n_obs"), *also)
 
 
 def slices_of_series(series: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:

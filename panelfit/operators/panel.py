@@ -109,15 +109,6 @@ def rows_per_product(observations: DataFrame) -> DataFrame:
     return observations.groupBy("upc_id").agg(F.count("*").alias("n_obs"))
 
 
-def panel_counts(products: DataFrame) -> DataFrame:
-    """One row of exact totals, from one row per product with ``brand_id`` and ``n_obs``."""
-    return products.agg(
-        F.coalesce(F.sum("n_obs"), F.lit(0)).alias("n_rows"),
-        F.count("*").alias("n_upcs"),
-        F.count_distinct("brand_id").alias("n_brands"),
-    )
-
-
 def sort_for_export(panel: DataFrame) -> DataFrame:
     return panel.orderBy("brand_id", "upc_id", "t")
 

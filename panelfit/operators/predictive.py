@@ -8,28 +8,43 @@ multiplied out inside a task, so only the arrays are shuffled and not their prod
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.functions.arrays import to_matrix
+from panelfit.functions.arrays import random_stream, to_lists, to_matrix
+from panelfit.functions.columns import union_all
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import GROWTH_FIELDS, check_fittable, input_observations, input_products
 from panelfit.operators.posterior import TREND, element_positions
-from panelfit.operators.quantiles import INTERVAL, intervals
-from panelfit.operators.skew import with_keys, without_keys
+from panelfit.operators.quantiles import INTERVAL
+from panelfit.operators.skew import broadcast_if_small, lookup_join, with_keys, without_keys
 from panelfit.operators.summaries import STATISTICS, by_result_path
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
 LEVEL = "upc_level"
 NOISE = "brand_sigma"
+CHECKS = ["spread", "spike", "persistence"]
 
 _PRODUCT = ["upc_index", "path"]
 _OBSERVATIONS_PER_ROW = 256
 _CELLS_AT_ONCE = 1 << 20
+_BINS_PER_PASS = 64
+# Beyond this many log dollars, a double holds only zero or infinity.
+_LOG_LIMIT = 750
+_BINS = (
+    "upc_index int, path string, time_since_start int, rank bigint, "
+    "bin bigint, count bigint, least double, most double, total double"
+)
+_SIZES = ["n_obs", "n_pairs", "n_overlaps"]
+_RESIDUAL_SUMS = (
+    "path string, line_no bigint, squares double, spike double, persistence double, "
+    "n_obs bigint, n_pairs bigint, n_overlaps bigint"
+)
 
 
 def fitted_values(results: DrawFiles, slices: DataFrame) -> DataFrame:
@@ -46,14 +61,7 @@ def fitted_values(results: DrawFiles, slices: DataFrame) -> DataFrame:
 
     found = _per_observation(observations, results.heavy.drop(draws), interval, STATISTICS)
     if results.heavy:
-        predictions = (
-            _meet(observations, results.heavy.keep(draws))
-            .select("path", "draws", F.inline("observations"))
-            .select("path", "pos", "time_since_start", F.explode("draws").alias("draw"))
-            .select("path", "pos", F.expr("exp(draw[0] + draw[1] * time_since_start)").alias("value"))
-        )
-        spread = intervals(predictions, ["pos", "path"], heavy=results.heavy)
-        found = found.unionByName(spread.withColumnRenamed("n_values", "n_draws"))
+        found = found.unionByName(_intervals_by_counting(observations, checkpoint(results.heavy.keep(draws))))
     listed = observations.select("path", "upc_id", F.inline("observations")).join(found, ["path", "pos"], "left")
     return listed.select("path", "pos", "upc_id", "dollars", "n_draws", *STATISTICS).fillna({"n_draws": 0})
 
@@ -65,18 +73,7 @@ def information_criterion(results: DrawFiles, slices: DataFrame) -> DataFrame:
     result needs two of them.
     """
     observations = _packed_observations(results, slices)
-    layout = _element_layout(results).join(observations, _PRODUCT, "left_semi")
-    layout = layout.join(results.positions({"sigma_pos": NOISE}), "path")
-    values = results.read(layout, {"level": "level_pos", "trend": "trend_pos", "sigma": "sigma_pos"})
-    values = checkpoint(values.select(*_PRODUCT, "line_no", "level", "trend", "sigma"))
-    is_sound = F.isnotnull("level") & F.isnotnull("trend") & (F.col("sigma") > 0)
-    unusable = (
-        values.groupBy("path", "line_no")
-        .agg(F.count_if(is_sound).alias("n_sound"))
-        .join(observations.groupBy("path").agg(F.max("upc_index").alias("n_products")), "path")
-        .where(F.col("n_sound") < F.col("n_products"))
-    )
-    draws = _packed_draws(results, values.join(unusable, ["path", "line_no"], "left_anti"), ["level", "trend", "sigma"])
+    draws = _packed_draws(results, _usable_values(results, observations), ["level", "trend", "sigma"])
 
     def density_moments(observed: np.ndarray, drawn: np.ndarray) -> Sequence[np.ndarray]:
         sigma = drawn[:, 2]
@@ -107,6 +104,158 @@ def information_criterion(results: DrawFiles, slices: DataFrame) -> DataFrame:
     )
 
 
+def predictive_checks(results: DrawFiles, slices: DataFrame, seed: int, replicates: int = 4000) -> DataFrame:
+    """Whether each result could have produced its own data, by three statistics of the standardised residuals.
+
+    ``spread`` is their mean square, ``spike`` the largest in size, and ``persistence`` the sum of products of
+    neighbours within a product. ``observed`` is the mean over the draws that ``information_criterion`` would use, and
+    ``p_value`` the chance that standard normal residuals give at least as much as a draw does.
+    """
+    observations = _packed_observations(results, slices)
+    # A pair of neighbours may straddle two parts, so each part also gets the last observation of the one before.
+    edges = observations.select(*_PRODUCT, (F.col("part") + 1).alias("part"), F.array_max("observations").alias("edge"))
+    vectors = F.transform(
+        F.sort_array(F.array_compact(F.array_append("observations", F.col("edge")))),
+        lambda observation: F.array(*(observation[name] for name in ("time_since_start", "dollars", "pos"))),
+    )
+    parts = observations.join(edges, [*_PRODUCT, "part"], "left")
+    parts = parts.withColumns({"observed": vectors, "borrowed": F.isnotnull("edge").cast("int")})
+    draws = _packed_draws(results, _usable_values(results, observations), ["level", "trend", "sigma", "line_no"])
+    met = _meet(parts, draws).select("path", "observed", "borrowed", "draws")
+    lines = met.mapInArrow(_residual_sums, _RESIDUAL_SUMS).groupBy("path", "line_no")
+    lines = lines.agg(
+        (F.sum("squares") / F.sum("n_obs")).alias("spread"),
+        F.max("spike").alias("spike"),
+        *(F.sum(name).alias(name) for name in ("persistence", *_SIZES)),
+    )
+
+    @F.arrow_udf("array<double>")
+    def tail_chances(keys: pa.Array, statistics: pa.Array) -> pa.Array:
+        found = []
+        for key, observed in zip(keys.to_pylist(), statistics):
+            replicated = np.sort(_replicate(random_stream(seed, key.pop("path")), replicates, **key))
+            below = map(np.searchsorted, replicated, to_matrix(observed.values).T)
+            found.append([(1 - counts / replicates).sum() for counts in below])
+        return to_lists(np.array(found))
+
+    key, stretch = F.struct("path", *_SIZES), F.expr(f"line_no div {GROUP_ROWS.of(lines.sparkSession)}")
+    stretches = lines.groupBy("path", *_SIZES, stretch).agg(
+        F.count("*").alias("n_draws"),
+        F.array(*map(F.sum, CHECKS)).alias("observed"),
+        tail_chances(key, F.collect_list(F.array(*CHECKS))).alias("p_value"),
+    )
+    figures = F.inline(F.arrays_zip(F.lit(CHECKS).alias("statistic"), "observed", "p_value"))
+    means = [(F.sum(name) / F.sum("n_draws")).alias(name) for name in ("observed", "p_value")]
+    checks = stretches.select("path", "n_draws", figures).groupBy("path", "statistic")
+    return checks.agg(F.sum("n_draws").alias("n_draws"), *means)
+
+
+def _residual_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each part of a product's observations adds to the statistics of each draw."""
+    for batch in batches:
+        for path, observed, borrowed, drawn in zip(*batch.columns):
+            observed, drawn = to_matrix(observed.values), to_matrix(drawn.values)
+            residuals = (np.log(observed[:, 1:2]) - _predict(observed, drawn)) / drawn[:, 2]
+            own, paired = residuals[borrowed.as_py() :], np.flatnonzero(np.diff(observed[:, 2]) == 1)
+            sums = {
+                "path": pa.repeat(path, len(drawn)),
+                "line_no": drawn[:, 3].astype(np.int64),
+                "squares": np.square(own).sum(axis=0),
+                "spike": np.abs(own).max(axis=0),
+                "persistence": (residuals[paired] * residuals[paired + 1]).sum(axis=0),
+                "n_obs": np.full(len(drawn), len(own)),
+                "n_pairs": np.full(len(drawn), len(paired)),
+                "n_overlaps": np.full(len(drawn), np.count_nonzero(np.diff(paired) == 1)),
+            }
+            yield pa.record_batch(sums)
+
+
+def _replicate(random: np.random.Generator, count: int, n_obs: int, n_pairs: int, n_overlaps: int) -> np.ndarray:
+    """Draws of ``CHECKS`` for standard normal residuals, at a cost that does not grow with their number.
+
+    The first two are exact. Given every other residual, the third is normal, with a sum of squares as its variance.
+    That is drawn from the gamma distribution of the same mean and variance, which is exact for up to two pairs.
+    """
+    beyond = -np.expm1(np.log(random.random(count)) / n_obs)
+    spikes = -np.array(list(map(NormalDist().inv_cdf, beyond / 2)))
+    scale = 2 * (1 + 2 * n_overlaps / max(n_pairs, 1))
+    sums = random.standard_normal(count) * np.sqrt(random.gamma(n_pairs / scale, scale, count))
+    return np.stack([random.chisquare(n_obs, count) / n_obs, spikes, sums])
+
+
+def _intervals_by_counting(observations: DataFrame, draws: DataFrame) -> DataFrame:
+    """The intervals of products whose draws lie in several stretches, once per product and time since its start.
+
+    Each order statistic that a bound needs is bracketed. The stretches count their predictions in bins of the bracket,
+    and the bin that holds the wanted rank is the next bracket, until that is a single value. Only counts are shuffled.
+    """
+    cell, n = [*_PRODUCT, "time_since_start"], F.col("n_draws")
+    listed = observations.select(*_PRODUCT, F.inline("observations"))
+    sizes = draws.groupBy(*_PRODUCT).agg(F.sum(F.size("draws")).alias("n_draws"))
+    cells = checkpoint(listed.select(*cell).distinct().join(sizes, _PRODUCT))
+    ranks = F.array_distinct(F.array(*(side(q * (n - 1)) for q in INTERVAL.values() for side in (F.floor, F.ceil))))
+    brackets = cells.withColumns({"least": F.lit(-math.inf), "most": F.lit(math.inf), "rank": F.explode(ranks)})
+
+    passes, tasks = [], task_count(draws.sparkSession)
+    while not passes or not brackets.isEmpty():
+        wanted = F.collect_list(F.struct("time_since_start", "rank", "least", "most")).alias("brackets")
+        part = F.expr(f"time_since_start div {_OBSERVATIONS_PER_ROW}").alias("part")
+        asked = broadcast_if_small(checkpoint(brackets.groupBy(*_PRODUCT, part).agg(wanted)))
+        met = draws.join(asked, _PRODUCT).select(*_PRODUCT, "brackets", "draws")
+        bins = met.mapInArrow(_count_in_bins, _BINS).repartition(tasks, *cell).groupBy(*cell, "rank", "bin")
+        merges = {"count": F.sum, "least": F.min, "most": F.max, "total": F.sum}
+        bins = bins.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+        bracket = Window.partitionBy(*cell, "rank")
+        bins = bins.withColumn("through", F.sum("count").over(bracket.orderBy("bin")))
+        holds_rank = F.col("rank").between(F.col("through") - F.col("count"), F.col("through") - 1)
+        passes.append(checkpoint(bins.withColumn("total", F.sum("total").over(bracket)).where(holds_rank)))
+        brackets = passes[-1].where(F.col("least") < F.col("most"))
+
+    def dollars_at(rank: Column) -> Column:
+        return F.exp(F.max(F.when(F.col("rank") == rank, F.col("least"))))
+
+    def quantile(q: float) -> Column:
+        below, above = dollars_at(F.floor(q * (n - 1))), dollars_at(F.ceil(q * (n - 1)))
+        return below + (above - below) * (q * (n - 1) % 1)
+
+    bounds = [quantile(q).alias(name) for name, q in INTERVAL.items()]
+    found = union_all(passes).join(cells, cell).groupBy(*cell, n).agg(*bounds, (F.max("total") / n).alias("mean"))
+    return lookup_join(listed, checkpoint(found), ["path", *cell[::2]], ["pos"]).select("path", "pos", n, *STATISTICS)
+
+
+def _count_in_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bin -1 has the predictions below the bracket, and those above it are left out. ``total`` is in dollars."""
+    for batch in batches:
+        for upc_index, path, brackets, drawn in zip(*batch.columns):
+            drawn, rows = to_matrix(drawn.values), []
+            for age, rank, least, most in map(dict.values, brackets.as_py()):
+                values = np.sort(np.clip(drawn[:, 0] + age * drawn[:, 1], -_LOG_LIMIT, _LOG_LIMIT))
+                values = values[values <= most]
+                inside = (values - least) / (most - least) * _BINS_PER_PASS if math.isfinite(least) else 0
+                bins, starts, counts = np.unique(np.where(values < least, -1, inside).astype(int), True, False, True)
+                figures = counts, values[starts], values[starts + counts - 1], np.add.reduceat(np.exp(values), starts)
+                rows.append(np.broadcast_arrays(np.int32(age), rank, bins, *figures))
+            columns = [np.concatenate(column) for column in zip(*rows)]
+            keys = [pa.repeat(key, len(columns[0])) for key in (upc_index, path)]
+            yield pa.record_batch([*keys, *columns], [field.split()[0] for field in _BINS.split(",")])
+
+
+def _usable_values(results: DrawFiles, observations: DataFrame) -> DataFrame:
+    """Each product's ``level``, ``trend`` and ``sigma`` on the lines that have them for all products of their file."""
+    layout = _element_layout(results).join(observations, _PRODUCT, "left_semi")
+    layout = layout.join(results.positions({"sigma_pos": NOISE}), "path")
+    values = results.read(layout, {"level": "level_pos", "trend": "trend_pos", "sigma": "sigma_pos"})
+    values = checkpoint(values.select(*_PRODUCT, "line_no", "level", "trend", "sigma"))
+    is_sound = F.isnotnull("level") & F.isnotnull("trend") & (F.col("sigma") > 0)
+    unusable = (
+        values.groupBy("path", "line_no")
+        .agg(F.count_if(is_sound).alias("n_sound"))
+        .join(observations.groupBy("path").agg(F.max("upc_index").alias("n_products")), "path")
+        .where(F.col("n_sound") < F.col("n_products"))
+    )
+    return values.join(unusable, ["path", "line_no"], "left_anti")
+
+
 def _predict(observed: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     """Expected log dollars, with a row per observation and a column per draw."""
     return drawn[:, 0] + observed[:, :1] * drawn[:, 1]

@@ -46,8 +46,11 @@ def complete_groups(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:
     )
 
 
-def attempt_status(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:
-    """One row per attempt: its succeeded, failed and open chains. ``log`` may be a stream."""
+def attempt_status(log: DataFrame, chains: int = Sampling.chains, **also: Column) -> DataFrame:
+    """One row per attempt: its succeeded, failed and open chains, and the aggregates ``also``.
+
+    ``log`` may be a stream.
+    """
     attempts = (
         log.where(F.col("chain").between(1, chains))
         .groupBy(*ATTEMPT)
@@ -55,13 +58,13 @@ def attempt_status(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:
             count_chains(F.col("exit_code") == 0, chains).alias("n_ok"),
             count_chains(F.isnotnull("exit_code"), chains).alias("n_ended"),
             F.min("started_at").alias("started_at"),
+            *(aggregate.alias(name) for name, aggregate in also.items()),
         )
     )
     n_failed, n_open = F.col("n_ended") - F.col("n_ok"), chains - F.col("n_ended")
     status = F.when(F.col("n_ok") == chains, "complete").when(n_failed > 0, "failed").otherwise("running")
-    return attempts.select(
-        *ATTEMPT, "n_ok", n_failed.alias("n_failed"), n_open.alias("n_open"), status.alias("status"), "started_at"
-    )
+    derived = n_failed.alias("n_failed"), n_open.alias("n_open"), status.alias("status")
+    return attempts.select(*ATTEMPT, "n_ok", *derived, "started_at", *also)
 
 
 def fit_times(log: DataFrame, chains: int = Sampling.chains) -> DataFrame:

@@ -19,10 +19,10 @@ from panelfit.functions.paths import folder_of, result_path_of
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import input_brands, input_products
 from panelfit.operators.quantiles import INTERVAL, intervals
+from panelfit.operators.skew import lookup_join
 from panelfit.session import checkpoint
 
 STATISTICS = ["low", "mean", "high"]
-MAX_WIDE_PARAMETERS = 5_000
 
 
 def by_result_path(rows: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def result_products(results: DrawFiles, slices: DataFrame) -> DataFrame:
 def summarize_brands(results: DrawFiles, brands: DataFrame) -> DataFrame:
     """A row for each row of ``brands``, which has a ``path``, and each brand parameter of that file."""
     columns = results.columns(is_brand_name).withColumnRenamed("name", "param")
-    return summarize_columns(results, columns).join(brands, "path")
+    return lookup_join(summarize_columns(results, columns), checkpoint(brands), ["path"], ["pos"])
 
 
 def summarize_products(results: DrawFiles, products: DataFrame) -> DataFrame:
@@ -77,10 +77,12 @@ def summarize_products(results: DrawFiles, products: DataFrame) -> DataFrame:
     return summarize_columns(results, columns).join(products, ["path", "upc_index"])
 
 
-def absent_elements(results: DrawFiles, products: DataFrame, params: Sequence[str]) -> DataFrame:
-    """The rows of ``result_products`` and the ``param`` among ``params`` for which the header has no element."""
-    expected = products.withColumn("param", F.explode(F.lit(list(params)).cast("array<string>")))
-    return expected.join(classify_columns(results), ["path", "upc_index", "param"], "left_anti")
+def absent_elements(results: DrawFiles, products: DataFrame) -> DataFrame:
+    """The rows of ``result_products``, once for each ``param`` of any file of which their header has no element."""
+    columns = classify_columns(results).where(F.col("level") == "upc")
+    expected = products.withColumn("params", columns.agg(F.collect_set("param")).scalar())
+    expected = expected.select(*products.columns, F.explode("params").alias("param"))
+    return expected.join(columns, ["path", "upc_index", "param"], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,10 @@ def summarize_study(results: DrawFiles, slices: DataFrame) -> StudySummary:
     """
     slices = checkpoint(slices.select("path", "obs_offset", "upc_id", F.slice("brand_id", 1, 1).alias("brand_id")))
     columns, products = classify_columns(results), by_result_path(input_products(slices))
-    counts = products.groupBy("path").agg(F.count("*").alias("n_products"))
+    counts = checkpoint(products.groupBy("path").agg(F.count("*").alias("n_products")))
     is_owned = F.col("upc_index") <= F.col("n_products")
     complete = (
-        columns.where(F.col("level") == "upc")
-        .join(counts, "path")
+        lookup_join(columns.where(F.col("level") == "upc"), counts, ["path"], ["pos"])
         .groupBy("path")
         .agg((F.count_if(is_owned) == F.count_distinct("param") * F.max("n_products")).alias("complete"))
     )
@@ -121,7 +122,8 @@ def summarize_study(results: DrawFiles, slices: DataFrame) -> StudySummary:
         .join(complete, "path", "left")
         .select("path", "brand_id", "n_products", reason.alias("reason"))
     )
-    wanted = columns.join(files.where(F.isnull("reason")), "path").where((F.col("level") == "brand") | is_owned)
+    accepted = lookup_join(columns, files.where(F.isnull("reason")), ["path"], ["pos"])
+    wanted = accepted.where((F.col("level") == "brand") | is_owned)
     rows = summarize_columns(results, wanted).join(products, ["path", "upc_index"], "left")
     entity, category = F.coalesce("upc_id", "brand_id").alias("entity_id"), folder_of("path").alias("thg_category")
     return StudySummary(
@@ -130,15 +132,6 @@ def summarize_study(results: DrawFiles, slices: DataFrame) -> StudySummary:
     )
 
 
-def parameter_order(columns: DataFrame) -> list[str]:
-    """The distinct ``param`` names, by smallest header position and then name: the columns of a wide table."""
-    ordered = columns.groupBy("param").agg(F.min("pos").alias("pos")).orderBy("pos", "param")
-    params = [row.param for row in ordered.take(MAX_WIDE_PARAMETERS + 1)]
-    if len(params) > MAX_WIDE_PARAMETERS:
-        raise ValueError(f"more than {MAX_WIDE_PARAMETERS} parameters do not make a wide table; use the long form")
-    return params
-
-
 def widen(summary: DataFrame, keys: Sequence[str], params: Sequence[str]) -> DataFrame:
     """One row per key with ``<param>_low``, ``_mean`` and ``_high``, aligned by name and null where absent."""
     entry = F.when(F.col("param").isin(list(params)), F.struct("param", F.struct(*STATISTICS)))

@@ -23,6 +23,8 @@ from panelfit.session import checkpoint
 MIN_SLOPE_VARIANCE = 1e-8
 MIN_STD_ERROR = 1e-6
 
+_LEAST_SQUARES, _NEWTON, _REWEIGHTED = range(3)
+
 
 def product_moments(observations: DataFrame, variables: Mapping[str, Column], *also: Column) -> DataFrame:
     """Per product: ``n_obs`` and, as ``<a>_<b>``, the sum of products of each two variables' deviations."""
@@ -97,57 +99,68 @@ def pool_trends(observations: DataFrame, products: DataFrame, min_periods: int =
 class RobustLine:
     """Minimises the sum of ``sqrt(scale² + residual²)`` by Newton's method, starting from least squares.
 
-    The state is the line to try, the best line so far, that line's loss, and 1 once past the start.
+    Careful steps are those of reweighted least squares, which lower the loss every time, and end when it stays put.
+    The state is the line to try, the best line so far, that line's loss, and the kind of the next step.
     """
 
     scale: float
     columns = ("t", "y")
-    start = (0, 0, 0, 0, np.inf, 0)
+    start = (0, 0, 0, 0, np.inf, _LEAST_SQUARES)
     n_terms = 6
 
     def terms(self, rows: np.ndarray, states: np.ndarray) -> np.ndarray:
         x, y = rows.T
-        residual = y - states[:, 0] - states[:, 1] * x
-        loss, started = np.hypot(self.scale, residual), states[:, 5] > 0
-        pull, bend = np.where(started, residual / loss, residual), np.where(started, self.scale**2 / loss**3, 1)
+        residual, kind = y - states[:, 0] - states[:, 1] * x, states[:, 5]
+        loss = np.hypot(self.scale, residual)
+        weight = np.where(kind == _LEAST_SQUARES, 1, 1 / loss)
+        pull, bend = weight * residual, np.where(kind == _NEWTON, self.scale**2 / loss**3, weight)
         return np.column_stack([loss, pull, pull * x, bend, bend * x, bend * x * x])
 
-    def advance(self, states: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def advance(self, states: np.ndarray, totals: np.ndarray, careful: bool) -> tuple[np.ndarray, np.ndarray]:
         loss, pull, pull_x, bend, bend_x, bend_xx = totals.T
-        tried, best, started = states[:, :2], states[:, 2:4], states[:, 5] > 0
+        tried, best, least, kind = states[:, :2], states[:, 2:4], states[:, 4], states[:, 5]
         slope_step = (pull_x - pull * bend_x / bend) / (bend_xx - bend_x**2 / bend)
         step = np.column_stack([(pull - slope_step * bend_x) / bend, slope_step])
-        improved = loss <= states[:, 4] * (1 + 1e-12)
-        onward = np.column_stack([tried + step, tried, np.where(started, loss, np.inf), np.ones(len(states))])
+        following = np.full(len(states), _REWEIGHTED if careful else _NEWTON)
+        onward = np.column_stack([tried + step, tried, np.where(kind == following, loss, np.inf), following])
+        if careful:
+            onward[kind != _REWEIGHTED, :2] = best[kind != _REWEIGHTED]
+            return onward, (kind == _REWEIGHTED) & ~(loss < least)
+        improved = loss <= least * (1 + 1e-12)
         back = np.column_stack([best + (tried - best) / 4, states[:, 2:]])
         expected_gain = pull * step[:, 0] + pull_x * step[:, 1]
-        return np.where(improved[:, None], onward, back), started & improved & (expected_gain < 1e-14 * loss)
+        return np.where(improved[:, None], onward, back), (kind == _NEWTON) & improved & (expected_gain < 1e-14 * loss)
 
 
 class BetweenVariance:
     """The variance between a brand's product slopes at which their weighted scatter equals its expectation
-    (Paule and Mandel, 1982). The state is that variance and the weighted mean slope.
+    (Paule and Mandel, 1982). The state is that variance, the weighted mean slope and two bounds on the variance.
 
-    The reciprocal of the scatter is concave in the variance, so Newton's method on it cannot overshoot.
+    The reciprocal of the scatter is concave in the variance, so Newton's method on it cannot overshoot. Careful steps
+    double the variance until it is too large, and then bisect.
     """
 
     columns = ("slope", "variance")
-    start = (0, 0)
+    start = (0, 0, 0, np.inf)
     n_terms = 7
 
     def terms(self, rows: np.ndarray, states: np.ndarray) -> np.ndarray:
         gap, w = rows[:, 0] - states[:, 1], 1 / (rows[:, 1] + states[:, 0])
         return np.column_stack([np.ones(len(w)), w, w * gap, w * gap**2, w**2, w**2 * gap, (w * gap) ** 2])
 
-    def advance(self, states: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def advance(self, states: np.ndarray, totals: np.ndarray, careful: bool) -> tuple[np.ndarray, np.ndarray]:
         k, w, w_gap, w_gap2, ww, ww_gap, ww_gap2 = totals.T
-        shift = w_gap / w
+        (tried, mean, low, high), shift = states.T, w_gap / w
         scatter, decline = w_gap2 - shift * w_gap, ww_gap2 - 2 * shift * ww_gap + shift**2 * ww
+        if careful:
+            low, high = np.where(scatter > k - 1, (tried, high), (low, tried))
+            between = np.minimum((low + high) / 2, 2 * low + k / w)
+            return np.column_stack([between, mean + shift, low, high]), ~(high - low > 1e-11 * k / w)
         movable = (k > 1) & (decline > 0) & (scatter > 0)
         step = np.divide(scatter * (scatter - k + 1), (k - 1) * decline, out=np.zeros(len(k)), where=movable)
-        between = np.maximum(states[:, 0] + step, 0)
-        done = (np.abs(between - states[:, 0]) <= 1e-11 * k / w) & (np.abs(shift) <= 1e-12)
-        return np.column_stack([between, states[:, 1] + shift]), done
+        between = np.maximum(tried + step, 0)
+        done = (np.abs(between - tried) <= 1e-11 * k / w) & (np.abs(shift) <= 1e-12)
+        return np.column_stack([between, mean + shift, low, high]), done
 
 
 def _log_dollars_over_time() -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """The standard study: each job and report with its usual settings, as ``query(spark, data_dir)``.
 
 ``data_dir`` holds one ``<table>.parquet`` per source table. Whatever a query writes goes to a new folder under
-the session's shared folder. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL,
+the session's shared folder. Those that depend on a study's settings take them as a third argument.
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL,
 which the tests compare them with.
 """

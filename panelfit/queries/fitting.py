@@ -10,48 +10,61 @@ from pyspark.sql import functions as F
 from panelfit.models import HierarchicalGrowth, LinearGrowth
 from panelfit.models.external import example_program
 from panelfit.operators import chains, diagnostics, inventory, run_log
-from panelfit.operators.model_inputs import GROWTH_FIELDS
 from panelfit.operators.panel import GROUP
+from panelfit.operators.sales_history import QUARTER
 from panelfit.operators.summaries import STATISTICS, widen
 from panelfit.operators.tiles import summarize_draws
 from panelfit.plans import fit, imports, study
-from panelfit.queries.standard import SAMPLING, SCREENING
+from panelfit.queries.standard import HOLD_OUT_AFTER, STANDARD, ReportSettings
 from panelfit.session import new_folder
-from panelfit.sources.tables import archived_chains, archived_inputs, read_renames, read_sales, read_table
+from panelfit.sources.tables import archived_chains, archived_input_files, archived_inputs, read_sales, read_table
 
 
-def run_growth_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_growth_study(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """From the sales tables to a growth interval for each category and brand."""
-    sales, renames = read_sales(spark, data_dir), read_renames(spark, data_dir)
-    rows = study.run_study(sales, SCREENING, renames, new_folder(spark, "study"), LinearGrowth(), SAMPLING)
+    rows = study.run_study(read_sales(spark, data_dir), _new_study(spark, data_dir, settings))
     sizes = {name: F.col(name).cast("int") for name in ("n_upc", "n_obs", "n_draws")}
     return widen(rows.where(F.col("level") == "brand").withColumns(sizes), [*GROUP, *sizes], ["brand_growth"])
 
 
-def fit_hierarchical_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_growth_study(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Finish a study and update it with the change feed; one row per brand or product and parameter."""
+    sales, planned = read_sales(spark, data_dir), _new_study(spark, data_dir, settings)
+    study.run_study(sales, planned)
+    rows = study.update_study(sales, read_table(spark, data_dir, "obs_feed"), planned)
+    return rows.selectExpr(*GROUP, "param", "entity_id", "action", "entity_obs AS n_obs", "n_draws", *STATISTICS)
+
+
+def backtest_growth_study(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """How well the study, run at the end of each of the three quarters before the last, foretold the next one."""
+    cutoffs = range(HOLD_OUT_AFTER - 2 * QUARTER, HOLD_OUT_AFTER + 1, QUARTER)
+    return study.backtest_study(read_sales(spark, data_dir), _new_study(spark, data_dir, settings), cutoffs, QUARTER)
+
+
+def fit_hierarchical_growth(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Intervals for the growth, the noise and every product's trend under the hierarchical model."""
-    slices = archived_inputs(spark, data_dir, GROWTH_FIELDS)
-    fitted = fit.fit_inputs(slices, new_folder(spark, "fit"), HierarchicalGrowth(), SAMPLING)
+    inputs = archived_input_files(spark, data_dir)
+    fitted = fit.fit_inputs(inputs, new_folder(spark, "fit"), HierarchicalGrowth(), settings.sampling)
     shown = F.col("name").isin("brand_growth", "brand_sigma") | F.col("name").startswith("upc_trend.")
     return summarize_draws(fitted.draws).where(shown).select("path", "name", "n_draws", *STATISTICS)
 
 
-def fit_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a sampler program, here the bundled example, on every input.
+def fit_user_model(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Run your model, or else the bundled example program, on every input.
 
     One row per input and parameter; an input that was not fitted has a single row that says why.
     """
-    fitted = fit.fit_inputs(archived_inputs(spark, data_dir), new_folder(spark, "fit"), example_program(), SAMPLING)
+    inputs, model = archived_input_files(spark, data_dir), settings.model or example_program()
+    fitted = fit.fit_inputs(inputs, new_folder(spark, "fit"), model, settings.sampling)
     described = fitted.groups.join(summarize_draws(fitted.draws).drop("n_draws"), "path", "left")
     return described.select("path", "status", "final_attempt", "name", "n_draws", *STATISTICS, "sd")
 
 
-def sample_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the example program on short chains, and on longer ones only where they disagree; one row per input."""
-    short, folder = replace(SAMPLING, num_warmup=125, num_samples=125), new_folder(spark, "fit")
-    fitted = fit.fit_inputs_until_converged(
-        archived_inputs(spark, data_dir), folder, example_program(), short, max_samples=1000, max_rhat=1.05
-    )
+def sample_until_converged(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Run the same model on short chains, and on longer ones only where they disagree; one row per input."""
+    inputs, model = archived_input_files(spark, data_dir), settings.model or example_program()
+    short, folder = replace(settings.sampling, num_warmup=125, num_samples=125), new_folder(spark, "fit")
+    fitted = fit.fit_inputs_until_converged(inputs, folder, model, short, max_samples=1000, max_rhat=1.05)
     return fitted.groups.select("path", "status", "n_fits", "num_samples", "n_draws", "max_rhat", "converged")
 
 
@@ -60,9 +73,9 @@ def validate_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.quarantine_inputs(archived_inputs(spark, data_dir), new_folder(spark, "checked"))
 
 
-def validate_chain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_chain_files(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """A verdict on each of a group's eight chain files."""
-    return chains.chain_file_verdicts(archived_chains(spark, data_dir))
+    return chains.chain_file_verdicts(archived_chains(spark, data_dir, settings.sampling.chains))
 
 
 def result_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,31 +88,39 @@ def result_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def complete_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_groups(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Which groups may be published, and from which attempt."""
-    return run_log.complete_groups(read_table(spark, data_dir, "chain_runs")).drop("last_attempt")
+    reports = read_table(spark, data_dir, "chain_runs")
+    return run_log.complete_groups(reports, settings.sampling.chains).drop("last_attempt")
 
 
-def fit_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_time_report(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """How long each attempt took until half, and until all, of its chains had finished."""
-    return run_log.fit_times(read_table(spark, data_dir, "chain_runs"))
+    return run_log.fit_times(read_table(spark, data_dir, "chain_runs"), settings.sampling.chains)
 
 
-def straggler_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def straggler_attempts(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Which attempts should be stopped and retried, and the chains to blame."""
-    return run_log.stragglers(read_table(spark, data_dir, "chain_runs"))
+    return run_log.stragglers(read_table(spark, data_dir, "chain_runs"), settings.sampling.chains)
 
 
-def chain_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_convergence(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Split R-hat of every parameter of every group with chain files."""
-    return diagnostics.chain_convergence(archived_chains(spark, data_dir))
+    return diagnostics.chain_convergence(archived_chains(spark, data_dir, settings.sampling.chains))
 
 
-def effective_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_sample_size(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """How many independent draws each brand and product parameter is worth."""
-    return diagnostics.effective_sample_size(archived_chains(spark, data_dir))
+    return diagnostics.effective_sample_size(archived_chains(spark, data_dir, settings.sampling.chains))
 
 
-def sampler_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampler_diagnostics(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Divergences, tree-depth limit hits and energy mixing of every chain."""
-    return diagnostics.sampler_diagnostics(archived_chains(spark, data_dir), SAMPLING.options["max_depth"])
+    options = {**STANDARD.sampling.options, **settings.sampling.options}
+    files = archived_chains(spark, data_dir, settings.sampling.chains)
+    return diagnostics.sampler_diagnostics(files, options["max_depth"])
+
+
+def _new_study(spark: SparkSession, data_dir: str, settings: ReportSettings) -> study.Study:
+    renames, model = settings.renames_for(spark, data_dir), settings.model or LinearGrowth()
+    return study.Study(new_folder(spark, "study"), settings.screening, renames, model, settings.sampling, str(data_dir))

@@ -7,24 +7,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.operators import categories, quality, screening, screening_reports
+from panelfit.operators import categories, quality, screening_reports
 from panelfit.operators.feed import merge_feed
 from panelfit.operators.model_inputs import whole_inputs
 from panelfit.operators.panel import GROUP, OBSERVATION_COLUMNS, is_valid
 from panelfit.operators.runs import list_runs
 from panelfit.operators.sales_history import QUARTER, YEAR
+from panelfit.operators.screening import check_products, screen, screen_panel
 from panelfit.plans import prepare, sales_data
-from panelfit.queries.standard import CURRENT_YEAR, SAMPLING, SCREENING
+from panelfit.queries.standard import CURRENT_YEAR, STANDARD, ReportSettings
 from panelfit.session import new_folder
 from panelfit.sources.study_files import read_input_files
-from panelfit.sources.tables import read_renames, read_sales, read_table
+from panelfit.sources.tables import read_sales, read_table
 
 
-def modelled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelled_groups(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Which brands have enough clean, continuous sales history to model in each category, and how much."""
-    panel = screening.screen_panel(read_sales(spark, data_dir), SCREENING)
+    panel = screen_panel(read_sales(spark, data_dir), settings.screening)
     return (
-        categories.regroup(panel, read_renames(spark, data_dir))
+        categories.regroup(panel, settings.renames_for(spark, data_dir))
         .groupBy(*GROUP, "brandhigh")
         .agg(
             F.count_distinct("upc_id").alias("n_upc"),
@@ -34,29 +35,31 @@ def modelled_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_screened_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_screened_panel(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Screen, regroup and export the panel; one row per kept observation."""
-    sales, renames = read_sales(spark, data_dir), read_renames(spark, data_dir)
-    panel = prepare.export_panel(sales, SCREENING, renames, new_folder(spark, "panel"))
+    sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
+    panel = prepare.export_panel(sales, settings.screening, renames, new_folder(spark, "panel"))
     return panel.select(*OBSERVATION_COLUMNS, "brand_id", "thg_category", "brandhigh", "conseq")
 
 
-def prepare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_model_inputs(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Run the whole preparation; one row per group, read back from the input file that was written for it."""
+    sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
     study = new_folder(spark, "study")
-    groups = prepare.prepare_inputs(read_sales(spark, data_dir), SCREENING, read_renames(spark, data_dir), study)
+    groups = prepare.prepare_inputs(sales, settings.screening, renames, study)
     counts = [F.get(name, 0).alias(name.lower()) for name in ("N_upc", "N_obs")]
     vectors = ["obs_id", "upc_id", "t", "time_since_start", "upc_in_brand", "dollars", "units", "acv", "avgunitprice"]
     written = whole_inputs(read_input_files(spark, study)).select("path", *counts, "obs_per_upc", *vectors)
     return groups.select(*GROUP, "path").join(written, "path").select(*GROUP, *written.columns)
 
 
-def refresh_changed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_inputs(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Store the inputs, apply the change feed and rewrite what changed; one row per group with its status."""
-    sales, renames, study = read_sales(spark, data_dir), read_renames(spark, data_dir), new_folder(spark, "study")
-    prepare.store_inputs(categories.regroup(screening.screen_panel(sales, SCREENING), renames), study)
+    sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
+    study = new_folder(spark, "study")
+    prepare.store_inputs(categories.regroup(screen_panel(sales, settings.screening), renames), study)
     merged, _ = merge_feed(sales.observations, read_table(spark, data_dir, "obs_feed"))
-    return prepare.refresh_inputs(replace(sales, observations=merged), SCREENING, renames, study)
+    return prepare.refresh_inputs(replace(sales, observations=merged), settings.screening, renames, study)
 
 
 def merge_observation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +74,9 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return faulty.select("obs_id", F.explode("problems").alias("problem"), "upc_id", "t")
 
 
-def screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_funnel(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """How many observations, products and brands survive each screen."""
-    return screening_reports.screening_funnel(read_sales(spark, data_dir), SCREENING)
+    return screening_reports.screening_funnel(read_sales(spark, data_dir), settings.screening)
 
 
 def period_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +84,19 @@ def period_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_runs(read_table(spark, data_dir, "obs_table").where(is_valid()))
 
 
-def upc_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def upc_checks(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Whether each product's longest run has enough dollars, units and periods."""
-    return screening.check_products(read_table(spark, data_dir, "obs_table"), SCREENING).drop("run", "window_dollars")
+    return check_products(read_table(spark, data_dir, "obs_table"), settings.screening).drop("run", "window_dollars")
 
 
-def brand_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_checks(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Whether each brand's surviving products sell enough in the evaluation window, and its name is allowed."""
-    sales = read_sales(spark, data_dir)
-    products = screening.check_products(sales.observations, SCREENING)
-    return screening.check_brands(screening.surviving_products(products, sales, SCREENING), SCREENING)
+    return screen(read_sales(spark, data_dir), settings.screening).brands()
 
 
-def observation_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_drop_reasons(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """For every observation: kept, or the screen that removed it."""
-    return screening_reports.drop_reasons(read_sales(spark, data_dir), SCREENING)
+    return screening_reports.drop_reasons(read_sales(spark, data_dir), settings.screening)
 
 
 def screening_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +105,15 @@ def screening_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening_reports.threshold_sweep(read_sales(spark, data_dir), **grid)
 
 
-def rolling_brand_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_brand_eligibility(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """When brands cross the sales threshold as the one-year window moves quarter by quarter."""
-    ends, threshold = range(YEAR, CURRENT_YEAR[1] + 1, QUARTER), SCREENING.min_brand_dollars_in_period
+    ends, threshold = range(YEAR, CURRENT_YEAR[1] + 1, QUARTER), settings.screening.min_brand_dollars_in_period
     return screening_reports.rolling_eligibility(read_sales(spark, data_dir), ends, YEAR, threshold)
 
 
-def regroup_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def regroup_categories(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Write the list of final categories; one row for each, with what went into it."""
-    final = categories.describe_regrouping(read_sales(spark, data_dir), read_renames(spark, data_dir))
+    final = categories.describe_regrouping(read_sales(spark, data_dir), settings.renames_for(spark, data_dir))
     prepare.write_category_list(final, new_folder(spark, "categories"))
     return final
 
@@ -134,7 +135,7 @@ def approx_screening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_measure_quantiles(observations, products, (1, 5, 10, 50, 90, 99))
 
 
-def sample_pilot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_pilot_groups(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Pick a repeatable tenth of each category's groups and store their observations for a pilot fit."""
     observations, products = read_table(spark, data_dir, "obs_table"), read_table(spark, data_dir, "upc_table")
-    return sales_data.write_pilot(observations, products, new_folder(spark, "pilot"), one_in=10, seed=SAMPLING.seed)
+    return sales_data.write_pilot(observations, products, new_folder(spark, "pilot"), 10, settings.sampling.seed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelfit.operators import correlations, posterior, predictive, summaries
 from panelfit.operators.model_inputs import GROWTH_FIELDS
 from panelfit.plans import summarize
+from panelfit.queries.standard import SAMPLING
 from panelfit.session import new_folder
 from panelfit.sources.tables import archived_chains, archived_inputs, archived_results, read_table
 
@@ -64,6 +65,12 @@ def model_information_criterion(spark: SparkSession, data_dir: str) -> DataFrame
     return predictive.information_criterion(archived_results(spark, data_dir), slices)
 
 
+def posterior_predictive_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fit could have produced its own data: its level of noise, its spikes and its persistent errors."""
+    slices = archived_inputs(spark, data_dir, GROWTH_FIELDS)
+    return predictive.predictive_checks(archived_results(spark, data_dir), slices, SAMPLING.seed)
+
+
 def top_growing_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five brands with the strongest evidence of growth."""
     results, slices = archived_results(spark, data_dir), archived_inputs(spark, data_dir, ["brand_id"])

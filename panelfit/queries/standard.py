@@ -1,6 +1,13 @@
 """The settings of the standard study: fresh chilled foods over three years of weekly periods."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from panelfit.models import Model
+from panelfit.operators.categories import Renames
 from panelfit.settings import Sampling, Screening
+from panelfit.sources.tables import read_renames
 
 CATEGORIES = ("YOGURT", "KEFIR", "JUICE", "SALSA", "HUMMUS", "DIPS")
 
@@ -23,3 +30,19 @@ SCREENING = Screening(
 )
 
 SAMPLING = Sampling()
+
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """What reports take from a study. Without a ``model`` each has its own; without ``renames`` the data's apply."""
+
+    screening: Screening = SCREENING
+    sampling: Sampling = SAMPLING
+    model: Model | None = None
+    renames: Renames | None = None
+
+    def renames_for(self, spark: SparkSession, data_dir: str) -> Renames:
+        return read_renames(spark, data_dir) if self.renames is None else self.renames
+
+
+STANDARD = ReportSettings()

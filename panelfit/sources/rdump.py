@@ -7,8 +7,12 @@ counts. See :mod:`panelfit.operators.model_inputs` for the slices that are read
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
+from contextlib import suppress
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +25,7 @@ from panelfit.sources.text_files import read_chunks, write_files
 
 _OPENING = r"[\w.]+[ \t]*<-"
 # A name and a closed vector, or else a bare value that is neither the start of a vector nor the next field.
-_STATEMENT = rf"(?md)^{_OPENING}\s*+(?:c\([^()]*+\)|(?!c\(|{_OPENING})[^\n]+)"
+_FIELD = rf"^{_OPENING}\s*+(?:c\([^()]*+\)|(?!c\(|{_OPENING})[^\n]+)"
 
 # A chunk is made a well-formed text of its own by this field name, and by this element at each cut.
 _CONTINUED = ".continued"
@@ -67,6 +71,25 @@ def write_inputs(slices: DataFrame, location: str, heavy: HeavyGroups | None = N
     write_files(rendered.withColumn("segment", segment), location, ["at"])
 
 
+def parse_fields(text: str) -> dict[str, np.ndarray | int | float]:
+    """All fields of one input, for a task that holds it whole. A bare value is a number, unless a vector is due."""
+
+    def number(element: str) -> int | float:
+        for kind in (int, float):
+            with suppress(ValueError):
+                return kind(element)
+        return math.nan
+
+    fields = {}
+    for statement in re.findall(f"(?m){_FIELD}", text):
+        name, value = map(str.strip, statement.split("<-", 1))
+        if value.startswith("c("):
+            fields[name] = np.array(list(map(number, value[2:-1].split(","))) if value[2:-1].strip() else [])
+        else:
+            fields[name] = np.array([number(value)]) if name in FIELDS.keys() - SCALAR_FIELDS else number(value)
+    return fields
+
+
 def _render(name: str) -> list[tuple[Column, Column]]:
     """The texts that a slice adds to a field, each with its place in the field; null where it adds none."""
     values, size = F.array_join(F.col(name).cast("array<string>"), ", ", "NaN"), F.array_size(name)
@@ -85,7 +108,7 @@ def _statements(text: Column) -> Column:
         name = F.regexp_extract(statement, r"^[\w.]+", 0)
         return F.struct(name.alias("name"), F.regexp_replace(statement, rf"^{_OPENING}\s*", "").alias("value"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(_STATEMENT), 0), take_apart)
+    return F.transform(F.regexp_extract_all(text, F.lit(f"(?md){_FIELD}"), 0), take_apart)
 
 
 def _split_value(value: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,45 @@ from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of
 from panelfit.operators.chains import ChainFiles
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.inventory import assignments
+from panelfit.operators.skew import with_keys
+from panelfit.session import new_folder
 from panelfit.settings import Sampling
 from panelfit.sources.folders import Folder
-from panelfit.sources.rdump import read_inputs
-from panelfit.sources.text_files import list_files, read_lines
+from panelfit.sources.rdump import parse_inputs, read_inputs
+from panelfit.sources.text_files import list_files, read_chunks, read_lines, write_files
+
+
+@dataclass(frozen=True)
+class InputFiles:
+    """Model inputs as the texts that they were given in.
+
+    ``files`` has the ``path`` and ``size`` of files under ``location`` or, without a location, the ``path`` and
+    ``content`` of archived ones.
+    """
+
+    files: DataFrame
+    location: str | None = None
+
+    def only(self, paths: DataFrame) -> InputFiles:
+        return replace(self, files=with_keys(self.files, paths.select("path")))
+
+    def slices(self, fields: Sequence[str]) -> DataFrame:
+        return read_inputs(self.files, self.location, fields) if self.location else parse_inputs(self.files, fields)
+
+    def digests(self) -> DataFrame:
+        """``path`` and a ``digest`` that changes whenever the text does."""
+        if not self.location:
+            return self.files.select("path", F.xxhash64("content").alias("digest"))
+        chunks = read_chunks(self.files, self.location, ",")
+        return chunks.groupBy("path").agg(F.bit_xor(F.xxhash64("chunk", "text")).alias("digest"))
+
+    def folder(self) -> str:
+        """Where the inputs lie as files. Archived ones are first restored, unchanged, in the shared folder."""
+        if self.location:
+            return self.location
+        location = new_folder(self.files.sparkSession, "inputs")
+        write_files(self.files.selectExpr("path", "content AS text", "NULL AS segment"), location, [])
+        return location
 
 
 def ending_in(files: DataFrame, suffix: str) -> DataFrame:

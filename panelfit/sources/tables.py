@@ -14,7 +14,8 @@ from panelfit.operators.chains import ChainFiles
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import FIELDS
 from panelfit.operators.panel import Sales
-from panelfit.sources.rdump import parse_inputs
+from panelfit.settings import Sampling
+from panelfit.sources.study_files import InputFiles
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,9 +31,13 @@ def read_renames(spark: SparkSession, data_dir: str) -> Renames:
     return ordered_renames(read_table(spark, data_dir, "regroup_rules"))
 
 
+def archived_input_files(spark: SparkSession, data_dir: str) -> InputFiles:
+    """``input_files``, which has a row per input file: ``path`` and ``content``."""
+    return InputFiles(read_table(spark, data_dir, "input_files"))
+
+
 def archived_inputs(spark: SparkSession, data_dir: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
-    """The slices of ``input_files``, which has a row per input file: ``path`` and ``content``."""
-    return parse_inputs(read_table(spark, data_dir, "input_files"), fields)
+    return archived_input_files(spark, data_dir).slices(fields)
 
 
 def archived_results(spark: SparkSession, data_dir: str) -> DrawFiles:
@@ -40,6 +45,6 @@ def archived_results(spark: SparkSession, data_dir: str) -> DrawFiles:
     return DrawFiles(read_table(spark, data_dir, "draw_lines"))
 
 
-def archived_chains(spark: SparkSession, data_dir: str) -> ChainFiles:
+def archived_chains(spark: SparkSession, data_dir: str, chains: int = Sampling.chains) -> ChainFiles:
     """``chain_lines``, which has a row per line of a raw chain file."""
-    return ChainFiles(read_table(spark, data_dir, "chain_lines"))
+    return ChainFiles(read_table(spark, data_dir, "chain_lines"), chains)

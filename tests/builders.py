@@ -6,12 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfit.operators.panel import Sales
 from panelfit.queries.files_sql import INPUTS
 from panelfit.queries.preparation_sql import IS_VALID
-from panelfit.sources.rdump import parse_inputs
+from panelfit.sources.study_files import InputFiles
 from tests.compare import run_sql
 
 OBSERVATIONS = "obs_id bigint, upc_id bigint, t int, dollars double, units double, acv double, avgunitprice double"
@@ -71,9 +72,26 @@ def as_rdump(fields: dict[str, list]) -> str:
     return "".join(f"{name} <- c({', '.join(map(str, values))})\n" for name, values in fields.items())
 
 
-def as_slices(spark: SparkSession, inputs: dict[str, dict]) -> DataFrame:
+def as_inputs(spark: SparkSession, inputs: dict[str, dict]) -> InputFiles:
     rows = [(path, as_rdump(fields)) for path, fields in inputs.items()]
-    return parse_inputs(spark.createDataFrame(rows, "path string, content string"))
+    return InputFiles(spark.createDataFrame(rows, "path string, content string"))
+
+
+def as_lines(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    rows = [(path, i + 1, line) for path, text in files.items() for i, line in enumerate(text.splitlines())]
+    return spark.createDataFrame(rows, "path string, line_no int, line string")
+
+
+def count_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them have been read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), counter
 
 
 def linear_posterior(fields: dict) -> dict[str, tuple[float, float]]:

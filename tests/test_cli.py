@@ -33,6 +33,8 @@ def test_the_stages_through_files_agree_with_the_study_through_tables(spark, dat
     for name in names:
         from_files, from_tables = (pd.read_csv(folder / "summaries" / name) for folder in (staged, whole))
         pd.testing.assert_frame_equal(from_files, from_tables, rtol=1e-9)
+    with pytest.raises(ValueError, match="another source"):
+        run(["study", data_root / "sf0.01", whole])
 
 
 def test_merged_changes_reach_the_inputs_and_the_next_fit(spark, data_root, tmp_path):
@@ -45,12 +47,18 @@ def test_merged_changes_reach_the_inputs_and_the_next_fit(spark, data_root, tmp_
     )
     changed, inputs = (set((study / f"util/{name}.txt").read_text().splitlines()) for name in ("refit", "inputs"))
     fitted = {row.path for row in StoredTable(spark, f"{study}/util/draws").read().select("path").collect()}
-    assert changed and changed <= inputs <= fitted
+    assert changed and changed <= inputs == fitted
 
 
-def test_a_report_is_stored_as_a_table(spark, data_dir, tmp_path):
-    main(["report", "screening_funnel", data_dir, "--output", str(tmp_path)])
-    assert StoredTable(spark, str(tmp_path)).read().count() == 5
+def test_a_report_follows_the_settings_and_is_stored_as_a_table(spark, data_dir, tmp_path):
+    def products_left(*settings):
+        main(["report", "screening_funnel", data_dir, "--output", str(tmp_path), *settings])
+        return dict(StoredTable(spark, str(tmp_path)).read().select("stage", "n_upcs").collect())
+
+    (tmp_path / "strict.toml").write_text(Path(EXAMPLE).read_text().replace("min_periods = 13", "min_periods = 100"))
+    standard, strict = products_left(), products_left("--settings", str(tmp_path / "strict.toml"))
+    assert len(standard) == 5 and strict["longest_run"] == standard["longest_run"]
+    assert strict["products"] < standard["products"]
 
 
 def test_the_example_settings_are_the_standard_ones(monkeypatch):

@@ -1,30 +1,35 @@
 """The samplers against exact posteriors, and how fitting treats models that misbehave."""
 
 from dataclasses import replace
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from panelfit.models import FunctionModel, HierarchicalGrowth, LinearGrowth, ProgramModel
 from panelfit.models.external import PYTHON, example_program
-from panelfit.operators.fitting import fit_groups, fit_until_converged, prepare_model
+from panelfit.operators import solver
+from panelfit.operators.fitting import fit_groups, fit_until_converged
 from panelfit.operators.tiles import single_draws, summarize_draws
+from panelfit.plans.fit import prepare_files
 from panelfit.queries import fitting
 from panelfit.queries.preparation_sql import MODEL_INPUTS
 from panelfit.session import session_option
 from panelfit.settings import Sampling
-from tests.builders import as_slices, fittable_inputs, growth_input, linear_posterior
-from tests.compare import run_sql
+from panelfit.sources.folders import Folder
+from tests.builders import as_inputs, fittable_inputs, growth_input, linear_posterior
+from tests.compare import assert_same_rows, run_sql
 
 INPUTS = {"A/one row.R": growth_input([1]), "A/few.R": growth_input([30, 2, 12]), "B/blocks.R": growth_input([3] * 70)}
 SHORT = Sampling(chains=2, num_warmup=5, num_samples=10)
 
 
 def fit(spark, model, inputs, sampling=Sampling()):
-    prepared = prepare_model(model, as_slices(spark, inputs))
+    prepared = prepare_files(model, as_inputs(spark, inputs))
     return fit_groups(prepared, prepared.inputs, sampling)
 
 
@@ -68,6 +73,44 @@ def test_hierarchical_model_matches_brute_force(spark, either_limits):
     assert_close_to(hierarchical_posterior, fit(spark, HierarchicalGrowth(), inputs).draws, inputs)
 
 
+def test_a_grid_that_runs_out_of_quick_zooms_still_gives_the_posterior(spark, monkeypatch):
+    monkeypatch.setattr(solver, "QUICK_STEPS", 1)
+    inputs = {"A/few.R": INPUTS["A/few.R"]}
+    assert_close_to(hierarchical_posterior, fit(spark, HierarchicalGrowth(), inputs).draws, inputs)
+
+
+def test_summaries_made_in_the_task_equal_those_of_the_gathered_draws(spark):
+    tiles = fit(spark, LinearGrowth(), INPUTS, SHORT).draws
+    assert tiles.where("NOT pooled").isEmpty()
+    apart = tiles.withColumns({"pooled": F.lit(False), "summaries": F.lit(None).cast("array<array<double>>")})
+    assert_same_rows(summarize_draws(tiles).collect(), summarize_draws(apart).collect())
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_program_gets_the_input_as_it_is_and_the_algorithm_asked_for(tmp_path, monkeypatch, mounted):
+    text = "promo <- c(0,1)\nprior_scale <- 2.5 # é\n"
+    (tmp_path / "x.R").write_text(text)
+    if not mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda *_: None)
+    script = "import sys; a, b = (w[5:] for w in sys.argv if w[:5] == 'file='); "
+    script += f"open(b, 'w').write('lp__,a,b\\n0,%d,%d' % (open(a).read() == {text!r}, 'engine=nuts' in sys.argv))"
+    work = {"folder": str(tmp_path), "scratch": str(tmp_path), "path": "x.R", "rng_key": 1}
+    draws = ProgramModel([PYTHON, "-c", script]).draw(work, 1, Sampling(options={"algorithm": "fixed_param"}))
+    assert draws.values.tolist() == [[0], [1], [0]] and [path.name for path in tmp_path.iterdir()] == ["x.R"]
+
+
+def test_fields_of_your_own_reach_programs_and_functions(spark):
+    inputs = {"A/few.R": {**INPUTS["A/few.R"], "promo": [3, 4]}}
+    script = "import sys; a, b = (w[5:] for w in sys.argv if w[:5] == 'file='); "
+    script += "open(b, 'w').write('lp__,brand_promo\\n0,%d' % (7 * ('promo <- c(3, 4)' in open(a).read())))"
+
+    def function(data, *_, **options):
+        return pd.DataFrame({"brand_promo": [data["promo"].sum()]})
+
+    for model in (ProgramModel([PYTHON, "-c", script]), FunctionModel(function)):
+        assert summarize_draws(fit(spark, model, inputs, SHORT).draws).first().mean == 7
+
+
 def test_example_program_samples_the_linear_model(spark):
     assert_close_to(linear_posterior, fit(spark, example_program(), INPUTS).draws, INPUTS, mean_error=0.15)
 
@@ -135,8 +178,8 @@ def test_only_groups_that_disagree_get_more_draws(spark):
         centre = 0 if num_warmup >= needed else 5 * chain
         return pd.DataFrame({"brand_x": np.random.default_rng(seed).normal(centre, 1, num_samples)})
 
-    prepared = prepare_model(FunctionModel(function), as_slices(spark, INPUTS))
-    result, verdicts = fit_until_converged(prepared, prepared.inputs, Sampling(2, 100, 100), max_samples=300)
+    prepared = prepare_files(FunctionModel(function), as_inputs(spark, INPUTS))
+    result, verdicts = fit_until_converged(partial(fit_groups, prepared), prepared.inputs, Sampling(2, 100, 100), 300)
     expected = {("A/one row.R", 1, 100, True), ("A/few.R", 2, 200, True), ("B/blocks.R", 3, 300, False)}
     assert set(verdicts.drop("max_rhat").collect()) == expected
     assert set(single_draws(result.draws).where("name = 'brand_x'").groupBy("path").count().collect()) == {

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from panelfit.operators.categories import regroup
 from panelfit.operators.runs import list_runs
-from panelfit.operators.screening import screen_panel
+from panelfit.operators.screening import candidate_observations, check_products, screen_panel
 from panelfit.operators.screening_reports import screening_funnel
 from panelfit.plans.prepare import export_panel, input_store, prepare_inputs, refresh_inputs, store_inputs
 from panelfit.settings import Screening
 from panelfit.sources.stored_tables import StoredTable
-from tests.builders import make_observations, make_sales, read_tree
+from panelfit.sources.tables import read_sales
+from tests.builders import count_reads, make_observations, make_sales, read_tree
 from tests.compare import assert_same_rows
 
 SCREENING = Screening(
@@ -145,8 +146,23 @@ def test_export_is_ordered_and_carries_extra_columns(spark, tmp_path):
     assert [row["upc_id"] + row["t"] for row in rows] == ["11", "12", "13", "21", "22", "34", "35", "36", "41", "42"]
     shown = {(row["note"], row["pack.size"], row["maker"], row["thg_category"], row["conseq"]) for row in rows}
     assert shown == {("observation", awkward, "M", "A", "true")}
-    counts = StoredTable(spark, f"{tmp_path}/util/panel_counts").read().collect()
-    assert_same_rows(counts, [("before", 33, 10, 4), ("after", 10, 4, 1)])
+    funnel = {row.stage: row for row in StoredTable(spark, f"{tmp_path}/util/funnel").read().collect()}
+    assert (funnel["selected"][1:4], funnel["brands"][1:4]) == ((33, 10, 4), (10, 4, 1))
+    assert funnel["observations"].row_pass_rate == 30 / 33
+
+
+def test_preparation_reads_the_observations_three_times(spark, tmp_path):
+    sales = build_sales(spark)
+    observations, rows_read = count_reads(sales.observations)
+    prepare_inputs(replace(sales, observations=observations), SCREENING, [], str(tmp_path))
+    assert rows_read.value == 3 * sales.observations.count()
+
+
+def test_other_categories_are_dropped_before_the_shuffle_by_product(spark, data_dir, capsys):
+    check_products(candidate_observations(read_sales(spark, data_dir), SCREENING), SCREENING).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning(upc_id") < plan.index("LeftSemi, BuildRight") < plan.index("FileScan")
 
 
 def test_refresh_rewrites_only_what_changed_and_equals_a_full_preparation(spark, tmp_path):
@@ -162,11 +178,15 @@ def test_refresh_rewrites_only_what_changed_and_equals_a_full_preparation(spark,
 
     store_inputs(screen_panel(later, screening), str(fresh))
     files = read_tree(study)
-    assert files["util/refit.txt"] == "A/1_Green_Farm.R\nA/4_Edge.R\n"
-    assert files["util/retired.txt"] == "B/1_Green_Farm.R\n"
-    assert read_tree(fresh).items() <= files.items()
+    assert files.pop("util/refit.txt") == "A/1_Green_Farm.R\nA/4_Edge.R\n"
+    assert files.pop("util/retired.txt") == "B/1_Green_Farm.R\n" and files.pop("B/1_Green_Farm.R")
+    assert read_tree(fresh) == files
     assert_same_rows(*(input_store(spark, str(folder)).read().collect() for folder in (study, fresh)))
 
+    store_inputs(screen_panel(build_sales(spark), screening), str(study))
+    assert read_tree(study)["util/refit.txt"] == "A/1_Green_Farm.R\nB/1_Green_Farm.R\n"
+    assert read_tree(study)["util/retired.txt"] == "A/4_Edge.R\n"
+
 
 def test_absent_and_mistyped_columns_are_named(spark):
     sales = build_sales(spark)

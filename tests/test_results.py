@@ -13,7 +13,7 @@ from panelfit.queries.results_sql import STRONGEST_CORRELATIONS
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.study_files import read_input_files, read_result_files
 from panelfit.sources.tables import archived_results
-from tests.builders import read_tree, write_tree
+from tests.builders import as_lines, read_tree, write_tree
 from tests.compare import assert_matches_sql, assert_same_rows
 
 HEADER = "lp__,brand_g,upc_l.1,upc_l.2\n"
@@ -32,11 +32,6 @@ STUDY = {
 }
 
 
-def as_lines(spark, files):
-    rows = [(path, i + 1, line) for path, text in files.items() for i, line in enumerate(text.splitlines())]
-    return spark.createDataFrame(rows, "path string, line_no int, line string")
-
-
 def test_only_finished_groups_are_combined(spark, tmp_path, either_limits):
     long_chain = "".join(f"-{i},{i},0,0\n" for i in range(150))
     chains = {
@@ -83,12 +78,28 @@ def test_wide_tables_have_every_parameter_and_report_absent_elements(spark, tmp_
     study, output = write_tree(tmp_path / "study", STUDY), str(tmp_path / "tables")
     results, slices = read_result_files(spark, study), read_input_files(spark, study)
     summarize.write_product_table(results, slices, output)
-    wide = StoredTable(spark, f"{output}/upcs").read()
-    assert wide.columns[4::3] == ["upc_m_low", "upc_l_low"] and wide.count() == 5
+    wide = pd.read_csv(f"{output}/upcs.csv")
+    assert list(wide.columns[4::3]) == ["upc_m_low", "upc_l_low"] and len(wide) == 5
+    assert "\nB/narrow.csv,20,2,B,,,,,,\nB/narrow.csv,30,1,B,,,,2.0,2.0,2.0\n" in read_tree(tmp_path)["tables/upcs.csv"]
     absent = StoredTable(spark, f"{output}/absent_elements").read().where("param = 'upc_l'")
     assert absent.collect() == [("B/narrow.csv", 20, "upc_l")]
 
 
+def test_thousands_of_parameters_are_summarized_and_stay_in_their_own_category(spark, tmp_path):
+    numbers = range(1, 6001)
+    wide = f"lp__,{','.join(f'brand_s.{i}' for i in numbers)}\n0,{','.join(map(str, numbers))}\n"
+    study = write_tree(tmp_path / "study", {**STUDY, "C/wide.R": INPUT, "C/wide.csv": wide})
+    rows = summarize.summarize_results(spark, study, str(tmp_path))
+    assert rows.where("thg_category = 'C'").count() == 6000
+    header, line = read_tree(tmp_path, "C_brands.csv")["C_brands.csv"].splitlines()
+    assert header.split(",")[2::3] == [f"brand_s.{i}_low" for i in numbers]
+    assert line.split(",")[2::3] == [f"{i}.0" for i in numbers]
+    assert len(pd.read_csv(tmp_path / "A_brands.csv").columns) == 2 + 2 * 3
+
+    summarize.write_brand_table(read_result_files(spark, study), read_input_files(spark, study), str(tmp_path))
+    assert pd.read_csv(tmp_path / "brands.csv").shape == (4, 3 + 6002 * 3)
+
+
 def test_imports_give_each_file_its_own_header_and_report_empty_inputs(spark, tmp_path):
     study = write_tree(tmp_path / "study", {**STUDY, "B/empty.R": ""})
     draws = imports.import_results(spark, study, str(tmp_path / "draws")).where("name = 'upc_l.1' AND draw = 1")
