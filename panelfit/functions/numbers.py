@@ -59,9 +59,18 @@ def to_cents(total: Column) -> Column:
     return F.round(total, 2)
 
 
-def fixed_point(value: Column) -> Column:
-    """A value as a decimal, whose sums and differences are exact."""
-    return value.cast("decimal(37,12)")
+def magnitude(value: Column) -> Column:
+    """0 for a finite value below 10^18, and one more for every further 10 digits."""
+    return F.greatest(F.floor((F.log10(F.abs(value)) - 8) / 10), F.lit(0))
+
+
+def unit_of(magnitude: Column) -> Column:
+    return F.pow(F.lit(1e10), magnitude)
+
+
+def in_exact_units(value: Column) -> Column:
+    """A finite value in the unit of its magnitude, as a decimal. Sums and differences within a magnitude are exact."""
+    return (value / unit_of(magnitude(value))).cast("decimal(37,10)")
 
 
 def repeatable_sum(value: Column) -> Column:

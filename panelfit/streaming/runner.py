@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.columns import union_all
-from panelfit.session import checkpoint
+from panelfit.session import checkpoint, session_option, task_count
 from panelfit.sources.folders import Folder
 from panelfit.sources.stored_tables import StoredTable
 
 Store = Callable[[DataFrame, int], None]
 
+# State stays off the heap, and a batch uploads only its changes. A session's own choices take precedence.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _MEASURED = "upc_id bigint, t int, dollars double, units double, acv double, avgunitprice double, updated_at timestamp"
 
 OBSERVATION_SCHEMA = f"obs_id bigint, {_MEASURED}"
@@ -38,36 +46,26 @@ def arrivals(
 
 
 def start(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
-    """Call ``store(rows, batch)`` for each batch: ``every`` so often, or if that is ``None`` until all is read.
-
-    After a stop Spark replays the unfinished batch under the same number, which stored tables recognise.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{Folder(location).uri}/progress").start()
+    """Call ``store(rows, batch)`` with each batch's new or changed rows: ``every`` so often, or until all is read.
 
-
-def start_stateful(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
-    """As :func:`start`, for an aggregate or a deduplication; ``store`` gets the rows that are new or changed.
-
-    Each batch is run exactly once, so its state is saved however often, or whether, ``store`` reads it.
+    Each batch is run exactly once, so its state is saved however often, or whether, ``store`` reads it. After a stop
+    Spark replays the unfinished batch under the same number, which stored tables recognise.
     """
-    return start(stream, lambda rows, batch: store(checkpoint(rows.hint("rebalance")), batch), location, every)
+    spark, trigger = stream.sparkSession, {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: store(checkpoint(rows.hint("rebalance")), batch))
+    writer = writer.outputMode("update").trigger(**trigger)
+    with ExitStack() as stack:
+        for option, value in {**STATE_OPTIONS, "spark.sql.shuffle.partitions": str(task_count(spark))}.items():
+            stack.enter_context(session_option(spark, option, spark.conf.get(option, None) or value))
+        return writer.option("checkpointLocation", f"{Folder(location).uri}/progress").start()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered rows, however far apart they arrive. ``key`` is an id that is never null.
+def with_stored_rows(rows: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
+    """A batch's partial totals together with the stored rows of the same keys, ready to be merged.
 
-    Spark's streaming deduplication would shuffle every copy to one task, so each task drops its own first.
+    Only the range that the batch spans in the first key is read, which reaches the scan.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
-
-
-def with_stored_rows(rows: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
-    """A batch's partial figures together with the stored rows of the same keys, ready to be merged."""
-    return union_all([rows, table.read().join(rows, key, "left_semi")]) if table.exists() else rows
+    if not table.exists():
+        return rows
+    lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+    return union_all([rows, table.read().where(F.col(key[0]).between(lowest, highest)).join(rows, key, "left_semi")])

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelfit.functions.numbers import fixed_point, is_above, to_cents
-from panelfit.operators.feed import change_status, decide_changes, latest_changes
+from panelfit.functions.columns import require_columns
+from panelfit.functions.numbers import in_exact_units, is_above, magnitude, to_cents, unit_of
+from panelfit.operators.feed import FEED_COLUMNS, STORED_COLUMNS, change_status, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
 from panelfit.operators.runs import describe_runs, edges_of_counts
 from panelfit.operators.sales_history import Periods
-from panelfit.operators.skew import with_keys
 from panelfit.session import checkpoint
 from panelfit.sources.stored_tables import StoredTable
-from panelfit.streaming.runner import first_deliveries, start, start_stateful, with_stored_rows
+from panelfit.streaming.runner import arrivals, start, with_stored_rows
+from panelfit.streaming.state import first_deliveries, greatest_nearby, running_tables
 
 UNKNOWN_CATEGORY = "(unknown)"
 
-_COUNTED = ["obs_id", "upc_id", "t", *MEASURES]
+# Versions of one observation rank by the fields after its id. A stored row has no change id, so it loses a tie.
+_VERSION = "obs_id bigint, updated_at timestamp, change_id bigint, upc_id bigint, dollars double"
 _RUN_EXTENT = ["first_t", "last_t", "n_periods"]
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -41,7 +43,7 @@ def ingest_feed(
         StoredTable(rows.sparkSession, f"{location}/accepted").append(rows.where(is_accepted), batch)
         StoredTable(rows.sparkSession, f"{location}/quarantine").append(rows.where(~is_accepted), batch)
 
-    return start_stateful(changes, store, location, every)
+    return start(changes, store, location, every)
 
 
 def track_observations(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -53,7 +55,7 @@ def track_observations(feed: DataFrame, location: str, every: str | None = None)
     def store(changes: DataFrame, batch: int) -> None:
         StoredTable(changes.sparkSession, f"{location}/observations").upsert(changes, ["obs_id"], batch)
 
-    return start_stateful(latest_changes(feed), store, location, every)
+    return start(latest_changes(feed), store, location, every)
 
 
 def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -66,18 +68,20 @@ def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every:
 
     def store(changes: DataFrame, batch: int) -> None:
         table = StoredTable(changes.sparkSession, f"{location}/pass_rates")
-        counts = (
+        counts = checkpoint(
             changes.groupBy("upc_id", "change_day")
             .agg(F.count("*").alias("n_changes"), F.count_if("passes").alias("n_passed"))
             .join(products.select("upc_id", "thg_category"), "upc_id", "left")
             .fillna({"thg_category": UNKNOWN_CATEGORY})
+            .groupBy(*key)
+            .agg(*totals)
         )
         merged = with_stored_rows(counts, table, key).groupBy(*key).agg(*totals)
         table.upsert(merged.withColumn("pass_rate", F.col("n_passed") / F.col("n_changes")), key, batch)
 
     upserts = feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
     screened = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
-    return start_stateful(first_deliveries(screened, "change_id"), store, location, every)
+    return start(first_deliveries(screened, "change_id"), store, location, every)
 
 
 def track_longest_runs(
@@ -85,29 +89,19 @@ def track_longest_runs(
 ) -> StreamingQuery:
     """Keep the table ``longest_runs``: each product's longest run, and whether it is ``ready`` to be modelled.
 
-    A late row can join two runs and a repeat can split one, so the table also holds each product's row count
-    per period, which is bounded by the calendar. Runs are found again only for the products of a batch.
+    A late row can join two runs and a repeat can split one, so the state holds each product's row count per period.
+    Runs are found again only for the products of a batch.
     """
 
-    def store(rows: DataFrame, batch: int) -> None:
-        table = StoredTable(rows.sparkSession, f"{location}/longest_runs")
-        counts = rows.groupBy("upc_id", "t").agg(F.count("*").alias("n_rows"))
-        if table.exists():
-            known = table.read().join(counts, "upc_id", "left_semi").select("upc_id", F.inline("periods"))
-            counts = counts.unionByName(known).groupBy("upc_id", "t").agg(F.sum("n_rows").alias("n_rows"))
+    def store(counts: DataFrame, batch: int) -> None:
         edges = edges_of_counts(counts).withColumn("obs_id", F.col("is_last").cast("int"))
-        periods = F.collect_list(F.when(~F.col("is_last"), F.struct("t", "n_rows"))).alias("periods")
         longest = [F.max(F.when(F.col("is_longest"), F.col(name))).cast("int").alias(name) for name in _RUN_EXTENT]
-        products = describe_runs(edges, periods).groupBy("upc_id")
-        described = products.agg(
-            *longest,
-            (F.max("run_no") + 1).alias("n_runs"),
-            (F.max("n_periods") >= min_periods).alias("ready"),
-            F.flatten(F.collect_list("periods")).alias("periods"),
-        )
-        table.upsert(described, ["upc_id"], batch)
+        verdicts = (F.max("run_no") + 1).alias("n_runs"), (F.max("n_periods") >= min_periods).alias("ready")
+        described = describe_runs(edges).groupBy("upc_id").agg(*longest, *verdicts)
+        StoredTable(counts.sparkSession, f"{location}/longest_runs").upsert(described, ["upc_id"], batch)
 
-    return start(observations.where(is_valid()).select("upc_id", "t"), store, location, every)
+    rows = observations.where(is_valid()).select("upc_id", "t", F.lit(1).cast("bigint").alias("n_rows"))
+    return start(running_tables(rows, "upc_id", {"n_rows": "sum"}), store, location, every)
 
 
 def track_brand_totals(
@@ -115,42 +109,53 @@ def track_brand_totals(
 ) -> StreamingQuery:
     """Keep the table ``brand_totals``: each brand's valid sales in ``window``, starting from ``sales``.
 
-    A change takes back what its observation contributed before and adds what it contributes now. The table
-    ``changed`` remembers the former. Totals are decimals, so taking a value back leaves no residue.
+    The stored observations are read once, and enter the state as their own first versions. A change then takes back
+    what the version before it contributed and adds what it contributes itself. Totals are kept as decimals, in one of
+    the ``parts`` per order of magnitude, so any finite value fits and taking it back leaves no residue.
     """
-    brands = listed_products(sales).select("upc_id", "brand_id")
-    totals, changed = (StoredTable(feed.sparkSession, f"{location}/{name}") for name in ("brand_totals", "changed"))
+    require_columns(feed, "obs_feed", FEED_COLUMNS)
+    require_columns(sales.observations, "obs_table", STORED_COLUMNS)
+    spark, brands = feed.sparkSession, listed_products(sales).select("upc_id", "brand_id")
+    totals, initial = (StoredTable(spark, f"{location}/{name}") for name in ("brand_totals", "initial_versions"))
 
-    def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        counted = rows.where(is_valid() & F.col("t").between(*window))
-        return counted.select("upc_id", F.lit(sign).alias("n_obs"), (sign * F.col("dollars")).alias("exact_dollars"))
+    def versions(changes: DataFrame) -> DataFrame:
+        counts = (F.col("op") == "U") & is_valid() & F.col("t").between(*window)
+        rows = changes.withColumn("dollars", F.when(counts, F.col("dollars")))
+        return rows.select(*(F.col(name).cast(kind) for name, kind in map(str.split, _VERSION.split(","))))
 
     def add_up(rows: DataFrame, key: str) -> DataFrame:
-        dollars = F.sum(fixed_point(F.col("exact_dollars")))
-        return rows.groupBy(key).agg(F.sum("n_obs").alias("n_obs"), dollars.alias("exact_dollars"))
+        return rows.groupBy(key, "magnitude").agg(F.sum("n_obs").alias("n_obs"), F.sum("amount").alias("amount"))
+
+    def store(moves: DataFrame, batch: int) -> None:
+        dollars, sign = F.col("dollars"), F.col("n_obs")
+        moves = moves.withColumns({"magnitude": magnitude(dollars), "amount": in_exact_units(sign * dollars)})
+        moves = checkpoint(add_up(add_up(moves, "upc_id").join(brands, "upc_id"), "brand_id"))
+        part = F.struct("magnitude", "n_obs", "amount")
+        known = with_stored_rows(moves.select("brand_id", F.array(part).alias("parts")), totals, ["brand_id"])
+        parts = add_up(known.select("brand_id", F.inline("parts")), "brand_id").where(F.col("n_obs") > 0)
+        total = to_cents(F.sum(F.col("amount") * unit_of(F.col("magnitude"))))
+        moved = parts.groupBy("brand_id").agg(
+            F.sum("n_obs").alias("n_obs"),
+            total.alias("window_dollars"),
+            (total > min_dollars).alias("eligible"),
+            F.collect_list(part).alias("parts"),
+        )
+        totals.upsert(moved, ["brand_id"], batch, removed=moves)
 
-    def by_brand(rows: DataFrame) -> DataFrame:
-        return add_up(add_up(rows, "upc_id").join(brands, "upc_id"), "brand_id")
+    if not initial.exists():
+        initial.replace(versions(sales.observations.withColumns({"op": F.lit("U"), "change_id": F.lit(None)})))
+    changes = versions(feed.where(change_status() == "accepted"))
+    return start(_moves(arrivals(spark, initial.folders()[0], _VERSION).union(changes)), store, location, every)
 
-    def with_eligibility(sums: DataFrame) -> DataFrame:
-        dollars = to_cents(F.col("exact_dollars")).cast("double")
-        verdict = {"window_dollars": dollars, "eligible": dollars > min_dollars}
-        return sums.where(F.col("n_obs") > 0).withColumns(verdict)
 
-    def store(changes: DataFrame, batch: int) -> None:
-        touched = checkpoint(with_keys(sales.observations, changes.select("obs_id")))
-        applied = checkpoint(decide_changes(touched, changes).where(F.col("effect") != "outdated").select(*_COUNTED))
-        before = touched.select(*_COUNTED)
-        if changed.exists():
-            earlier = with_keys(changed.read(), applied.select("obs_id"))
-            before = earlier.unionByName(before.join(earlier, "obs_id", "left_anti"))
-        taken_back = contributions(before.join(applied, "obs_id", "left_semi"), -1)
-        moves = checkpoint(by_brand(contributions(applied, 1).unionByName(taken_back)))
-        moved = add_up(with_stored_rows(moves, totals, ["brand_id"]), "brand_id")
-        # Totals go first: if the job stops between the two, the replay skips them and only records the changes.
-        totals.upsert(with_eligibility(moved), ["brand_id"], batch, removed=moves)
-        changed.upsert(applied, ["obs_id"], batch)
-
-    if not totals.exists():
-        totals.replace(with_eligibility(by_brand(contributions(sales.observations, 1))))
-    return start_stateful(latest_changes(feed), store, location, every)
+def _moves(versions: DataFrame) -> DataFrame:
+    """Where a batch changes an observation's winning version: the old one with ``n_obs`` -1, the new one with 1.
+
+    In a stream the current time is that of the batch, also when it is replayed, so it tells old versions from new.
+    """
+    fields = [name for name in versions.columns if name != "obs_id"]
+    stamped = greatest_nearby(versions, "obs_id", fields[:2]).withColumn("batch_time", F.current_timestamp())
+    known = stamped.groupBy("obs_id").agg(F.collect_list(F.struct(*fields, "batch_time")).alias("versions"))
+    earlier = F.filter("versions", lambda version: version["batch_time"] != F.current_timestamp())
+    winners = [F.array_max(some).withField("n_obs", F.lit(sign)) for some, sign in ((earlier, -1), ("versions", 1))]
+    return known.select(F.inline(F.array(*winners))).select("upc_id", "dollars", "n_obs").dropna()

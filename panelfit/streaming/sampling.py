@@ -12,17 +12,19 @@ from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of, grou
 from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line, spread_lines
 from panelfit.operators.run_log import ATTEMPT, attempt_status
 from panelfit.operators.summaries import result_brands, summarize_brands
-from panelfit.session import checkpoint
+from panelfit.session import checkpoint, new_folder
 from panelfit.settings import Sampling
 from panelfit.sources.folders import Folder
 from panelfit.sources.rdump import read_inputs
 from panelfit.sources.stored_tables import StoredTable
-from panelfit.sources.text_files import read_lines
-from panelfit.streaming.runner import arrivals, start, start_stateful, with_stored_rows
+from panelfit.sources.text_files import list_files, read_lines
+from panelfit.streaming.runner import arrivals, start
+from panelfit.streaming.state import running_tables
 
 SUMMARY_SCHEMA = "path string, param string, thg_category string, brand_id bigint, low double, mean double, high double"
 
-_POSITION = ["pos", "path"]
+_FILE_SCHEMA = "path string, size bigint"
+_MERGES = {"n_values": "sum", "total": "sum", "min_value": "min", "max_value": "max"}
 
 
 def track_attempts(
@@ -32,11 +34,16 @@ def track_attempts(
 
     def store(changed: DataFrame, batch: int) -> None:
         attempts, ready = (StoredTable(changed.sparkSession, f"{location}/{name}") for name in ("attempts", "ready"))
-        complete = changed.where(F.col("status") == "complete").select(*ATTEMPT)
-        ready.append(complete.join(ready.read(), ATTEMPT, "left_anti") if ready.exists() else complete, batch)
-        attempts.upsert(changed, ATTEMPT, batch)
+        ready.append(changed.where((F.col("status") == "complete") & F.col("advanced")).select(*ATTEMPT), batch)
+        attempts.upsert(changed.drop("advanced"), ATTEMPT, batch)
 
-    return start_stateful(attempt_status(reports, chains), store, location, every)
+    def first_succeeded(chain: int) -> Column:
+        return F.min(F.when((F.col("chain") == chain) & (F.col("exit_code") == 0), F.col("batch_time")))
+
+    # In a stream the current time is that of the batch, also when it is replayed.
+    advanced = F.array_contains(F.array(*map(first_succeeded, range(1, chains + 1))), F.current_timestamp())
+    stamped = reports.withColumn("batch_time", F.current_timestamp())
+    return start(attempt_status(stamped, chains, advanced=advanced), store, location, every)
 
 
 def track_chain_progress(
@@ -44,35 +51,41 @@ def track_chain_progress(
 ) -> StreamingQuery:
     """Keep the table ``chain_progress``: the running mean and range of each chain's brand parameters.
 
-    Draw lines can arrive before their header, so the figures are kept by field position, in the table
-    ``positions``, and get their names when the header is known. Position 0 records the closing line.
+    Draw lines can arrive before their header, so the state keeps a file's figures by field position, and they get
+    their names when the header is known. Position 0 records the closing line.
     """
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        positions = StoredTable(arrived.sparkSession, f"{location}/positions")
-        figures = checkpoint(_position_figures(arrived))
-        touched = figures.select("path").distinct()
-        merged = _merge_figures(with_stored_rows(figures, positions, _POSITION))
-        known = positions.upsert(merged, _POSITION, batch).read()
-        progress = _name_positions(known.join(touched, "path", "left_semi"), chains)
-        StoredTable(arrived.sparkSession, f"{location}/chain_progress").upsert(progress, ["path"], batch, touched)
+    def store(figures: DataFrame, batch: int) -> None:
+        progress, touched = _name_positions(_merge_figures(figures), chains), figures.select("path").distinct()
+        StoredTable(figures.sparkSession, f"{location}/chain_progress").upsert(progress, ["path"], batch, touched)
 
-    return start(lines.where(chain_of("path", chains).isNotNull()), store, location, every)
+    fields = _position_figures(lines.where(chain_of("path", chains).isNotNull()))
+    return start(running_tables(fields, "path", _MERGES), store, location, every)
 
 
-def landed_files(spark: SparkSession, study: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``path`` and ``size`` of the files that appear under a study folder. Their content is not read.
+def announce_files(spark: SparkSession, study: str, inbox: str) -> None:
+    """Add to the folder ``inbox`` the ``path`` and ``size`` of each file under a study folder that it lacks.
 
-    Files must appear whole, as this library's do. Spark's watcher skips names that start with ``_`` or ``.``.
+    Spark's own watcher would pass over names that start with ``_`` or ``.``. Files must appear whole, as this library's
+    do. An inbox has one writer at a time.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files, folder = list_files(spark, study), Folder(inbox)
+    if folder.exists():
+        files = checkpoint(files.join(spark.read.schema(_FILE_SCHEMA).parquet(folder.uri), "path", "left_anti"))
+    if not (folder.exists() and files.isEmpty()):
+        files.hint("rebalance").write.mode("append").parquet(folder.uri)
+
+
+def watch_folder(spark: SparkSession, study: str, inbox: str, every: str) -> StreamingQuery:
+    """Run :func:`announce_files` ``every`` so often, for a job that keeps running on :func:`landed_files`."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, lambda rows, _: announce_files(spark, study, inbox), new_folder(spark, "watcher"), every)
 
-    def without_scheme(uri: Column) -> Column:
-        return F.regexp_replace(uri, r"^\w+:(//[^/]*)?", "")
 
-    path = F.substr(without_scheme(F.col("path")), F.length(without_scheme(F.lit(Folder(study).uri))) + 2)
-    files = arrivals(spark, study, schema, files_per_batch, "binaryFile")
-    return files.select(path.alias("path"), F.col("length").alias("size"))
+def landed_files(spark: SparkSession, study: str, inbox: str) -> DataFrame:
+    """A stream of the files that are under a study folder now, and of those that are announced to ``inbox`` later."""
+    announce_files(spark, study, inbox)
+    return arrivals(spark, inbox, _FILE_SCHEMA)
 
 
 def summarize_landed_results(files: DataFrame, study: str, location: str, every: str | None = None) -> StreamingQuery:
@@ -96,35 +109,31 @@ def summarize_landed_results(files: DataFrame, study: str, location: str, every:
         brands = result_brands(results, read_inputs(landed.select("input.*"), study, ["brand_id"]))
         summaries.append(summarize_brands(results, brands).select(*no_rows.columns), batch)
 
-    return start_stateful(pairs, store, location, every)
+    return start(pairs, store, location, every)
 
 
 def _position_figures(lines: DataFrame) -> DataFrame:
-    """What some lines say about each position: a row of figures, a row per header, and one for a closing line."""
-    line, value = F.col("line"), F.col("value")
+    """A row per field: the figures of one value, a name in a header, or the mark of a closing line."""
+    line = F.col("line")
+    is_header, is_closing = line.startswith(HEADER_START), line.startswith(CLOSING_START)
     fields = F.posexplode(F.split(line, ",")).alias("index", "field")
-    pos = (F.col("index") + 1).alias("pos")
-    numbers = (
-        spread_lines(lines.where(is_draw_line(line)))
-        .select("path", fields)
-        .select("path", pos, parse_number(F.col("field")).alias("value"))
-        .groupBy(*_POSITION)
-        .agg(
-            F.count(value).alias("n_values"),
-            F.sum(value).alias("total"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+    rows = spread_lines(lines.where(is_draw_line(line) | is_header | is_closing))
+    rows = rows.select("path", F.when(is_header, F.col("line_no")).alias("line_no"), is_closing.alias("closes"), fields)
+    value = F.when(F.isnull("line_no") & ~F.col("closes"), parse_number(F.col("field")))
+    return rows.withColumn("value", value).select(
+        "path",
+        F.when(F.col("closes"), 0).otherwise(F.col("index") + 1).alias("pos"),
+        "line_no",
+        F.when(F.isnotnull("line_no"), F.col("field")).alias("name"),
+        F.isnotnull("value").cast("bigint").alias("n_values"),
+        *(F.col("value").alias(name) for name in ("total", "min_value", "max_value")),
     )
-    names = lines.where(line.startswith(HEADER_START)).select("path", "line_no", fields)
-    names = names.select("path", pos, F.struct("line_no", F.col("field").alias("name")).alias("header"))
-    closings = lines.where(line.startswith(CLOSING_START)).select("path", F.lit(0).alias("pos"))
-    return numbers.unionByName(names, allowMissingColumns=True).unionByName(closings, allowMissingColumns=True)
 
 
 def _merge_figures(figures: DataFrame) -> DataFrame:
-    merges = {"n_values": F.sum, "total": F.sum, "min_value": F.min, "max_value": F.max, "header": F.min}
-    return figures.groupBy(*_POSITION).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+    header = F.min(F.when(F.isnotnull("line_no"), F.struct("line_no", "name"))).alias("header")
+    merged = [F.call_function(merge, F.col(name)).alias(name) for name, merge in _MERGES.items()]
+    return figures.groupBy("pos", "path").agg(*merged, header)
 
 
 def _name_positions(positions: DataFrame, chains: int) -> DataFrame:

@@ -1,5 +1,11 @@
 """Each stream ends on the batch answer, although its rows arrive shuffled and it is stopped within a batch."""
 
+import math
+import time
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +17,11 @@ from panelfit.operators.feed import latest_changes, merge_feed
 from panelfit.operators.panel import is_valid, listed_products
 from panelfit.operators.run_log import ATTEMPT, attempt_status
 from panelfit.operators.runs import list_runs
+from panelfit.session import session_option
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.tables import archived_chains, read_sales, read_table
 from panelfit.streaming import runner, sales, sampling
-from tests.builders import write_tree
+from tests.builders import count_reads, make_products, make_sales, write_tree
 from tests.compare import assert_same_rows
 
 SCHEMAS = {
@@ -62,6 +69,24 @@ def stream(spark, odd_dir, tmp_path, stop_after_first_write):
     return run
 
 
+def change(change_id, obs_id, op, day, dollars=1.0, upc_id=1, t=110, delay=timedelta(0)):
+    made = datetime(2022, 1, day, tzinfo=UTC)
+    return change_id, obs_id, op, upc_id, t, dollars, 1.0, 1.0, 1.0, made, made + delay
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Runs a job on a feed that arrives in the given batches. Returns a reader of the job's tables."""
+
+    def run(job, *batches):
+        for rows in batches:
+            spark.createDataFrame(rows, runner.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        job(runner.arrivals(spark, f"{tmp_path}/in", runner.FEED_SCHEMA, 1), f"{tmp_path}/out").awaitTermination()
+        return lambda name: StoredTable(spark, f"{tmp_path}/out/{name}").read()
+
+    return run
+
+
 def test_each_change_is_ingested_once_and_whole(spark, odd_dir, stream):
     table = stream("obs_feed", sales.ingest_feed)
     stored = table("accepted").union(table("quarantine")).drop("status", "late")
@@ -69,11 +94,26 @@ def test_each_change_is_ingested_once_and_whole(spark, odd_dir, stream):
     assert table("accepted").where("status != 'accepted'").isEmpty()
 
 
+def test_a_change_is_late_after_more_than_a_week(feed):
+    week = timedelta(days=7)
+    rows = [change(1, 1, "U", 1, delay=week), change(2, 1, "D", 1, delay=week + timedelta(microseconds=1))]
+    table = feed(sales.ingest_feed, [*rows, change(3, None, "u", 1, delay=2 * week), change(4, 1, "u", 1)])
+    assert set(table("accepted").select("change_id", "late").collect()) == {(1, False), (2, True)}
+    assert set(table("quarantine").select("status", "late").collect()) == {("no_key", True), ("bad_op", False)}
+
+
 def test_latest_observations(spark, odd_dir, stream):
     table = stream("obs_feed", sales.track_observations)
     assert_same_rows(table("observations").collect(), latest_changes(read_table(spark, odd_dir, "obs_feed")).collect())
 
 
+def test_only_a_newer_change_undoes_a_deletion(feed):
+    first = [change(1, 10, "D", 5), change(2, 20, "D", 5), change(9, 30, "U", 5, 9.0)]
+    second = [change(3, 10, "U", 4, 3.0), change(4, 20, "U", 6, 4.0), change(8, 30, "U", 5, 8.0)]
+    latest = feed(sales.track_observations, first, second)("observations").select("obs_id", "dollars", "deleted")
+    assert_same_rows(latest.collect(), [(10, None, True), (20, 4.0, False), (30, 9.0, False)])
+
+
 def test_pass_rates_count_each_change_once(spark, odd_dir, stream):
     products = read_table(spark, odd_dir, "upc_table")
     table = stream("obs_feed", lambda feed, output: sales.track_pass_rates(feed, products, output))
@@ -82,12 +122,62 @@ def test_pass_rates_count_each_change_once(spark, odd_dir, stream):
     assert_same_rows(daily.collect(), upserts.groupBy(F.to_date("updated_at")).count().collect())
 
 
+def test_pass_rates_by_hand(spark, feed):
+    products = make_products(spark, [(1, 1, "A"), (2, 1, None)])
+    first = [change(1, 1, "U", 1), change(2, 1, "U", 1, 0.0), change(3, 1, "U", 2, upc_id=2), change(4, 1, "D", 1)]
+    second = [first[0], change(5, 1, "U", 1, t=None), change(6, 1, "U", 1, math.nan), change(7, 1, "U", 2, upc_id=9)]
+    table = feed(lambda rows, output: sales.track_pass_rates(rows, products, output), first, second)
+    expected = [(date(2022, 1, 1), "A", 4, 1, 0.25), (date(2022, 1, 2), "(unknown)", 2, 2, 1.0)]
+    assert_same_rows(table("pass_rates").collect(), expected)
+
+
+def stored_sales(spark, count):
+    """Observations of 10 dollars each, loaded on January 3rd; product n belongs to brand n."""
+    stored = make_sales(spark, [{"upc_id": 1, "t": 110}] * count, [(1, 1, "A"), (2, 2, "A")], [(1, "x"), (2, "y")])
+    loaded_at = F.lit(datetime(2022, 1, 3, tzinfo=UTC))
+    return replace(stored, observations=stored.observations.withColumn("updated_at", loaded_at))
+
+
+def test_an_enormous_value_neither_stops_the_totals_nor_leaves_a_residue(spark, feed):
+    stored = stored_sales(spark, 3)
+    first = [change(1, 1, "U", 4, 1e30), change(2, 7, "U", 4, 1e300, upc_id=2), change(3, 2, "D", 2)]
+    second = [change(4, 1, "U", 5, 0.25), change(5, 3, "D", 3), first[0]]
+    table = feed(lambda rows, output: sales.track_brand_totals(rows, stored, output, (109, 160), 10.25), first, second)
+    assert_same_rows(table("brand_totals").drop("parts").collect(), [(1, 2, 10.25, False), (2, 1, 1e300, True)])
+
+
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    rows = [change(100 * batch + i, 10_000 + 100 * batch + i, "U", 4) for batch in range(40) for i in range(100)]
+    arriving = spark.createDataFrame(rows, runner.FEED_SCHEMA).coalesce(1)
+    arriving.write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/in")
+    stored, scanned, scan = stored_sales(spark, 5000), [], StoredTable._scan
+    observations, rows_read = count_reads(stored.observations)
+    stored = replace(stored, observations=observations)
+
+    def counted_scan(table, state, commits):
+        files = [file for commit in commits for file in Path(table.location).glob(f"*{commit}/*.parquet")]
+        scanned.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return scan(table, state, commits)
+
+    monkeypatch.setattr(StoredTable, "_scan", counted_scan)
+    changes = runner.arrivals(spark, f"{tmp_path}/in", runner.FEED_SCHEMA, 1)
+    with session_option(spark, "spark.sql.shuffle.partitions", "1"):
+        query = sales.track_brand_totals(changes, stored, f"{tmp_path}/out", (109, 160), 0)
+        query.awaitTermination()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [5100] + [100] * 39
+    assert len({state.customMetrics["rocksdbGetCount"] for state in states[1:]}) == 1
+    assert rows_read.value == 5000 and max(scanned) < 25
+    assert StoredTable(spark, f"{tmp_path}/out/brand_totals").read().first()[:3] == (1, 9000, 54_000)
+
+
 def test_late_rows_join_and_split_runs(spark, odd_dir, stream):
     table = stream("obs_table", lambda rows, output: sales.track_longest_runs(rows, output, 13))
     runs = list_runs(read_table(spark, odd_dir, "obs_table").where(is_valid()))
     longest = runs.where("is_longest").join(runs.groupBy("upc_id").count(), "upc_id")
     expected = longest.selectExpr("upc_id", "first_t", "last_t", "n_obs", "count", "n_obs >= 13")
-    assert_same_rows(table("longest_runs").drop("periods").collect(), expected.collect())
+    assert_same_rows(table("longest_runs").collect(), expected.collect())
 
 
 def test_corrections_take_earlier_values_back(spark, odd_dir, stream):
@@ -97,7 +187,7 @@ def test_corrections_take_earlier_values_back(spark, odd_dir, stream):
     rows = merged.where(is_valid() & F.col("t").between(109, 160)).join(listed_products(stored), "upc_id")
     total = F.round(F.sum("dollars"), 2)
     expected = rows.groupBy("brand_id").agg(F.count("*"), total, total > 20000)
-    assert_same_rows(table("brand_totals").drop("exact_dollars").collect(), expected.collect())
+    assert_same_rows(table("brand_totals").drop("parts").collect(), expected.collect())
 
 
 def test_complete_attempts_are_announced_once(spark, odd_dir, stream):
@@ -119,13 +209,24 @@ def test_either_file_of_a_pair_may_wait_through_a_stop(spark, tmp_path, stop_aft
     result, brand = "lp__,brand_g\n0,2\n", "brand_id <- 7\n"
 
     def start():
-        return sampling.summarize_landed_results(sampling.landed_files(spark, str(study)), str(study), output)
+        files = sampling.landed_files(spark, str(study), f"{output}/inbox")
+        return sampling.summarize_landed_results(files, str(study), output)
 
-    write_tree(study, {"É & x/1_%20+.csv": result, "A/2.R": brand, "A/never.csv": result})
+    write_tree(study, {"É & x/1_%20+.csv": result, "_MISC/2.R": brand, "A/never.csv": result, ".5L/3.csv": result})
     start().awaitTermination()
     write_tree(study, {"É & x/1_%20+.R": brand})
     stop_after_first_write(start)
-    write_tree(study, {"A/2.csv": result})
+    write_tree(study, {"_MISC/2.csv": result, ".5L/3.R": brand})
     start().awaitTermination()
-    expected = [(path, "brand_g", path.split("/")[0], 7, 2.0, 2.0, 2.0) for path in ("É & x/1_%20+.csv", "A/2.csv")]
+    paths = "É & x/1_%20+.csv", "_MISC/2.csv", ".5L/3.csv"
+    expected = [(path, "brand_g", path.split("/")[0], 7, 2.0, 2.0, 2.0) for path in paths]
     assert_same_rows(StoredTable(spark, f"{output}/summaries").read().collect(), expected)
+
+
+def test_the_watcher_announces_each_file_once(spark, tmp_path):
+    study, inbox = write_tree(tmp_path / "study", {"_A/1.R": "x"}), str(tmp_path / "inbox")
+    watcher = sampling.watch_folder(spark, study, inbox, "1 second")
+    while len(watcher.recentProgress) < 2 and watcher.isActive:
+        time.sleep(0.1)
+    watcher.stop()
+    assert spark.read.parquet(inbox).collect() == [("_A/1.R", 1)]
