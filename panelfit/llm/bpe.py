@@ -28,7 +28,7 @@ from panelfit.llm.text import blocks, cut_bytes, first_of_runs, offsets_of, or_e
 # Cuts a text into contractions, letters, digits, other signs and white space; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 8 << 20
 _NONE = -1
 
 

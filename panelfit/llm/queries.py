@@ -17,7 +17,7 @@ from panelfit.llm.deobfuscation import fit_character_model
 from panelfit.llm.graph_search import build_graph_index, search_graph_index
 from panelfit.llm.maxent import fit_language_model, score_texts
 from panelfit.llm.simhash import near_duplicate_classes
-from panelfit.llm.text import word_count
+from panelfit.llm.text import use_small_batches, word_count
 from panelfit.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from panelfit.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from panelfit.llm.warc import read_records, write_archive
@@ -123,6 +123,7 @@ def plan_mix(sized: DataFrame) -> DataFrame:
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the digests. The folder defaults to the variable ``TOKENIZER_DIR``."""
+    use_small_batches(docs.sparkSession)
     vocabulary = bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     return docs.withColumn("token_ids", bpe.encode("text", vocabulary)).withColumns(
         {
@@ -134,4 +135,5 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"), "doc_id")

@@ -8,17 +8,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 2**64 divided by the golden ratio, the usual constant of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, which adds up at Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, 7 << 20)
+
+
 def or_empty(name: str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(named(name).cast("string"), F.lit(""))

@@ -33,7 +33,8 @@ def vocabulary(rank_file):
 @pytest.fixture(scope="module")
 def library(rank_file):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.read_text().splitlines())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)

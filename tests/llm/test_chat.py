@@ -47,11 +47,11 @@ def test_parts_become_ordered_placeholders_with_their_references_and_tokens(spar
 def test_no_text_can_forge_a_control_string_even_across_parts(spark):
     dice, template = random.Random(0), ChatTemplate()
     pieces = [*template.controls, "&#60;", "&#38;", "<", "/s>", "[", "INST]", "&", "#", "\\", "$1", "\n", "é𝒳", "a < b"]
-    conversations = {}
+    conversations, rows = {}, []
     for key in range(150):
         texts = [["".join(dice.choices(pieces, k=dice.randint(0, 3))) for _ in range(3)] for _ in range(4)]
         conversations[key] = [(dice.choice(["user", "assistant", "</s>", "<"]), parts) for parts in texts]
-    rows = [(key, i, role, said(*parts)) for key, turns in conversations.items() for i, (role, parts) in enumerate(turns)]
+        rows += [(key, turn, role, said(*parts)) for turn, (role, parts) in enumerate(conversations[key])]
     for row in read_back(format_conversations(make_turns(spark, rows).repartition(3))):
         turns = [(role, "".join(parts)) for role, parts in conversations.pop(row.conv_id)]
         assert row.turns == turns and row.loss == "".join(text for role, text in turns if role == "assistant")
