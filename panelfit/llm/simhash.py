@@ -31,7 +31,8 @@ HASH_SEED = 42
 FINGERPRINT_BYTES = 8
 
 _SHINGLES_AT_ONCE = 1 << 16
-_LIST = ["bytes", "positions"]
+# Up to as many long lists as there are positional bytes are named in a filter; more are joined.
+_NAMED_LISTS = FINGERPRINT_BYTES * 256
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -99,14 +100,18 @@ def link_fingerprints(
     for shared in range(FINGERPRINT_BYTES - max_distance):
         # Only max_distance bytes can differ, which bounds the position of a near pair's next shared byte.
         postings = _post_under_next_byte(crowded, latest=max_distance + shared)
-        long_lists = checkpoint(postings.groupBy(*_LIST).count().where(F.col("count") > list_rows))
-        sized = lookup_join(postings, long_lists, _LIST, ["print"], "left")
-        lists.append(sized.where(F.isnull("count")).select(F.xxhash64(*_LIST).alias("list"), "print"))
-        crowded = sized.where(F.isnotnull("count"))
-        if long_lists.isEmpty():
+        long_lists = checkpoint(postings.groupBy("list").count().where(F.col("count") > list_rows))
+        if not (some := [row.list for row in long_lists.take(_NAMED_LISTS + 1)]):
+            lists.append(postings.select("list", "print"))
             break
+        if len(some) <= _NAMED_LISTS:
+            is_long = F.expr(f"list IN ({', '.join(map('{}L'.format, some))})")
+        else:
+            postings, is_long = lookup_join(postings, long_lists, ["list"], ["print"], "left"), F.isnotnull("count")
+        lists.append(postings.where(~is_long).select("list", "print"))
+        crowded = postings.where(is_long).drop("count")
     else:
-        lists.append(_tiles(crowded, tile_rows))
+        lists.append(_tiles(lookup_join(crowded, long_lists, ["list"], ["print"]), tile_rows))
     ordered = union_all(lists).repartition(tasks, "list").sortWithinPartitions("list")
     return ordered.mapInArrow(partial(_link_lists, max_distance=max_distance), "one long, other long")
 
@@ -135,10 +140,10 @@ def _with_smallest(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _post_under_next_byte(postings: DataFrame, latest: int) -> DataFrame:
-    """A list is named by ``positions``, a mask of whole bytes, and by the ``bytes`` that its members have there."""
+    """A ``list`` is named by ``positions``, a mask of whole bytes, and by the bytes that its members have there."""
     later = postings.select("print", "positions", F.explode(F.sequence(F.col("last") + 1, F.lit(latest))).alias("last"))
     wider = later.withColumn("positions", F.expr("positions | shiftleft(255L, 8 * last)"))
-    return wider.withColumn("bytes", F.expr("print & positions"))
+    return wider.withColumn("list", F.xxhash64("positions", F.expr("print & positions")))
 
 
 def _tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
@@ -147,7 +152,7 @@ def _tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
     dealt = postings.withColumn("own", F.pmod(F.xxhash64("print"), parts))
     partners = F.when(parts > 1, F.array_remove(F.sequence(F.lit(0), parts - 1), F.col("own")))
     dealt = dealt.withColumn("partner", F.explode_outer(partners))
-    tile = F.xxhash64(*_LIST, F.least("own", "partner"), F.greatest("own", "partner"))
+    tile = F.xxhash64("list", F.least("own", "partner"), F.greatest("own", "partner"))
     return dealt.select(tile.alias("list"), "print")
 
 
