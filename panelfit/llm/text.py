@@ -49,6 +49,8 @@ def blocks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
+        # Workers outlive their tasks, and would otherwise each keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
