@@ -106,8 +106,11 @@ def judge_urls(
     templates = learn_templates(ruled, F.coalesce("given", F.col("rule_verdict") == BLOCK), settings)
 
     rows = apply_rules(pages.select(named(url).alias("url"), F.struct(*map(named, pages.columns)).alias("row")), rules)
-    rows = rows.withColumns({"shape": _shape(F.col("path")), "spread": F.xxhash64(F.col("row").cast("string"))})
-    judged = lookup_join(rows, checkpoint(templates), ["host", "shape"], ["spread"], "left")
+    # As one key, so that only a hot shape is salted and not all shapes of its host.
+    site = F.concat("host", _shape(F.col("path")))
+    rows = rows.withColumns({"site": site, "spread": F.xxhash64(F.col("row").cast("string"))})
+    known = checkpoint(templates.select(F.concat("host", "shape").alias("site"), "template", "purity"))
+    judged = lookup_join(rows, known, ["site"], ["spread"], "left")
     verdict = F.coalesce("rule_verdict", F.when(F.col("purity") >= settings.max_purity, BLOCK), F.lit(ALLOW))
     added = ["host", "path", "rule", "rule_verdict", "template", "purity", "verdict"]
     carried = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in added]
