@@ -7,6 +7,7 @@ are autocorrelated as those of a real sampler are.
 
 import math
 import random
+import re
 import sys
 import time
 
@@ -23,8 +24,9 @@ def read_arguments(words):
 
 
 def read_vector(text, name):
-    body = f"\n{text}".split(f"\n{name} <-")[1].split("(")[1].split(")")[0]
-    return [element.strip() for element in body.split(",")]
+    """The last closed vector, or bare value, of that name."""
+    vector, bare = re.findall(rf"(?m)^{name}[ \t]*<-\s*+(?:c\(([^()]*)\)|([-+.\d].*))", text)[-1]
+    return [int(element) if element.strip().isdigit() else float(element) for element in (vector or bare).split(",")]
 
 
 def main():

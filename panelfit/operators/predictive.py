@@ -22,7 +22,7 @@ from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import GROWTH_FIELDS, check_fittable, input_observations, input_products
 from panelfit.operators.posterior import TREND, element_positions
 from panelfit.operators.quantiles import INTERVAL
-from panelfit.operators.skew import broadcast_if_small, lookup_join, with_keys, without_keys
+from panelfit.operators.skew import broadcast_if_small, with_keys, without_keys
 from panelfit.operators.summaries import STATISTICS, by_result_path
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
@@ -220,7 +220,7 @@ def _intervals_by_counting(observations: DataFrame, draws: DataFrame) -> DataFra
 
     bounds = [quantile(q).alias(name) for name, q in INTERVAL.items()]
     found = union_all(passes).join(cells, cell).groupBy(*cell, n).agg(*bounds, (F.max("total") / n).alias("mean"))
-    return lookup_join(listed, checkpoint(found), ["path", *cell[::2]], ["pos"]).select("path", "pos", n, *STATISTICS)
+    return listed.join(found, cell).select("path", "pos", n, *STATISTICS)
 
 
 def _count_in_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,7 +55,7 @@ def write_tree(root: Path, files: dict[str, str]) -> str:
 def read_tree(root: Path, pattern: str = "*") -> dict[str, str]:
     """The text files under a folder, leaving out stored tables."""
     files = [path for path in root.rglob(pattern) if path.is_file() and path.name != "_current.json"]
-    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files if "commit=" not in str(path)}
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files if "commit=v" not in str(path)}
 
 
 def growth_input(lengths: list[int], growth: float = 0.02, seed: int = 1) -> dict[str, list]:
