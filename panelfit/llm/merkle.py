@@ -40,8 +40,10 @@ def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
     def sections(leaves: Column) -> Column:
         def cut(starts: Column) -> Column:
             stops = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(leaves) + 1)
-            branches = F.zip_with(starts, stops, lambda start, stop: F.slice(leaves, start, stop - start))
-            return F.transform(F.array_compact(branches), section)
+            spans = F.array_compact(F.zip_with(starts, stops, lambda start, stop: F.sequence(start, stop - 1)))
+            # Unlike a slice, this does not copy all the leaves for every section.
+            branches = F.transform(spans, lambda places: F.transform(places, lambda at: F.element_at(leaves, at)))
+            return F.transform(branches, section)
 
         return _let(F.array_compact(F.transform(leaves, opens_section)), cut)
 
@@ -59,7 +61,8 @@ def likeness(tree: Column, other: Column) -> Column:
     """
     ours, theirs = _leaves(tree), _leaves(other)
     common = F.array_intersect(_numbered(ours), _numbered(theirs))
-    share = 2 * _total(common["chars"]) / (_total(ours["chars"]) + _total(theirs["chars"]))
+    common_chars = F.transform(common, lambda leaf: F.substring_index(leaf, " ", 1).cast("int"))
+    share = 2 * _total(common_chars) / (_total(ours["chars"]) + _total(theirs["chars"]))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
 
 
@@ -73,17 +76,17 @@ def locate_edits(tree: Column, other: Column) -> Column:
     def descend(known: Column) -> Column:
         def new_paragraphs(section: Column) -> Column:
             hashes, old = section["paragraphs"]["hash"], known["leaves"]
-            new = F.transform(hashes, lambda digest, place: F.when(~F.array_contains(old, digest), place + 1))
+            new = F.transform(hashes, lambda digest, place: F.when(~_holds(old, digest), place + 1))
             return F.array_compact(new).alias("paragraphs")
 
         def edit(section: Column, place: Column) -> Column:
             found = F.struct((place + 1).alias("section"), new_paragraphs(section))
-            return F.when(F.array_contains(known["changed"], section["hash"]), found)
+            return F.when(~_holds(known["sections"], section["hash"]), found)
 
         return F.array_compact(F.transform(tree["sections"], edit))
 
-    changed = F.array_except(tree["sections"]["hash"], other["sections"]["hash"])
-    return _let(F.struct(changed.alias("changed"), _leaves(other)["hash"].alias("leaves")), descend)
+    levels = {"sections": other["sections"], "leaves": _leaves(other)}
+    return _let(F.struct(*(F.sort_array(nodes["hash"]).alias(name) for name, nodes in levels.items())), descend)
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -96,6 +99,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """Binary search, since Spark's own lookups scan an array from its start."""
+
+    def halve(place: Column, bit: Column) -> Column:
+        further = place + F.pow(2, bit).cast("int")
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), halve)).eqNullSafe(value)
+
+
 def _leaves(tree: Column) -> Column:
     return F.flatten(tree["sections"]["paragraphs"])
 
@@ -105,7 +119,8 @@ def _total(numbers: Column) -> Column:
 
 
 def _numbered(leaves: Column) -> Column:
-    """The leaves with equal ones told apart by a count, which makes a set operation one on multisets."""
+    """Each leaf as ``<chars> <hash> <copy>``. Telling equal ones apart makes a set operation one on multisets, and
+    Spark hashes strings where it would compare all pairs of structs."""
 
     def count_runs(ordered: Column) -> Column:
         def ends_run(leaf: Column, place: Column) -> Column:
@@ -114,7 +129,8 @@ def _numbered(leaves: Column) -> Column:
         def expand(ends: Column) -> Column:
             def run(end: Column, place: Column) -> Column:
                 copies = F.sequence(F.lit(1), end - F.coalesce(F.get(ends, place - 1), F.lit(0)))
-                return F.transform(copies, lambda copy: F.element_at(ordered, end).withField("copy", copy))
+                leaf = F.element_at(ordered, end)
+                return F.transform(copies, lambda copy: F.concat_ws(" ", leaf["chars"], leaf["hash"], copy))
 
             return F.flatten(F.transform(ends, run))
 

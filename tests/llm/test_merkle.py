@@ -59,6 +59,13 @@ def test_likeness_is_the_share_in_common_paragraphs(spark):
     assert compare(spark, [*pairs, *by_hand], likeness) == pytest.approx([*expected, *by_hand.values()])
 
 
+def test_texts_of_very_many_paragraphs_are_compared(spark):
+    lines = [f"{number:06}\n" for number in range(60_000)]
+    pairs = [("".join(lines[:40_000]), "".join(lines[20_000:]))]
+    assert compare(spark, pairs, likeness) == [0.5]
+    assert sum(len(edit.paragraphs) for edit in compare(spark, pairs, locate_edits)[0]) == 20_000
+
+
 def test_an_insertion_is_located_and_leaves_the_other_sections_alone(spark):
     text, edited = "".join(LINES), "".join([*LINES[:30], "inserted\n", *LINES[30:]])
     edits, none, all_new = compare(spark, [(edited, text), (text, text), ("a\n", None)], locate_edits)
