@@ -77,9 +77,7 @@ def encode(text: str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in blocks(texts, _BLOCK_BYTES):
-                yield encode_texts(texts[block], vocabulary)
+        return _encode_batches(batches, vocabulary)
 
     return token_ids(or_empty(text))
 
@@ -95,14 +93,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decoded(ids)
 
 
-def pack_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
+def round_trip(text: str, vocabulary: Vocabulary) -> Column:
+    """:func:`encode` and :func:`decode` in one Python worker: the ``ids``, and the bytes that they are ``decoded`` to.
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return cut_bytes(lists.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * _list_offsets(lists))
+    ``packed`` has the ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory.
+    """
+
+    @F.arrow_udf("ids array<int>, packed binary, decoded binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(batches, vocabulary):
+            packed = cut_bytes(ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * _list_offsets(ids))
+            decoded = _decode_lists(ids, vocabulary.tokens)
+            yield pa.StructArray.from_arrays([ids, packed, decoded], ["ids", "packed", "decoded"])
 
-    return packed(ids)
+    return both_ways(or_empty(text))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -177,6 +181,12 @@ class _Replay:
         return lefts[(places - run_starts) % 2 == 0]
 
 
+def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    for texts in batches:
+        for block in blocks(texts, _BLOCK_BYTES):
+            yield from _some_lists(encode_texts(texts[block], vocabulary))
+
+
 def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 

@@ -57,7 +57,7 @@ SEPARATORS = " *-._~"
 # Marks the edge of a word.
 EDGE = ord("\n")
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _LATTICE_CHARS = 64
 _LATTICES_AT_ONCE = 1 << 13
 _SPACED_LETTERS = 3

@@ -125,11 +125,13 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the digests. The folder defaults to the variable ``TOKENIZER_DIR``."""
     use_small_batches(docs.sparkSession)
     vocabulary = bpe.Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return docs.withColumn("token_ids", bpe.encode("text", vocabulary)).withColumns(
+    tokens = F.col("token_ids")
+    return docs.withColumn("token_ids", bpe.round_trip("text", vocabulary)).withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(bpe.pack_ids("token_ids"), 256),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", vocabulary), 256),
+            "token_ids": tokens["ids"],
+            "n_tokens": F.size(tokens["ids"]).cast("long"),
+            "ids_sha256": F.sha2(tokens["packed"], 256),
+            "decoded_sha256": F.sha2(tokens["decoded"], 256),
         }
     )
 

@@ -29,9 +29,11 @@ GRAM_LENGTHS = (4, 6)
 
 # A feature and the number of a text in its block share one 64-bit key.
 _FEATURE_BITS, _TEXT_BITS = 40, 23
+_TEXT_MASK = (1 << _TEXT_BITS) - 1
 # Two counters that travel with those of the features.
 _TEXTS, _WORDS = -1, -2
-_PENDING_FEATURES = 1 << 20
+_WORDS_AT_ONCE = 1 << 13
+_PENDING_FEATURES = 1 << 19
 _EXPECTED_FLOOR = 0.5
 
 
@@ -63,10 +65,9 @@ class Cues:
 
     def surprises(self, words: Words, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cue, text and surprise for every cue that a text of a restored block has, ordered by cue."""
-        owners, features = _word_features(words)
-        places = pc.index_in(features, pa.array(self.features)).fill_null(-1).to_numpy().astype(np.int64)
         used, users = _distinct_uses(numbers, lengths)
-        cues, texts, counts = _per_text(owners[places >= 0], places[places >= 0], used, users)
+        keys, counts = np.unique(_feature_keys(words, used, users, self.features), return_counts=True)
+        cues, texts = keys >> _TEXT_BITS, keys & _TEXT_MASK
         expected = self.clean_rates[cues] * np.bincount(users, minlength=len(lengths))[texts]
         return cues, texts, np.maximum(np.log((counts + _EXPECTED_FLOOR) / (expected + _EXPECTED_FLOOR)), 0)
 
@@ -154,19 +155,25 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_uses(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of word and text once."""
-    return _tally(numbers.astype(np.int64), owners_of(lengths))[:2]
-
-
-def _per_text(owners: np.ndarray, values: np.ndarray, used: np.ndarray, users: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From the ``values`` of the words ``owners`` to value, text, and the number of the text's words that have it."""
-    sizes = np.bincount(owners, minlength=used.max(initial=-1) + 1)
-    return _tally(values[ranges(offsets_of(sizes)[used], sizes[used])], np.repeat(users, sizes[used]))
-
-
-def _tally(values: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-    pairs = np.sort(values << _TEXT_BITS | texts)
-    starts = np.flatnonzero(first_of_runs(pairs))
-    return pairs[starts] >> _TEXT_BITS, pairs[starts] & ((1 << _TEXT_BITS) - 1), np.diff(starts, append=len(pairs))
+    keys = np.sort(numbers.astype(np.int64) << _TEXT_BITS | owners_of(lengths))
+    keys = keys[first_of_runs(keys)]
+    return keys >> _TEXT_BITS, keys & _TEXT_MASK
+
+
+def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+    """A key of feature and text for every feature of each use. With ``among``, a feature is its place there."""
+    offsets, keys = offsets_of(words.lengths), [np.empty(0, np.int64)]
+    for first in range(0, len(words.lengths), _WORDS_AT_ONCE):
+        stop = min(first + _WORDS_AT_ONCE, len(words.lengths))
+        owners, found = _word_features(Words(words.points[offsets[first] : offsets[stop]], words.lengths[first:stop]))
+        if among is not None:
+            places = pc.index_in(found, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
+            owners, found = owners[places >= 0], places[places >= 0]
+        uses = slice(*np.searchsorted(used, [first, stop]))
+        sizes, word = np.bincount(owners, minlength=stop - first), used[uses] - first
+        found = found[ranges(offsets_of(sizes)[word], sizes[word])]
+        keys.append(found << _TEXT_BITS | np.repeat(users[uses], sizes[word]))
+    return np.concatenate(keys)
 
 
 def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, int, int]:
@@ -187,31 +194,37 @@ def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[
 
 def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each feature occurs."""
-
-    def table(features: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        bounds = np.append(np.flatnonzero(first_of_runs(features)), len(features))
-        toxic, total = np.diff(offsets_of(toxic)[bounds]), np.diff(offsets_of(total)[bounds])
-        return pa.record_batch({"feature": features[bounds[:-1]], "toxic": toxic, "clean": total - toxic})
-
-    def combined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        features, toxic, clean = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
-        order = np.argsort(features)
-        return table(features[order], toxic[order], (toxic + clean)[order])
-
     pending = []
     for batch in batches:
-        labels = batch["toxic"].to_numpy()
+        labels = batch["toxic"].to_numpy() == 1
         for words, numbers, lengths in restore(batch["text"]):
-            used, users = _distinct_uses(numbers, lengths)
-            features, texts, _ = _per_text(*_word_features(words), used, users)
-            for keys, holders in ((features, texts), (_WORDS, users), (_TEXTS, np.arange(len(lengths)))):
-                pending.append(table(np.broadcast_to(keys, holders.shape), labels[holders], np.ones_like(holders)))
+            pending.append(_count_block(words, numbers, lengths, labels[: len(lengths)]))
             labels = labels[len(lengths) :]
             if sum(map(len, pending)) > _PENDING_FEATURES:
-                yield combined(pending)
+                yield _add_counts(pending)
                 pending = []
     if pending:
-        yield combined(pending)
+        yield _add_counts(pending)
+
+
+def _count_block(words: Words, numbers: np.ndarray, lengths: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A row per feature, with the number of toxic texts and of all texts that have it."""
+    used, users = _distinct_uses(numbers, lengths)
+    keys = _feature_keys(words, used, users)
+    keys.sort()
+    keys = keys[first_of_runs(keys)]
+    starts = np.flatnonzero(first_of_runs(keys >> _TEXT_BITS))
+    in_toxic = np.add.reduceat(toxic[keys & _TEXT_MASK], starts, dtype=np.int32)
+    counts = np.column_stack([keys[starts] >> _TEXT_BITS, in_toxic, np.diff(starts, append=len(keys))])
+    return np.vstack([counts, (_WORDS, toxic[users].sum(), len(users)), (_TEXTS, toxic.sum(), len(toxic))])
+
+
+def _add_counts(parts: list[np.ndarray]) -> pa.RecordBatch:
+    rows = np.concatenate(parts)
+    features, toxic, total = rows[np.argsort(rows[:, 0])].T
+    starts = np.flatnonzero(first_of_runs(features))
+    toxic, total = np.add.reduceat(toxic, starts), np.add.reduceat(total, starts)
+    return pa.record_batch({"feature": features[starts], "toxic": toxic, "clean": total - toxic})
 
 
 def _describe_examples(
