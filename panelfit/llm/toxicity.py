@@ -34,7 +34,7 @@ _TEXT_MASK = (1 << _TEXT_BITS) - 1
 _TEXTS, _WORDS = -1, -2
 _WORDS_AT_ONCE = 1 << 13
 _PENDING_FEATURES = 1 << 19
-_EXPECTED_FLOOR = 0.5
+_PSEUDO_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,19 @@ class Training:
     ``min_z`` standard errors and ``min_lift`` times the rate, the ``max_cues`` clearest if there are more.
 
     Their weights are fitted on a sample of at most ``max_examples`` rows per label, drawn by a hash of the text, each
-    with its ``max_example_cues`` clearest cues. ``ridge`` and ``lasso`` are the penalties on the weights.
+    with its ``max_example_cues`` clearest cues. ``ridge`` and ``lasso`` are the penalties on the weights. A cue's
+    ridge grows by the number of features that might lean as far by chance. Toxic rows are scarce, so each
+    counts ``toxic_weight`` times.
     """
 
-    min_z: float = 5.0
+    min_z: float = 3.0
     min_lift: float = 4.0
     max_cues: int = 100_000
     max_examples: int = 20_000
     max_example_cues: int = 128
     ridge: float = 0.03
     lasso: float = 0.02
+    toxic_weight: float = 3.0
     steps: int = 400
 
 
@@ -69,7 +72,9 @@ class Cues:
         keys, counts = np.unique(_feature_keys(words, used, users, self.features), return_counts=True)
         cues, texts = keys >> _TEXT_BITS, keys & _TEXT_MASK
         expected = self.clean_rates[cues] * np.bincount(users, minlength=len(lengths))[texts]
-        return cues, texts, np.maximum(np.log((counts + _EXPECTED_FLOOR) / (expected + _EXPECTED_FLOOR)), 0)
+        # One word where none is expected has a surprise of 1.
+        surprises = np.log((counts + _PSEUDO_WORDS) / (expected + _PSEUDO_WORDS)) / math.log1p(1 / _PSEUDO_WORDS)
+        return cues, texts, np.maximum(surprises, 0)
 
 
 @dataclass(frozen=True)
@@ -97,7 +102,7 @@ def fit_toxicity(
     rows = labelled.select(or_empty(text).alias("text"), named(label).cast("int").alias("toxic"))
     rows = rows.where(F.col("toxic").isin(0, 1))
     restore = partial(restore_blocks, model=characters, channel=channel)
-    cues, n_toxic, n_clean = _find_cues(rows, restore, training)
+    cues, by_chance, n_toxic, n_clean = _find_cues(rows, restore, training)
 
     ticket = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1)))
     describe = partial(_describe_examples, restore=restore, cues=cues, most=training.max_example_cues)
@@ -106,7 +111,7 @@ def fit_toxicity(
     )
     distinct = described.groupBy(*described.columns).count()
     examples = distinct.orderBy(F.size("cues") > 0, F.xxhash64("surprises")).limit(2 * training.max_examples).toArrow()
-    weights, intercept = _fit_weights(examples, len(cues.features), (n_clean, n_toxic), training)
+    weights, intercept = _fit_weights(examples, by_chance, (n_clean, n_toxic * training.toxic_weight), training)
     used = weights > 0
     cues = Cues(cues.features[used], cues.clean_rates[used])
     return ToxicityModel(characters, channel, cues, weights[used], intercept)
@@ -176,8 +181,8 @@ def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: np.n
     return np.concatenate(keys)
 
 
-def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, int, int]:
-    """The cues, and the numbers of toxic and of clean rows."""
+def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, np.ndarray, int, int]:
+    """The cues, how many features might lean as far as each by chance, and the numbers of toxic and of clean rows."""
     toxic, clean = F.col("toxic"), F.col("clean")
     counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic long, clean long")
     totals = counted.groupBy("feature").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
@@ -188,8 +193,9 @@ def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[
     share = n_toxic / max(n_toxic + n_clean, 1)
     z = F.try_divide(toxic - (toxic + clean) * share, F.sqrt((toxic + clean) * share * (1 - share)))
     leaning = totals.where((z >= training.min_z) & (toxic * (1 - share) >= clean * training.min_lift * share))
-    found = leaning.orderBy(z.desc(), "feature").limit(training.max_cues).toArrow()
-    return Cues(found["feature"].to_numpy(), found["clean"].to_numpy() / max(clean_words, 1)), n_toxic, n_clean
+    found = leaning.withColumn("z", z).orderBy(F.desc("z"), "feature").limit(training.max_cues).toArrow()
+    cues = Cues(found["feature"].to_numpy(), found["clean"].to_numpy() / max(clean_words, 1))
+    return cues, totals.count() * np.exp(-found["z"].to_numpy() ** 2 / 2), n_toxic, n_clean
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Iterator[pa.RecordBatch]:
@@ -243,13 +249,14 @@ def _describe_examples(
 
 
 def _fit_weights(
-    examples: pa.Table, size: int, totals: tuple[int, int], training: Training
+    examples: pa.Table, by_chance: np.ndarray, totals: tuple[float, float], training: Training
 ) -> tuple[np.ndarray, float]:
     """Projected Adam steps on the penalised log loss. Each example stands for its part of all rows of its label."""
     cues, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "surprises"))
     owners = owners_of(pc.list_value_length(examples["cues"]).to_numpy())
     labels, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
     stands_for = copies * (np.array(totals) / np.maximum(np.bincount(labels, copies, 2), 1))[labels]
+    size, ridge = len(by_chance), training.ridge + by_chance
 
     # The last parameter is the intercept. It stays at or below 0: a text without cues is never called toxic.
     parameters = np.append(np.zeros(size), min(math.log((totals[1] + 0.5) / (totals[0] + 1)), 0))
@@ -257,7 +264,7 @@ def _fit_weights(
     for step in range(training.steps):
         logits = parameters[-1] + np.bincount(owners, parameters[cues] * values, len(labels))
         errors = stands_for * (_sigmoid(logits) - labels)
-        slopes = np.bincount(cues, errors[owners] * values, size) + training.ridge * parameters[:-1] + training.lasso
+        slopes = np.bincount(cues, errors[owners] * values, size) + ridge * parameters[:-1] + training.lasso
         gradient = np.append(slopes, errors.sum())
         momentum, energy = 0.8 * momentum + 0.2 * gradient, 0.9 * energy + 0.1 * gradient**2
         parameters -= 0.1 * (1 - step / training.steps) * momentum / (np.sqrt(energy) + 1e-9)
