@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,8 @@ _BLOCK_BYTES = 4 << 20
 _LISTED_WORD_BYTES = 48
 _PENDING_WORDS = 500_000
 _ROWS_PER_MESSAGE = 1024
-_MESSAGE = "stripe int, rows binary, visits binary, changes binary"
+_FAN_IN = 256
+_MESSAGE = "sender int, stripe int, rows binary, visits binary, changes binary"
 _SUMS = "n_tokens long, n_known long, log_counts double, log_context double, unlisted array<string>"
 
 
@@ -107,9 +108,9 @@ def fit_language_model(
     texts = docs.select(or_empty(text).alias("text"))
     counted = texts.mapInArrow(partial(_count_words, settings=settings), "word string, slot int, count long")
     counts = checkpoint(counted.groupBy("word").agg(F.max("slot").alias("slot"), F.sum("count").alias("count")))
-    short = F.octet_length("word") <= _LISTED_WORD_BYTES
-    frequent = counts.where(short).orderBy(F.col("word") != END, F.desc("count"), "word")
-    listed = frequent.limit(max(settings.listed_words, settings.own_slots)).toArrow().combine_chunks()
+    is_listed = _most_frequent(counts, max(settings.listed_words, settings.own_slots))
+    listed = counts.where(is_listed).withColumn("is_word", F.col("word") != END).toArrow()
+    listed = listed.sort_by([("is_word", "ascending"), ("count", "descending"), ("word", "ascending")])
     totals = counts.groupBy("slot").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
 
     # Every shared slot keeps one pseudo-count for the words that training never saw.
@@ -126,9 +127,9 @@ def fit_language_model(
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
         weights = weights + _training_round(share, slots, weights, settings.learning_rate / (number + 1))
 
-    unlisted = counts.where(~short | (F.col("count") <= (listed["count"][-1].as_py() if len(listed) else 0)))
+    listed, unlisted = listed.select(["word", "count"]), counts.where(~is_listed).select("word", "count")
     tokens, distinct = sum(total.tokens for total in totals), sum(total.words for total in totals)
-    return LanguageModel(slots, weights, listed.drop_columns("slot"), unlisted.drop("slot"), tokens, distinct)
+    return LanguageModel(slots, weights, listed, unlisted, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,6 +226,16 @@ class _Network:
         return odds
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> Column:
+    """A test that passes the end mark and at most ``limit`` short words. Its cut-off comes from the counts of counts."""
+    short = F.octet_length("word") <= _LISTED_WORD_BYTES
+    # Counts keep three digits, which bounds the histogram.
+    rounded = F.expr("count - count % CAST(pow(10, greatest(length(CAST(count AS STRING)) - 3, 0)) AS BIGINT)")
+    histogram = sorted(counts.where(short).groupBy(rounded).count().collect(), reverse=True)
+    beyond = np.searchsorted(np.cumsum([words for _, words in histogram]), limit, "right")
+    return (F.col("word") == END) | (short & (rounded > (histogram[beyond][0] if beyond < len(histogram) else 0)))
+
+
 def _shared_slot(words: pa.Array, settings: MaxEntSettings) -> np.ndarray:
     """A slot by the last three bytes, which tell much about a word's language, form and punctuation."""
     data, offsets = raw_bytes(words)
@@ -259,13 +270,17 @@ def _count_words(batches: Iterator[pa.RecordBatch], settings: MaxEntSettings) ->
 
 
 def _training_round(texts: DataFrame, slots: Slots, weights: np.ndarray, rate: float) -> np.ndarray:
-    """The combined change of the weights. What comes back is one table, however many tasks took part."""
+    """The combined change of the weights. Each stripe of rows is combined in a tree, a few tasks at a time."""
     spark, settings = texts.sparkSession, slots.settings
     shared = spark.sparkContext.broadcast(weights)
     learn = partial(_learn_changes, slots=slots, shared=shared, rate=rate)
-    changes = texts.coalesce(task_count(spark)).mapInArrow(learn, _MESSAGE)
-    combined = changes.groupBy("stripe").applyInArrow(lambda stripe: _combine_changes(stripe, settings), _MESSAGE)
-    rows, _, change = _unpack(combined.toArrow(), settings)
+    senders = task_count(spark)
+    changes = texts.coalesce(senders).mapInArrow(learn, _MESSAGE)
+    while senders > 1:
+        groups = changes.withColumn("sender", (F.col("sender") / _FAN_IN).cast("int")).groupBy("stripe", "sender")
+        changes = groups.applyInArrow(lambda messages: _combine_changes(messages, settings), _MESSAGE)
+        senders = math.ceil(senders / _FAN_IN)
+    rows, _, change = _unpack(changes.toArrow(), settings)
     shared.destroy()
     result = np.zeros_like(weights)
     result[rows] = change
@@ -275,13 +290,13 @@ def _training_round(texts: DataFrame, slots: Slots, weights: np.ndarray, rate: f
 def _learn_changes(
     batches: Iterator[pa.RecordBatch], slots: Slots, shared: Broadcast, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    network = _Network(slots, shared.value.copy())
+    network, sender = _Network(slots, shared.value.copy()), TaskContext.get().partitionId()
     visits = np.zeros(len(network.weights), np.int64)
     for words, lengths in _word_blocks(batches):
         network.learn(slots.of(words, lengths), lengths, visits, rate)
     for start in range(0, len(visits), _ROWS_PER_MESSAGE):
         if len(rows := start + np.flatnonzero(visits[start : start + _ROWS_PER_MESSAGE])):
-            yield _pack(rows, visits[rows], network.weights[rows] - shared.value[rows])
+            yield _pack(sender, rows, visits[rows], network.weights[rows] - shared.value[rows])
 
 
 def _combine_changes(messages: pa.Table, settings: MaxEntSettings) -> pa.Table:
@@ -291,13 +306,14 @@ def _combine_changes(messages: pa.Table, settings: MaxEntSettings) -> pa.Table:
     weighted = changes * (visits + settings.patience)[:, None]
     totals = np.column_stack([np.bincount(place, column) for column in weighted.T])
     all_visits = np.bincount(place, visits)
-    return pa.Table.from_batches([_pack(distinct, all_visits, totals / (all_visits + settings.patience)[:, None])])
+    combined = totals / (all_visits + settings.patience)[:, None]
+    return pa.table(_pack(messages["sender"][0].as_py(), distinct, all_visits, combined))
 
 
-def _pack(rows: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+def _pack(sender: int, rows: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
     arrays = {"rows": rows.astype(np.int32), "visits": visits.astype(np.float32), "changes": changes.astype(np.float16)}
-    stripe = pa.array([rows[0] // _ROWS_PER_MESSAGE], pa.int32())
-    return pa.record_batch({"stripe": stripe, **{name: [values.tobytes()] for name, values in arrays.items()}})
+    keys = {"sender": np.int32([sender]), "stripe": np.int32(rows[:1] // _ROWS_PER_MESSAGE)}
+    return pa.record_batch({**keys, **{name: [values.tobytes()] for name, values in arrays.items()}})
 
 
 def _unpack(messages: pa.Table, settings: MaxEntSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -52,6 +52,14 @@ def test_probabilities_add_up_to_one_and_skip_features_are_learned(spark):
     assert model.slots.mass.sum() == pytest.approx(model.train_tokens + pseudo_counts)
 
 
+def test_combining_the_changes_in_a_tree_gives_the_same_weights(spark, monkeypatch):
+    docs = make_docs(spark, [prose(i, 60) for i in range(40)])
+    at_once = fit_language_model(docs, TINY).weights
+    monkeypatch.setattr(maxent, "_FAN_IN", 2)
+    np.testing.assert_allclose(fit_language_model(docs, TINY).weights, at_once, atol=0.01)
+    assert np.abs(at_once).max() > 0.5
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model = fit_language_model(make_docs(spark, []), TINY)
     (row,) = score_texts(make_docs(spark, ["two words"]), model).collect()
