@@ -156,13 +156,14 @@ def format_conversations(
 
     joined = rows.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(placed)).alias("turns"))
     attachments = F.flatten("turns.attachments")
+    tokens = F.aggregate(attachments["tokens"], F.lit(0).cast("long"), lambda total, more: total + more)
     return joined.select(
         "conv_id",
         "segment",
         F.array_join("turns.written", "").alias("formatted"),
         F.array_compact("turns.span").alias("loss_spans"),
         attachments.alias("attachments"),
-        F.aggregate(attachments["tokens"], F.lit(0).cast("long"), lambda total, n: total + n).alias("attachment_tokens"),
+        tokens.alias("attachment_tokens"),
     )
 
 

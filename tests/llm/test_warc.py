@@ -4,7 +4,6 @@ import gzip
 import re
 from datetime import UTC, datetime
 
-import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
