@@ -54,7 +54,8 @@ def build_graph_index(
     sizes = checkpoint(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards")))
     shard = F.pmod(F.xxhash64("id", "vector"), F.col("shards")).cast("int").alias("shard")
     dealt = lookup_join(usable, sizes, ["dimensions"], ["id"]).select("dimensions", shard, "id", "vector")
-    shards = dealt.repartition(task_count(vectors.sparkSession), *_SHARD).groupBy(*_SHARD)
+    # Shards are few and costly, so they are dealt in turn: hashing would pile several on one task.
+    shards = dealt.repartitionById(task_count(vectors.sparkSession), "shard").groupBy(*_SHARD)
     return shards.applyInArrow(lambda rows: _index_shard(rows, settings), _INDEX)
 
 
