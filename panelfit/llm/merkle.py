@@ -5,29 +5,34 @@ at a heading and at every paragraph whose own hash says so. Since position plays
 the section that it falls in and leaves all later ones as they were.
 
 Roots are equal exactly when texts are. Where they differ, equal section hashes rule out whole branches and the
-remaining leaves locate the edit. All of this is computed within a row, so rows never meet and repeated rows agree.
+remaining leaves locate the edit. A leaf also carries a short mark for each of its sentences, so that a paragraph with a
+small edit still counts as mostly alike. All of this is computed within a row, so rows never meet and repeats agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelfit.llm.text import let
+
 PARAGRAPH = r"[^\n]+\n*|\n+"
+# A sentence runs through its stops and the white space after them. Any of the three parts ends after 255 characters.
+SENTENCE = r"(?s)(?=.)[^.!?。！？]{0,255}+[.!?。！？]{0,255}+\s{0,255}+"
+
+_LENGTH_BITS = 10
 
 
 def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
-    """``root`` and ``sections``. A section has a ``hash`` and ``paragraphs``, each with ``hash`` and ``chars``.
+    """``root`` and ``sections``. A section has a ``hash`` and ``paragraphs``, each with ``hash`` and ``sentences``.
 
     Hashes are SHA-256 in hex. Sections hold ``section_paragraphs`` paragraphs on average. A null text is empty, and
     has a root but no sections. A text of any length is hashed whole.
     """
 
     def leaf(paragraph: Column) -> Column:
-        digest, chars = _hash("paragraph", paragraph), F.length(paragraph)
-        return F.struct(digest.alias("hash"), chars.alias("chars"), paragraph.startswith("#").alias("heading"))
+        digest, marks = _hash("paragraph", paragraph), _sentence_marks(paragraph)
+        return F.struct(digest.alias("hash"), marks.alias("sentences"), paragraph.startswith("#").alias("heading"))
 
     def opens_section(paragraph: Column, place: Column) -> Column:
         drawn = F.crc32(paragraph["hash"]) % section_paragraphs == 0
@@ -45,25 +50,27 @@ def merkle_tree(text: Column, section_paragraphs: int = 4) -> Column:
             branches = F.transform(spans, lambda places: F.transform(places, lambda at: F.element_at(leaves, at)))
             return F.transform(branches, section)
 
-        return _let(F.array_compact(F.transform(leaves, opens_section)), cut)
+        return let(F.array_compact(F.transform(leaves, opens_section)), cut)
 
     def tree(branches: Column) -> Column:
         return F.struct(_hash("document", F.array_join(branches["hash"], "")).alias("root"), branches.alias("sections"))
 
     paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
-    return _let(_let(F.transform(paragraphs, leaf), sections), tree)
+    return let(let(F.transform(paragraphs, leaf), sections), tree)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of both texts that lies in paragraphs they have in common, repeats matched one to one.
+    """From 0 to 1: the share of both texts that lies in sentences they have in common, repeats matched one to one.
 
     Equal roots give 1, also for two empty texts. So does a mere change in the order of paragraphs.
     """
-    ours, theirs = _leaves(tree), _leaves(other)
-    common = F.array_intersect(_numbered(ours), _numbered(theirs))
-    common_chars = F.transform(common, lambda leaf: F.substring_index(leaf, " ", 1).cast("int"))
-    share = 2 * _total(common_chars) / (_total(ours["chars"]) + _total(theirs["chars"]))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
+
+    def share(sides: Column) -> Column:
+        common = F.array_intersect(_numbered(sides[0]), _numbered(sides[1]))
+        return 2 * _total_chars(common) / _total_chars(F.flatten(sides))
+
+    sentences = F.array(*(F.flatten(_leaves(side)["sentences"]) for side in (tree, other)))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(sentences, share))
 
 
 def locate_edits(tree: Column, other: Column) -> Column:
@@ -86,7 +93,7 @@ def locate_edits(tree: Column, other: Column) -> Column:
         return F.array_compact(F.transform(tree["sections"], edit))
 
     levels = {"sections": other["sections"], "leaves": _leaves(other)}
-    return _let(F.struct(*(F.sort_array(nodes["hash"]).alias(name) for name, nodes in levels.items())), descend)
+    return let(F.struct(*(F.sort_array(nodes["hash"]).alias(name) for name, nodes in levels.items())), descend)
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -94,11 +101,6 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; Spark does not share expressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _holds(ordered: Column, value: Column) -> Column:
     """Binary search, since Spark's own lookups scan an array from its start."""
 
@@ -114,26 +116,35 @@ def _leaves(tree: Column) -> Column:
     return F.flatten(tree["sections"]["paragraphs"])
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def _sentence_marks(paragraph: Column) -> Column:
+    """One number per sentence: its length in the low bits, under a hash of its text."""
+
+    def mark(sentence: Column) -> Column:
+        return F.shiftleft(F.xxhash64(sentence), _LENGTH_BITS).bitwiseOR(F.length(sentence))
+
+    return F.transform(F.regexp_extract_all(paragraph, F.lit(SENTENCE), 0), mark)
+
+
+def _total_chars(marks: Column) -> Column:
+    return F.aggregate(marks, F.lit(0).cast("long"), lambda total, mark: total + F.pmod(mark, 1 << _LENGTH_BITS))
 
 
-def _numbered(leaves: Column) -> Column:
-    """Each leaf as ``<chars> <hash> <copy>``. Telling equal ones apart makes a set operation one on multisets, and
-    Spark hashes strings where it would compare all pairs of structs."""
+def _numbered(marks: Column) -> Column:
+    """Tell the copies of a sentence apart, which makes a set operation one on multisets. The first keeps its mark."""
 
     def count_runs(ordered: Column) -> Column:
-        def ends_run(leaf: Column, place: Column) -> Column:
-            return F.when(~leaf["hash"].eqNullSafe(F.get(ordered, place + 1)["hash"]), place + 1)
+        def ends_run(mark: Column, place: Column) -> Column:
+            return F.when(~mark.eqNullSafe(F.get(ordered, place + 1)), place + 1)
 
         def expand(ends: Column) -> Column:
             def run(end: Column, place: Column) -> Column:
-                copies = F.sequence(F.lit(1), end - F.coalesce(F.get(ends, place - 1), F.lit(0)))
-                leaf = F.element_at(ordered, end)
-                return F.transform(copies, lambda copy: F.concat_ws(" ", leaf["chars"], leaf["hash"], copy))
+                copies = F.sequence(F.lit(0).cast("long"), end - 1 - F.coalesce(F.get(ends, place - 1), F.lit(0)))
+                mark = F.element_at(ordered, end)
+                return F.transform(copies, lambda copy: mark.bitwiseXOR(F.shiftleft(copy, _LENGTH_BITS)))
 
             return F.flatten(F.transform(ends, run))
 
-        return _let(F.array_compact(F.transform(ordered, ends_run)), expand)
+        return let(F.array_compact(F.transform(ordered, ends_run)), expand)
 
-    return _let(F.sort_array(leaves), count_runs)
+    has_copies = F.size(F.array_distinct(marks)) < F.size(marks)
+    return F.when(has_copies, let(F.sort_array(marks), count_runs)).otherwise(marks)

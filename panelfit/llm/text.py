@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,11 @@ def word_count(name: str) -> Column:
     return F.regexp_count(or_empty(name), F.lit(WORD)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once; Spark does not share expressions inside lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def blocks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of about ``max_bytes`` each. A longer text is a run of its own."""
     ends = offsets_of(pc.binary_length(texts).to_numpy() + 1)

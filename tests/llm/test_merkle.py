@@ -59,6 +59,18 @@ def test_likeness_is_the_share_in_common_paragraphs(spark):
     assert compare(spark, [*pairs, *by_hand], likeness) == pytest.approx([*expected, *by_hand.values()])
 
 
+def test_an_edit_within_a_paragraph_costs_only_its_sentence(spark):
+    by_hand = {
+        ("One. Two! Six? ", "One. Ten! Six? "): 2 / 3,
+        ("No. No. No. ", "No. No. "): 0.8,
+        ("𝒳é。 ab", "𝒳é。 cd"): 2 / 3,
+        ("w" * 510, "w" * 255 + "v" * 255): 0.5,
+        ("." * 5100, "." * 2550): 2 / 3,
+        ("a." + " " * 2550, "b." + " " * 2550): 2295 / 2552,
+    }
+    assert compare(spark, list(by_hand), likeness) == pytest.approx(list(by_hand.values()))
+
+
 def test_texts_of_very_many_paragraphs_are_compared(spark):
     lines = [f"{number:06}\n" for number in range(60_000)]
     pairs = [("".join(lines[:40_000]), "".join(lines[20_000:]))]
