@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import or_empty
+from panelfit.llm.text import let, or_empty
 
 PART_FIELDS = {
     "type": "string",
@@ -29,6 +29,7 @@ PART_FIELDS = {
 PARTS_TYPE = "array<struct<{}>>".format(", ".join(f"{name} {kind}" for name, kind in PART_FIELDS.items()))
 
 _ENTITY = "&#"
+_PAGE_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -179,9 +180,21 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
 
 def masked_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    pieces = F.transform(spans, lambda span: F.substr(formatted, (span["start"] + 1).cast("int"), span["length"]))
-    return F.array_join(F.transform(pieces, lambda piece: template.unescape(piece)), "")
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Spark finds a code point by walking from the start of its string, so a span is cut from the pages it lies on.
+    """
+
+    def read_spans(pages: Column) -> Column:
+        def piece(span: Column) -> Column:
+            start, length = span["start"].cast("int"), span["length"]
+            numbers = F.sequence(*((place / _PAGE_CHARS).cast("int") for place in (start, start + length)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            return template.unescape(F.substr(around, start % _PAGE_CHARS + 1, length))
+
+        return F.array_join(F.transform(spans, piece), "")
+
+    return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0), read_spans)
 
 
 def _flat(piece: Column, kind: str, uri: Column, tokens: Column) -> Column:

@@ -76,6 +76,13 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert found == {0: "0123", 1: "4567", 2: "89"}
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back_whole(spark):
+    texts = [f"𝒳é {turn} " * (1500 if turn % 5000 == 1 else turn % 9) for turn in range(20_000)]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], said(text)) for turn, text in enumerate(texts)]
+    (row,) = read_back(format_conversations(make_turns(spark, rows), segment_turns=None))
+    assert row.loss == "".join(texts[1::2]) and len(row.turns) == len(texts)
+
+
 def test_a_template_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(turn_end="<<end>>")
