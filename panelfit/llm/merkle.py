@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import let
+from panelfit.llm.text import holds, let
 
 PARAGRAPH = r"[^\n]+\n*|\n+"
 # A sentence runs through its stops and the white space after them. Any of the three parts ends after 255 characters.
@@ -83,12 +83,12 @@ def locate_edits(tree: Column, other: Column) -> Column:
     def descend(known: Column) -> Column:
         def new_paragraphs(section: Column) -> Column:
             hashes, old = section["paragraphs"]["hash"], known["leaves"]
-            new = F.transform(hashes, lambda digest, place: F.when(~_holds(old, digest), place + 1))
+            new = F.transform(hashes, lambda digest, place: F.when(~holds(old, digest), place + 1))
             return F.array_compact(new).alias("paragraphs")
 
         def edit(section: Column, place: Column) -> Column:
             found = F.struct((place + 1).alias("section"), new_paragraphs(section))
-            return F.when(~_holds(known["sections"], section["hash"]), found)
+            return F.when(~holds(known["sections"], section["hash"]), found)
 
         return F.array_compact(F.transform(tree["sections"], edit))
 
@@ -101,17 +101,6 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _holds(ordered: Column, value: Column) -> Column:
-    """Binary search, since Spark's own lookups scan an array from its start."""
-
-    def halve(place: Column, bit: Column) -> Column:
-        further = place + F.pow(2, bit).cast("int")
-        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
-
-    bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
-    return F.get(ordered, F.aggregate(bits, F.lit(0), halve)).eqNullSafe(value)
-
-
 def _leaves(tree: Column) -> Column:
     return F.flatten(tree["sections"]["paragraphs"])
 

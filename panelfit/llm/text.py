@@ -47,6 +47,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array has ``value``, by binary search; Spark's own lookups scan it from its start."""
+
+    def halve(place: Column, bit: Column) -> Column:
+        further = place + F.pow(2, bit).cast("int")
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), halve)).eqNullSafe(value)
+
+
 def blocks(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of about ``max_bytes`` each. A longer text is a run of its own."""
     ends = offsets_of(pc.binary_length(texts).to_numpy() + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
-from panelfit.llm.text import ascii_lower, or_empty
+from panelfit.llm.text import ascii_lower, holds, let, or_empty
 from panelfit.operators.skew import lookup_join
 from panelfit.session import checkpoint
 
@@ -25,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LONG_ID_OR_NUMBER = r"\b(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{16,}\b|[0-9]+"
+_LONG_ID_OR_NUMBER = r"\b(?=[a-fA-F-]{0,63}+[0-9])[0-9a-fA-F-]{16,}\b|[0-9]+"
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ def _shape(path: Column) -> Column:
 
 
 def _generalise_rare_segments(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
-    steps = paths.select("id", "host", "urls", F.posexplode("segments").alias("depth", "segment"))
+    hashed = paths.withColumn("host", F.xxhash64("host"))
+    steps = hashed.select("id", "host", "urls", F.posexplode("segments").alias("depth", "segment"))
     steps = steps.select("id", "depth", "urls", F.xxhash64("host", "depth", "segment").alias("step"))
     rare = checkpoint(steps.groupBy("step").agg(F.sum("urls").alias("total")).where(F.col("total") < settings.min_urls))
     return _with_wildcards(paths, lookup_join(steps, rare, ["step"], ["id"]))
@@ -158,18 +159,33 @@ def _smoothed_purity(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 def _tree(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``node`` that each path passes at each ``depth``, and each node with its ``parent`` and its counts."""
-    depth = F.col("depth")
-    steps = paths.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("segments") - 1)))
-    node, parent = (F.xxhash64("host", length, F.slice("segments", 1, length)) for length in (depth + 1, depth))
-    steps = steps.withColumns({"node": node, "parent": parent}).drop("host", "segments")
-    sums = [F.sum(name).alias(name) for name in ("urls", "labelled", "bad")]
+
+    def edges(chain: Column) -> Column:
+        return F.transform("segments", lambda _, at: F.struct(chain[at].alias("parent"), chain[at + 1].alias("node")))
+
+    counts = ["urls", "labelled", "bad"]
+    hashes = F.transform("segments", lambda segment, depth: F.xxhash64(depth, segment))
+    passed = let(_running_xor(F.array_prepend(hashes, F.xxhash64("host"))), edges)
+    steps = paths.select("id", *counts, F.posexplode(passed).alias("depth", "edge"))
+    steps = steps.select("id", *counts, "depth", "edge.*")
+    sums = [F.sum(name).alias(name) for name in counts]
     return steps, checkpoint(steps.groupBy("node").agg(F.min("parent").alias("parent"), *sums))
 
 
+def _running_xor(hashes: Column) -> Column:
+    """A hash of every prefix. The reach doubles in each pass, so even the path of a crawler trap takes only a few."""
+
+    def reach_further(so_far: Column, turn: Column) -> Column:
+        reach = F.pow(2, turn).cast("int")
+        return F.transform(so_far, lambda own, at: F.coalesce(own.bitwiseXOR(F.get(so_far, at - reach)), own))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(hashes)).cast("int")), hashes, reach_further)
+
+
 def _with_wildcards(paths: DataFrame, steps: DataFrame) -> DataFrame:
     """Replace the segments that ``steps`` name by ``id`` and ``depth``."""
-    depths = steps.where(F.col("depth") > 0).groupBy("id").agg(F.collect_list("depth").alias("depths"))
+    depths = steps.where(F.col("depth") > 0).groupBy("id").agg(F.sort_array(F.collect_list("depth")).alias("depths"))
     segments = F.transform(
-        "segments", lambda segment, depth: F.when(F.array_contains("depths", depth), WILDCARD).otherwise(segment)
+        "segments", lambda segment, depth: F.when(holds(F.col("depths"), depth), WILDCARD).otherwise(segment)
     )
     return paths.join(depths, "id", "left").withColumn("segments", segments).drop("depths")
