@@ -28,6 +28,8 @@ _INDEX = "dimensions int, shard int, node int, ids array<long>, vector array<dou
 _NONE = -1
 _SEARCHES_AT_ONCE = 256
 _EXPANDED_AT_ONCE = 4
+# How far from 1 a number may be in single precision if it is to be squared, or only to be added up.
+_SQUARED_RANGE, _SUMMED_RANGE = 1e8, 1e30
 
 
 @dataclass(frozen=True)
@@ -107,16 +109,19 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Single precision is enough to find the way, once nothing can overflow."""
-    return (vectors / np.abs(vectors).max(axis, keepdims=True)).astype(np.float32)
+def _scaled(vectors: np.ndarray, within: float = _SQUARED_RANGE) -> np.ndarray:
+    """Single precision is enough to find the way. The median vector sets the scale, so that an outlier cannot round all
+    others to zero; the outlier keeps its direction and is brought ``within`` a factor of the median."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    excess = np.clip(np.log(sizes) - np.median(np.log(sizes)), -math.log(within), math.log(within))
+    return (vectors / sizes * np.exp(excess)).astype(np.float32)
 
 
 def _inverted(vectors: np.ndarray) -> np.ndarray:
     """Mirror the vectors in the unit sphere. Long ones, which win most inner products, then lie close together, and
     nearness becomes a good guide for an inner-product search (Zhou et al., 2019)."""
     scaled = _scaled(vectors)
-    return scaled / np.maximum(np.square(scaled).sum(axis=1, keepdims=True), 1e-12)
+    return scaled / np.square(scaled).sum(axis=1, keepdims=True)
 
 
 def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -222,7 +227,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, skip_own:
     if len(shard) and len(block):
         shard = shard.sort_by("node")
         vectors, asked, asker_ids = _matrix(shard["vector"]), _matrix(block["vector"]), block["id"].to_numpy()
-        points, directions, (graph, _) = _scaled(vectors), _scaled(asked, axis=1), _padded(shard["neighbours"])
+        points, directions = _scaled(vectors, _SUMMED_RANGE), _scaled(asked, within=1)
+        graph, _ = _padded(shard["neighbours"])
         # Of a vector's copies only the smallest ids can rank.
         ids, filled = _padded(shard["ids"], k + 1)
         for some in _batches(np.arange(len(block))):
