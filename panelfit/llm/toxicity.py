@@ -43,7 +43,7 @@ class Training:
     ``min_z`` standard errors and ``min_lift`` times the rate, the ``max_cues`` clearest if there are more.
 
     Their weights are fitted on a sample of at most ``max_examples`` rows per label, drawn by a hash of the text, each
-    with its ``max_example_cues`` clearest cues. ``ridge`` and ``lasso`` are the penalties on the weights. A cue's
+    with all its cues, as when it is scored. ``ridge`` and ``lasso`` are the penalties on the weights. A cue's
     ridge grows by the number of features that might lean as far by chance. Toxic rows are scarce, so each
     counts ``toxic_weight`` times.
     """
@@ -52,7 +52,6 @@ class Training:
     min_lift: float = 4.0
     max_cues: int = 100_000
     max_examples: int = 20_000
-    max_example_cues: int = 128
     ridge: float = 0.03
     lasso: float = 0.02
     toxic_weight: float = 3.0
@@ -105,12 +104,12 @@ def fit_toxicity(
     cues, by_chance, n_toxic, n_clean = _find_cues(rows, restore, training)
 
     ticket = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1)))
-    describe = partial(_describe_examples, restore=restore, cues=cues, most=training.max_example_cues)
+    describe = partial(_describe_examples, restore=restore, cues=cues)
     described = rows.where(ticket < training.max_examples).mapInArrow(
         describe, "toxic int, cues array<int>, surprises array<float>"
     )
     distinct = described.groupBy(*described.columns).count()
-    examples = distinct.orderBy(F.size("cues") > 0, F.xxhash64("surprises")).limit(2 * training.max_examples).toArrow()
+    examples = distinct.orderBy(F.size("cues") > 0, F.xxhash64("surprises")).toArrow()
     weights, intercept = _fit_weights(examples, by_chance, (n_clean, n_toxic * training.toxic_weight), training)
     used = weights > 0
     cues = Cues(cues.features[used], cues.clean_rates[used])
@@ -233,17 +232,14 @@ def _add_counts(parts: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"feature": features[starts], "toxic": toxic, "clean": total - toxic})
 
 
-def _describe_examples(
-    batches: Iterator[pa.RecordBatch], restore: Callable, cues: Cues, most: int
-) -> Iterator[pa.RecordBatch]:
+def _describe_examples(batches: Iterator[pa.RecordBatch], restore: Callable, cues: Cues) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["toxic"]
         for words, numbers, lengths in restore(batch["text"]):
             found, texts, surprises = cues.surprises(words, numbers, lengths)
-            sizes = np.bincount(texts, minlength=len(lengths))
-            kept = np.argsort(texts, kind="stable")[ranges(offsets_of(sizes)[:-1], np.minimum(sizes, most))]
-            per_text = partial(pa.ListArray.from_arrays, offsets_of(np.minimum(sizes, most)))
-            lists = per_text(found[kept].astype(np.int32)), per_text(surprises[kept].astype(np.float32))
+            order = np.argsort(texts, kind="stable")
+            per_text = partial(pa.ListArray.from_arrays, offsets_of(np.bincount(texts, minlength=len(lengths))))
+            lists = per_text(found[order].astype(np.int32)), per_text(surprises[order].astype(np.float32))
             yield pa.record_batch([labels[: len(lengths)], *lists], ["toxic", "cues", "surprises"])
             labels = labels[len(lengths) :]
 

@@ -5,10 +5,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelfit.llm import deobfuscation
 from panelfit.llm.deobfuscation import EDGE, Channel, Words, fit_character_model, restored_text
-from panelfit.llm.queries import toxicity_scores
+from panelfit.llm.queries import TOXIC_FROM, held_out, toxicity_scores
 from panelfit.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score
 from panelfit.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, insulting, make_docs, prose, with_clashing_columns
@@ -31,6 +32,23 @@ def model(labelled, characters):
     return fit_toxicity(labelled, characters)
 
 
+@pytest.fixture(scope="module")
+def sample(spark, data_root):
+    """The labelled sample documents to learn from, the held-out ones, and the character model."""
+    docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id").select("doc_id", "text", "toxic").repartition(4).localCheckpoint()
+    return rows.where(~held_out(3)), rows.where(held_out(3)), fit_character_model(docs.repartition(4))
+
+
+def flagged_shares(spark, sample, toxic_texts):
+    """The shares of clean and of toxic held-out documents that are flagged once these texts are learned too."""
+    training, unseen, characters = sample
+    added = spark.createDataFrame([(None, text, 1) for text in toxic_texts], "doc_id long, text string, toxic int")
+    flag = toxicity_score("text", fit_toxicity(training.union(added), characters)) >= TOXIC_FROM
+    shares = dict(unseen.withColumn("flag", flag.cast("int")).groupBy("toxic").avg("flag").collect())
+    return shares[0], shares[1]
+
+
 def apply(spark, texts, column):
     return [row[1] for row in sorted(make_docs(spark, texts).select("doc_id", column).collect())]
 
@@ -81,7 +99,7 @@ def test_odd_and_repeated_rows_are_kept_with_all_their_columns(spark, model):
 
 
 def test_a_small_sample_is_enough_for_the_weights(spark, labelled, characters):
-    sampled = fit_toxicity(labelled, characters, training=Training(max_examples=30, max_example_cues=20))
+    sampled = fit_toxicity(labelled, characters, training=Training(max_examples=30))
     toxic, clean = apply(spark, [insulting(999, 60), prose(999, 60)], toxicity_score("text", sampled))
     assert clean < 0.1 < 0.7 < toxic
 
@@ -97,3 +115,9 @@ def test_held_out_accuracy_of_the_standard_model(spark, data_root):
     scored = toxicity_scores(spark, data).where("held_out").join(read_table(spark, data, "labels"), "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
+def test_clean_documents_stay_when_a_long_toxic_text_has_hundreds_of_copies(spark, sample):
+    longest = sample[0].where("toxic = 1").orderBy(F.length("text").desc(), "doc_id").first().text
+    clean, _ = flagged_shares(spark, sample, [longest] * 300)
+    assert clean < 0.01
