@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 from panelfit.llm.deobfuscation import EDGE, Channel, CharacterModel, Words, restore_blocks
+from panelfit.llm.simhash import near_duplicate_classes
 from panelfit.llm.text import first_of_runs, mix, offsets_of, or_empty, owners_of, ranges, top_bits
+from panelfit.operators.skew import broadcast_if_small, lookup_join
 from panelfit.session import checkpoint
 
 GRAM_LENGTHS = (4, 6)
@@ -35,14 +37,17 @@ _TEXTS, _WORDS = -1, -2
 _WORDS_AT_ONCE = 1 << 13
 _PENDING_FEATURES = 1 << 19
 _PSEUDO_WORDS = 2
+_SIEVE_SHIFT = _FEATURE_BITS - 20
+# The parts of one class add up to 1 only within rounding.
+_ONE_CLASS = 1 + 1e-6
 
 
 @dataclass(frozen=True)
 class Training:
-    """Every labelled row counts towards the statistics of every feature. Cues are those that lean to toxic texts by
-    ``min_z`` standard errors and ``min_lift`` times the rate, the ``max_cues`` clearest if there are more.
+    """Every labelled text counts towards the statistics of every feature. Cues are all that lean to toxic texts by
+    ``min_z`` standard errors and ``min_lift`` times the rate.
 
-    Their weights are fitted on a sample of at most ``max_examples`` rows per label, drawn by a hash of the text, each
+    Their weights are fitted on a sample of up to about ``max_examples`` texts per label, drawn by their hashes, each
     with all its cues, as when it is scored. ``ridge`` and ``lasso`` are the penalties on the weights. A cue's
     ridge grows by the number of features that might lean as far by chance. Toxic rows are scarce, so each
     counts ``toxic_weight`` times.
@@ -50,7 +55,6 @@ class Training:
 
     min_z: float = 3.0
     min_lift: float = 4.0
-    max_cues: int = 100_000
     max_examples: int = 20_000
     ridge: float = 0.03
     lasso: float = 0.02
@@ -60,7 +64,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Cues:
-    """Feature hashes, clearest first, and the share of the distinct words of clean texts that have each."""
+    """Feature hashes, ascending, and the share of the distinct words of clean texts that have each."""
 
     features: np.ndarray
     clean_rates: np.ndarray
@@ -68,13 +72,24 @@ class Cues:
     def surprises(self, words: Words, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cue, text and surprise for every cue that a text of a restored block has, ordered by cue."""
         used, users = _distinct_uses(numbers, lengths)
-        keys, counts = np.unique(_feature_keys(words, used, users, self.features), return_counts=True)
+        keys, counts = np.unique(_feature_keys(words, used, users, self), return_counts=True)
         cues, texts = keys >> _TEXT_BITS, keys & _TEXT_MASK
         expected = self.clean_rates[cues] * np.bincount(users, minlength=len(lengths))[texts]
         # One word where none is expected has a surprise of 1.
         surprises = np.log((counts + _PSEUDO_WORDS) / (expected + _PSEUDO_WORDS)) / math.log1p(1 / _PSEUDO_WORDS)
         return cues, texts, np.maximum(surprises, 0)
 
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``features`` are cues, and which cues. Most others are ruled out by their top bits alone."""
+        likely = np.flatnonzero(self._sieve[features >> _SIEVE_SHIFT])
+        places = np.searchsorted(self.features, features[likely])
+        found = self.features.take(places, mode="clip") == features[likely]
+        return likely[found], places[found]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        return np.bincount(self.features >> _SIEVE_SHIFT, minlength=1 << (_FEATURE_BITS - _SIEVE_SHIFT)) > 0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -95,20 +110,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from rows whose ``label`` is 0 (clean) or 1 (toxic); any other label, or none, is passed over.
 
-    A null text is empty, and a repeated row counts again. Unless both labels occur there are no cues, and every text
-    gets the same score of at most one half.
+    A null text is empty. Copies are no new evidence, so the exact and near copies of a text that share its label count
+    once together. Unless both labels occur there are no cues, and every text gets the same score of at most one half.
     """
     rows = labelled.select(or_empty(text).alias("text"), named(label).cast("int").alias("toxic"))
-    rows = rows.where(F.col("toxic").isin(0, 1))
+    rows = _weigh_copies(rows.where(F.col("toxic").isin(0, 1)))
     restore = partial(restore_blocks, model=characters, channel=channel)
     cues, by_chance, n_toxic, n_clean = _find_cues(rows, restore, training)
 
-    ticket = F.pmod(F.xxhash64("text"), F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1)))
+    # A text's chance follows its part, so that no class crowds the others out of the sample.
+    classes = F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1))
+    chance = F.least(F.col("part") * training.max_examples / classes, F.lit(1.0))
+    sample = rows.where(F.xxhash64("text") / 2.0**64 + 0.5 <= chance).withColumn("part", F.col("part") / chance)
     describe = partial(_describe_examples, restore=restore, cues=cues)
-    described = rows.where(ticket < training.max_examples).mapInArrow(
-        describe, "toxic int, cues array<int>, surprises array<float>"
-    )
-    distinct = described.groupBy(*described.columns).count()
+    described = sample.mapInArrow(describe, "toxic int, part double, cues array<int>, surprises array<float>")
+    distinct = described.groupBy("toxic", "cues", "surprises").agg(F.sum("part").alias("count"))
     examples = distinct.orderBy(F.size("cues") > 0, F.xxhash64("surprises")).toArrow()
     weights, intercept = _fit_weights(examples, by_chance, (n_clean, n_toxic * training.toxic_weight), training)
     used = weights > 0
@@ -138,6 +154,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, te
     return docs.where(toxicity_score(text, model) < threshold)
 
 
+def _weigh_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its ``part``: 1 over the number of its label's texts in its class of near copies."""
+    distinct = checkpoint(rows.distinct()).withColumn("key", F.struct("toxic", F.xxhash64("text").alias("hash")))
+    classed = near_duplicate_classes(distinct, key="key")
+    classed = checkpoint(classed.select("key", F.xxhash64("component_id", "key.toxic").alias("class")))
+    sizes = checkpoint(classed.groupBy("class").count().where(F.col("count") > 1))
+    copied = checkpoint(lookup_join(classed, sizes, ["class"], ["key"]).select("key", "count"))
+    weighed = distinct.join(broadcast_if_small(copied), "key", "left")
+    return weighed.select("text", "toxic", (1 / F.coalesce("count", F.lit(1))).alias("part"))
+
+
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers, ascending, and the hashes of each whole word and of its n-grams, its edges included."""
     points, starts = words.with_edges(), offsets_of(words.lengths)[:-1]
@@ -164,15 +191,15 @@ def _distinct_uses(numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray
     return keys >> _TEXT_BITS, keys & _TEXT_MASK
 
 
-def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: Cues | None = None) -> np.ndarray:
     """A key of feature and text for every feature of each use. With ``among``, a feature is its place there."""
     offsets, keys = offsets_of(words.lengths), [np.empty(0, np.int64)]
     for first in range(0, len(words.lengths), _WORDS_AT_ONCE):
         stop = min(first + _WORDS_AT_ONCE, len(words.lengths))
         owners, found = _word_features(Words(words.points[offsets[first] : offsets[stop]], words.lengths[first:stop]))
         if among is not None:
-            places = pc.index_in(found, pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
-            owners, found = owners[places >= 0], places[places >= 0]
+            hits, found = among.find(found)
+            owners = owners[hits]
         uses = slice(*np.searchsorted(used, [first, stop]))
         sizes, word = np.bincount(owners, minlength=stop - first), used[uses] - first
         found = found[ranges(offsets_of(sizes)[word], sizes[word])]
@@ -181,30 +208,30 @@ def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: np.n
 
 
 def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, np.ndarray, int, int]:
-    """The cues, how many features might lean as far as each by chance, and the numbers of toxic and of clean rows."""
+    """The cues, how many features might lean as far as each by chance, and the numbers of toxic and clean classes."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic long, clean long")
+    counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic double, clean double")
     totals = counted.groupBy("feature").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    totals = checkpoint(totals.where((toxic > 1) | (F.col("feature") < 0)))
-    counters = {row.feature: row[1:] for row in totals.where(F.col("feature") < 0).collect()}
+    totals = checkpoint(totals.where((toxic > _ONE_CLASS) | (F.col("feature") < 0)))
+    counters = {row.feature: tuple(map(round, row[1:])) for row in totals.where(F.col("feature") < 0).collect()}
     (n_toxic, n_clean), (_, clean_words) = counters.get(_TEXTS, (0, 0)), counters.get(_WORDS, (0, 0))
 
     share = n_toxic / max(n_toxic + n_clean, 1)
     z = F.try_divide(toxic - (toxic + clean) * share, F.sqrt((toxic + clean) * share * (1 - share)))
     leaning = totals.where((z >= training.min_z) & (toxic * (1 - share) >= clean * training.min_lift * share))
-    found = leaning.withColumn("z", z).orderBy(F.desc("z"), "feature").limit(training.max_cues).toArrow()
+    found = leaning.select("feature", "clean", z.alias("z")).toArrow().sort_by("feature")
     cues = Cues(found["feature"].to_numpy(), found["clean"].to_numpy() / max(clean_words, 1))
     return cues, totals.count() * np.exp(-found["z"].to_numpy() ** 2 / 2), n_toxic, n_clean
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each feature occurs."""
+    """In how many toxic and clean texts each feature occurs, each text counted by its part."""
     pending = []
     for batch in batches:
-        labels = batch["toxic"].to_numpy() == 1
+        labels, parts = batch["toxic"].to_numpy(), batch["part"].to_numpy()
         for words, numbers, lengths in restore(batch["text"]):
-            pending.append(_count_block(words, numbers, lengths, labels[: len(lengths)]))
-            labels = labels[len(lengths) :]
+            pending.append(_count_block(words, numbers, lengths, labels[: len(lengths)], parts[: len(lengths)]))
+            labels, parts = labels[len(lengths) :], parts[len(lengths) :]
             if sum(map(len, pending)) > _PENDING_FEATURES:
                 yield _add_counts(pending)
                 pending = []
@@ -212,35 +239,38 @@ def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Ite
         yield _add_counts(pending)
 
 
-def _count_block(words: Words, numbers: np.ndarray, lengths: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """A row per feature, with the number of toxic texts and of all texts that have it."""
+def _count_block(
+    words: Words, numbers: np.ndarray, lengths: np.ndarray, labels: np.ndarray, parts: np.ndarray
+) -> np.ndarray:
+    """A row per feature, with the parts of the toxic and of the clean texts that have it. Hashes fit floats exactly."""
     used, users = _distinct_uses(numbers, lengths)
     keys = _feature_keys(words, used, users)
     keys.sort()
     keys = keys[first_of_runs(keys)]
     starts = np.flatnonzero(first_of_runs(keys >> _TEXT_BITS))
-    in_toxic = np.add.reduceat(toxic[keys & _TEXT_MASK], starts, dtype=np.int32)
-    counts = np.column_stack([keys[starts] >> _TEXT_BITS, in_toxic, np.diff(starts, append=len(keys))])
-    return np.vstack([counts, (_WORDS, toxic[users].sum(), len(users)), (_TEXTS, toxic.sum(), len(toxic))])
+    toxic, clean, texts = parts * labels, parts * (1 - labels), keys & _TEXT_MASK
+    sums = (np.add.reduceat(side[texts], starts) for side in (toxic, clean))
+    counts = np.column_stack([keys[starts] >> _TEXT_BITS, *sums])
+    return np.vstack([counts, (_WORDS, toxic[users].sum(), clean[users].sum()), (_TEXTS, toxic.sum(), clean.sum())])
 
 
 def _add_counts(parts: list[np.ndarray]) -> pa.RecordBatch:
     rows = np.concatenate(parts)
-    features, toxic, total = rows[np.argsort(rows[:, 0])].T
+    features, toxic, clean = rows[np.argsort(rows[:, 0])].T
     starts = np.flatnonzero(first_of_runs(features))
-    toxic, total = np.add.reduceat(toxic, starts), np.add.reduceat(total, starts)
-    return pa.record_batch({"feature": features[starts], "toxic": toxic, "clean": total - toxic})
+    toxic, clean = np.add.reduceat(toxic, starts), np.add.reduceat(clean, starts)
+    return pa.record_batch({"feature": features[starts].astype(np.int64), "toxic": toxic, "clean": clean})
 
 
 def _describe_examples(batches: Iterator[pa.RecordBatch], restore: Callable, cues: Cues) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = batch["toxic"]
+        labels = batch.select(["toxic", "part"])
         for words, numbers, lengths in restore(batch["text"]):
             found, texts, surprises = cues.surprises(words, numbers, lengths)
             order = np.argsort(texts, kind="stable")
             per_text = partial(pa.ListArray.from_arrays, offsets_of(np.bincount(texts, minlength=len(lengths))))
             lists = per_text(found[order].astype(np.int32)), per_text(surprises[order].astype(np.float32))
-            yield pa.record_batch([labels[: len(lengths)], *lists], ["toxic", "cues", "surprises"])
+            yield pa.record_batch([*labels[: len(lengths)].columns, *lists], ["toxic", "part", "cues", "surprises"])
             labels = labels[len(lengths) :]
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelfit.llm import deobfuscation
+from panelfit.llm import deobfuscation, toxicity
 from panelfit.llm.deobfuscation import EDGE, Channel, Words, fit_character_model, restored_text
 from panelfit.llm.queries import TOXIC_FROM, held_out, toxicity_scores
 from panelfit.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score
@@ -121,3 +121,27 @@ def test_clean_documents_stay_when_a_long_toxic_text_has_hundreds_of_copies(spar
     longest = sample[0].where("toxic = 1").orderBy(F.length("text").desc(), "doc_id").first().text
     clean, _ = flagged_shares(spark, sample, [longest] * 300)
     assert clean < 0.01
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_recall_holds_when_one_toxic_text_has_a_third_of_the_rows(spark, sample, exact):
+    words = sample[0].union(sample[1]).where("doc_id = 466").first().text.split()
+    places = [(i % len(words), [] if exact else [str(i)]) for i in range(sample[0].count() // 2)]
+    clean, toxic = flagged_shares(spark, sample, [" ".join(words[:at] + extra + words[at:]) for at, extra in places])
+    assert toxic > 0.85 and clean < 0.01
+
+
+def test_copies_count_once_per_label_and_no_distinct_text_is_lost(spark):
+    long, other = prose(1, 20_000), prose(2, 60)
+    rows = [(long, 0), (f"{long} idiot", 1), (f"{long} moron", 1), (other, 1)]
+    weighed = toxicity._weigh_copies(spark.createDataFrame(rows + rows[:2] * 5, "text string, toxic int"))
+    assert sorted(weighed.collect()) == sorted((*row, part) for row, part in zip(rows, [1, 0.5, 0.5, 1]))
+
+
+def test_the_fit_sees_every_cue_of_a_text(spark, labelled, characters):
+    rare = [f"zq{''.join(letters)}" for letters in product("bcfgjk", "pvxyz", "aeiou")]
+    rows = [(" ".join([prose(i, 300), *rare]), 1) for i in range(2000, 2020)]
+    added = spark.createDataFrame(rows, "text string, toxic int")
+    fitted = fit_toxicity(labelled.select("text", "toxic").union(added), characters, training=Training(lasso=0))
+    floor, *scores = apply(spark, ["", *rare], toxicity_score("text", fitted))
+    assert min(scores) > floor
