@@ -28,7 +28,8 @@ def rows(request, spark, small_limits, monkeypatch):
 
 
 def plan_of(result, capsys):
-    result.explain("formatted")
+    with session_option(result.sparkSession, "spark.sql.maxPlanStringLength", str(1 << 30)):
+        result.explain("formatted")
     return capsys.readouterr().out
 
 
