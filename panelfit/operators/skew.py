@@ -62,10 +62,14 @@ class HeavyGroups:
     table: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, weight: Column | None = None) -> HeavyGroups:
-        """Measure the groups of ``rows``, each row counting ``weight`` (default 1). A null key is no group."""
+    def find(cls, rows: DataFrame, key: str, weight: Column | None = None, limit: int | None = None) -> HeavyGroups:
+        """Measure the groups of ``rows``, each row counting ``weight`` (default 1). A null key is no group.
+
+        Those above ``limit`` are heavy, which is the session's ``GROUP_ROWS`` unless it is given.
+        """
         sizes = rows.groupBy(key).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
-        heavy = sizes.where(F.isnotnull(key) & (F.col("_size") > GROUP_ROWS.of(rows.sparkSession))).select(key)
+        limit = GROUP_ROWS.of(rows.sparkSession) if limit is None else limit
+        heavy = sizes.where(F.isnotnull(key) & (F.col("_size") > limit)).select(key)
         first = heavy.orderBy(key).take(MAX_LISTED_KEYS + 1)
         if len(first) <= MAX_LISTED_KEYS:
             return cls(key, tuple(row[0] for row in first))
