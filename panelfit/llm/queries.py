@@ -16,6 +16,7 @@ from panelfit.llm.curriculum import cycle_schedules, plan_curriculum
 from panelfit.llm.deobfuscation import fit_character_model
 from panelfit.llm.graph_search import build_graph_index, search_graph_index
 from panelfit.llm.maxent import fit_language_model, score_texts
+from panelfit.llm.repeats import remove_repeats
 from panelfit.llm.simhash import near_duplicate_classes
 from panelfit.llm.text import use_small_batches, word_count
 from panelfit.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
@@ -26,6 +27,7 @@ from panelfit.session import checkpoint, new_folder, spread
 from panelfit.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+REPEAT_WORDS = 13
 TOXIC_FROM = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = (
@@ -104,6 +106,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages that an earlier one has, and a digest of those that stay."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def held_out(folds: int) -> Column:
     """Whether a document belongs to the one of ``folds`` parts that models do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

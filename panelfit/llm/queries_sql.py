@@ -38,3 +38,15 @@ level AS (
   SELECT sum(source_size * if(is_full, -0.5, 1.5))::DOUBLE / sum(weight) FILTER (NOT is_full) AS level FROM tested)
 SELECT doc_id, size, source_size, if(is_full, 2 * source_size, weight * (FROM level))::DOUBLE AS target
 FROM sized JOIN tested ON sized.source IS NOT DISTINCT FROM tested.source"""
+
+WORDS_OUTSIDE_REPEATS = f"""
+WITH split AS (SELECT doc_id, {_WORDS.format("coalesce(text, '')")} AS words FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+  SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage FROM placed
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats FROM windows),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
