@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelfit.llm.conversations import long_running_totals, split_by_length
 from panelfit.llm.text import let, or_empty
 
 PART_FIELDS = {
@@ -134,17 +135,24 @@ def format_conversations(
     of each trained turn. ``attachments`` has the ``type``, ``uri``, ``tokens`` and ``start`` of each placeholder, in
     order, and ``attachment_tokens`` is their total.
 
-    A new segment starts at each multiple of ``segment_turns``, so that an endless conversation is spread over tasks;
-    ``None`` keeps conversations whole. Rows are ordered by turn, null last, and then by role and content; repeated
-    rows are repeated turns. Null roles, parts and texts are empty, null ids are one conversation, and other columns are
-    left out.
+    A conversation is cut after every ``segment_turns`` rows, so that an endless one is spread over tasks; ``is_whole``
+    marks those that are not, and ``None`` cuts none. Rows are ordered by turn, null last, and then by role and content;
+    repeated rows are repeated turns. Null roles, parts and texts are empty, null ids are one conversation, and other
+    columns are left out.
     """
-    template = visitor.template
-    segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0)
     flat = F.transform(F.coalesce("parts", F.array().cast(PARTS_TYPE)), lambda part: visitor.visit(part))
-    rows = turns.select("conv_id", segment.cast("long"), "turn", or_empty("role"), flat)
-    rows = rows.toDF("conv_id", "segment", "turn", "role", "flat")
-
+    rows = turns.select("conv_id", "turn", or_empty("role"), flat).toDF("conv_id", "turn", "role", "flat")
+    short, long = split_by_length(rows, segment_turns) if segment_turns else (rows, None)
+    formatted = _join_turns(short.withColumn("segment", F.lit(0).cast("long")), visitor.template, is_whole=True)
+    if long is None:
+        return formatted
+    long = long.withColumn("unnumbered", F.isnull("turn"))
+    placed = long_running_totals(long, ["unnumbered", "turn", "role", "flat"], {"place": F.lit(1)})
+    cut = placed.withColumn("segment", F.expr(f"(place - 1) div {segment_turns}"))
+    return formatted.union(_join_turns(cut, visitor.template, is_whole=False))
+
+
+def _join_turns(rows: DataFrame, template: ChatTemplate, is_whole: bool) -> DataFrame:
     order = [F.col("turn").asc_nulls_last(), "role", "flat"]
     before = Window.partitionBy("conv_id", "segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
@@ -161,6 +169,7 @@ def format_conversations(
     return joined.select(
         "conv_id",
         "segment",
+        F.lit(is_whole).alias("is_whole"),
         F.array_join("turns.written", "").alias("formatted"),
         F.array_compact("turns.span").alias("loss_spans"),
         attachments.alias("attachments"),

@@ -76,6 +76,13 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert found == {0: "0123", 1: "4567", 2: "89"}
 
 
+def test_tied_and_null_turns_are_cut_too(spark):
+    rows = [(key, turn, "assistant", said(str(i))) for key, turn in ((1, 7), (None, None)) for i in range(10)]
+    found = read_back(format_conversations(make_turns(spark, [*rows[::-1], (2, 9000, "user", None)]), segment_turns=4))
+    expected = {(key, number, False, loss) for key in (1, None) for number, loss in enumerate(["0123", "4567", "89"])}
+    assert {(row.conv_id, row.segment, row.is_whole, row.loss) for row in found} == {*expected, (2, 0, True, "")}
+
+
 def test_the_mask_of_a_very_long_conversation_is_read_back_whole(spark):
     texts = [f"𝒳é {turn} " * (1500 if turn % 5000 == 1 else turn % 9) for turn in range(20_000)]
     rows = [(1, turn, ("user", "assistant")[turn % 2], said(text)) for turn, text in enumerate(texts)]

@@ -11,6 +11,7 @@ from panelfit.llm import deobfuscation, toxicity
 from panelfit.llm.deobfuscation import EDGE, Channel, Words, fit_character_model, restored_text
 from panelfit.llm.queries import TOXIC_FROM, held_out, toxicity_scores
 from panelfit.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score
+from panelfit.session import checkpoint
 from panelfit.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, insulting, make_docs, prose, with_clashing_columns
 
@@ -36,7 +37,7 @@ def model(labelled, characters):
 def sample(spark, data_root):
     """The labelled sample documents to learn from, the held-out ones, and the character model."""
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    rows = docs.join(labels, "doc_id").select("doc_id", "text", "toxic").repartition(4).localCheckpoint()
+    rows = checkpoint(docs.join(labels, "doc_id").select("doc_id", "text", "toxic").repartition(4))
     return rows.where(~held_out(3)), rows.where(held_out(3)), fit_character_model(docs.repartition(4))
 
 
