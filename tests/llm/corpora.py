@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -40,6 +41,14 @@ def make_docs(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
+def make_turns(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like those that operators make or use inside."""
     names = {"row", "key", "count", "id", "a.b", *names} - set(rows.columns)
