@@ -2,7 +2,11 @@
 
 Run it as ``python corpus_pipeline.py DATA OUTPUT``. ``DATA`` holds ``documents.parquet`` and ``labels.parquet``, and
 the variable ``TOKENIZER_DIR`` names the folder of the rank file. Every stage is written to the session's shared folder
-and read again by the next, so a lost executor costs a few tasks of one stage.
+and read again by the next, so a lost executor costs a few tasks of one stage. Files have no order: sort the output by
+``position``, ``doc_id`` and ``epoch`` to train on it.
+
+Every stage turns an empty table into an empty table. All but the last carry further columns along, whatever their
+names, except that the mix replaces ``position`` and ``epoch``.
 """
 
 from __future__ import annotations
@@ -21,27 +25,45 @@ from panelfit.llm.toxicity import drop_toxic
 from panelfit.session import build_session, new_folder, spread
 from panelfit.sources.tables import read_table
 
+PLACE = ("position", "epoch")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model of the labelled corpus rejects. Null and empty texts stay."""
+    """Drop the documents that the toxicity model of the labelled corpus rejects, judging each by its whole text.
+
+    Null and empty texts stay, repeated rows share one verdict, and a score equal to the threshold is rejected.
+    """
     return drop_toxic(spread(docs, "doc_id"), queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies. Null and empty texts are one class."""
+    """Keep the document with the smallest id of each class of near copies.
+
+    Null and empty texts are one class. Null ids rank last, a tie goes by a hash of the text, and of repeated rows one
+    stays.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: not at all, once or twice."""
-    document = F.struct(*map(named, docs.columns)).alias("document")
+    """Each document as often as the mix takes it (not at all, once or twice), with its ``position`` and ``epoch``.
+
+    A null text has no words, the null source is a source, and repeated rows are separate documents. Ties in position go
+    by id and then by epoch.
+    """
+    document = F.struct(*(named(name) for name in docs.columns if name.lower() not in PLACE)).alias("document")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"), document)
-    return training_order(queries.plan_mix(sized)).select("document.*")
+    return training_order(queries.plan_mix(sized)).select("document.*", *PLACE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with digests of the ids and of what they decode to. A null text has no tokens."""
-    return queries.tokenize(docs).select("doc_id", "source", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
+    """The token ids of every row, with digests of the ids and of what they decode to, and its place in the mix.
+
+    A null text has no tokens, and a repeated row is encoded again. Documents that were never mixed have no place.
+    """
+    place = [name for name in PLACE if name in docs.columns]
+    encoded = ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    return queries.tokenize(docs).select("doc_id", "source", *place, *encoded)
 
 
 STAGES = [
