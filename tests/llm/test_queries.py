@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from panelfit.llm import queries, queries_sql
 from panelfit.llm.chat import format_conversations, text_parts
+from panelfit.llm.curriculum import training_order
 from panelfit.llm.merkle import merkle_tree
+from panelfit.llm.text import word_count
 from panelfit.session import checkpoint
 from panelfit.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -23,6 +25,7 @@ QUERIES = [
     queries.archived_pages,
     queries.source_mix,
     queries.toxicity_scores,
+    queries.repeated_passages,
     corpus_pipeline.run,
 ]
 
@@ -36,6 +39,10 @@ def test_archived_pages_match_their_sql(spark, corpus):
     assert_matches_sql(queries.archived_pages(spark, corpus), queries_sql.RESPONSES_AND_REVISITS, corpus)
 
 
+def test_repeated_passages_match_their_sql(spark, corpus):
+    assert_matches_sql(queries.repeated_passages(spark, corpus), queries_sql.WORDS_OUTSIDE_REPEATS, corpus)
+
+
 def test_the_mix_matches_its_sql_and_comes_near_its_targets(spark, corpus):
     mix = queries.source_mix(spark, corpus).toArrow()
     assert_matches_sql(mix.select(["doc_id", "size", "source_size", "target"]), queries_sql.SOURCE_TARGETS, corpus)
@@ -63,6 +70,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
     for name, stage in corpus_pipeline.STAGES:
         docs = checkpoint(stage(spark, docs, odd_corpus))
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
+        if name == "source_mix":
+            columns = [*(column for column in columns if column != "position"), "position", "epoch"]
         assert docs.columns == columns or name == "tokens"
 
     assert set(range(162)) - set(ids["toxicity"]) == set(range(0, 150, 5))
@@ -71,3 +80,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
     assert set(ids["source_mix"]) <= set(ids["near_duplicates"]) and set(ids["source_mix"].values()) == {1, 2}
     assert ids["tokens"] == ids["source_mix"]
     assert_same_rows(corpus_pipeline.run(spark, odd_corpus).collect(), docs.collect())
+
+
+def test_the_output_sorts_back_into_the_training_order(spark, odd_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    planned = training_order(queries.plan_mix(docs.withColumn("size", word_count("text"))))
+    shuffled = checkpoint(corpus_pipeline.mix_sources(spark, docs, odd_corpus).repartition(3))
+    encoded = corpus_pipeline.encode_tokens(spark, shuffled, odd_corpus).orderBy("position", "doc_id", "epoch")
+    assert encoded.select("doc_id", "epoch").collect() == planned.select("doc_id", "epoch").collect()
