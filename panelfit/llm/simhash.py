@@ -91,7 +91,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links (``one``, ``other``) that connect exactly the distinct values of ``print`` that near pairs connect.
 
-    Posting lists are split above ``list_rows`` and tiled above ``tile_rows``; neither changes what is connected.
+    Posting lists are split above ``list_rows`` and tiled above ``tile_rows``; neither changes what is connected. The
+    postings of each level are made once and stored, and the next level is made from its long lists alone.
     """
     if not 0 <= max_distance < FINGERPRINT_BYTES:
         raise ValueError(f"max_distance must be below {FINGERPRINT_BYTES}, or near fingerprints need share no byte")
@@ -99,7 +100,7 @@ def link_fingerprints(
     crowded = prints.select("print", F.lit(0).cast("long").alias("positions"), F.lit(-1).alias("last"))
     for shared in range(FINGERPRINT_BYTES - max_distance):
         # Only max_distance bytes can differ, which bounds the position of a near pair's next shared byte.
-        postings = _post_under_next_byte(crowded, latest=max_distance + shared)
+        postings = _in_lists(checkpoint(_post_under_next_byte(crowded, latest=max_distance + shared)))
         long_lists = checkpoint(postings.groupBy("list").count().where(F.col("count") > list_rows))
         if not (some := [row.list for row in long_lists.take(_NAMED_LISTS + 1)]):
             lists.append(postings.select("list", "print"))
@@ -140,10 +141,14 @@ def _with_smallest(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _post_under_next_byte(postings: DataFrame, latest: int) -> DataFrame:
-    """A ``list`` is named by ``positions``, a mask of whole bytes, and by the bytes that its members have there."""
+    """Widen ``positions``, a mask of whole bytes, by each byte after the ``last`` one in turn."""
     later = postings.select("print", "positions", F.explode(F.sequence(F.col("last") + 1, F.lit(latest))).alias("last"))
-    wider = later.withColumn("positions", F.expr("positions | shiftleft(255L, 8 * last)"))
-    return wider.withColumn("list", F.xxhash64("positions", F.expr("print & positions")))
+    return later.withColumn("positions", F.expr("positions | shiftleft(255L, 8 * last)"))
+
+
+def _in_lists(postings: DataFrame) -> DataFrame:
+    """A ``list`` is named by its positions and by the bytes that its members have there."""
+    return postings.withColumn("list", F.xxhash64("positions", F.expr("print & positions")))
 
 
 def _tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
