@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,10 +22,14 @@ from pyspark import SparkContext
 
 # Files are written under a name that starts like this and are moved into place once they are whole.
 UNFINISHED = "_unfinished-"
-# The data of stored tables lies in subfolders named like this.
-COMMIT = "commit="
+# The data of tables lies in subfolders named like this.
+DATA = "write="
 
-_GENERATED = re.compile(rf"(^|/)({UNFINISHED}[0-9a-f]{{32}}|{COMMIT}v[0-9]{{9}}-[0-9a-f]{{12}})(/|$)")
+_GENERATED = re.compile(rf"(^|/)({UNFINISHED}|{DATA})[0-9a-f]{{32}}")
+
+
+def new_data_folder() -> str:
+    return DATA + uuid.uuid4().hex
 
 
 def qualified(location: str) -> str:
@@ -45,6 +50,18 @@ def default_file_system() -> str:
     return context._jsc.hadoopConfiguration().get("fs.defaultFS") if context else "file:///"
 
 
+class Entry(NamedTuple):
+    """Only a file has a ``size`` and a time when it was ``modified``, in nanoseconds."""
+
+    path: str
+    size: int | None = None
+    modified: int | None = None
+
+    @classmethod
+    def of(cls, path: str, info: fs.FileInfo) -> Entry:
+        return cls(path, info.size, info.mtime_ns or 0) if info.is_file else cls(path)
+
+
 class Folder:
     """All paths that the methods take or return are relative to the folder. ``uri`` names it for Spark."""
 
@@ -65,19 +82,21 @@ class Folder:
         mine, theirs = f"{self.uri}/", f"{other.uri}/"
         return theirs.removeprefix(mine) if theirs.startswith(mine) else None
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, int | None]]:
-        """Paths and sizes under ``path``, without unfinished files and table data. A folder's size is ``None``."""
+    def entries(self, path: str = "", recursive: bool = False) -> list[Entry]:
+        """What lies under ``path``, without unfinished files and table data."""
         found = self._system.get_file_info(fs.FileSelector(self._full(path), allow_not_found=True, recursive=recursive))
-        listed = [(info.path[len(self._root) :].lstrip("/"), info.size if info.is_file else None) for info in found]
-        return [(name, size) for name, size in listed if not _GENERATED.search(name)]
+        listed = (Entry.of(info.path[len(self._root) :].lstrip("/"), info) for info in found)
+        return [entry for entry in listed if not _GENERATED.search(entry.path)]
+
+    def subfolders(self) -> list[str]:
+        found = self._system.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
+        return sorted(info.base_name for info in found if not info.is_file)
 
     def exists(self, path: str = "") -> bool:
         return self._system.get_file_info(self._full(path)).type != fs.FileType.NotFound
 
-    def file_size(self, path: str = "") -> int | None:
-        """The size of a file, or ``None`` if ``path`` is not one."""
-        info = self._system.get_file_info(self._full(path))
-        return info.size if info.is_file else None
+    def entry(self, path: str = "") -> Entry:
+        return Entry.of(path, self._system.get_file_info(self._full(path)))
 
     def open(self, path: str) -> pa.NativeFile:
         return self._system.open_input_file(self._full(path))

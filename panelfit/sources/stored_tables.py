@@ -1,32 +1,23 @@
-"""Output tables that change all at once.
+"""Output tables that are replaced all at once.
 
-Every write goes to a new ``commit=...`` subfolder, and then ``_current.json`` is swapped to name the
-subfolders that make up the table. A reader sees the table before or after a write, never in between,
-and a job that stops midway leaves it as it was. Nothing is ever deleted: subfolders that
-``_current.json`` no longer names can be left to the storage's retention rules. A table has one writer
-at a time.
-
-Whenever ``MERGED_AT_ONCE`` upserts or stream batches of one tier have piled up, they are merged into one subfolder of
-the next tier. Both the number of subfolders and the rewrites of a row thus grow only with the logarithm of the history.
+Every write goes to a new ``write=...`` subfolder, and then ``_current.json`` is swapped to name it. A reader sees the
+table before or after a write, never in between, and a job that stops midway leaves it as it was. Nothing is ever
+deleted: earlier subfolders can be left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelfit.functions.columns import named
-from panelfit.sources.folders import COMMIT, Folder
+from panelfit.sources.folders import Folder, new_data_folder
 
 POINTER = "_current.json"
-MERGED_AT_ONCE = 8
 
 # RFC 4180 quoting, with text kept exactly as it is.
 CSV_OPTIONS = {
@@ -44,8 +35,6 @@ class StoredTable:
     """A Parquet or CSV table at ``location``.
 
     With ``by_category``, rows are stored in one ``category=...`` folder per value of ``category_column``.
-    Writes that give a ``batch`` number are skipped if that batch, or a later one, is already stored,
-    which is what makes a stream's output exactly-once.
     """
 
     spark: SparkSession
@@ -55,131 +44,34 @@ class StoredTable:
     category_column: str = "thg_category"
 
     def exists(self) -> bool:
-        return self._folder.exists(POINTER)
-
-    def has_batch(self, batch: int | None) -> bool:
-        return batch is not None and self._state()["batch"] >= batch
-
-    def folders(self) -> list[str]:
-        """The subfolders that hold the table now, oldest first."""
-        return [self._subfolder(commit) for commit in self._state()["commits"]]
+        return Folder(self.location).exists(POINTER)
 
     def read(self, category: str | None = None) -> DataFrame:
         """The table as it is now, or only the folder of one category."""
-        state = self._state()
-        if not state["commits"]:
+        if not self.exists():
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return self._current(state, state["commits"], category).select(*_columns(state))
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        state = self._state()
-        return self._scan(state, state["commits"][-1:]).select(*_columns(state))
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
-        """Make ``rows`` the whole table."""
-        return self._commit(rows, rows.schema, [], [], batch)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
-        state = self._state()
-        if state["key"]:
-            raise ValueError(f"{self.location} is updated by key; use upsert")
-        self._commit(rows, rows.schema, state["commits"], [], batch)
-        return self if batch is None else self._merge_tiers()
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], batch: int | None = None, removed: DataFrame | None = None
-    ) -> StoredTable:
-        """Replace all stored rows of each key in ``rows``, and drop those of each key in ``removed``.
-
-        Only the changes are written. Readers lay them over the older rows. Keys must not be null.
-        """
-        state = self._state()
-        if not state["commits"]:
-            return self.replace(rows, batch)
-        if state["key"] not in ([], list(key)):
-            raise ValueError(f"{self.location} is updated by {state['key']}, not by {list(key)}")
-        changes = rows
-        if removed is not None:
-            marks = removed.select(*key, F.lit(True).alias("_removed"))
-            changes = rows.unionByName(marks, allowMissingColumns=True)
-        return self._commit(changes, rows.schema, state["commits"], key, batch)._merge_tiers()
-
-    def _merge_tiers(self) -> StoredTable:
-        state = self._state()
-        earlier, merged = state["commits"][:-MERGED_AT_ONCE], state["commits"][-MERGED_AT_ONCE:]
-        if state["tiers"][-MERGED_AT_ONCE:] != MERGED_AT_ONCE * state["tiers"][-1:]:
-            return self
-        rows = self._current(state, merged, keep_removals=bool(earlier)).drop("commit", "_newest")
-        schema, tier = StructType.fromJson(state["schema"]), state["tiers"][-1] + 1
-        return self._commit(rows.hint("rebalance"), schema, earlier, state["key"], None, tier)._merge_tiers()
-
-    def _current(
-        self, state: dict, commits: list[str], category: str | None = None, keep_removals: bool = False
-    ) -> DataFrame:
-        rows = self._scan(state, commits)
+        current = json.loads((folder := Folder(self.location)).read_text(POINTER))
+        schema = StructType.fromJson(current["schema"])
+        columns = list(map(named, schema.names))
+        if current["by_category"]:
+            schema.add("category", "string")
+        reader = self.spark.read.format(current["format"]).options(**_options(current["format"])).schema(schema)
+        rows = reader.load(f"{folder.uri}/{current['folder']}")
         if category is not None:
-            column = "category" if state["by_category"] and category else self.category_column
+            column = "category" if current["by_category"] and category else self.category_column
             rows = rows.where(F.col(column) == category)
-        if not state["key"] or len(commits) == 1:
-            return rows
-        later = self._scan(state, commits[1:]).groupBy(*state["key"]).agg(F.max("commit").alias("_newest"))
-        newest = rows.join(later, state["key"], "left").where(F.col("commit") == F.coalesce("_newest", "commit"))
-        return newest if keep_removals else newest.where(F.isnull("_removed"))
-
-    def _commit(
-        self, rows: DataFrame, schema: StructType, earlier: list, key: Sequence[str], batch: int | None, tier: int = 0
-    ) -> StoredTable:
-        if self.has_batch(batch):
-            return self
-        state = self._state()
-        commit = f"v{state['version'] + 1:09d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
+        return rows.select(*columns)
+
+    def replace(self, rows: DataFrame) -> StoredTable:
+        """Make ``rows`` the whole table."""
+        folder, name, writer = Folder(self.location), new_data_folder(), rows.write
         if self.by_category:
             writer = rows.withColumn("category", F.col(self.category_column)).write.partitionBy("category")
-        writer.format(self.file_format).options(**_options(self.file_format)).save(self._subfolder(commit))
-        following = {
-            "version": state["version"] + 1,
-            "batch": state["batch"] if batch is None else batch,
-            "commits": [*earlier, commit],
-            "tiers": [*state["tiers"][: len(earlier)], tier],
-            "key": list(key),
-            "by_category": self.by_category,
-            "format": self.file_format,
-            "schema": schema.jsonValue(),
-        }
-        self._folder.write_text(POINTER, json.dumps(following, indent=1))
+        writer.format(self.file_format).options(**_options(self.file_format)).save(f"{folder.uri}/{name}")
+        layout = {"by_category": self.by_category, "format": self.file_format, "schema": rows.schema.jsonValue()}
+        folder.write_text(POINTER, json.dumps({"folder": name, **layout}, indent=1))
         return self
 
-    def _scan(self, state: dict, commits: list[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.format(state["format"]).options(**_options(state["format"]))
-        if state["key"]:
-            schema.add("_removed", "boolean")
-        if len(state["commits"]) > 1:
-            schema.add("commit", "string")
-            reader = reader.option("basePath", self._folder.uri)
-        if state["by_category"]:
-            schema.add("category", "string")
-        return reader.schema(schema).load([self._subfolder(commit) for commit in commits])
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.location)
-
-    def _subfolder(self, commit: str) -> str:
-        return f"{self._folder.uri}/{COMMIT}{commit}"
-
-    def _state(self) -> dict:
-        if not self.exists():
-            return {"version": 0, "batch": -1, "commits": [], "tiers": [], "key": []}
-        state = json.loads(self._folder.read_text(POINTER))
-        return {"tiers": [0] * len(state["commits"]), **state}
-
-
-def _columns(state: dict) -> list[Column]:
-    return [named(name) for name in StructType.fromJson(state["schema"]).names]
-
 
 def _options(file_format: str) -> dict[str, str]:
     return CSV_OPTIONS if file_format == "csv" else {}

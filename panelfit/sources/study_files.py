@@ -59,7 +59,7 @@ def ending_in(files: DataFrame, suffix: str) -> DataFrame:
 
 def read_assignments(spark: SparkSession, location: str) -> DataFrame:
     """``manifest``, ``line_no`` and ``path`` from one manifest file, or from all files of a folder."""
-    size = Folder(location).file_size()
+    size = Folder(location).entry().size
     if size is None:
         files = list_files(spark, location)
     else:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import groupby
@@ -16,53 +16,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import BATCH_BYTES, in_batches
-from panelfit.operators.skew import HeavyGroups, broadcast_if_small, spread_running_totals
+from panelfit.operators.skew import HeavyGroups, broadcast_if_small, spread_running_totals, with_keys
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
-from panelfit.sources.folders import Folder
+from panelfit.sources.folders import Entry, Folder
 
+FILE_SCHEMA = "path string, size bigint, modified bigint"
+
+_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 _READ_AHEAD = 1 << 16
 _NAME_BYTES = 255
 
 
 def list_files(spark: SparkSession, location: str, within: str = "") -> DataFrame:
-    """``path`` and ``size`` of every file under a folder, or only ``within`` one subfolder, as they are now.
+    """The ``FILE_SCHEMA`` of every file under a folder, or only ``within`` one subfolder, as they are now.
 
     Deeper folders are listed by tasks.
     """
     folder = Folder(location)
     if not folder.exists():
         raise FileNotFoundError(f"folder {location} does not exist")
-    schema = pa.schema([("path", pa.string()), ("size", pa.int64())])
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(batch["size"].is_valid())
-            for path in batch.filter(batch["size"].is_null())["path"].to_pylist():
-                files = [entry for entry in folder.entries(path, recursive=True) if entry[1] is not None]
-                if files:
-                    yield pa.record_batch(list(zip(*files)), schema=schema)
-
-    top = spark.createDataFrame(folder.entries(within), "path string, size bigint")
-    return checkpoint(top.repartition(task_count(spark), "path").mapInArrow(descend, top.schema))
+    return checkpoint(_open_folders(spark.createDataFrame(pa.table(_as_batch(folder.entries(within)))), folder))
 
 
 def find_files(paths: DataFrame, location: str) -> DataFrame:
-    """``path`` and ``size`` of those of ``paths`` that are files under a folder, without listing it."""
+    """The ``FILE_SCHEMA`` of those of ``paths`` that are files under a folder, without listing it."""
     folder = Folder(location)
 
-    def size_of(path: str) -> int | None:
+    def look_up(path: str) -> Entry:
         # Arrow refuses a name that no file can have.
         with suppress(pa.ArrowInvalid):
-            return folder.file_size(path)
+            return folder.entry(path)
+        return Entry(path)
 
-    @F.arrow_udf("bigint")
-    def sizes(names: pa.Array) -> pa.Array:
-        return pa.array(map(size_of, names.to_pylist()), pa.int64())
+    def look_up_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _as_batch(map(look_up, batch["path"].to_pylist()))
 
     parts = F.split("path", "/")
     is_plain = F.forall(parts, lambda part: ~part.isin("", ".", "..") & (F.octet_length(part) <= _NAME_BYTES))
     dealt = paths.where(is_plain).select("path").repartition(task_count(paths.sparkSession), "path")
-    return checkpoint(dealt.withColumn("size", sizes("path"))).dropna()
+    return checkpoint(dealt.mapInArrow(look_up_all, FILE_SCHEMA).dropna())
 
 
 def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
@@ -92,18 +85,22 @@ def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
 
 
 def read_lines(files: DataFrame, location: str) -> DataFrame:
-    """The listed files as ``path, line_no, line``. Lines end at line feeds and nothing is trimmed."""
+    """The listed files as ``path, line_no, line``. Lines end at line feeds and nothing is trimmed.
+
+    Each file is read once, now, into the shared folder. Later passes need no Python, and all see the same text even if
+    the file is replaced meanwhile.
+    """
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     lines = F.split("text", "\n")
     lines = F.when(F.col("text").endswith("\n"), F.slice(lines, 1, breaks)).otherwise(lines)
-    chunks = read_chunks(files, location, "\n").where(F.col("text") != "")
+    chunks = checkpoint(read_chunks(files, location, "\n").where(F.col("text") != ""))
 
-    large = files.where(F.col("size") > CHUNK_BYTES.of(files.sparkSession))
+    large = files.where(F.col("size") > CHUNK_BYTES.of(files.sparkSession)).select("path")
     if large.isEmpty():
         chunks = chunks.withColumn("lines_before", F.lit(0))
     else:
         earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        counted = read_chunks(large, location, "\n").select("path", "chunk", breaks.alias("breaks"))
+        counted = with_keys(chunks, large).select("path", "chunk", breaks.alias("breaks"))
         offsets = checkpoint(counted.select("path", "chunk", F.sum("breaks").over(earlier).alias("lines_before")))
         chunks = chunks.join(broadcast_if_small(offsets), ["path", "chunk"], "left")
 
@@ -158,6 +155,23 @@ def write_lists(spark: SparkSession, location: str, lists: Mapping[str, DataFram
     write_lines(lines, location, ["place", "text"])
 
 
+def _open_folders(entries: DataFrame, folder: Folder, recursive: bool = True) -> DataFrame:
+    """Replace each entry that is a folder by what lies in it or, if ``recursive``, by all files under it."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid()).cast(_ENTRY_SCHEMA)
+            for path in batch.filter(batch["size"].is_null())["path"].to_pylist():
+                yield _as_batch(folder.entries(path, recursive))
+
+    opened = entries.repartition(task_count(entries.sparkSession), "path").mapInArrow(descend, FILE_SCHEMA)
+    return opened.dropna() if recursive else opened
+
+
+def _as_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(list(entries), pa.struct(_ENTRY_SCHEMA)))
+
+
 def _record_start(source: pa.NativeFile, offset: int, size: int, separator: bytes) -> int:
     """Where the first record at or after ``offset`` starts, or ``size`` if none does."""
     if offset == 0 or offset >= size:

@@ -2,6 +2,6 @@
 
 Each job takes a streaming DataFrame and an output folder, and returns the started query. Its progress is
 kept in that folder, so starting it again resumes it. No row is ever too late, which is why none of the
-jobs has a watermark and their state grows with the number of distinct keys. That state lives in Spark's RocksDB
-store, where a batch touches only its own keys, so a batch costs the same however long the history is.
+jobs has a watermark and their state grows with the number of distinct keys. A batch adds one Parquet folder to
+each of its tables; run ``runner.compact_outputs`` now and then, so that readers have few to open.
 """

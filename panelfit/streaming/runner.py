@@ -6,13 +6,11 @@ from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelfit.functions.columns import union_all
 from panelfit.session import checkpoint, session_option, task_count
+from panelfit.sources.batches import Batches
 from panelfit.sources.folders import Folder
-from panelfit.sources.stored_tables import StoredTable
 
 Store = Callable[[DataFrame, int], None]
 
@@ -24,6 +22,21 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The tables that streams write, each with the columns by which a batch replaces earlier rows.
+OUTPUT_KEYS = {
+    "accepted": [],
+    "quarantine": [],
+    "observations": ["obs_id"],
+    "pass_rates": ["change_day", "thg_category"],
+    "longest_runs": ["upc_id"],
+    "brand_totals": [],
+    "attempts": ["input_path", "attempt"],
+    "ready": [],
+    "chain_figures": ["path", "pos"],
+    "summaries": ["path"],
+    "rejected": [],
+}
+
 _MEASURED = "upc_id bigint, t int, dollars double, units double, acv double, avgunitprice double, updated_at timestamp"
 
 OBSERVATION_SCHEMA = f"obs_id bigint, {_MEASURED}"
@@ -45,27 +58,31 @@ def arrivals(
     return reader.load(Folder(location).uri)
 
 
-def start(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
+def output(spark: SparkSession, location: str, name: str) -> Batches:
+    """One of the tables in a stream's folder."""
+    return Batches(spark, f"{location}/{name}", OUTPUT_KEYS[name])
+
+
+def compact_outputs(spark: SparkSession, location: str) -> None:
+    """Rewrite each table in a stream's folder as one batch. The stream may keep running."""
+    for name in OUTPUT_KEYS:
+        if (table := output(spark, location, name)).exists():
+            table.compact()
+
+
+def start(stream: DataFrame, store: Store, location: str, every: str | None, has_state: bool = True) -> StreamingQuery:
     """Call ``store(rows, batch)`` with each batch's new or changed rows: ``every`` so often, or until all is read.
 
-    Each batch is run exactly once, so its state is saved however often, or whether, ``store`` reads it. After a stop
-    Spark replays the unfinished batch under the same number, which stored tables recognise.
+    If Spark keeps state for the stream, each batch is run exactly once, so that the state is saved however often, or
+    whether, ``store`` reads it. After a stop Spark replays the unfinished batch under the same number.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        store(checkpoint(rows.hint("rebalance")) if has_state else rows, batch)
+
     spark, trigger = stream.sparkSession, {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: store(checkpoint(rows.hint("rebalance")), batch))
-    writer = writer.outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
     with ExitStack() as stack:
         for option, value in {**STATE_OPTIONS, "spark.sql.shuffle.partitions": str(task_count(spark))}.items():
             stack.enter_context(session_option(spark, option, spark.conf.get(option, None) or value))
         return writer.option("checkpointLocation", f"{Folder(location).uri}/progress").start()
-
-
-def with_stored_rows(rows: DataFrame, table: StoredTable, key: list[str]) -> DataFrame:
-    """A batch's partial totals together with the stored rows of the same keys, ready to be merged.
-
-    Only the range that the batch spans in the first key is read, which reaches the scan.
-    """
-    if not table.exists():
-        return rows
-    lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-    return union_all([rows, table.read().where(F.col(key[0]).between(lowest, highest)).join(rows, key, "left_semi")])

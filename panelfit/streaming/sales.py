@@ -12,18 +12,19 @@ from panelfit.functions.columns import require_columns
 from panelfit.functions.numbers import in_exact_units, is_above, magnitude, to_cents, unit_of
 from panelfit.operators.feed import FEED_COLUMNS, STORED_COLUMNS, change_status, latest_changes
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
-from panelfit.operators.runs import describe_runs, edges_of_counts
+from panelfit.operators.period_sets import longest_runs, merge_steps, steps_of
 from panelfit.operators.sales_history import Periods
+from panelfit.operators.skew import fits_broadcast, with_keys
 from panelfit.session import checkpoint
-from panelfit.sources.stored_tables import StoredTable
-from panelfit.streaming.runner import arrivals, start, with_stored_rows
-from panelfit.streaming.state import first_deliveries, greatest_nearby, running_tables
+from panelfit.sources.batches import Batches
+from panelfit.streaming.runner import arrivals, output, start
+from panelfit.streaming.state import first_deliveries, greatest_nearby
 
 UNKNOWN_CATEGORY = "(unknown)"
 
 # Versions of one observation rank by the fields after its id. A stored row has no change id, so it loses a tie.
 _VERSION = "obs_id bigint, updated_at timestamp, change_id bigint, upc_id bigint, dollars double"
-_RUN_EXTENT = ["first_t", "last_t", "n_periods"]
+_SALTS = 16
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -40,8 +41,8 @@ def ingest_feed(
 
     def store(rows: DataFrame, batch: int) -> None:
         is_accepted = F.col("status") == "accepted"
-        StoredTable(rows.sparkSession, f"{location}/accepted").append(rows.where(is_accepted), batch)
-        StoredTable(rows.sparkSession, f"{location}/quarantine").append(rows.where(~is_accepted), batch)
+        output(rows.sparkSession, location, "accepted").write(rows.where(is_accepted), batch)
+        output(rows.sparkSession, location, "quarantine").write(rows.where(~is_accepted), batch)
 
     return start(changes, store, location, every)
 
@@ -53,35 +54,30 @@ def track_observations(feed: DataFrame, location: str, every: str | None = None)
     """
 
     def store(changes: DataFrame, batch: int) -> None:
-        StoredTable(changes.sparkSession, f"{location}/observations").upsert(changes, ["obs_id"], batch)
+        output(changes.sparkSession, location, "observations").write(changes, batch)
 
     return start(latest_changes(feed), store, location, every)
 
 
 def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``pass_rates``: per UTC day and category, the share of upserts that pass the first screen."""
-    key, totals = ["change_day", "thg_category"], [F.sum(name).alias(name) for name in ("n_changes", "n_passed")]
     day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / timedelta(days=1).total_seconds()))
     passes = F.isnotnull("t")
     for measure in MEASURES:
         passes &= is_above(measure, 0)
 
-    def store(changes: DataFrame, batch: int) -> None:
-        table = StoredTable(changes.sparkSession, f"{location}/pass_rates")
-        counts = checkpoint(
-            changes.groupBy("upc_id", "change_day")
-            .agg(F.count("*").alias("n_changes"), F.count_if("passes").alias("n_passed"))
-            .join(products.select("upc_id", "thg_category"), "upc_id", "left")
-            .fillna({"thg_category": UNKNOWN_CATEGORY})
-            .groupBy(*key)
-            .agg(*totals)
-        )
-        merged = with_stored_rows(counts, table, key).groupBy(*key).agg(*totals)
-        table.upsert(merged.withColumn("pass_rate", F.col("n_passed") / F.col("n_changes")), key, batch)
+    def store(changed: DataFrame, batch: int) -> None:
+        output(changed.sparkSession, location, "pass_rates").write(changed, batch)
 
     upserts = feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
     screened = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
-    return start(first_deliveries(screened, "change_id"), store, location, every)
+    rates = (
+        _with_categories(first_deliveries(screened, "change_id"), products)
+        .groupBy("change_day", "thg_category")
+        .agg(F.count("*").alias("n_changes"), F.count_if("passes").alias("n_passed"))
+        .withColumn("pass_rate", F.col("n_passed") / F.col("n_changes"))
+    )
+    return start(rates, store, location, every)
 
 
 def track_longest_runs(
@@ -89,19 +85,18 @@ def track_longest_runs(
 ) -> StreamingQuery:
     """Keep the table ``longest_runs``: each product's longest run, and whether it is ``ready`` to be modelled.
 
-    A late row can join two runs and a repeat can split one, so the state holds each product's row count per period.
-    Runs are found again only for the products of a batch.
+    A late row can join two runs and a repeat can split one, so a product's row also holds its state: the ``steps`` of
+    :mod:`panelfit.operators.period_sets`, at most two per run. A batch merges its own steps into those of its products.
     """
 
-    def store(counts: DataFrame, batch: int) -> None:
-        edges = edges_of_counts(counts).withColumn("obs_id", F.col("is_last").cast("int"))
-        longest = [F.max(F.when(F.col("is_longest"), F.col(name))).cast("int").alias(name) for name in _RUN_EXTENT]
-        verdicts = (F.max("run_no") + 1).alias("n_runs"), (F.max("n_periods") >= min_periods).alias("ready")
-        described = describe_runs(edges).groupBy("upc_id").agg(*longest, *verdicts)
-        StoredTable(counts.sparkSession, f"{location}/longest_runs").upsert(described, ["upc_id"], batch)
+    def store(rows: DataFrame, batch: int) -> None:
+        table, steps = output(rows.sparkSession, location, "longest_runs"), checkpoint(merge_steps(steps_of(rows)))
+        if table.exists():
+            touched = with_keys(table.read(), steps.select("upc_id").distinct())
+            steps = merge_steps(steps, touched.select("upc_id", F.inline("steps")))
+        table.write(longest_runs(steps).withColumn("ready", F.col("n_periods") >= min_periods), batch)
 
-    rows = observations.where(is_valid()).select("upc_id", "t", F.lit(1).cast("bigint").alias("n_rows"))
-    return start(running_tables(rows, "upc_id", {"n_rows": "sum"}), store, location, every)
+    return start(observations.where(is_valid()).select("upc_id", "t"), store, location, every, has_state=False)
 
 
 def track_brand_totals(
@@ -116,7 +111,7 @@ def track_brand_totals(
     require_columns(feed, "obs_feed", FEED_COLUMNS)
     require_columns(sales.observations, "obs_table", STORED_COLUMNS)
     spark, brands = feed.sparkSession, listed_products(sales).select("upc_id", "brand_id")
-    totals, initial = (StoredTable(spark, f"{location}/{name}") for name in ("brand_totals", "initial_versions"))
+    totals, initial = output(spark, location, "brand_totals"), Batches(spark, f"{location}/initial_versions")
 
     def versions(changes: DataFrame) -> DataFrame:
         counts = (F.col("op") == "U") & is_valid() & F.col("t").between(*window)
@@ -129,23 +124,34 @@ def track_brand_totals(
     def store(moves: DataFrame, batch: int) -> None:
         dollars, sign = F.col("dollars"), F.col("n_obs")
         moves = moves.withColumns({"magnitude": magnitude(dollars), "amount": in_exact_units(sign * dollars)})
-        moves = checkpoint(add_up(add_up(moves, "upc_id").join(brands, "upc_id"), "brand_id"))
-        part = F.struct("magnitude", "n_obs", "amount")
-        known = with_stored_rows(moves.select("brand_id", F.array(part).alias("parts")), totals, ["brand_id"])
-        parts = add_up(known.select("brand_id", F.inline("parts")), "brand_id").where(F.col("n_obs") > 0)
+        parts = add_up(moves, "upc_id").join(brands, "upc_id").drop("upc_id")
+        if totals.exists():
+            parts = parts.unionByName(totals.read().select("brand_id", F.inline("parts")))
+        parts = add_up(parts, "brand_id").where(F.col("n_obs") > 0)
         total = to_cents(F.sum(F.col("amount") * unit_of(F.col("magnitude"))))
-        moved = parts.groupBy("brand_id").agg(
+        current = parts.groupBy("brand_id").agg(
             F.sum("n_obs").alias("n_obs"),
             total.alias("window_dollars"),
             (total > min_dollars).alias("eligible"),
-            F.collect_list(part).alias("parts"),
+            F.collect_list(F.struct("magnitude", "n_obs", "amount")).alias("parts"),
         )
-        totals.upsert(moved, ["brand_id"], batch, removed=moves)
+        totals.write(current, batch, whole=True)
 
-    if not initial.exists():
-        initial.replace(versions(sales.observations.withColumns({"op": F.lit("U"), "change_id": F.lit(None)})))
+    initial.write(versions(sales.observations.withColumns({"op": F.lit("U"), "change_id": F.lit(None)})), batch=0)
     changes = versions(feed.where(change_status() == "accepted"))
-    return start(_moves(arrivals(spark, initial.folders()[0], _VERSION).union(changes)), store, location, every)
+    return start(_moves(arrivals(spark, initial.folder_of(0), _VERSION).union(changes)), store, location, every)
+
+
+def _with_categories(changes: DataFrame, products: DataFrame) -> DataFrame:
+    """A stream's heavy products cannot be measured beforehand, so a product table too large to broadcast is salted."""
+    categories = products.select("upc_id", "thg_category")
+    if fits_broadcast(categories):
+        joined = changes.join(F.broadcast(categories), "upc_id", "left")
+    else:
+        copies = categories.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = changes.withColumn("salt", F.pmod(F.hash("change_id"), _SALTS))
+        joined = salted.join(copies, ["upc_id", "salt"], "left")
+    return joined.fillna({"thg_category": UNKNOWN_CATEGORY})
 
 
 def _moves(versions: DataFrame) -> DataFrame:

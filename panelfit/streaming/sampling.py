@@ -1,30 +1,18 @@
-"""Streams that follow a fitting run: its reports, its running chains and its finished results."""
+"""Streams that follow a fitting run: its reports and its running chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.numbers import parse_number
 from panelfit.functions.parameters import is_brand_name
-from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of, group_of_chain, without_suffix
-from panelfit.operators.draws import CLOSING_START, HEADER_START, DrawFiles, is_draw_line, spread_lines
+from panelfit.functions.paths import chain_of, group_of_chain
+from panelfit.operators.draws import CLOSING_START, HEADER_START, is_draw_line, spread_lines
 from panelfit.operators.run_log import ATTEMPT, attempt_status
-from panelfit.operators.summaries import result_brands, summarize_brands
-from panelfit.session import checkpoint, new_folder
 from panelfit.settings import Sampling
-from panelfit.sources.folders import Folder
-from panelfit.sources.rdump import read_inputs
-from panelfit.sources.stored_tables import StoredTable
-from panelfit.sources.text_files import list_files, read_lines
-from panelfit.streaming.runner import arrivals, start
-from panelfit.streaming.state import running_tables
-
-SUMMARY_SCHEMA = "path string, param string, thg_category string, brand_id bigint, low double, mean double, high double"
-
-_FILE_SCHEMA = "path string, size bigint"
-_MERGES = {"n_values": "sum", "total": "sum", "min_value": "min", "max_value": "max"}
+from panelfit.streaming.runner import output, start
 
 
 def track_attempts(
@@ -33,119 +21,56 @@ def track_attempts(
     """Keep the table ``attempts`` current, and append each attempt to ``ready`` once, when its last chain succeeds."""
 
     def store(changed: DataFrame, batch: int) -> None:
-        attempts, ready = (StoredTable(changed.sparkSession, f"{location}/{name}") for name in ("attempts", "ready"))
-        ready.append(changed.where((F.col("status") == "complete") & F.col("advanced")).select(*ATTEMPT), batch)
-        attempts.upsert(changed.drop("advanced"), ATTEMPT, batch)
-
-    def first_succeeded(chain: int) -> Column:
-        return F.min(F.when((F.col("chain") == chain) & (F.col("exit_code") == 0), F.col("batch_time")))
+        attempts, ready = (output(changed.sparkSession, location, name) for name in ("attempts", "ready"))
+        complete = changed.where(F.col("status") == "complete").select(*ATTEMPT)
+        ready.write(complete.join(ready.read(), ATTEMPT, "left_anti") if ready.exists() else complete, batch)
+        attempts.write(changed, batch)
 
-    # In a stream the current time is that of the batch, also when it is replayed.
-    advanced = F.array_contains(F.array(*map(first_succeeded, range(1, chains + 1))), F.current_timestamp())
-    stamped = reports.withColumn("batch_time", F.current_timestamp())
-    return start(attempt_status(stamped, chains, advanced=advanced), store, location, every)
+    return start(attempt_status(reports, chains), store, location, every)
 
 
 def track_chain_progress(
     lines: DataFrame, location: str, chains: int = Sampling.chains, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``chain_progress``: the running mean and range of each chain's brand parameters.
-
-    Draw lines can arrive before their header, so the state keeps a file's figures by field position, and they get
-    their names when the header is known. Position 0 records the closing line.
-    """
-
-    def store(figures: DataFrame, batch: int) -> None:
-        progress, touched = _name_positions(_merge_figures(figures), chains), figures.select("path").distinct()
-        StoredTable(figures.sparkSession, f"{location}/chain_progress").upsert(progress, ["path"], batch, touched)
-
-    fields = _position_figures(lines.where(chain_of("path", chains).isNotNull()))
-    return start(running_tables(fields, "path", _MERGES), store, location, every)
-
-
-def announce_files(spark: SparkSession, study: str, inbox: str) -> None:
-    """Add to the folder ``inbox`` the ``path`` and ``size`` of each file under a study folder that it lacks.
+    """Keep the running figures of every field of every chain, which :func:`chain_progress` shows.
 
-    Spark's own watcher would pass over names that start with ``_`` or ``.``. Files must appear whole, as this library's
-    do. An inbox has one writer at a time.
+    Draw lines can arrive before their header, so the table ``chain_figures`` goes by field position, and a position
+    gets its name when the header is known. Position 0 records the closing line.
     """
-    files, folder = list_files(spark, study), Folder(inbox)
-    if folder.exists():
-        files = checkpoint(files.join(spark.read.schema(_FILE_SCHEMA).parquet(folder.uri), "path", "left_anti"))
-    if not (folder.exists() and files.isEmpty()):
-        files.hint("rebalance").write.mode("append").parquet(folder.uri)
 
+    def store(changed: DataFrame, batch: int) -> None:
+        output(changed.sparkSession, location, "chain_figures").write(changed, batch)
 
-def watch_folder(spark: SparkSession, study: str, inbox: str, every: str) -> StreamingQuery:
-    """Run :func:`announce_files` ``every`` so often, for a job that keeps running on :func:`landed_files`."""
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks, lambda rows, _: announce_files(spark, study, inbox), new_folder(spark, "watcher"), every)
-
-
-def landed_files(spark: SparkSession, study: str, inbox: str) -> DataFrame:
-    """A stream of the files that are under a study folder now, and of those that are announced to ``inbox`` later."""
-    announce_files(spark, study, inbox)
-    return arrivals(spark, inbox, _FILE_SCHEMA)
-
-
-def summarize_landed_results(files: DataFrame, study: str, location: str, every: str | None = None) -> StreamingQuery:
-    """Append a group's brand parameters to the table ``summaries`` once both its result and its input have landed.
-
-    The state holds only the names of files that have been seen, so either may wait for the other indefinitely.
-    """
-    path, file = F.col("path"), F.struct("path", "size")
-    kinds = {"input": INPUT_SUFFIX, "result": RESULT_SUFFIX}
-    seen = [F.max(F.when(path.endswith(suffix), file)).alias(kind) for kind, suffix in kinds.items()]
-    group = F.coalesce(*[without_suffix(path, suffix) for suffix in kinds.values()])
-    pairs = files.withColumn("group_name", group).dropna().groupBy("group_name").agg(*seen).dropna()
-
-    summaries = StoredTable(files.sparkSession, f"{location}/summaries")
-    no_rows = files.sparkSession.createDataFrame([], SUMMARY_SCHEMA).limit(0)
-    if not summaries.exists():
-        summaries.replace(no_rows)
+    figures = {"n_values": F.count, "mean": F.avg, "min_value": F.min, "max_value": F.max}
+    positions = _fields(lines.where(chain_of("path", chains).isNotNull())).groupBy("path", "pos")
+    running = positions.agg(*(of("value").alias(name) for name, of in figures.items()), F.min("header").alias("header"))
+    return start(running.withColumn("chain", chain_of("path", chains)), store, location, every)
 
-    def store(landed: DataFrame, batch: int) -> None:
-        results = DrawFiles(read_lines(landed.select("result.*"), study))
-        brands = result_brands(results, read_inputs(landed.select("input.*"), study, ["brand_id"]))
-        summaries.append(summarize_brands(results, brands).select(*no_rows.columns), batch)
 
-    return start(pairs, store, location, every)
+def chain_progress(spark: SparkSession, location: str) -> DataFrame:
+    """The mean and range so far of each brand name in a chain's first header, at that name's first position."""
+    positions = output(spark, location, "chain_figures").read()
+    files = positions.groupBy("path").agg(F.min("header.line_no").alias("first"), (F.min("pos") == 0).alias("closed"))
+    return (
+        positions.where(is_brand_name(F.col("header.name")))
+        .join(files, "path")
+        .where(F.col("header.line_no") == F.col("first"))
+        .groupBy(group_of_chain("path").alias("group_name"), "chain", "closed", F.col("header.name").alias("name"))
+        .agg(F.min_by(F.struct("n_values", "mean", "min_value", "max_value"), "pos").alias("figures"))
+        .select("group_name", "chain", "name", "figures.*", "closed")
+    )
 
 
-def _position_figures(lines: DataFrame) -> DataFrame:
-    """A row per field: the figures of one value, a name in a header, or the mark of a closing line."""
+def _fields(lines: DataFrame) -> DataFrame:
+    """A row per field: a ``value``, a name in a ``header``, or the mark of a closing line."""
     line = F.col("line")
     is_header, is_closing = line.startswith(HEADER_START), line.startswith(CLOSING_START)
-    fields = F.posexplode(F.split(line, ",")).alias("index", "field")
+    fields = F.posexplode(F.split(line, ",")).alias("index", "name")
     rows = spread_lines(lines.where(is_draw_line(line) | is_header | is_closing))
     rows = rows.select("path", F.when(is_header, F.col("line_no")).alias("line_no"), is_closing.alias("closes"), fields)
-    value = F.when(F.isnull("line_no") & ~F.col("closes"), parse_number(F.col("field")))
-    return rows.withColumn("value", value).select(
+    return rows.select(
         "path",
         F.when(F.col("closes"), 0).otherwise(F.col("index") + 1).alias("pos"),
-        "line_no",
-        F.when(F.isnotnull("line_no"), F.col("field")).alias("name"),
-        F.isnotnull("value").cast("bigint").alias("n_values"),
-        *(F.col("value").alias(name) for name in ("total", "min_value", "max_value")),
-    )
-
-
-def _merge_figures(figures: DataFrame) -> DataFrame:
-    header = F.min(F.when(F.isnotnull("line_no"), F.struct("line_no", "name"))).alias("header")
-    merged = [F.call_function(merge, F.col(name)).alias(name) for name, merge in _MERGES.items()]
-    return figures.groupBy("pos", "path").agg(*merged, header)
-
-
-def _name_positions(positions: DataFrame, chains: int) -> DataFrame:
-    """The figures of the positions that the file's first header gives a brand name, at that name's first one."""
-    files = positions.groupBy("path").agg(F.min("header.line_no").alias("first"), (F.min("pos") == 0).alias("closed"))
-    return (
-        positions.where(is_brand_name(F.col("header.name")))
-        .join(files, "path")
-        .where(F.col("header.line_no") == F.col("first"))
-        .withColumns({"n_values": F.coalesce("n_values", F.lit(0)), "mean": F.try_divide("total", "n_values")})
-        .groupBy("path", "closed", F.col("header.name").alias("name"))
-        .agg(F.min_by(F.struct("n_values", "mean", "min_value", "max_value"), "pos").alias("figures"))
-        .withColumns({"group_name": group_of_chain("path"), "chain": chain_of("path", chains)})
-        .select("path", "group_name", "chain", "name", "figures.*", "closed")
+        F.when(F.isnotnull("line_no"), F.struct("line_no", "name")).alias("header"),
+        F.when(F.isnull("line_no") & ~F.col("closes"), parse_number(F.col("name"))).alias("value"),
     )

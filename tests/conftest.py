@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.session import BROADCAST_BYTES, CHUNK_BYTES, GROUP_ROWS, build_session
+from panelfit.sources.batches import Batches
 from tests.odd_tables import write_odd_tables
 
 
@@ -76,3 +79,21 @@ def tables(request: pytest.FixtureRequest) -> str:
         return request.getfixturevalue("data_dir")
     request.getfixturevalue("small_limits")
     return request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def stop_after_first_write(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], StreamingQuery]], None]:
+    """Runs a stream until it has stored one table of a batch, and stops it before Spark records that batch as done."""
+
+    def run(start: Callable[[], StreamingQuery]) -> None:
+        save = Batches._save
+
+        def save_and_stop(*arguments: object) -> None:
+            save(*arguments)
+            raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+            patch.setattr(Batches, "_save", save_and_stop)
+            start().awaitTermination()
+
+    return run

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelfit.sources import stored_tables
+from panelfit.sources.batches import Batches
 from panelfit.sources.stored_tables import StoredTable
 from tests.compare import assert_same_rows
 
@@ -30,43 +30,39 @@ def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, tm
     assert earlier.collect() == [("a", "A", 1)]
 
 
-def test_upserts_replace_whole_keys_before_and_after_they_are_folded_in(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MERGED_AT_ONCE", 4)
-    table = StoredTable(spark, str(tmp_path), by_category=True)
-    table.upsert(rows(("a", "A", 1), ("a", "A", 2), ("b", "B", 3), ("c", "B", 4)), ["name"])
-    table.upsert(rows(("a", "A", 5)), ["name"], removed=rows(("a", "A", 0), ("b", "B", 0)))
-    table.upsert(rows(), ["name"])
-    assert_same_rows(table.read().collect(), [("a", "A", 5), ("c", "B", 4)])
-    table.upsert(rows(("b", "B", 6)), ["name"])
-    assert len(table.folders()) == 1
-    assert_same_rows(table.read().collect(), [("a", "A", 5), ("b", "B", 6), ("c", "B", 4)])
+def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, rows):
+    table = Batches(spark, str(tmp_path / "with space"), ["name"])
+    first = [("a", "A", 1), ("a", "A", 2), ("b", "B", 3), ("c", "B", 4)]
+    for batch in (first, [("a", "A", 5), ("b", "B", 6)], [], [("b", "B", 7), ("b", "B", 7)]):
+        table.write(rows(*batch))
+    assert_same_rows(table.read().collect(), [("a", "A", 5), ("b", "B", 7), ("b", "B", 7), ("c", "B", 4)])
+    assert_same_rows(table.read(through=0).collect(), first)
 
 
-def test_merging_newer_tiers_keeps_their_removals_and_leaves_the_oldest_alone(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MERGED_AT_ONCE", 2)
-    table = StoredTable(spark, str(tmp_path))
-    (oldest,) = table.upsert(rows(("a", "A", 1)), ["name"]).upsert(rows(("b", "A", 2)), ["name"]).folders()
-    table.upsert(rows(("c", "A", 3)), ["name"], removed=rows(("a", "A", 0)))
-    assert table.folders()[0] == oldest and len(table.folders()) == 2
-    table.upsert(rows(("c", "A", 4)), ["name"])
-    assert len(table.folders()) == 1
-    assert_same_rows(table.read().collect(), [("b", "A", 2), ("c", "A", 4)])
+@pytest.mark.parametrize("key", [[], ["name"]])
+def test_compaction_changes_no_row_and_spares_readers_the_earlier_batches(spark, tmp_path, rows, key):
+    table = Batches(spark, str(tmp_path), key)
+    for batch in range(11):
+        table.write(rows((str(batch % 3), "A", batch)).coalesce(1))
+    before = table.read().collect()
+    table.compact()
+    table.write(rows(("new", "A", 0)).coalesce(1))
+    assert_same_rows(table.read().collect(), [*before, ("new", "A", 0)])
+    assert len(before) == (3 if key else 11) and len(table.read().inputFiles()) == 2
+    assert table.read_batch(10).collect() == [("1", "A", 10)]
 
 
-def test_appended_batches_are_merged(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for batch in range(18):
-        table.append(spark.range(batch, batch + 1), batch)
-    assert len(table.folders()) == 2 + 2 and sorted(row.id for row in table.read().collect()) == list(range(18))
-
-
-def test_a_replayed_batch_is_skipped(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path))
+def test_a_replayed_batch_is_skipped_and_a_failed_one_does_not_count(spark, tmp_path, rows):
+    table = Batches(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        table.write(rows(("a", "A", 9)).withColumn("value", F.raise_error("stopped").cast("int")), 0)
+    assert not table.exists()
     for batch in (0, 1, 1, 0):
-        table.append(rows(("a", "A", batch)), batch)
+        table.write(rows(("a", "A", batch)), batch)
     assert sorted(row.value for row in table.read().collect()) == [0, 1]
 
 
-def test_an_absent_table_is_named(spark, tmp_path):
+@pytest.mark.parametrize("kind", [StoredTable, Batches])
+def test_an_absent_table_is_named(spark, tmp_path, kind):
     with pytest.raises(FileNotFoundError, match="no table"):
-        StoredTable(spark, str(tmp_path)).read()
+        kind(spark, str(tmp_path)).read()

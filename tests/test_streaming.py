@@ -1,27 +1,26 @@
 """Each stream ends on the batch answer, although its rows arrive shuffled and it is stopped within a batch."""
 
 import math
-import time
+import random
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelfit.functions.parameters import is_brand_name
 from panelfit.operators.chains import chain_draws
 from panelfit.operators.feed import latest_changes, merge_feed
 from panelfit.operators.panel import is_valid, listed_products
+from panelfit.operators.period_sets import longest_runs, merge_steps, steps_of
 from panelfit.operators.run_log import ATTEMPT, attempt_status
 from panelfit.operators.runs import list_runs
 from panelfit.session import session_option
-from panelfit.sources.stored_tables import StoredTable
+from panelfit.sources.batches import Batches
 from panelfit.sources.tables import archived_chains, read_sales, read_table
 from panelfit.streaming import runner, sales, sampling
-from tests.builders import count_reads, make_products, make_sales, write_tree
+from tests.builders import count_reads, make_observations, make_products, make_sales
 from tests.compare import assert_same_rows
 
 SCHEMAS = {
@@ -32,24 +31,6 @@ SCHEMAS = {
 }
 
 
-@pytest.fixture
-def stop_after_first_write(monkeypatch):
-    """Runs a job until it has stored one table of a batch, and stops it before Spark records that batch as done."""
-
-    def run(start):
-        commit = StoredTable._commit
-
-        def commit_and_stop(*arguments):
-            commit(*arguments)
-            raise RuntimeError("stopped for the test")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patch.setattr(StoredTable, "_commit", commit_and_stop)
-            start().awaitTermination()
-
-    return run
-
-
 @pytest.fixture
 def stream(spark, odd_dir, tmp_path, stop_after_first_write):
     """Feeds a table to a job in three files, with a stop during the second. Returns a reader of the job's tables."""
@@ -64,7 +45,7 @@ def stream(spark, odd_dir, tmp_path, stop_after_first_write):
         for part in range(3):
             pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
             stop_after_first_write(start) if part == 1 else start().awaitTermination()
-        return lambda name: StoredTable(spark, f"{tmp_path}/output/{name}").read()
+        return lambda name: runner.output(spark, f"{tmp_path}/output", name).read()
 
     return run
 
@@ -82,7 +63,7 @@ def feed(spark, tmp_path):
         for rows in batches:
             spark.createDataFrame(rows, runner.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         job(runner.arrivals(spark, f"{tmp_path}/in", runner.FEED_SCHEMA, 1), f"{tmp_path}/out").awaitTermination()
-        return lambda name: StoredTable(spark, f"{tmp_path}/out/{name}").read()
+        return lambda name: runner.output(spark, f"{tmp_path}/out", name).read()
 
     return run
 
@@ -114,7 +95,7 @@ def test_only_a_newer_change_undoes_a_deletion(feed):
     assert_same_rows(latest.collect(), [(10, None, True), (20, 4.0, False), (30, 9.0, False)])
 
 
-def test_pass_rates_count_each_change_once(spark, odd_dir, stream):
+def test_pass_rates_count_each_change_once(spark, odd_dir, stream, small_limits):
     products = read_table(spark, odd_dir, "upc_table")
     table = stream("obs_feed", lambda feed, output: sales.track_pass_rates(feed, products, output))
     upserts = read_table(spark, odd_dir, "obs_feed").distinct().where("op = 'U' AND updated_at IS NOT NULL")
@@ -150,16 +131,16 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_pat
     rows = [change(100 * batch + i, 10_000 + 100 * batch + i, "U", 4) for batch in range(40) for i in range(100)]
     arriving = spark.createDataFrame(rows, runner.FEED_SCHEMA).coalesce(1)
     arriving.write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/in")
-    stored, scanned, scan = stored_sales(spark, 5000), [], StoredTable._scan
+    stored, scanned, read = stored_sales(spark, 5000), [], Batches.read
     observations, rows_read = count_reads(stored.observations)
     stored = replace(stored, observations=observations)
 
-    def counted_scan(table, state, commits):
-        files = [file for commit in commits for file in Path(table.location).glob(f"*{commit}/*.parquet")]
+    def counted_read(table):
+        files = (rows := read(table)).inputFiles()
         scanned.append(sum(pq.read_metadata(file).num_rows for file in files))
-        return scan(table, state, commits)
+        return rows
 
-    monkeypatch.setattr(StoredTable, "_scan", counted_scan)
+    monkeypatch.setattr(Batches, "read", counted_read)
     changes = runner.arrivals(spark, f"{tmp_path}/in", runner.FEED_SCHEMA, 1)
     with session_option(spark, "spark.sql.shuffle.partitions", "1"):
         query = sales.track_brand_totals(changes, stored, f"{tmp_path}/out", (109, 160), 0)
@@ -169,7 +150,7 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_pat
     assert [state.numRowsUpdated for state in states] == [5100] + [100] * 39
     assert len({state.customMetrics["rocksdbGetCount"] for state in states[1:]}) == 1
     assert rows_read.value == 5000 and max(scanned) < 25
-    assert StoredTable(spark, f"{tmp_path}/out/brand_totals").read().first()[:3] == (1, 9000, 54_000)
+    assert runner.output(spark, f"{tmp_path}/out", "brand_totals").read().first()[:3] == (1, 9000, 54_000)
 
 
 def test_late_rows_join_and_split_runs(spark, odd_dir, stream):
@@ -177,7 +158,32 @@ def test_late_rows_join_and_split_runs(spark, odd_dir, stream):
     runs = list_runs(read_table(spark, odd_dir, "obs_table").where(is_valid()))
     longest = runs.where("is_longest").join(runs.groupBy("upc_id").count(), "upc_id")
     expected = longest.selectExpr("upc_id", "first_t", "last_t", "n_obs", "count", "n_obs >= 13")
-    assert_same_rows(table("longest_runs").collect(), expected.collect())
+    assert_same_rows(table("longest_runs").drop("steps").collect(), expected.collect())
+
+
+def test_the_state_of_a_product_grows_with_its_runs_and_not_with_its_periods(spark, tmp_path):
+    def arrive(periods):
+        rows = make_observations(spark, [{"upc_id": 1, "t": t} for t in periods])
+        rows.write.mode("append").parquet(f"{tmp_path}/in")
+        observations = runner.arrivals(spark, f"{tmp_path}/in", runner.OBSERVATION_SCHEMA)
+        sales.track_longest_runs(observations, f"{tmp_path}/out", 13).awaitTermination()
+        runner.compact_outputs(spark, f"{tmp_path}/out")
+        (row,) = runner.output(spark, f"{tmp_path}/out", "longest_runs").read().collect()
+        return row.first_t, row.last_t, row.n_runs, len(row.steps)
+
+    assert arrive(t for t in range(5000) if t != 1000) == (1001, 4999, 2, 4)
+    assert arrive([1000]) == (0, 4999, 1, 2)
+    assert arrive([3000] * 500) == (0, 3000, 501, 4)
+
+
+def test_runs_from_steps_equal_those_from_rows(spark):
+    dice = random.Random(0)
+    rows = [{"upc_id": upc, "t": 2**31 - dice.randint(1, 9)} for upc in range(600) for _ in range(upc % 25 + 1)]
+    runs = list_runs(observations := make_observations(spark, rows))
+    longest = runs.where("is_longest").join(runs.groupBy("upc_id").count(), "upc_id")
+    halves = (merge_steps(steps_of(observations.where(f"obs_id % 2 = {half}"))) for half in (0, 1))
+    found = longest_runs(merge_steps(*halves)).where(F.size("steps") <= 2 * F.col("n_runs")).drop("steps")
+    assert_same_rows(found.collect(), longest.select("upc_id", "first_t", "last_t", "n_obs", "count").collect())
 
 
 def test_corrections_take_earlier_values_back(spark, odd_dir, stream):
@@ -197,36 +203,9 @@ def test_complete_attempts_are_announced_once(spark, odd_dir, stream):
     assert_same_rows(table("ready").collect(), expected.where("status = 'complete'").select(*ATTEMPT).collect())
 
 
-def test_draws_may_arrive_before_their_header(spark, odd_dir, stream):
-    progress = stream("chain_lines", sampling.track_chain_progress)("chain_progress").where("n_values > 0")
+def test_draws_may_arrive_before_their_header(spark, odd_dir, stream, tmp_path):
+    stream("chain_lines", sampling.track_chain_progress)
+    progress = sampling.chain_progress(spark, f"{tmp_path}/output").where("n_values > 0")
     values = chain_draws(archived_chains(spark, odd_dir), is_brand_name).dropna().groupBy("group_name", "chain", "name")
     expected = values.agg(*[figure("value") for figure in (F.count, F.avg, F.min, F.max)])
-    assert_same_rows(progress.drop("path", "closed").collect(), expected.collect())
-
-
-def test_either_file_of_a_pair_may_wait_through_a_stop(spark, tmp_path, stop_after_first_write):
-    study, output = tmp_path / "a study", str(tmp_path / "output")
-    result, brand = "lp__,brand_g\n0,2\n", "brand_id <- 7\n"
-
-    def start():
-        files = sampling.landed_files(spark, str(study), f"{output}/inbox")
-        return sampling.summarize_landed_results(files, str(study), output)
-
-    write_tree(study, {"É & x/1_%20+.csv": result, "_MISC/2.R": brand, "A/never.csv": result, ".5L/3.csv": result})
-    start().awaitTermination()
-    write_tree(study, {"É & x/1_%20+.R": brand})
-    stop_after_first_write(start)
-    write_tree(study, {"_MISC/2.csv": result, ".5L/3.R": brand})
-    start().awaitTermination()
-    paths = "É & x/1_%20+.csv", "_MISC/2.csv", ".5L/3.csv"
-    expected = [(path, "brand_g", path.split("/")[0], 7, 2.0, 2.0, 2.0) for path in paths]
-    assert_same_rows(StoredTable(spark, f"{output}/summaries").read().collect(), expected)
-
-
-def test_the_watcher_announces_each_file_once(spark, tmp_path):
-    study, inbox = write_tree(tmp_path / "study", {"_A/1.R": "x"}), str(tmp_path / "inbox")
-    watcher = sampling.watch_folder(spark, study, inbox, "1 second")
-    while len(watcher.recentProgress) < 2 and watcher.isActive:
-        time.sleep(0.1)
-    watcher.stop()
-    assert spark.read.parquet(inbox).collect() == [("_A/1.R", 1)]
+    assert_same_rows(progress.drop("closed").collect(), expected.collect())

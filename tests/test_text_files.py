@@ -16,7 +16,7 @@ from tests.builders import read_tree, write_tree
 from tests.compare import assert_same_rows
 
 AWKWARD_PATHS = ["top.csv", "_hidden/.dot", "A & É/1_食,\"q\" #+%20'.csv", "a/b/Re:fresh[1]*{x}.gz"]
-AWKWARD_PATHS += ["commit=mine/_unfinished-business.csv"]
+AWKWARD_PATHS += ["write=mine/_unfinished-business.csv"]
 
 
 def test_lines_survive_a_round_trip_under_any_name(spark, tmp_path, either_limits):
@@ -28,7 +28,7 @@ def test_lines_survive_a_round_trip_under_any_name(spark, tmp_path, either_limit
 
     write_tree(tmp_path, {"empty": "", "unended": "a\nb"})
     files = list_files(spark, f"file://{tmp_path}")
-    assert ("empty", 0) in files.collect()
+    assert ("empty", 0) in files.select("path", "size").collect()
     assert_same_rows(read_lines(files, str(tmp_path)).collect(), [*rows, ("unended", 1, "a"), ("unended", 2, "b")])
 
 
@@ -36,7 +36,7 @@ def test_a_failed_write_leaves_the_older_file(tmp_path):
     write_tree(tmp_path, {"A/x.csv": "old"})
     with pytest.raises(RuntimeError), Folder(str(tmp_path)).create("A/x.csv") as sink:
         sink.write(b"half")
-        assert Folder(str(tmp_path)).entries("A") == [("A/x.csv", 3)]
+        assert [entry[:2] for entry in Folder(str(tmp_path)).entries("A")] == [("A/x.csv", 3)]
         raise RuntimeError("stopped")
     assert read_tree(tmp_path) == {"A/x.csv": "old"}
 
@@ -58,7 +58,8 @@ def test_only_plain_paths_of_existing_files_are_found(spark, tmp_path):
     write_tree(tmp_path, {"study/A/x.R": "abc", "outside": ""})
     paths = ["A/x.R", "A//x.R", "/A/x.R", "../outside", "A", "A/x.R/y", "A/gone.R", "n" * 300, "a\0b", None]
     wanted = spark.createDataFrame([(path,) for path in paths], "path string")
-    assert find_files(wanted, str(tmp_path / "study")).collect() == [("A/x.R", 3)]
+    written_at = (tmp_path / "study/A/x.R").stat().st_mtime_ns
+    assert find_files(wanted, str(tmp_path / "study")).collect() == [("A/x.R", 3, written_at)]
 
 
 def test_an_absent_folder_is_named(spark, tmp_path):
