@@ -13,13 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from panelfit.config import DATABASE, StudyConfig
 from panelfit.operators.diagnostics import MAX_RHAT
 from panelfit.operators.sales_history import QUARTER
+from panelfit.plans.calibrate import calibrate_model
 from panelfit.plans.combine import combine_chain_files
-from panelfit.plans.fit import fit_assigned, fit_inputs_until_converged, refit_incomplete, resume_fitting, study_inputs
+from panelfit.plans.compare import compare_versions
+from panelfit.plans.fit import (
+    fit_assigned,
+    fit_inputs_until_converged,
+    logged_inputs,
+    refit_incomplete,
+    resume_fitting,
+    study_inputs,
+)
 from panelfit.plans.prepare import prepare_inputs, refresh_inputs
 from panelfit.plans.sales_data import merge_observations, merged_observations, pull_panel
 from panelfit.plans.stored_fits import stored_run_log
 from panelfit.plans.study import backtest_study, run_study, update_study
 from panelfit.plans.summarize import summarize_results
+from panelfit.plans.takeover import finish_studies
 from panelfit.queries import fitting, growth, preparation, results
 from panelfit.session import build_session
 from panelfit.sources.stored_tables import StoredTable
@@ -46,6 +56,8 @@ ARGUMENTS = {
     "merged": {"help": "the output of merge, whose observations replace those of the source"},
     "max_samples": {"type": int, "help": "the most draws per chain (default %(default)s)"},
     "max_rhat": {"type": float, "help": "the split R-hat to get below (default %(default)s)"},
+    "studies": {"nargs": "+", "help": "the study folders, if a location alone does not tell its own"},
+    "replicates": {"type": int, "help": "simulated copies of each input (default %(default)s)"},
     "label": {"help": "the category of results that lie directly in the folder"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -72,6 +84,16 @@ def backtest(
     StoredTable(spark, f"{folder}/scores").replace(scores)
 
 
+def compare(spark: SparkSession, config: StudyConfig, source: str, folder: str) -> None:
+    """Refit a finished study with its edited model, and set both versions side by side in the table comparison."""
+    StoredTable(spark, f"{folder}/comparison").replace(compare_versions(spark, config.study(spark, source, folder)))
+
+
+def calibrate(spark: SparkSession, config: StudyConfig, folder: str, output: str, replicates: int = 5) -> None:
+    """Fit sales that are simulated from the model, and report how often its intervals hold the truth."""
+    calibrate_model(study_inputs(spark, folder), output, config.model(), config.sampling(), replicates)
+
+
 def prepare(spark: SparkSession, config: StudyConfig, source: str, folder: str) -> None:
     """Screen the sales panel and write one model input per category and brand."""
     prepare_inputs(config.sales(spark, source), config.screening(), config.renames(spark, source), folder)
@@ -95,10 +117,15 @@ def resume(spark: SparkSession, config: StudyConfig, folder: str, manifests: str
     resume_fitting(spark, manifests, folder, chains, config.model(), config.sampling())
 
 
+def finish(spark: SparkSession, config: StudyConfig, manifests: str, output: str, studies: Sequence[str] = ()) -> None:
+    """Complete and summarize stopped studies whose inputs the manifests list by full location."""
+    finish_studies(spark, manifests, output, config.model(), config.sampling(), studies)
+
+
 def refit(spark: SparkSession, config: StudyConfig, folder: str) -> None:
     """Try again, under new seeds, the groups that the study's run log shows as incomplete."""
     run_log = stored_run_log(spark, folder).read()
-    refit_incomplete(run_log, study_inputs(spark, folder), folder, config.model(), config.sampling())
+    refit_incomplete(run_log, logged_inputs(run_log, folder), folder, config.model(), config.sampling())
 
 
 def converge(
@@ -147,8 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A command per job. Its parameters are the arguments, and those with a default are options."""
     parser = argparse.ArgumentParser(prog="panelfit", description="Brand growth studies on retail sales panels.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    stages = prepare, refresh, fit, resume, refit, converge, combine, summarize
-    for job in (study, update, backtest, *stages, pull, merge, report):
+    stages = prepare, refresh, fit, resume, finish, refit, converge, combine, summarize
+    for job in (study, update, backtest, compare, calibrate, *stages, pull, merge, report):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--settings", help="the study's TOML file")

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The names under which growth models report their parameters.
+GROWTH = "brand_growth"
+DISTRIBUTION = "brand_acv"
+NOISE = "brand_sigma"
+LEVEL = "upc_level"
+TREND = "upc_trend"
+
 
 def is_brand_name(name: Column) -> Column:
     """A brand parameter. It is kept whole, so ``brand_season.1`` is a parameter of its own."""

@@ -2,15 +2,45 @@
 
 A group is ``<category>/<brand id>_<name>``. Its input is ``<group>.R``, the raw output of each chain
 is ``<group>_<chain>.csv`` and its result is ``<group>.csv``.
+
+A job that works on several studies names a file of another one ``<that study's full location>/./<its path there>``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INPUT_SUFFIX = ".R"
 RESULT_SUFFIX = ".csv"
+STUDY_END = "/./"
+
+_STUDY_PREFIX = r"(?s)^((?:\w+://|/).*?)/\./"
+
+
+def split_study(path: str) -> tuple[str, str]:
+    """The other study that a path names, or else the empty text, and the path within the study."""
+    found = re.match(_STUDY_PREFIX, path)
+    return (found[1], path[found.end() :]) if found else ("", path)
+
+
+def study_of(path: Column | str) -> Column:
+    return F.regexp_extract(path, _STUDY_PREFIX, 1)
+
+
+def study_prefix(path: Column | str) -> Column:
+    return F.regexp_extract(path, _STUDY_PREFIX, 0)
+
+
+def within_study(path: Column | str) -> Column:
+    return F.regexp_replace(path, _STUDY_PREFIX, "")
+
+
+def full_location(path: Column | str) -> Column:
+    """A path without the mark at the end of its study."""
+    return F.regexp_replace(path, _STUDY_PREFIX, "$1/")
 
 
 def folder_of(path: Column | str) -> Column:

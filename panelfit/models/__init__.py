@@ -1,8 +1,17 @@
 """Models: the interface that fitting expects, two built-in growth models, and adapters for your own."""
 
-from panelfit.models.base import ChainFailure, Draws, Model
+from panelfit.models.base import ChainFailure, Draws, Model, Simulator
 from panelfit.models.external import FunctionModel, ProgramModel
 from panelfit.models.hierarchical import HierarchicalGrowth
 from panelfit.models.linear import LinearGrowth
 
-__all__ = ["ChainFailure", "Draws", "FunctionModel", "HierarchicalGrowth", "LinearGrowth", "Model", "ProgramModel"]
+__all__ = [
+    "ChainFailure",
+    "Draws",
+    "FunctionModel",
+    "HierarchicalGrowth",
+    "LinearGrowth",
+    "Model",
+    "ProgramModel",
+    "Simulator",
+]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any, Protocol, runtime_checkable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from panelfit.settings import Sampling
 
@@ -20,6 +20,8 @@ KILLED = -9
 
 Work = Mapping[str, Any]
 InputFolder = Callable[[], str]
+# Gives a standard normal number for each label, and the same one whenever it is asked again.
+Dice = Callable[[Column], Column]
 
 
 class ChainFailure(Exception):
@@ -47,7 +49,8 @@ class Draws:
 class Model(Protocol):
     """A model reduces its inputs with Spark once, and is then asked for draws inside tasks.
 
-    Parameters named ``brand...`` are summarized per brand and ``upc....<i>`` for the input's i-th product.
+    Parameters named ``brand...`` are summarized per brand and ``upc....<i>`` for the input's i-th product. A model
+    whose draws depend on files should also have a method ``digest_files()``, which returns a digest of them as text.
     """
 
     fields: Sequence[str]
@@ -59,7 +62,8 @@ class Model(Protocol):
     def prepare(self, slices: DataFrame, as_files: InputFolder) -> DataFrame:
         """Units of work with ``path``, ``block`` and any other columns; a large input may have many blocks.
 
-        ``as_files()`` names a folder in which the inputs lie as files, exactly as they were given.
+        ``as_files()`` names a folder in which the inputs lie as files, exactly as they were given. If units
+        differ much in cost, give them a ``size`` by which they are packed into tasks.
         """
 
     def draw(self, work: Work, chain: int, sampling: Sampling) -> Draws:
@@ -67,3 +71,17 @@ class Model(Protocol):
 
         The draws must depend on the arguments alone, since a lost task is run again.
         """
+
+
+@runtime_checkable
+class Simulator(Protocol):
+    """How a model says that sales come about, as column expressions. Calibration needs one."""
+
+    brand_params: Sequence[str]
+    product_params: Sequence[str]
+
+    def prior_draw(self, name: Column, normal: Dice) -> Column:
+        """A value of the named parameter from its prior. Labels are shared within one simulated input."""
+
+    def simulate(self, observation: Mapping[str, Column], truth: Callable[[str], Column], normal: Dice) -> Column:
+        """An observation's dollars, given its fields and its brand's and product's parameters. Labels are its own."""

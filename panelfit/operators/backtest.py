@@ -4,34 +4,27 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.functions.parameters import base_name, product_index
+from panelfit.functions.lines import on_line
+from panelfit.operators.lines import line_moments
 from panelfit.operators.panel import GROUP, is_valid, join_products
-from panelfit.operators.posterior import GROWTH, TREND
-from panelfit.operators.predictive import LEVEL, NOISE
 from panelfit.operators.quantiles import INTERVAL
-from panelfit.operators.skew import lookup_join
-from panelfit.operators.tiles import draw_series
 from panelfit.session import checkpoint
 
 
 def predict_later_sales(observations: DataFrame, products: DataFrame, tiles: DataFrame, noise_sd: float) -> DataFrame:
     """The ``prediction``, ``low`` and ``high`` of log dollars beside the ``actual`` ones, for each valid observation.
 
-    ``products`` has the ``path``, ``upc_id``, ``upc_index`` and ``first_t`` of the fitted products. A product follows
-    its own trend if the model has one, and else its brand's growth; ``noise_sd`` holds unless the model estimates the
-    noise. The interval is normal, with the variance of the draws and of the noise together. That needs only six
-    moments per product, so observations never meet draws.
+    ``products`` has the ``path``, ``upc_id``, ``upc_index`` and ``first_t`` of the fitted products, whose lines are
+    carried on. The interval is normal, with the variance of the line and of the noise together.
     """
-    age = (F.col("t") - F.col("first_t")).cast("double")
-    prediction = F.col("level") + F.col("trend") * age
-    variance = F.col("level_variance") + age * (2 * F.col("covariance") + age * F.col("trend_variance"))
-    spread = F.sqrt(variance + F.coalesce("noise_variance", F.lit(noise_sd**2)))
+    prediction, variance = on_line(F.col("line"), F.col("t") - F.col("first_t"), F.col("acv"))
+    spread = F.sqrt(variance + F.col("line.noise_variance"))
     bounds = [(prediction + NormalDist().inv_cdf(q) * spread).alias(name) for name, q in INTERVAL.items()]
-    known = checkpoint(products.join(_line_moments(tiles), ["path", "upc_index"]))
-    rows = join_products(observations.where(is_valid()).select("obs_id", "upc_id", "t", "dollars"), known)
+    known = checkpoint(products.join(line_moments(tiles, noise_sd), ["path", "upc_index"]))
+    rows = join_products(observations.where(is_valid()).select("obs_id", "upc_id", "t", "dollars", "acv"), known)
     figures = F.log("dollars").alias("actual"), prediction.alias("prediction"), *bounds
     return rows.select("path", "obs_id", "upc_id", "t", "dollars", *figures)
 
@@ -47,26 +40,3 @@ def score_predictions(predictions: DataFrame, groups: DataFrame) -> DataFrame:
     )
     trained = groups.select("path", *GROUP, F.col("n_obs").alias("n_train"))
     return trained.join(scores, "path", "left").fillna({"n_test": 0}).drop("path")
-
-
-def _line_moments(tiles: DataFrame) -> DataFrame:
-    """Per product, the means, variances and covariance of its level and trend, and the mean variance of the noise."""
-    series = draw_series(tiles).withColumn("upc_index", product_index(F.col("name")))
-
-    def side_by_side(keys: list[str], param: Column, names: list[str]) -> DataFrame:
-        picked = [F.flatten(F.collect_list(F.when(param == name, F.col("values")))).alias(name) for name in names]
-        return series.where(param.isin(names)).groupBy("path", "chain", *keys).agg(*picked)
-
-    products = side_by_side(["upc_index"], base_name(F.col("name")), [LEVEL, TREND])
-    brands = checkpoint(side_by_side([], F.col("name"), [GROWTH, NOISE]))
-    paired = lookup_join(products, brands, ["path", "chain"], ["upc_index"], "left")
-    arrays = [F.coalesce(name, F.array()).alias(name) for name in (LEVEL, TREND, GROWTH, NOISE)]
-    draws, trend = paired.select("path", "upc_index", F.inline(F.arrays_zip(*arrays))), F.coalesce(TREND, GROWTH)
-    return draws.groupBy("path", "upc_index").agg(
-        F.avg(LEVEL).alias("level"),
-        F.avg(trend).alias("trend"),
-        F.var_pop(LEVEL).alias("level_variance"),
-        F.var_pop(trend).alias("trend_variance"),
-        F.covar_pop(LEVEL, trend).alias("covariance"),
-        F.avg(F.col(NOISE) ** 2).alias("noise_variance"),
-    )

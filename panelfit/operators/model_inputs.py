@@ -65,6 +65,12 @@ def group_sizes(series: DataFrame, *also: Column) -> DataFrame:
     return series.groupBy(*GROUP, "path").agg(F.count("*").alias("n_upc"), F.sum("n_obs").alias("n_obs"), *also)
 
 
+def numbered_products(series: DataFrame) -> DataFrame:
+    """``path``, ``upc_id``, ``upc_index``, ``entity_obs`` and ``first_t`` of each row of ``product_series``."""
+    products = series.selectExpr("path", "upc_id", "n_obs AS entity_obs", "series.t[0] AS first_t")
+    return number_rows(products, ["path"], ["upc_id"], "upc_index")
+
+
 def slices_of_series(series: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """The inputs of ``product_series``: a slice per product, by ascending id, and a last one with the counts."""
     heavy = HeavyGroups.find(series, "path", F.col("n_obs")) if heavy is None else heavy

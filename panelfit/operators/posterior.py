@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfit.functions.parameters import product_index
+from panelfit.functions.parameters import GROWTH, TREND, product_index
 from panelfit.functions.paths import folder_of
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import check_fittable, input_products
@@ -14,9 +14,6 @@ from panelfit.operators.skew import HeavyGroups, lookup_join, number_rows
 from panelfit.operators.summaries import STATISTICS, by_result_path, result_brands
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
-GROWTH = "brand_growth"
-TREND = "upc_trend"
-
 
 def element_positions(results: DrawFiles, param: str, name: str) -> DataFrame:
     """``path``, ``upc_index`` and, as ``name``, the header position of each product's element of ``param``."""

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import random_stream, to_lists, to_matrix
 from panelfit.functions.columns import union_all
+from panelfit.functions.parameters import LEVEL, NOISE, TREND
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.model_inputs import GROWTH_FIELDS, check_fittable, input_observations, input_products
-from panelfit.operators.posterior import TREND, element_positions
+from panelfit.operators.posterior import element_positions
 from panelfit.operators.quantiles import INTERVAL
 from panelfit.operators.skew import broadcast_if_small, with_keys, without_keys
 from panelfit.operators.summaries import STATISTICS, by_result_path
 from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
-LEVEL = "upc_level"
-NOISE = "brand_sigma"
 CHECKS = ["spread", "spike", "persistence"]
 
 _PRODUCT = ["upc_index", "path"]

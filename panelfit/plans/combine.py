@@ -11,6 +11,7 @@ from panelfit.plans.reports import report
 from panelfit.session import checkpoint
 from panelfit.settings import Sampling
 from panelfit.sources.csv_files import values_per_segment
+from panelfit.sources.folders import Folder
 from panelfit.sources.study_files import read_chain_files
 from panelfit.sources.text_files import write_files
 
@@ -29,7 +30,7 @@ def combine_chain_files(
     return lines
 
 
-def write_combined(chains: ChainFiles, groups: DataFrame, location: str) -> DataFrame:
+def write_combined(chains: ChainFiles, groups: DataFrame, location: str | Folder) -> DataFrame:
     """Write and return the results of faultless rows of ``check_groups``."""
     lines_per_segment = F.ceil(values_per_segment(groups.sparkSession) / count_fields(F.col("header")))
     sized = groups.withColumn("segment_lines", F.when(F.col("n_draws") > lines_per_segment, lines_per_segment))

@@ -14,7 +14,7 @@ from panelfit.operators.panel import GROUP
 from panelfit.operators.sales_history import QUARTER
 from panelfit.operators.summaries import STATISTICS, widen
 from panelfit.operators.tiles import summarize_draws
-from panelfit.plans import fit, imports, study
+from panelfit.plans import calibrate, compare, fit, imports, study
 from panelfit.queries.standard import HOLD_OUT_AFTER, STANDARD, ReportSettings
 from panelfit.session import new_folder
 from panelfit.sources.tables import archived_chains, archived_input_files, archived_inputs, read_sales, read_table
@@ -41,6 +41,24 @@ def backtest_growth_study(spark: SparkSession, data_dir: str, settings: ReportSe
     return study.backtest_study(read_sales(spark, data_dir), _new_study(spark, data_dir, settings), cutoffs, QUARTER)
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Finish a study of plain linear growth, fit it again with your model, and compare the two group by group.
+
+    Without a model of yours, the edit adds the effect of distribution and halves the noise.
+    """
+    planned = _new_study(spark, data_dir, replace(settings, model=None))
+    study.run_study(read_sales(spark, data_dir), planned)
+    edited = settings.model or LinearGrowth(noise_sd=0.5, with_distribution=True)
+    return compare.compare_versions(spark, replace(planned, model=edited))
+
+
+def calibrate_by_simulation(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Where known parameters fall among their draws, in five simulated copies of every input."""
+    inputs, model = archived_input_files(spark, data_dir), settings.model or LinearGrowth(growth_sd=0.1)
+    ranked = calibrate.calibrate_model(inputs, new_folder(spark, "calibration"), model, settings.sampling, replicates=5)
+    return ranked.select("path", "replicate", "name", "truth", "n_draws", "mean", "sd", "share_below")
+
+
 def fit_hierarchical_growth(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Intervals for the growth, the noise and every product's trend under the hierarchical model."""
     inputs = archived_input_files(spark, data_dir)

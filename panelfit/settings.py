@@ -54,7 +54,7 @@ class Sampling:
     seed: int = 561
     max_attempts: int = 3
     options: Mapping[str, object] = field(default_factory=lambda: {"max_depth": 13})
-    groups_per_wave: int = field(default=100_000, repr=False)
+    groups_per_wave: int = field(default=100_000, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         least = {"chains": 1, "num_warmup": 0, "num_samples": 1, "seed": 0, "max_attempts": 1, "groups_per_wave": 1}

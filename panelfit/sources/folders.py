@@ -12,13 +12,17 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from panelfit.functions.paths import STUDY_END, split_study
 
 # Files are written under a name that starts like this and are moved into place once they are whole.
 UNFINISHED = "_unfinished-"
@@ -73,6 +77,10 @@ class Folder:
             self._system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
             self._root, self.uri = root.rstrip("/"), location.rstrip("/")
 
+    @staticmethod
+    def of(location: str | Folder) -> Folder:
+        return location if isinstance(location, Folder) else Folder(location)
+
     def mounted_path(self, path: str = "") -> str | None:
         """The name under which any program can open ``path``, or ``None`` if the storage is not mounted."""
         return self._full(path) if isinstance(self._system, fs.LocalFileSystem) else None
@@ -140,3 +148,42 @@ class Folder:
         if ".." in parts:
             raise ValueError(f"{path!r} leads out of {self.uri}")
         return posixpath.join(self._root, *parts)
+
+
+class Studies(Folder):
+    """A study folder whose paths may also name files of other studies, so that one job can work on them all."""
+
+    def __init__(self, location: str) -> None:
+        super().__init__(location)
+        self._default, self._opened = qualified("/").removesuffix("/"), {"": Folder(location)}
+
+    def qualified(self, location: Column) -> Column:
+        """As :func:`qualified`, for full locations."""
+        return F.when(location.startswith("/"), F.concat(F.lit(self._default), location)).otherwise(location)
+
+    def entries(self, path: str = "", recursive: bool = False) -> list[Entry]:
+        folder, prefix, within = self._locate(path)
+        return [entry._replace(path=prefix + entry.path) for entry in folder.entries(within, recursive)]
+
+    def exists(self, path: str = "") -> bool:
+        folder, _, within = self._locate(path)
+        return folder.exists(within)
+
+    def entry(self, path: str = "") -> Entry:
+        folder, _, within = self._locate(path)
+        return folder.entry(within)._replace(path=path)
+
+    def open(self, path: str) -> pa.NativeFile:
+        folder, _, within = self._locate(path)
+        return folder.open(within)
+
+    def create(self, path: str, workspace: str = "") -> AbstractContextManager[pa.NativeFile]:
+        """Another study may be on another file system, so its files gather there and not in the ``workspace``."""
+        folder, prefix, within = self._locate(path)
+        return folder.create(within, "" if prefix else workspace)
+
+    def _locate(self, path: str) -> tuple[Folder, str, str]:
+        study, within = split_study(path)
+        if study not in self._opened:
+            self._opened[study] = Folder(self._default + study if study.startswith("/") else study)
+        return self._opened[study], study and study + STUDY_END, within

@@ -21,6 +21,7 @@ from panelfit.functions.numbers import parse_vector
 from panelfit.operators.model_inputs import FIELDS, SCALAR_FIELDS, heavy_inputs
 from panelfit.operators.skew import HeavyGroups, cut_at_multiples
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, spread, task_count
+from panelfit.sources.folders import Folder
 from panelfit.sources.text_files import read_chunks, write_files
 
 _OPENING = r"[\w.]+[ \t]*<-"
@@ -48,7 +49,7 @@ def parse_inputs(files: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> Dat
     return slices.unionByName(_parse_chunks(chunks, fields))
 
 
-def read_inputs(files: DataFrame, location: str, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+def read_inputs(files: DataFrame, location: str | Folder, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Slices of the listed files. A file larger than a chunk is read and parsed by many tasks."""
     is_large = F.col("size") > CHUNK_BYTES.of(files.sparkSession)
     small = read_chunks(files.where(~is_large), location, ",")

@@ -12,6 +12,7 @@ from panelfit.functions.paths import INPUT_SUFFIX, RESULT_SUFFIX, chain_of
 from panelfit.operators.chains import ChainFiles
 from panelfit.operators.draws import DrawFiles
 from panelfit.operators.inventory import assignments
+from panelfit.operators.model_inputs import FIELDS
 from panelfit.operators.skew import with_keys
 from panelfit.session import new_folder
 from panelfit.settings import Sampling
@@ -29,12 +30,12 @@ class InputFiles:
     """
 
     files: DataFrame
-    location: str | None = None
+    location: str | Folder | None = None
 
     def only(self, paths: DataFrame) -> InputFiles:
         return replace(self, files=with_keys(self.files, paths.select("path")))
 
-    def slices(self, fields: Sequence[str]) -> DataFrame:
+    def slices(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         return read_inputs(self.files, self.location, fields) if self.location else parse_inputs(self.files, fields)
 
     def digests(self) -> DataFrame:
@@ -47,7 +48,7 @@ class InputFiles:
     def folder(self) -> str:
         """Where the inputs lie as files. Archived ones are first restored, unchanged, in the shared folder."""
         if self.location:
-            return self.location
+            return Folder.of(self.location).uri
         location = new_folder(self.files.sparkSession, "inputs")
         write_files(self.files.selectExpr("path", "content AS text", "NULL AS segment"), location, [])
         return location

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.arrays import BATCH_BYTES, in_batches
+from panelfit.functions.paths import within_study
 from panelfit.operators.skew import HeavyGroups, broadcast_if_small, spread_running_totals, with_keys
 from panelfit.session import CHUNK_BYTES, GROUP_ROWS, checkpoint, task_count
-from panelfit.sources.folders import Entry, Folder
+from panelfit.sources.folders import Entry, Folder, Studies
 
 FILE_SCHEMA = "path string, size bigint, modified bigint"
 
@@ -38,9 +39,15 @@ def list_files(spark: SparkSession, location: str, within: str = "") -> DataFram
     return checkpoint(_open_folders(spark.createDataFrame(pa.table(_as_batch(folder.entries(within)))), folder))
 
 
-def find_files(paths: DataFrame, location: str) -> DataFrame:
+def list_studies(prefixes: DataFrame, folder: Folder) -> DataFrame:
+    """As :func:`list_files`, for every study whose paths start with one of ``prefixes``."""
+    tops = prefixes.selectExpr("prefix AS path", "bigint(NULL) AS size", "bigint(NULL) AS modified")
+    return checkpoint(_open_folders(_open_folders(tops, folder, recursive=False), folder))
+
+
+def find_files(paths: DataFrame, location: str | Folder) -> DataFrame:
     """The ``FILE_SCHEMA`` of those of ``paths`` that are files under a folder, without listing it."""
-    folder = Folder(location)
+    folder = Folder.of(location)
 
     def look_up(path: str) -> Entry:
         # Arrow refuses a name that no file can have.
@@ -52,19 +59,19 @@ def find_files(paths: DataFrame, location: str) -> DataFrame:
         for batch in batches:
             yield _as_batch(map(look_up, batch["path"].to_pylist()))
 
-    parts = F.split("path", "/")
+    parts = F.split(within_study("path") if isinstance(folder, Studies) else "path", "/")
     is_plain = F.forall(parts, lambda part: ~part.isin("", ".", "..") & (F.octet_length(part) <= _NAME_BYTES))
     dealt = paths.where(is_plain).select("path").repartition(task_count(paths.sparkSession), "path")
     return checkpoint(dealt.mapInArrow(look_up_all, FILE_SCHEMA).dropna())
 
 
-def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
+def read_chunks(files: DataFrame, location: str | Folder, separator: str) -> DataFrame:
     """The text of the listed files as ``path, chunk, text``, cut only after a ``separator``.
 
     A chunk holds the records that start in its byte range, so it is empty if a long record spans it.
     """
     spark = files.sparkSession
-    folder, step, mark = Folder(location), CHUNK_BYTES.of(spark), separator.encode()
+    folder, step, mark = Folder.of(location), CHUNK_BYTES.of(spark), separator.encode()
     schema = pa.schema([("path", pa.string()), ("chunk", pa.int32()), ("text", pa.string())])
 
     def with_text(row: dict) -> dict:
@@ -84,7 +91,7 @@ def read_chunks(files: DataFrame, location: str, separator: str) -> DataFrame:
     )
 
 
-def read_lines(files: DataFrame, location: str) -> DataFrame:
+def read_lines(files: DataFrame, location: str | Folder) -> DataFrame:
     """The listed files as ``path, line_no, line``. Lines end at line feeds and nothing is trimmed.
 
     Each file is read once, now, into the shared folder. Later passes need no Python, and all see the same text even if
@@ -109,14 +116,14 @@ def read_lines(files: DataFrame, location: str) -> DataFrame:
     return numbered.select("path", line_no.alias("line_no"), "line")
 
 
-def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
+def write_files(pieces: DataFrame, location: str | Folder, order: Sequence[str]) -> None:
     """Write one file per ``path``, made of its rows' ``text`` by ``segment`` and then by ``order``.
 
     ``segment`` is null throughout a file that one task can write. A large file is cut into numbered
     segments, which are sorted and written in parallel and then copied end to end. Either way a file
     appears whole or not at all, replacing an older one, so tasks and jobs can safely run again.
     """
-    folder = Folder(location)
+    folder = Folder.of(location)
     with folder.workspace() as workspace:
         staged = F.concat_ws("-", F.lit(f"{workspace}/segment"), F.sha2("path", 256), "segment")
         target = F.when(F.col("segment").isNull(), F.col("path")).otherwise(staged)
@@ -130,7 +137,7 @@ def write_files(pieces: DataFrame, location: str, order: Sequence[str]) -> None:
             in_order.mapInArrow(partial(_join_segments, folder, workspace), "path string").count()
 
 
-def write_lines(lines: DataFrame, location: str, order: Sequence[str]) -> None:
+def write_lines(lines: DataFrame, location: str | Folder, order: Sequence[str]) -> None:
     """As :func:`write_files` for short rows without a ``segment``: files are measured, and the long ones cut."""
     lines = checkpoint(lines)
     heavy = HeavyGroups.find(lines, "path")

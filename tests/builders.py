@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelfit.operators.panel import Sales
+from panelfit.plans import fit, stored_fits
 from panelfit.queries.files_sql import INPUTS
 from panelfit.queries.preparation_sql import IS_VALID
 from panelfit.sources.study_files import InputFiles
 from tests.compare import run_sql
 
 OBSERVATIONS = "obs_id bigint, upc_id bigint, t int, dollars double, units double, acv double, avgunitprice double"
+# Product: brand and category.
+LEVEL_PRODUCTS = {1: (1, "A"), 5: (1, "A"), 9: (1, "A"), 2: (2, "B"), 3: (3, "A"), 4: (4, "A")}
 
 
 def make_observations(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -33,6 +41,32 @@ def make_sales(spark: SparkSession, rows: list[dict], products: list[tuple], bra
     return Sales(make_observations(spark, rows), make_products(spark, products), brand_table)
 
 
+def loaded(sales: Sales, when: datetime = datetime(2022, 1, 1)) -> Sales:
+    return replace(sales, observations=sales.observations.withColumn("updated_at", F.lit(when)))
+
+
+def level_sales(spark: SparkSession, selling: list[int], weeks: int = 30) -> Sales:
+    """Each of the given ``LEVEL_PRODUCTS`` sells at the log level of its id."""
+    rows = [{"obs_id": 100 * u + t, "upc_id": u, "t": t, "dollars": math.exp(u)} for u in selling for t in range(weeks)]
+    products = [(upc, *group) for upc, group in LEVEL_PRODUCTS.items()]
+    return loaded(make_sales(spark, rows, products, [(brand, "x") for brand in (1, 2, 3, 4)]))
+
+
+def watch_fits(monkeypatch: pytest.MonkeyPatch, stop_at: int = 0) -> list[set[str]]:
+    """The paths of every wave that jobs start to sample. The wave of the number ``stop_at`` stops its job."""
+    waves, fit_groups = [], stored_fits.fit_groups
+
+    def watched(prepared, paths, *arguments, **options):
+        waves.append({row.path for row in paths.collect()})
+        if len(waves) == stop_at:
+            raise KeyboardInterrupt
+        return fit_groups(prepared, paths, *arguments, **options)
+
+    for module in (fit, stored_fits):
+        monkeypatch.setattr(module, "fit_groups", watched)
+    return waves
+
+
 def valid_rows(data_dir: str) -> pd.DataFrame:
     """The valid observations of a data folder, with their product's brand and category where it is listed."""
     rows = f"obs_table LEFT JOIN upc_table USING (upc_id) WHERE {IS_VALID}"

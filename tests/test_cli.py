@@ -7,6 +7,7 @@ import pytest
 
 from panelfit.cli import main
 from panelfit.config import StudyConfig
+from panelfit.plans.stored_fits import stored_draws
 from panelfit.queries.standard import SAMPLING, SCREENING
 from panelfit.sources.stored_tables import StoredTable
 
@@ -46,7 +47,7 @@ def test_merged_changes_reach_the_inputs_and_the_next_fit(spark, data_root, tmp_
         ["converge", study, "--max-samples", 500],
     )
     changed, inputs = (set((study / f"util/{name}.txt").read_text().splitlines()) for name in ("refit", "inputs"))
-    fitted = {row.path for row in StoredTable(spark, f"{study}/util/draws").read().select("path").collect()}
+    fitted = {row.path for row in stored_draws(spark, str(study)).read().select("path").collect()}
     assert changed and changed <= inputs == fitted
 
 
