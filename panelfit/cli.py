@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ from panelfit.plans.fit import (
     resume_fitting,
     study_inputs,
 )
+from panelfit.plans.maintenance import apply_delivery, store_panel
 from panelfit.plans.prepare import prepare_inputs, refresh_inputs
 from panelfit.plans.sales_data import merge_observations, merged_observations, pull_panel
 from panelfit.plans.stored_fits import stored_run_log
@@ -32,6 +33,7 @@ from panelfit.plans.summarize import summarize_results
 from panelfit.plans.takeover import finish_studies
 from panelfit.queries import fitting, growth, preparation, results
 from panelfit.session import build_session
+from panelfit.sources.bucketed import write_bucketed_sales
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.tables import read_table
 
@@ -43,14 +45,16 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 ARGUMENTS = {
-    "source": {"help": f"folder of Parquet tables, or '{DATABASE}' for the one in the settings"},
+    "source": {"help": f"folder of Parquet tables, the output of bucket, or '{DATABASE}' for the one in the settings"},
     "data": {"help": "folder of Parquet tables"},
     "folder": {"help": "the study's folder"},
     "manifests": {"help": "a manifest file, or a folder of them"},
     "chains": {"help": "folder of raw chain files"},
     "output": {"help": "folder to write to"},
     "category": {"help": "only this category"},
-    "changes": {"help": "Parquet file or folder of all changes since the source was copied"},
+    "changes": {"help": "Parquet file or folder of changes; earlier ones need not be given again"},
+    "panel": {"help": "the folder of a maintained panel"},
+    "day": {"type": date.fromisoformat, "help": "the delivery's date in the history, as YYYY-MM-DD"},
     "cutoffs": {"type": int, "nargs": "+", "help": "the last period of each repeated study"},
     "horizon": {"type": int, "help": "how many later periods to predict (default %(default)s)"},
     "merged": {"help": "the output of merge, whose observations replace those of the source"},
@@ -103,7 +107,7 @@ def refresh(spark: SparkSession, config: StudyConfig, source: str, folder: str,
     """Rewrite only the inputs that new sales data has changed."""
     sales = config.sales(spark, source)
     if merged:
-        sales = replace(sales, observations=merged_observations(spark, merged).read())
+        sales = sales.with_observations(merged_observations(spark, merged).read())
     refresh_inputs(sales, config.screening(), config.renames(spark, source), folder)
 
 
@@ -153,6 +157,21 @@ def pull(spark: SparkSession, config: StudyConfig, output: str) -> None:
     pull_panel(spark, config.database(), config.screening().categories, output)
 
 
+def bucket(spark: SparkSession, config: StudyConfig, source: str, output: str) -> None:
+    """Copy the sales tables, bucketed by product, as a source that later jobs screen without shuffling it."""
+    write_bucketed_sales(config.sales(spark, source), output, config.renames(spark, source))
+
+
+def maintain(spark: SparkSession, config: StudyConfig, source: str, panel: str) -> None:
+    """Store the screened panel with its verdicts, for deliveries to keep current."""
+    store_panel(config.sales(spark, source), config.screening(), config.renames(spark, source), panel)
+
+
+def deliver(spark: SparkSession, config: StudyConfig, panel: str, changes: str, day: date) -> None:
+    """Apply one delivery of changes to a maintained panel, and note which products entered, left or changed."""
+    apply_delivery(panel, spark.read.parquet(changes), day)
+
+
 def merge(spark: SparkSession, config: StudyConfig, data: str, output: str) -> None:
     """Merge the change feed into the observations, going on from an earlier merge in the same output."""
     earlier = merged_observations(spark, output)
@@ -175,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelfit", description="Brand growth studies on retail sales panels.")
     commands = parser.add_subparsers(required=True, metavar="job")
     stages = prepare, refresh, fit, resume, finish, refit, converge, combine, summarize
-    for job in (study, update, backtest, compare, calibrate, *stages, pull, merge, report):
+    for job in (study, update, backtest, compare, calibrate, *stages, pull, bucket, maintain, deliver, merge, report):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--settings", help="the study's TOML file")

@@ -17,6 +17,7 @@ from panelfit.operators.panel import Sales
 from panelfit.plans.study import Study
 from panelfit.queries.standard import ReportSettings
 from panelfit.settings import Sampling, Screening
+from panelfit.sources.bucketed import bucketed_renames, is_bucketed, read_bucketed_sales
 from panelfit.sources.database import Database, snapshot_database_sales
 from panelfit.sources.folders import Folder
 from panelfit.sources.tables import read_renames, read_sales
@@ -68,7 +69,7 @@ class StudyConfig:
     def sales(self, spark: SparkSession, source: str) -> Sales:
         if source == DATABASE:
             return snapshot_database_sales(spark, self.database(), self.screening().categories)
-        return read_sales(spark, source)
+        return read_bucketed_sales(spark, source) if is_bucketed(source) else read_sales(spark, source)
 
     def study(self, spark: SparkSession, source: str, folder: str) -> Study:
         origin = self.database().identity() if source == DATABASE else Folder(source).uri
@@ -82,8 +83,11 @@ class StudyConfig:
 
     def renames(self, spark: SparkSession, source: str) -> Renames:
         """Those of the settings, or else those of the source folder's ``regroup_rules``, if it has any."""
-        if "renames" not in self.sections and source != DATABASE and Folder(source).exists("regroup_rules.parquet"):
-            return read_renames(spark, source)
+        if "renames" not in self.sections and source != DATABASE:
+            if is_bucketed(source):
+                return bucketed_renames(source)
+            if Folder(source).exists("regroup_rules.parquet"):
+                return read_renames(spark, source)
         return [(old, new) for old, new in self.sections.get("renames", [])]
 
 

@@ -7,14 +7,15 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelfit.functions.columns import union_all
 from panelfit.functions.lines import on_line
 from panelfit.operators.lines import line_moments
-from panelfit.operators.panel import GROUP, is_valid, join_products
+from panelfit.operators.panel import GROUP, OBSERVATION_COLUMNS, Sales, is_valid, join_only_products
 from panelfit.operators.quantiles import INTERVAL
 from panelfit.session import checkpoint
 
 
-def predict_later_sales(observations: DataFrame, products: DataFrame, tiles: DataFrame, noise_sd: float) -> DataFrame:
+def predict_later_sales(sales: Sales, products: DataFrame, tiles: DataFrame, noise_sd: float) -> DataFrame:
     """The ``prediction``, ``low`` and ``high`` of log dollars beside the ``actual`` ones, for each valid observation.
 
     ``products`` has the ``path``, ``upc_id``, ``upc_index`` and ``first_t`` of the fitted products, whose lines are
@@ -24,7 +25,8 @@ def predict_later_sales(observations: DataFrame, products: DataFrame, tiles: Dat
     spread = F.sqrt(variance + F.col("line.noise_variance"))
     bounds = [(prediction + NormalDist().inv_cdf(q) * spread).alias(name) for name, q in INTERVAL.items()]
     known = checkpoint(products.join(line_moments(tiles, noise_sd), ["path", "upc_index"]))
-    rows = join_products(observations.where(is_valid()).select("obs_id", "upc_id", "t", "dollars", "acv"), known)
+    valid = (part.observations.where(is_valid()).select(*OBSERVATION_COLUMNS) for part in sales.parts())
+    rows = union_all(join_only_products(observations, known) for observations in valid)
     figures = F.log("dollars").alias("actual"), prediction.alias("prediction"), *bounds
     return rows.select("path", "obs_id", "upc_id", "t", "dollars", *figures)
 

@@ -44,19 +44,24 @@ GROWTH_FIELDS = ("upc_id", "time_since_start", "dollars")
 
 def product_series(panel: DataFrame) -> DataFrame:
     """A screened panel as one row per product, with its kept run in period order in ``series``."""
+    return as_product_series(panel.groupBy("upc_id", *GROUP, "brandhigh").agg(collect_series()))
+
+
+def collect_series() -> Column:
+    """The aggregate ``series``, for the observations of one run."""
     measures = [finite_or_null(F.col(name).cast("double")).alias(name) for name in FIELDS if FIELDS[name] == "double"]
     element = F.struct(F.col("t").cast("int").alias("t"), F.col("obs_id").cast("bigint").alias("obs_id"), *measures)
-    return (
-        panel.groupBy("upc_id", *GROUP, "brandhigh")
-        .agg(F.sort_array(F.collect_list(element)).alias("series"))
-        .select(
-            "thg_category",
-            F.col("brand_id").cast("bigint"),
-            input_path_of(F.col("thg_category"), F.col("brand_id"), F.col("brandhigh")).alias("path"),
-            F.col("upc_id").cast("bigint"),
-            F.size("series").alias("n_obs"),
-            "series",
-        )
+    return F.sort_array(F.collect_list(element)).alias("series")
+
+
+def as_product_series(products: DataFrame) -> DataFrame:
+    return products.select(
+        "thg_category",
+        F.col("brand_id").cast("bigint"),
+        input_path_of(F.col("thg_category"), F.col("brand_id"), F.col("brandhigh")).alias("path"),
+        F.col("upc_id").cast("bigint"),
+        F.size("series").alias("n_obs"),
+        "series",
     )
 
 

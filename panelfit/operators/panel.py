@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.functions.columns import NUMBER, TEXT, WHOLE, named, require_columns
+from panelfit.functions.columns import NUMBER, TEXT, WHOLE, named, require_columns, union_all
 from panelfit.functions.numbers import is_above
-from panelfit.operators.skew import HeavyGroups, lookup_join
+from panelfit.operators.bloom import probably_with_keys
+from panelfit.operators.skew import HeavyGroups, fits_broadcast, lookup_join
 from panelfit.session import checkpoint
 from panelfit.settings import name_list
 
@@ -44,6 +45,16 @@ class Sales:
         require_columns(self.products, "upc_table", PRODUCT_COLUMNS)
         require_columns(self.brands, "brand_table", BRAND_COLUMNS)
 
+    def parts(self) -> list[Sales]:
+        """The same sales as parts that share no product. Steps that work by product are best run on each alone."""
+        return [self]
+
+    def where(self, condition: Column) -> Sales:
+        return self.with_observations(self.observations.where(condition))
+
+    def with_observations(self, observations: DataFrame) -> Sales:
+        return Sales(observations, self.products, self.brands)
+
 
 def in_categories(categories: Sequence[str]) -> Column:
     if not name_list(categories, "categories"):
@@ -70,6 +81,13 @@ def join_products(
     return joined.select(*map(named, observations.columns), *added)
 
 
+def join_only_products(observations: DataFrame, products: DataFrame) -> DataFrame:
+    """An inner :func:`join_products` to stored ``products`` that drops most other rows before any shuffle."""
+    if not fits_broadcast(products):
+        observations = probably_with_keys(observations, products.select("upc_id"))
+    return join_products(observations, products)
+
+
 def join_brands(products: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
     """Join products to one row per brand, spreading heavy brands. A shared name means the product's."""
     added = _new_columns(products, brands)
@@ -84,7 +102,8 @@ def listed_products(sales: Sales, categories: Sequence[str] | None = None) -> Da
 
 def join_panel(sales: Sales, categories: Sequence[str] | None = None) -> DataFrame:
     """Every observation of a listed product and brand, unscreened, with the columns of all three tables."""
-    return join_products(sales.observations, checkpoint(listed_products(sales, categories)))
+    products = checkpoint(listed_products(sales, categories))
+    return union_all(join_only_products(part.observations, products) for part in sales.parts())
 
 
 def product_keys(products: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -110,6 +110,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     heavy, salts = HeavyGroups.find(rows, keys[0]) if heavy is None else heavy, task_count(rows.sparkSession)
+    if not heavy and how == "inner":
+        return rows.join(lookup.hint("merge"), list(keys))
     salt = F.when(F.col("_heavy") | F.isnull(keys[0]), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_heavy"), salts - 1).otherwise(0)))
     left = heavy.mark(rows, "_heavy").withColumn("_salt", salt).drop("_heavy")

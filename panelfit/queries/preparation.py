@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.operators import categories, quality, screening_reports
-from panelfit.operators.feed import merge_feed
+from panelfit.operators.feed import merge_feed, weekly_deliveries
 from panelfit.operators.model_inputs import whole_inputs
 from panelfit.operators.panel import GROUP, OBSERVATION_COLUMNS, is_valid
 from panelfit.operators.runs import list_runs
 from panelfit.operators.sales_history import QUARTER, YEAR
 from panelfit.operators.screening import check_products, screen, screen_panel
-from panelfit.plans import prepare, sales_data
+from panelfit.plans import maintenance, prepare, sales_data
 from panelfit.queries.standard import CURRENT_YEAR, STANDARD, ReportSettings
 from panelfit.session import new_folder
 from panelfit.sources.study_files import read_input_files
@@ -57,9 +55,19 @@ def refresh_changed_inputs(spark: SparkSession, data_dir: str, settings: ReportS
     """Store the inputs, apply the change feed and rewrite what changed; one row per group with its status."""
     sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
     study = new_folder(spark, "study")
-    prepare.store_inputs(categories.regroup(screen_panel(sales, settings.screening), renames), study)
+    prepare.store_inputs(prepare.study_series(sales, settings.screening, renames, study), study)
     merged, _ = merge_feed(sales.observations, read_table(spark, data_dir, "obs_feed"))
-    return prepare.refresh_inputs(replace(sales, observations=merged), settings.screening, renames, study)
+    return prepare.refresh_inputs(sales.with_observations(merged), settings.screening, renames, study)
+
+
+def maintain_screened_panel(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Store the screened panel and apply the feed week by week; a row per product that entered, left or changed."""
+    sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
+    folder = new_folder(spark, "panel")
+    verdicts = maintenance.store_panel(sales, settings.screening, renames, folder)
+    for monday, delivery in weekly_deliveries(read_table(spark, data_dir, "obs_feed")):
+        maintenance.apply_delivery(folder, delivery, monday)
+    return verdicts.history.read()
 
 
 def merge_observation_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,11 @@ SELECT *, 'kept' AS origin FROM obs_table WHERE obs_id NOT IN (SELECT obs_id FRO
 UNION ALL
 SELECT obs_id, upc_id, t, dollars, units, acv, avgunitprice, updated_at, origin FROM applied WHERE op = 'U'"""
 
+PANEL_BEFORE_DAY = f"""
+WITH obs_feed AS (FROM main.obs_feed WHERE received_at < $day::DATE)
+SELECT * REPLACE (if(isfinite(avgunitprice), avgunitprice, NULL) AS avgunitprice)
+FROM (WITH observations AS ({MERGED_OBSERVATIONS}), {SCREENS}, {RENAMED} {PANEL_OF_KEPT}) ORDER BY upc_id, t"""
+
 CHANGED_INPUTS = f"""
 WITH sides AS (
   SELECT 1 AS was, 0 AS now, * FROM ({SCREENED_PANEL})

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelfit.functions.columns import require_columns
 from panelfit.functions.numbers import in_exact_units, is_above, magnitude, to_cents, unit_of
-from panelfit.operators.feed import FEED_COLUMNS, STORED_COLUMNS, change_status, latest_changes
+from panelfit.operators.feed import FEED_COLUMNS, STORED_COLUMNS, change_status, latest_changes, utc_day
 from panelfit.operators.panel import MEASURES, Sales, is_valid, listed_products
 from panelfit.operators.period_sets import longest_runs, merge_steps, steps_of
 from panelfit.operators.sales_history import Periods
@@ -61,7 +61,6 @@ def track_observations(feed: DataFrame, location: str, every: str | None = None)
 
 def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``pass_rates``: per UTC day and category, the share of upserts that pass the first screen."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("updated_at") / timedelta(days=1).total_seconds()))
     passes = F.isnotnull("t")
     for measure in MEASURES:
         passes &= is_above(measure, 0)
@@ -70,7 +69,7 @@ def track_pass_rates(feed: DataFrame, products: DataFrame, location: str, every:
         output(changed.sparkSession, location, "pass_rates").write(changed, batch)
 
     upserts = feed.where((F.col("op") == "U") & F.isnotnull("updated_at"))
-    screened = upserts.select("change_id", "upc_id", day.alias("change_day"), passes.alias("passes"))
+    screened = upserts.select("change_id", "upc_id", utc_day("updated_at").alias("change_day"), passes.alias("passes"))
     rates = (
         _with_categories(first_deliveries(screened, "change_id"), products)
         .groupBy("change_day", "thg_category")

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelfit.operators.categories import regroup
+from panelfit.operators.model_inputs import product_series
 from panelfit.operators.runs import list_runs
 from panelfit.operators.screening import candidate_observations, check_products, screen_panel
 from panelfit.operators.screening_reports import screening_funnel
-from panelfit.plans.prepare import export_panel, input_store, prepare_inputs, refresh_inputs, store_inputs
+from panelfit.plans.prepare import export_panel, input_store, prepare_inputs, refresh_inputs, store_inputs, study_series
 from panelfit.settings import Screening
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.tables import read_sales
@@ -167,7 +168,7 @@ def test_other_categories_are_dropped_before_the_shuffle_by_product(spark, data_
 
 def test_refresh_rewrites_only_what_changed_and_equals_a_full_preparation(spark, tmp_path):
     screening, study, fresh = replace(SCREENING, categories=["A", "B", "C"]), tmp_path / "study", tmp_path / "fresh"
-    store_inputs(screen_panel(build_sales(spark), screening), str(study))
+    store_inputs(study_series(build_sales(spark), screening, [], str(study)), str(study))
     untouched = (study / "C/1_Green_Farm.R").stat()
 
     later = build_sales(spark, {(3, 3): {}, (4, 1): {"acv": 0.0}, (9, 3): {"dollars": 10.01}})
@@ -176,14 +177,14 @@ def test_refresh_rewrites_only_what_changed_and_equals_a_full_preparation(spark,
     assert_same_rows(groups, [*expected, ("C", 1, "unchanged", 3, 3)])
     assert (study / "C/1_Green_Farm.R").stat().st_mtime_ns == untouched.st_mtime_ns
 
-    store_inputs(screen_panel(later, screening), str(fresh))
+    store_inputs(product_series(screen_panel(later, screening)), str(fresh))
     files = read_tree(study)
     assert files.pop("util/refit.txt") == "A/1_Green_Farm.R\nA/4_Edge.R\n"
     assert files.pop("util/retired.txt") == "B/1_Green_Farm.R\n" and files.pop("B/1_Green_Farm.R")
     assert read_tree(fresh) == files
     assert_same_rows(*(input_store(spark, str(folder)).read().collect() for folder in (study, fresh)))
 
-    store_inputs(screen_panel(build_sales(spark), screening), str(study))
+    store_inputs(product_series(screen_panel(build_sales(spark), screening)), str(study))
     assert read_tree(study)["util/refit.txt"] == "A/1_Green_Farm.R\nB/1_Green_Farm.R\n"
     assert read_tree(study)["util/retired.txt"] == "A/4_Edge.R\n"
 
