@@ -1,22 +1,24 @@
 """Parquet tables that grow by one ``batch=N`` folder at a time.
 
-A batch counts once Spark has marked its write as a success, so a job that stops midway changes nothing and a batch that
-is run again is stored once. A table has one writer at a time, beside which it may be compacted.
+A batch counts once its schema lies beside its files, which is written last, so a job that stops midway changes nothing
+and a batch that is run again is stored once. A table has one writer at a time, beside which it may be compacted.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelfit.functions.columns import named
 from panelfit.sources.folders import Folder, new_data_folder
 
 _WHOLE = "-whole"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SCHEMA = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,16 @@ class Batches:
         folders = [folder for _, folder in self._newest_first(through)]
         if not folders:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        rows = self.spark.read.parquet(*folders)
+        rows = self._reader(folders[0]).parquet(*folders)
         if not self.key or len(folders) == 1:
             return rows
-        numbered = self.spark.read.schema(rows.schema).option("basePath", Folder(self.location).uri)
+        numbered = self._reader(folders[0]).option("basePath", Folder(self.location).uri)
         latest = numbered.parquet(*folders[:-1]).groupBy(*self.key).agg(F.max("batch").alias("_latest"))
         paired = numbered.parquet(*folders).join(latest, list(self.key), "left")
         return paired.where(F.col("batch") == F.coalesce("_latest", "batch")).select(*map(named, rows.columns))
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.spark.read.parquet(self.folder_of(batch))
+        return self._reader(folder := self.folder_of(batch)).parquet(folder)
 
     def folder_of(self, batch: int) -> str:
         return self._written(batch)[0]
@@ -65,9 +67,13 @@ class Batches:
         batch = self.last()
         self._save(self.read(batch).hint("rebalance"), batch, whole=True)
 
+    def _reader(self, folder: str) -> DataFrameReader:
+        return self.spark.read.schema(StructType.fromJson(json.loads(Folder(folder).read_text(_SCHEMA))))
+
     def _save(self, rows: DataFrame, batch: int, whole: bool) -> None:
-        name = new_data_folder() + _WHOLE * whole
-        rows.write.options(**_MARK_SUCCESS).parquet(f"{Folder(self.location).uri}/batch={batch}/{name}")
+        folder = Folder(f"{self.location}/batch={batch}/{new_data_folder()}{_WHOLE * whole}")
+        rows.write.parquet(folder.uri)
+        folder.write_text(_SCHEMA, rows.schema.json())
 
     def _newest_first(self, through: int | None = None) -> Iterator[tuple[int, str]]:
         names = [name.partition("=") for name in Folder(self.location).subfolders()]
@@ -80,5 +86,5 @@ class Batches:
     def _written(self, batch: int) -> list[str]:
         """The successful writes of a batch: its own, and then any compaction."""
         folder = Folder(f"{self.location}/batch={batch}")
-        names = [name for name in folder.subfolders() if folder.exists(f"{name}/_SUCCESS")]
+        names = [name for name in folder.subfolders() if folder.exists(f"{name}/{_SCHEMA}")]
         return [f"{folder.uri}/{name}" for name in sorted(names, key=lambda name: name.endswith(_WHOLE))]

@@ -68,7 +68,9 @@ def write_bucketed_sales(sales: Sales, location: str, renames: Renames = ()) ->
     others = {"apart": marked.where(is_apart).select(*columns), "products": sales.products, "brands": sales.brands}
     for part, rows in others.items():
         rows.write.parquet(f"{folder.uri}/{name}/{part}")
-    folder.write_text(LAYOUT, json.dumps({"folder": name, "buckets": n_buckets, "renames": list(renames)}, indent=1))
+    schemas = {part: rows.schema.toDDL() for part, rows in others.items()}
+    layout = {"folder": name, "buckets": n_buckets, "renames": list(renames), "schemas": schemas}
+    folder.write_text(LAYOUT, json.dumps(layout, indent=1))
     return read_bucketed_sales(spark, location)
 
 
@@ -78,8 +80,8 @@ def is_bucketed(location: str) -> bool:
 
 def read_bucketed_sales(spark: SparkSession, location: str) -> BucketedSales:
     layout = _layout(location)
-    data = f"{Folder(location).uri}/{layout['folder']}"
-    apart, products, brands = (spark.read.parquet(f"{data}/{part}") for part in ("apart", "products", "brands"))
+    data, schemas = f"{Folder(location).uri}/{layout['folder']}", layout["schemas"]
+    apart, products, brands = (spark.read.schema(ddl).parquet(f"{data}/{part}") for part, ddl in schemas.items())
     buckets = f"CLUSTERED BY (upc_id) SORTED BY ({', '.join(_ORDER)}) INTO {layout['buckets']} BUCKETS"
     quoted = f"{data}/bucketed".replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as table:

@@ -117,14 +117,14 @@ def test_changes_to_any_table_or_setting_are_found_without_a_feed(spark, tmp_pat
     assert rescreened(replace(SCREENING, min_brand_dollars_in_period=math.exp(9))) == {1, 5, 9, 2, 3}
 
 
-def test_the_weekly_history_is_the_difference_between_whole_screenings(spark, odd_dir):
+def test_the_weekly_history_is_the_difference_between_whole_screenings(spark, data_dir):
     def products_before(day):
         found = {}
-        for row in run_sql(preparation_sql.PANEL_BEFORE_DAY.replace("$day", f"'{day}'"), odd_dir).to_pylist():
+        for row in run_sql(preparation_sql.PANEL_BEFORE_DAY.replace("$day", f"'{day}'"), data_dir).to_pylist():
             found.setdefault((row["upc_id"], row["brand_id"], row["thg_category"]), []).append(row)
         return found
 
-    weeks = run_sql("SELECT DISTINCT date_trunc('week', received_at)::DATE AS day FROM obs_feed ORDER BY 1", odd_dir)
+    weeks = run_sql("SELECT DISTINCT date_trunc('week', received_at)::DATE AS day FROM obs_feed ORDER BY 1", data_dir)
     mondays, expected = weeks["day"].to_pylist(), []
     panels = list(map(products_before, [*mondays, date.max]))
     for monday, before, after in zip(mondays, panels, panels[1:]):
@@ -134,4 +134,4 @@ def test_the_weekly_history_is_the_difference_between_whole_screenings(spark, od
                 status = "entered" if product not in before else "changed" if rows else "left"
                 expected.append((monday, *product, status, *extent))
     assert len({row[4] for row in expected}) > 1
-    assert_same_rows(preparation.maintain_screened_panel(spark, odd_dir).collect(), expected)
+    assert_same_rows(preparation.maintain_screened_panel(spark, data_dir).collect(), expected)
