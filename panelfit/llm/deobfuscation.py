@@ -5,13 +5,13 @@ Someone who writes ``1d10t``, ``i.d.i.o.t``, ``i d i o t`` or ``idiooot`` means
 decoding finds the path through this lattice that is likeliest under the channel and a character n-gram model together.
 
 The model is counted over a whole corpus into a table of fixed size. A task decodes each distinct span of a block of
-documents once, and all of them in step, one character at a time.
+documents once, and all of them in step, one character at a time. No path is dropped and no span is cut short.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +30,7 @@ from panelfit.llm.text import (
     or_empty,
     owners_of,
     ranges,
+    raw_bytes,
     split_words,
     top_bits,
 )
@@ -58,7 +59,6 @@ SEPARATORS = " *-._~"
 EDGE = ord("\n")
 
 _BLOCK_BYTES = 2 << 20
-_LATTICE_CHARS = 64
 _LATTICES_AT_ONCE = 1 << 13
 _SPACED_LETTERS = 3
 _SPACE = ord(" ")
@@ -67,14 +67,12 @@ _NOTHING = -1
 
 @dataclass(frozen=True)
 class Channel:
-    """How likely each disguise is, against writing what is meant. ``beam`` drops paths that are this much less likely
-    than the best one of their span."""
+    """How likely each disguise is, against writing what is meant."""
 
     lookalike: float = 0.1
     separator: float = 0.2
     doubled: float = 0.002
     repeated_further: float = 0.5
-    beam: float = 1e-7
 
 
 @dataclass(frozen=True)
@@ -169,18 +167,33 @@ def restore_blocks(
 
 
 def _spans(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Lower-cased words, where a run of single characters is one span; the last of a run may carry punctuation."""
+    """Lower-cased words, where a run of single characters is one span; the last of a run may carry punctuation.
+
+    A gap that is wider than the narrowest of its run parts two spaced words.
+    """
     words, lengths = split_words(pc.utf8_lower(texts.cast(pa.string())))
     sizes, owners = pc.utf8_length(words).to_numpy(), owners_of(lengths)
     follows = np.flatnonzero((sizes[:-1] == 1) & (sizes[1:] <= 2) & (owners[:-1] == owners[1:])) + 1
     follows = follows[pc.match_substring_regex(words.take(follows), r"^.\pP?$").to_numpy(zero_copy_only=False)]
     runs = np.cumsum(first_of_runs(follows - np.arange(len(follows))))
-    follows = follows[np.bincount(runs)[runs] >= _SPACED_LETTERS - 1]
+    is_spaced = np.bincount(runs)[runs] >= _SPACED_LETTERS - 1
+    follows, runs = follows[is_spaced], runs[is_spaced]
     if len(follows):
+        gaps, narrowest = _gaps_before(texts)[follows], np.full(runs[-1] + 1, np.inf)
+        np.minimum.at(narrowest, runs, gaps)
+        follows = follows[gaps == narrowest[runs]]
         words = pc.binary_join(pa.ListArray.from_arrays(np.delete(np.arange(len(words) + 1), follows), words), " ")
     return words.dictionary_encode(), lengths - np.bincount(owners[follows], minlength=len(lengths))
 
 
+def _gaps_before(texts: pa.Array) -> np.ndarray:
+    """How much white space precedes each word that is not the first of its text."""
+    data, offsets = raw_bytes(texts)
+    is_space = np.insert((data == _SPACE) | (data - 9 < 5), offsets, True)
+    edges = np.flatnonzero(first_of_runs(is_space))
+    return edges[1::2] - edges[:-1:2]
+
+
 def _readings(spans: Words, channel: Channel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lattice arcs beside the literal ones: position, what is meant there, and the channel's log probability.
 
@@ -207,12 +220,17 @@ def _readings(spans: Words, channel: Channel) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _restore(spans: Words, model: CharacterModel, channel: Channel) -> Words:
-    """A span far longer than any word is decoded as several lattices in a row."""
+    """After ``order - 1`` columns with one reading all paths have the same history, so a lattice can end there, and the
+    next one starts from the literal history at the following doubtful column."""
     positions, meant, costs = _readings(spans, channel)
-    pieces = -(-spans.lengths // _LATTICE_CHARS)
-    bounds = np.repeat(offsets_of(spans.lengths)[:-1], pieces) + _LATTICE_CHARS * ranges(np.zeros_like(pieces), pieces)
-    doubtful = np.unique(np.searchsorted(bounds, positions, "right") - 1)
-    starts, lengths = bounds[doubtful], np.diff(bounds, append=len(spans.points))[doubtful]
+    doubtful, span_ends = np.unique(positions), offsets_of(spans.lengths)[1:]
+    reach = np.minimum(doubtful + model.order, span_ends[np.searchsorted(span_ends, doubtful, "right")])
+    opens = doubtful >= np.append(0, reach[:-1])
+    starts = doubtful[opens]
+    lengths, histories = reach[np.roll(opens, -1)] - starts, np.zeros(len(starts), np.int64)
+    before = np.append(spans.with_edges(), [EDGE] * model.order)
+    for back in range(model.order - 1, 0, -1):
+        histories = model.advance(histories, before[starts - back])
 
     literal = ranges(starts, lengths)
     positions = np.append(literal, positions)
@@ -223,7 +241,7 @@ def _restore(spans: Words, model: CharacterModel, channel: Channel) -> Words:
     points, offsets = spans.points.copy(), offsets_of(lengths)
     for first in range(0, len(starts), _LATTICES_AT_ONCE):
         some = slice(first, first + _LATTICES_AT_ONCE)
-        arcs = _viterbi(offsets[:-1][some], lengths[some], first_arcs, meant, costs, model, math.log(channel.beam))
+        arcs = _viterbi(offsets[:-1][some], lengths[some], histories[some], first_arcs, meant, costs, model)
         points[positions[order[arcs]]] = meant[arcs]
     return Words.cut(points[points != _NOTHING])
 
@@ -231,16 +249,16 @@ def _restore(spans: Words, model: CharacterModel, channel: Channel) -> Words:
 def _viterbi(
     starts: np.ndarray,
     lengths: np.ndarray,
+    history: np.ndarray,
     first_arcs: np.ndarray,
     meant: np.ndarray,
     costs: np.ndarray,
     model: CharacterModel,
-    margin: float,
 ) -> np.ndarray:
     """The arcs on the best path of each lattice. Column ``c`` has the arcs ``first_arcs[c]:first_arcs[c + 1]``."""
-    lattice = np.arange(len(starts))
-    history, score = np.zeros(len(starts), np.int64), np.zeros(len(starts))
-    trail = []
+    lattice, score, state = np.arange(len(starts)), np.zeros(len(starts)), np.full(len(starts), -1)
+    # For every state that was ever kept: the state before it, and the arc between the two.
+    parents, arcs, finals = array("q"), array("q"), np.empty(len(starts), np.int64)
     for step in range(lengths.max()):
         going = np.flatnonzero(lengths[lattice] > step)
         columns = starts[lattice[going]] + step
@@ -256,19 +274,19 @@ def _viterbi(
         # Paths that end in the same history have the same future, so only the best of them goes on.
         order = np.lexsort((-score, history, lattice))
         order = order[first_of_runs(lattice[order]) | first_of_runs(history[order])]
-        best = np.full(len(starts), -np.inf)
-        np.maximum.at(best, lattice, score)
-        order = order[score[order] >= best[lattice[order]] + margin]
+        parents.frombytes(state[parent[order]].tobytes())
+        arcs.frombytes(arc[order].tobytes())
         lattice, history, score = lattice[order], history[order], score[order]
-        winners = np.flatnonzero((lengths[lattice] == step + 1) & (score == best[lattice]))
-        trail.append((parent[order], arc[order], winners[first_of_runs(lattice[winners])]))
-
-    chosen, paths = [], np.empty(0, np.int64)
-    for parent, arc, winners in reversed(trail):
-        paths = np.append(paths, winners)
-        chosen.append(arc[paths])
-        paths = parent[paths]
-    return np.concatenate(chosen)
+        state = np.arange(len(arcs) - len(order), len(arcs))
+        if len(ended := np.flatnonzero(lengths[lattice] == step + 1)):
+            ended = ended[np.lexsort((-score[ended], lattice[ended]))]
+            winners = ended[first_of_runs(lattice[ended])]
+            finals[lattice[winners]] = state[winners]
+
+    earlier, is_chosen = np.asarray(parents), np.zeros(len(arcs), bool)
+    while len(finals := finals[finals >= 0]):
+        is_chosen[finals], finals = True, earlier[finals]
+    return np.asarray(arcs)[is_chosen]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int, table_bits: int) -> Iterator[pa.RecordBatch]:

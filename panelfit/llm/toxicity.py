@@ -32,8 +32,9 @@ GRAM_LENGTHS = (4, 6)
 # A feature and the number of a text in its block share one 64-bit key.
 _FEATURE_BITS, _TEXT_BITS = 40, 23
 _TEXT_MASK = (1 << _TEXT_BITS) - 1
-# Two counters that travel with those of the features.
-_TEXTS, _WORDS = -1, -2
+_COUNTS = "feature long, toxic double, clean double, sampled byte"
+# A counter that travels with those of the features.
+_WORDS = -1
 _WORDS_AT_ONCE = 1 << 13
 _PENDING_FEATURES = 1 << 19
 _PSEUDO_WORDS = 2
@@ -116,12 +117,15 @@ def fit_toxicity(
     rows = labelled.select(or_empty(text).alias("text"), named(label).cast("int").alias("toxic"))
     rows = _weigh_copies(rows.where(F.col("toxic").isin(0, 1)))
     restore = partial(restore_blocks, model=characters, channel=channel)
-    cues, by_chance, n_toxic, n_clean = _find_cues(rows, restore, training)
+    sizes = dict(rows.groupBy("toxic").agg(F.round(F.sum("part")).cast("long")).collect())
+    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
 
     # A text's chance follows its part, so that no class crowds the others out of the sample.
     classes = F.when(F.col("toxic") == 1, max(n_toxic, 1)).otherwise(max(n_clean, 1))
     chance = F.least(F.col("part") * training.max_examples / classes, F.lit(1.0))
-    sample = rows.where(F.xxhash64("text") / 2.0**64 + 0.5 <= chance).withColumn("part", F.col("part") / chance)
+    rows = rows.withColumn("sampled", (F.xxhash64("text") / 2.0**64 + 0.5 <= chance).cast("int"))
+    cues, by_chance = _find_cues(rows, restore, training, n_toxic / max(n_toxic + n_clean, 1))
+    sample = rows.where(F.col("sampled") == 1).withColumn("part", F.col("part") / chance)
     describe = partial(_describe_examples, restore=restore, cues=cues)
     described = sample.mapInArrow(describe, "toxic int, part double, cues array<int>, surprises array<float>")
     distinct = described.groupBy("toxic", "cues", "surprises").agg(F.sum("part").alias("count"))
@@ -207,31 +211,35 @@ def _feature_keys(words: Words, used: np.ndarray, users: np.ndarray, among: Cues
     return np.concatenate(keys)
 
 
-def _find_cues(rows: DataFrame, restore: Callable, training: Training) -> tuple[Cues, np.ndarray, int, int]:
-    """The cues, how many features might lean as far as each by chance, and the numbers of toxic and clean classes."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    counted = rows.mapInArrow(partial(_count_features, restore=restore), "feature long, toxic double, clean double")
-    totals = counted.groupBy("feature").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    totals = checkpoint(totals.where((toxic > _ONE_CLASS) | (F.col("feature") < 0)))
-    counters = {row.feature: tuple(map(round, row[1:])) for row in totals.where(F.col("feature") < 0).collect()}
-    (n_toxic, n_clean), (_, clean_words) = counters.get(_TEXTS, (0, 0)), counters.get(_WORDS, (0, 0))
+def _find_cues(rows: DataFrame, restore: Callable, training: Training, share: float) -> tuple[Cues, np.ndarray]:
+    """The cues, and how many features might lean as far as each by chance, given the toxic ``share`` of all texts.
+
+    A cue that no toxic text of the sample has would get no weight, so it stays in Spark. What is collected thus grows
+    with the sample and not with the corpus.
+    """
+    toxic, clean, is_counter = F.col("toxic"), F.col("clean"), F.col("feature") == _WORDS
+    counted = rows.mapInArrow(partial(_count_features, restore=restore), _COUNTS)
+    totals = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    totals = checkpoint(totals.where((toxic > _ONE_CLASS) | is_counter))
+    clean_words = round(sum(row.clean for row in totals.where(is_counter).collect()))
 
-    share = n_toxic / max(n_toxic + n_clean, 1)
     z = F.try_divide(toxic - (toxic + clean) * share, F.sqrt((toxic + clean) * share * (1 - share)))
-    leaning = totals.where((z >= training.min_z) & (toxic * (1 - share) >= clean * training.min_lift * share))
-    found = leaning.select("feature", "clean", z.alias("z")).toArrow().sort_by("feature")
+    leans = (z >= training.min_z) & (toxic * (1 - share) >= clean * training.min_lift * share)
+    wanted = totals.where(leans & (F.col("sampled") > 0) & ~is_counter)
+    found = wanted.select("feature", "clean", z.alias("z")).toArrow().sort_by("feature")
     cues = Cues(found["feature"].to_numpy(), found["clean"].to_numpy() / max(clean_words, 1))
-    return cues, totals.count() * np.exp(-found["z"].to_numpy() ** 2 / 2), n_toxic, n_clean
+    return cues, totals.count() * np.exp(-found["z"].to_numpy() ** 2 / 2)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each feature occurs, each text counted by its part."""
+    """In how many toxic and clean texts each feature occurs, each by its part, and whether in a sampled toxic one."""
     pending = []
     for batch in batches:
         labels, parts = batch["toxic"].to_numpy(), batch["part"].to_numpy()
+        shares = np.array([parts * labels, parts * (1 - labels), labels * batch["sampled"].to_numpy()])
         for words, numbers, lengths in restore(batch["text"]):
-            pending.append(_count_block(words, numbers, lengths, labels[: len(lengths)], parts[: len(lengths)]))
-            labels, parts = labels[len(lengths) :], parts[len(lengths) :]
+            pending.append(_count_block(words, numbers, lengths, shares[:, : len(lengths)]))
+            shares = shares[:, len(lengths) :]
             if sum(map(len, pending)) > _PENDING_FEATURES:
                 yield _add_counts(pending)
                 pending = []
@@ -239,27 +247,25 @@ def _count_features(batches: Iterator[pa.RecordBatch], restore: Callable) -> Ite
         yield _add_counts(pending)
 
 
-def _count_block(
-    words: Words, numbers: np.ndarray, lengths: np.ndarray, labels: np.ndarray, parts: np.ndarray
-) -> np.ndarray:
-    """A row per feature, with the parts of the toxic and of the clean texts that have it. Hashes fit floats exactly."""
+def _count_block(words: Words, numbers: np.ndarray, lengths: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """A row per feature, with the sums of the ``shares`` of the texts that have it. Hashes fit floats exactly."""
     used, users = _distinct_uses(numbers, lengths)
     keys = _feature_keys(words, used, users)
     keys.sort()
     keys = keys[first_of_runs(keys)]
     starts = np.flatnonzero(first_of_runs(keys >> _TEXT_BITS))
-    toxic, clean, texts = parts * labels, parts * (1 - labels), keys & _TEXT_MASK
-    sums = (np.add.reduceat(side[texts], starts) for side in (toxic, clean))
-    counts = np.column_stack([keys[starts] >> _TEXT_BITS, *sums])
-    return np.vstack([counts, (_WORDS, toxic[users].sum(), clean[users].sum()), (_TEXTS, toxic.sum(), clean.sum())])
+    texts = keys & _TEXT_MASK
+    counts = np.column_stack([keys[starts] >> _TEXT_BITS, *(np.add.reduceat(side[texts], starts) for side in shares)])
+    return np.vstack([counts, (_WORDS, *shares[:, users].sum(axis=1))])
 
 
 def _add_counts(parts: list[np.ndarray]) -> pa.RecordBatch:
     rows = np.concatenate(parts)
-    features, toxic, clean = rows[np.argsort(rows[:, 0])].T
+    features, *shares = rows[np.argsort(rows[:, 0])].T
     starts = np.flatnonzero(first_of_runs(features))
-    toxic, clean = np.add.reduceat(toxic, starts), np.add.reduceat(clean, starts)
-    return pa.record_batch({"feature": features[starts].astype(np.int64), "toxic": toxic, "clean": clean})
+    toxic, clean, sampled = (np.add.reduceat(side, starts) for side in shares)
+    columns = features[starts].astype(np.int64), toxic, clean, (sampled > 0).astype(np.int8)
+    return pa.record_batch(list(columns), ["feature", "toxic", "clean", "sampled"])
 
 
 def _describe_examples(batches: Iterator[pa.RecordBatch], restore: Callable, cues: Cues) -> Iterator[pa.RecordBatch]:

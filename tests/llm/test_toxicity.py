@@ -1,5 +1,6 @@
 """Restoring disguised words and scoring them. The insults and their disguises are made up for the test."""
 
+import random
 from itertools import product
 
 import numpy as np
@@ -69,7 +70,7 @@ def test_leetspeak_spacing_and_repetition_are_undone_and_plain_words_are_not(spa
 
 @pytest.mark.parametrize("span", ["1d10t", "m-0-r-r-n", "th3 3r", "7|||e", "b00k!", "5t.00p1d"])
 def test_viterbi_finds_the_best_of_all_paths(characters, span):
-    words, channel = Words.of(pa.array([span])), Channel(beam=1e-300)
+    words, channel = Words.of(pa.array([span])), Channel()
     columns = [[(point, 0.0)] for point in words.points]
     for position, meant, cost in zip(*deobfuscation._readings(words, channel)):
         columns[position].append((meant, cost))
@@ -84,6 +85,39 @@ def test_viterbi_finds_the_best_of_all_paths(characters, span):
     assert deobfuscation._restore(words, characters, channel).strings().to_pylist() == [best]
 
 
+def test_long_spans_are_decoded_as_by_a_plain_uncut_viterbi(characters):
+    dice, leet = random.Random(1), str.maketrans("oiest", "01357")
+    plain = [prose(seed, 60).replace(" ", "") for seed in range(3)]
+    spans = [" ".join(plain[0]), plain[1].translate(leet), "".join(letter * dice.randint(1, 3) for letter in plain[2])]
+    restored = deobfuscation._restore(Words.of(pa.array(spans)), characters, Channel()).strings().to_pylist()
+    for span, found in zip(spans, restored, strict=True):
+        words, best = Words.of(pa.array([span])), {0: (0.0, "")}
+        readings = list(zip(*deobfuscation._readings(words, Channel())))
+        for position, literal in enumerate(words.points):
+            paths = []
+            for meant, cost in [(literal, 0.0), *(arc[1:] for arc in readings if arc[0] == position)]:
+                history, point = np.array(list(best)), np.full(len(best), EDGE if meant == ord(" ") else meant)
+                gains = characters.log_probability(history, point) if meant >= 0 else 0 * history
+                after, written = (characters.advance(history, point), chr(meant)) if meant >= 0 else (history, "")
+                for state, gain, (score, text) in zip(after, gains, best.values()):
+                    paths.append((state, (score + cost + gain, text + written)))
+            best = dict(sorted(paths))
+        assert len(span) > 200 and found == max(best.values())[1][:-1]
+
+
+def test_a_wider_gap_parts_two_spaced_words():
+    spans, lengths = deobfuscation._spans(pa.array(["s o  b a d", "", " s  o\n\n\tb  a  d\n", "é s o b a d"]))
+    assert spans.to_pylist() == ["s o", "b a d", "s o", "b a d", "é s o b a d"] and lengths.tolist() == [2, 0, 2, 1]
+
+
+def test_letter_spacing_costs_next_to_no_recall(sample):
+    training, unseen, characters = sample
+    toxic, model = unseen.where("toxic = 1"), fit_toxicity(training, characters)
+    spaced = toxic.withColumn("text", F.regexp_replace("text", "(?s)(.)", "$1 "))
+    plain, disguised = (rows.where(toxicity_score("text", model) >= TOXIC_FROM).count() for rows in (toxic, spaced))
+    assert disguised >= 0.95 * plain > 0.8 * toxic.count(), (plain, disguised)
+
+
 def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model):
     long = prose(1000, 50_000)
     texts = ["idiot moron", "1d10t m o r o n", "IDIOOOT m.0.r.0.n", f"{long} idiot moron", long, "x1" * 20_000]
