@@ -1,13 +1,15 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-Tokens are the words of a text with A-Z lower-cased, and then one end mark. Each token has a *slot*: the most frequent
-have one of their own and all others share one with words of the same ending. Slots are binned into classes, and
+Tokens are the words of a text with A-Z lower-cased, and then one end mark. The softmax over them is factored along a
+tree of classes. Each token has a *slot*: the most frequent have one of their own, and all others share one with words
+of the same ending. Slots are binned into classes. Below a shared slot the tree goes on by a hash of the whole word, for
+as many levels as the measured vocabulary calls for, down to a *leaf*:
 
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
+    P(token | history) = P(class | history) * P(slot | class, history) * ... P(leaf | ..., history) * P(token | leaf)
 
-The first two factors are softmaxes whose logits add up one row of a fixed-size table per n-gram or skip feature; the
-row is found by hashing the feature. The last factor is the token's share of its slot's exact training count, so the
-vocabulary is open and nothing is cut off.
+All factors but the last are softmaxes whose logits add up one row of a fixed-size table per n-gram or skip feature; the
+row is found by hashing the feature. The last is the token's share of its leaf's exact training count, so the vocabulary
+is open and nothing is cut off.
 
 Training passes once over all texts, in rounds. In each round every task starts from the shared weights and takes
 mini-batch gradient steps on its part; Spark then combines the changes row by row.
@@ -18,42 +20,50 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
-from panelfit.llm.text import blocks, mix, offsets_of, or_empty, owners_of, raw_bytes, split_words, top_bits
-from panelfit.session import checkpoint, task_count
+from panelfit.llm.text import blocks, mix, offsets_of, or_empty, owners_of, ranges, raw_bytes, split_words, top_bits
+from panelfit.operators.skew import HeavyGroups, lookup_join
+from panelfit.session import GROUP_ROWS, checkpoint, task_count
 
 # No word holds a space, so one can stand for the end of a text.
 END = " "
 PSEUDO_COUNT = 0.5
 
 _BLOCK_BYTES = 4 << 20
+_HASH_BITS = 31
+_WORDS_PER_LEAF = 4
 _LISTED_WORD_BYTES = 48
 _PENDING_WORDS = 500_000
 _ROWS_PER_MESSAGE = 1024
 _FAN_IN = 256
+_TINY = np.finfo(np.float32).tiny
 _MESSAGE = "sender int, stripe int, rows binary, visits binary, changes binary"
 _SUMS = "n_tokens long, n_known long, log_counts double, log_context double, unlisted array<string>"
 
 
 @dataclass(frozen=True)
 class MaxEntSettings:
-    """``width`` is the number of classes and of slots per class. A feature names the distances of the tokens it sees.
+    """Every softmax has ``width`` outcomes. A feature names the distances of the tokens that it sees: as whole words in
+    ``word_features``, which every softmax uses, or by their slots in ``features``, which generalise to unseen contexts.
 
-    The weights take ``2 ** feature_bits * width * 4`` bytes. The counts of the ``listed_words`` most frequent words
-    are broadcast; those of all other words are joined. ``patience`` is how many visits of a row halve its step.
+    The weights take ``2 ** feature_bits * width * 4`` bytes, and the tree has at most ``max_leaves`` leaves. The counts
+    of the ``listed_words`` most frequent words are broadcast; those of all other words are joined. ``patience`` is how
+    many visits of a row halve its step.
     """
 
     width: int = 32
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
+    word_features: tuple[tuple[int, ...], ...] = ((1,),)
+    max_leaves: int = 1 << 20
     feature_bits: int = 17
     listed_words: int = 1 << 18
     rounds: int = 2
@@ -72,17 +82,28 @@ class MaxEntSettings:
 
 @dataclass(frozen=True)
 class Slots:
-    """The words that have a slot of their own, and the smoothed training count of every slot."""
+    """The words that have a slot of their own, and the smoothed training count of every leaf, a row per slot."""
 
     settings: MaxEntSettings
     own_words: list[str]
     mass: np.ndarray
 
-    def of(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """The slots of the tokens of all texts. The end mark has slot 0."""
+    def of(self, words: pa.Array, lengths: np.ndarray) -> Tokens:
+        """The tokens of all texts. The end mark has slot 0, and the only word of a slot its first leaf."""
         own = pc.index_in(words, pa.array(self.own_words, words.type)).fill_null(-1).to_numpy()
-        slots = np.where(own >= 0, own, _shared_slot(words, self.settings))
-        return np.insert(slots, np.cumsum(lengths), 0)
+        (slots, hashes), per_slot = _shared_slots_and_hashes(words, self.settings), self.mass.shape[1]
+        leaves = np.where(own >= 0, own * per_slot, slots * per_slot + (hashes * per_slot >> _HASH_BITS))
+        ends = np.cumsum(lengths)
+        return Tokens(*(np.insert(values.astype(np.int32), ends, 0) for values in (leaves, hashes)), lengths)
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of texts end to end, and how many words each text has before its end mark."""
+
+    leaves: np.ndarray
+    hashes: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -106,21 +127,13 @@ def fit_language_model(
     the weights do slightly.
     """
     texts = docs.select(or_empty(text).alias("text"))
-    counted = texts.mapInArrow(partial(_count_words, settings=settings), "word string, slot int, count long")
-    counts = checkpoint(counted.groupBy("word").agg(F.max("slot").alias("slot"), F.sum("count").alias("count")))
+    counted = texts.mapInArrow(_count_words, "word string, count long")
+    counts = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_listed = _most_frequent(counts, max(settings.listed_words, settings.own_slots))
     listed = counts.where(is_listed).withColumn("is_word", F.col("word") != END).toArrow()
     listed = listed.sort_by([("is_word", "ascending"), ("count", "descending"), ("word", "ascending")])
-    totals = counts.groupBy("slot").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
-
-    # Every shared slot keeps one pseudo-count for the words that training never saw.
-    mass = np.full(settings.width**2, PSEUDO_COUNT)
-    for total in totals:
-        mass[total.slot] += total.tokens + PSEUDO_COUNT * total.words
-    own = listed.slice(0, settings.own_slots)
-    mass[: len(own)] = own["count"].to_numpy() + PSEUDO_COUNT
-    np.subtract.at(mass, own["slot"].to_numpy(), mass[: len(own)].copy())
-    slots = Slots(settings, own["word"].to_pylist(), mass)
+    slots = _measure_slots(counts, distinct, listed["word"][: settings.own_slots].to_pylist(), settings)
 
     weights = np.zeros((1 << settings.feature_bits, settings.width), np.float32)
     for number in range(settings.rounds):
@@ -128,7 +141,6 @@ def fit_language_model(
         weights = weights + _training_round(share, slots, weights, settings.learning_rate / (number + 1))
 
     listed, unlisted = listed.select(["word", "count"]), counts.where(~is_listed).select("word", "count")
-    tokens, distinct = sum(total.tokens for total in totals), sum(total.words for total in totals)
     return LanguageModel(slots, weights, listed, unlisted, tokens, distinct)
 
 
@@ -150,8 +162,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
 
     summed = docs.select(named(key).alias("key"), sums(or_empty(text)).alias("sums"))
     summed = checkpoint(summed.select("key", "sums.*", F.monotonically_increasing_id().alias("row")))
-    # Unlisted words were summed as unseen. They are rare in training, so none of them is a hot key.
-    found = summed.select("row", F.explode("unlisted").alias("word")).join(model.unlisted.hint("merge"), "word")
+    # Unlisted words were summed as unseen. A short one is rare in training, and a long one is salted if it is not.
+    unseen = summed.select("row", F.explode("unlisted").alias("word"))
+    frequent = model.unlisted.where(F.col("count") > GROUP_ROWS.of(docs.sparkSession))
+    found = lookup_join(unseen, model.unlisted, ["word"], ["row"], heavy=HeavyGroups.find(frequent, "word", limit=0))
     gains = found.groupBy("row").agg(
         F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("gain")
     )
@@ -167,55 +181,66 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
 
 
 class _Network:
-    """The two softmaxes. Their logits start from the slots' counts, so zero weights give the unigram model."""
+    """The softmaxes of the tree. Their logits start from the counts, so zero weights give the unigram model."""
 
     def __init__(self, slots: Slots, weights: np.ndarray) -> None:
         self.slots, self.settings, self.weights = slots, slots.settings, weights
-        mass = slots.mass.reshape(self.settings.width, -1)
-        # Row 0 chooses the class; row c + 1 chooses the slot within class c.
-        choices = np.vstack([mass.sum(axis=1), mass])
+        levels = [slots.mass.reshape(-1, self.settings.width)]
+        while len(levels[0]) > 1:
+            levels.insert(0, levels[0].sum(axis=1).reshape(-1, self.settings.width))
+        # Row 0 is the root, and the children of row r follow row r * width.
+        choices, self._depth = np.vstack(levels) + _TINY, len(levels)
         self._unigram = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def decisions(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, list, np.ndarray, tuple]]:
-        """Per mini-batch and softmax: the tokens, their rows per feature, all probabilities and the true cells."""
-        settings, starts = self.settings, offsets_of(lengths + 1)[:-1]
-        before = {0: tokens.astype(np.int32)}
-        for distance in range(1, max(map(max, settings.features)) + 1):
-            before[distance] = np.roll(before[distance - 1], 1)
-            before[distance][starts] = 0
-        for start in range(0, len(tokens), settings.batch_tokens):
+    def decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, list, np.ndarray, tuple]]:
+        """Per mini-batch and level: its tokens' places, their rows per feature, the probabilities, the true cells."""
+        settings, slots = self.settings, tokens.leaves // self.slots.mass.shape[1]
+        seen = [(tokens.hashes, feature) for feature in settings.word_features]
+        seen += [(slots, feature) for feature in settings.features]
+        contexts = [[_earlier(values, tokens.lengths, distance) for distance in feature] for values, feature in seen]
+        for start in range(0, len(slots), settings.batch_tokens):
             batch = slice(start, start + settings.batch_tokens)
-            classes, members = np.divmod(tokens[batch], settings.width)
-            hashes = []
-            for number, distances in enumerate(settings.features):
-                hashes.append(number << 32)
-                for distance in distances:
-                    hashes[-1] = mix(hashes[-1], before[distance][batch])
-            for choice, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = [top_bits(mix(feature, choice), settings.feature_bits) for feature in hashes]
-                yield batch, rows, self._softmax(choice, rows), (np.arange(len(outcome)), outcome)
-
-    def log_probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 P(slot | history) of every token."""
-        result = np.zeros(len(tokens))
-        for batch, _, probabilities, truth in self.decisions(tokens, lengths):
-            result[batch] += np.log10(np.maximum(probabilities[truth], np.finfo(np.float32).tiny))
+            hashes = [reduce(mix, (part[batch] for part in parts), kind << 32) for kind, parts in enumerate(contexts)]
+            places, leaves = np.arange(*batch.indices(len(slots))), tokens.leaves[batch]
+            nodes = np.zeros_like(leaves)
+            for level in range(self._depth):
+                if level == 2:
+                    shared = np.flatnonzero(slots[batch] >= settings.own_slots)
+                    places, leaves, nodes = places[shared], leaves[shared], nodes[shared]
+                    hashes = [feature[shared] for feature in hashes[: len(settings.word_features)]]
+                outcomes, leaves = np.divmod(leaves, settings.width ** (self._depth - level - 1))
+                rows = [top_bits(mix(feature, nodes), settings.feature_bits) for feature in hashes]
+                yield places, rows, self._softmax(nodes, rows), (np.arange(len(outcomes)), outcomes)
+                nodes = nodes * settings.width + outcomes + 1
+
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """log10 P(leaf | history) of every token."""
+        result = np.zeros(len(tokens.leaves))
+        for places, _, probabilities, truth in self.decisions(tokens):
+            result[places] += np.log10(np.maximum(probabilities[truth], _TINY))
         return result
 
-    def learn(self, tokens: np.ndarray, lengths: np.ndarray, visits: np.ndarray, rate: float) -> None:
+    def learn(self, tokens: Tokens, visits: np.ndarray, rate: float) -> None:
         """Gradient steps that shrink as a row is visited, and that never add up to more than 1 within a batch."""
         # Scattering is paid per element, so neighbouring weights are added in pairs, as complex numbers.
         cells = self.weights.view(np.complex64)
-        columns = np.arange(cells.shape[1])
-        for _, feature_rows, gradient, truth in self.decisions(tokens, lengths):
+        columns, chosen = np.arange(cells.shape[1]), np.empty(len(cells), np.int32)
+        whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
+        for _, feature_rows, gradient, truth in self.decisions(tokens):
             gradient[truth] -= 1
             for rows in feature_rows:
                 earlier = visits[rows]
                 np.add.at(visits, rows, 1)
                 in_batch = visits[rows] - earlier
                 steps = (-1 / ((1 + earlier / self.settings.patience) / rate + in_batch)).astype(np.float32)
-                places = (rows * len(columns))[:, None] + columns
-                np.add.at(cells.ravel(), places.ravel(), (gradient * steps[:, None]).view(np.complex64).ravel())
+                changes = gradient * steps[:, None]
+                # One change per row is stored with the row as a whole, and only the others are scattered.
+                chosen[rows] = numbers = np.arange(len(rows))
+                first, further = np.flatnonzero(is_first := chosen[rows] == numbers), np.flatnonzero(~is_first)
+                updated = self.weights.take(rows[first], axis=0) + changes.take(first, axis=0)
+                whole_rows[rows[first]] = updated.view(whole_rows.dtype).ravel()
+                places = (rows[further] * len(columns))[:, None] + columns
+                np.add.at(cells.ravel(), places.ravel(), changes.take(further, axis=0).view(np.complex64).ravel())
 
     def _softmax(self, choice: np.ndarray, feature_rows: list[np.ndarray]) -> np.ndarray:
         logits = self._unigram.take(choice, axis=0)
@@ -227,7 +252,7 @@ class _Network:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> Column:
-    """A test that passes the end mark and at most ``limit`` short words. Its cut-off comes from the counts of counts."""
+    """A test that passes the end mark and at most ``limit`` short words, cut off by the counts of counts."""
     short = F.octet_length("word") <= _LISTED_WORD_BYTES
     # Counts keep three digits, which bounds the histogram.
     rounded = F.expr("count - count % CAST(pow(10, greatest(length(CAST(count AS STRING)) - 3, 0)) AS BIGINT)")
@@ -236,13 +261,46 @@ def _most_frequent(counts: DataFrame, limit: int) -> Column:
     return (F.col("word") == END) | (short & (rounded > (histogram[beyond][0] if beyond < len(histogram) else 0)))
 
 
-def _shared_slot(words: pa.Array, settings: MaxEntSettings) -> np.ndarray:
-    """A slot by the last three bytes, which tell much about a word's language, form and punctuation."""
+def _measure_slots(counts: DataFrame, distinct: int, own_words: list[str], settings: MaxEntSettings) -> Slots:
+    """Grow the tree while its leaves would still hold several words each, and count the tokens of each leaf."""
+    per_slot, width = 1, settings.width
+    while per_slot * width**3 <= min(distinct / _WORDS_PER_LEAF, settings.max_leaves):
+        per_slot *= width
+    slots = Slots(settings, own_words, np.zeros((0, per_slot)))
+
+    def in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = slots.of(batch["word"], np.empty(0, np.int64)).leaves
+            yield pa.record_batch({"leaf": leaves, "mass": batch["count"].to_numpy() + PSEUDO_COUNT})
+
+    leaves, counted = counts.mapInArrow(in_leaves, "leaf int, mass double").groupBy("leaf").sum("mass").toArrow()
+    # Every shared leaf keeps one pseudo-count for the words that training never saw.
+    mass = np.zeros((width**2, per_slot))
+    mass[len(own_words) :, 0] = mass[settings.own_slots :] = PSEUDO_COUNT
+    mass.ravel()[leaves.to_numpy()] += counted.to_numpy()
+    return Slots(settings, own_words, mass)
+
+
+def _shared_slots_and_hashes(words: pa.Array, settings: MaxEntSettings) -> tuple[np.ndarray, np.ndarray]:
+    """A slot by the last three bytes, which tell much about a word's language and form, and a hash of all its bytes."""
     data, offsets = raw_bytes(words)
-    ending = np.zeros(len(words), np.int32)
-    for back in (1, 2, 3):
-        ending = ending << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-    return (settings.own_slots + (top_bits(mix(0, ending), 24) * settings.shared_slots >> 24)).astype(np.int32)
+    sizes, padded = np.diff(offsets), np.append(np.zeros(8, np.uint8), data)
+    # Words are read eight bytes at a time, from their ends backwards.
+    pieces, eight_before = (sizes + 7) // 8, np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    left = np.repeat(sizes, pieces) - 8 * ranges(np.zeros_like(pieces), pieces)
+    read = eight_before[np.repeat(offsets[:-1], pieces) + left] >> (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    firsts = offsets_of(pieces)[:-1]
+    ending = read[firsts] >> (8 * np.clip(sizes - 3, 0, 5)).view(np.uint64)
+    slots = settings.own_slots + (top_bits(mix(0, ending), 24) * settings.shared_slots >> 24)
+    return slots, top_bits(mix(np.add.reduceat(mix(mix(0, read), left), firsts), sizes), _HASH_BITS)
+
+
+def _earlier(values: np.ndarray, lengths: np.ndarray, distance: int) -> np.ndarray:
+    """The value of the token so many places back, or that of the end mark before a text's start."""
+    for _ in range(distance):
+        values = np.roll(values, 1)
+        values[offsets_of(lengths + 1)[:-1]] = 0
+    return values
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -251,12 +309,11 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
             yield split_words(pc.ascii_lower(batch["text"][block]))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], settings: MaxEntSettings) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def combined(parts: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
         words = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
         counts = np.bincount(words.indices.to_numpy(), np.concatenate([counts for _, counts in parts]))
-        slots = _shared_slot(words.dictionary, settings)
-        return pa.record_batch({"word": words.dictionary, "slot": slots, "count": counts.astype(np.int64)})
+        return pa.record_batch({"word": words.dictionary, "count": counts.astype(np.int64)})
 
     pending = []
     for words, lengths in _word_blocks(batches):
@@ -293,7 +350,7 @@ def _learn_changes(
     network, sender = _Network(slots, shared.value.copy()), TaskContext.get().partitionId()
     visits = np.zeros(len(network.weights), np.int64)
     for words, lengths in _word_blocks(batches):
-        network.learn(slots.of(words, lengths), lengths, visits, rate)
+        network.learn(slots.of(words, lengths), visits, rate)
     for start in range(0, len(visits), _ROWS_PER_MESSAGE):
         if len(rows := start + np.flatnonzero(visits[start : start + _ROWS_PER_MESSAGE])):
             yield _pack(sender, rows, visits[rows], network.weights[rows] - shared.value[rows])
@@ -327,7 +384,7 @@ def _sum_tokens(texts: pa.Array, network: _Network, listed: pa.Table) -> pa.Stru
     tokens, owners = network.slots.of(words, lengths), owners_of(lengths + 1)
     places = pc.index_in(words, listed["word"].cast(words.type)).fill_null(len(listed)).to_numpy()
     counts = np.append(listed["count"].to_numpy(), 0)[np.insert(places, np.cumsum(lengths), 0)]
-    context = network.log_probabilities(tokens, lengths) - np.log10(network.slots.mass)[tokens]
+    context = network.log_probabilities(tokens) - np.log10(network.slots.mass.ravel()[tokens.leaves])
     unlisted = places == len(listed)
     sums = {
         "n_tokens": lengths + 1,

@@ -4,13 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelfit.llm import maxent
 from panelfit.llm.maxent import MaxEntSettings, fit_language_model, score_texts
 from panelfit.llm.queries import language_model_scores
+from panelfit.llm.text import mix, top_bits
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, make_docs, prose, with_clashing_columns, words_of
 
@@ -45,11 +49,44 @@ def test_probabilities_add_up_to_one_and_skip_features_are_learned(spark):
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > max(wrong.score + 3, right.base_score + 2)
 
-    network, slots = maxent._Network(model.slots, model.weights), settings.width**2
-    continuations = np.column_stack([np.full(slots, 1), np.full(slots, 5), np.arange(slots)]).ravel()
-    assert (10 ** network.log_probabilities(continuations, np.full(slots, 2))[2::3]).sum() == pytest.approx(1, abs=1e-5)
-    pseudo_counts = 0.5 * slots
-    assert model.slots.mass.sum() == pytest.approx(model.train_tokens + pseudo_counts)
+    assert model.slots.mass.sum() == pytest.approx(model.train_tokens + 0.5 * settings.width**2)
+
+
+def test_scores_equal_a_walk_down_the_tree_whose_leaves_add_up_to_one(spark):
+    training, text = [prose(i, 200) for i in range(20)], f"{prose(50, 30)} never-seen"
+    model, counts = fit_language_model(make_docs(spark, training), TINY), Counter(" ".join(training).split())
+    slots, words = model.slots, text.split()
+    tokens, per_slot = slots.of(pa.array(words), np.array([len(words)])), slots.mass.shape[1]
+
+    def probability(place, leaf):
+        seen = [(tokens.hashes, distances) for distances in TINY.word_features]
+        seen += [(tokens.leaves // per_slot, distances) for distances in TINY.features]
+        node, mass, result = 0, slots.mass.ravel(), 1.0
+        while np.count_nonzero(mass) > 1:
+            parts = mass.reshape(TINY.width, -1)
+            odds = parts.sum(axis=1)
+            for kind, (values, distances) in enumerate(seen[:1] if len(mass) <= per_slot else seen):
+                context = [values[place - back] if back <= place else 0 for back in distances]
+                hashed = reduce(mix, np.array([*context, node])[:, None], kind << 32)
+                odds = odds * np.exp(model.weights[top_bits(hashed, TINY.feature_bits)[0]])
+            branch, leaf = divmod(leaf, parts.shape[1])
+            node, mass, result = node * TINY.width + branch + 1, parts[branch], result * odds[branch] / odds.sum()
+        return result
+
+    assert per_slot > TINY.width
+    assert sum(probability(3, leaf) for leaf in np.flatnonzero(slots.mass)) == pytest.approx(1)
+    shares = np.add([*map(counts.__getitem__, words), len(training)], 0.5) / slots.mass.ravel()[tokens.leaves]
+    expected = np.log10([probability(*token) for token in enumerate(tokens.leaves)] * shares).sum()
+    assert score_texts(make_docs(spark, [text]), model).first().score == pytest.approx(expected, rel=1e-5)
+
+
+def test_words_that_share_a_slot_are_told_apart_as_contexts_and_as_outcomes(spark):
+    texts = [f"{prose(i, 100)} {'a b c d e f g ' * 3} united states limited plates" for i in range(100)]
+    model = fit_language_model(make_docs(spark, texts), replace(TINY, feature_bits=16))
+    swapped = make_docs(spark, ["g united states limited plates", "g united plates limited states"])
+    learned, unheard = score_texts(swapped, model).orderBy("doc_id").collect()
+    assert "united" not in model.slots.own_words and learned.base_score == pytest.approx(unheard.base_score)
+    assert learned.score > unheard.score + 1
 
 
 def test_combining_the_changes_in_a_tree_gives_the_same_weights(spark, monkeypatch):
