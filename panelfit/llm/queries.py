@@ -20,7 +20,7 @@ from panelfit.llm.repeats import remove_repeats
 from panelfit.llm.simhash import near_duplicate_classes
 from panelfit.llm.text import use_small_batches, word_count
 from panelfit.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
-from panelfit.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from panelfit.llm.url_filter import ALLOW, BLOCK, Rule, TemplateSettings, judge_urls
 from panelfit.llm.warc import read_records, write_archive
 from panelfit.operators.skew import broadcast_if_small
 from panelfit.session import checkpoint, new_folder, spread
@@ -37,6 +37,8 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+# With a third of the rules' verdicts hidden, a simple majority blocked more of the bad pages than 0.8, and no good one.
+URL_TEMPLATES = TemplateSettings(max_purity=0.5)
 # Training starts on an even mix and ends on the preferred sources. Over the whole run they weigh 5, 2 and 1.
 SCHEDULES = ((1, 9), (1, 3), (1, 1))
 BUDGET_SHARE, MAX_EPOCHS = 1.5, 2
@@ -70,7 +72,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, and else by the templates that the rules' verdicts teach."""
-    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, settings=URL_TEMPLATES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelfit.llm.curriculum import cycle_schedules, plan_curriculum, training_order
 from panelfit.session import session_option
@@ -64,3 +65,20 @@ def test_odd_rows_and_other_partitions_give_the_same_plan(spark):
     assert len(first) == len(rows) and {row.range for row in first} == {"carried"}
     assert sum(row.taken for row in first if row.source == "a") == pytest.approx(400, abs=3)
     assert {row.taken for row in first if row.source != "a"} == {0}
+
+
+def test_positions_match_a_walk_along_each_queue(spark):
+    docs = make_sized(spark, [(i, "ab"[i % 4 == 0], 1 + i * i % 97) for i in range(400)])
+    # The weight of a grows from 0, so by moment m it has asked for m squared of its target. That of b is constant.
+    moment_of = {"a": math.sqrt, "b": float}
+    plan = plan_curriculum(docs, make_schedules(spark, {"a": [0, 2], "b": [1]}), budget_share=1, max_epochs=3, seed=5)
+    queued = plan.orderBy(F.xxhash64(F.lit(5), "doc_id", "size")).collect()
+    target = sum(row.size for row in queued) / 2
+    for source in "ab":
+        queue, served = [row for row in queued if row.source == source], 0
+        due = {row.doc_id: [] for row in queue}
+        for row in 3 * queue:
+            if served + row.size / 2 <= target:
+                due[row.doc_id].append(moment_of[source]((served + row.size / 2) / target))
+            served += row.size
+        assert {row.doc_id: pytest.approx(row.positions) for row in queue} == due
