@@ -18,6 +18,7 @@ mini-batch gradient steps on its part; Spark then combines the changes row by ro
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -45,6 +46,8 @@ _LISTED_WORD_BYTES = 48
 _PENDING_WORDS = 500_000
 _ROWS_PER_MESSAGE = 1024
 _FAN_IN = 256
+_CACHE_LINE = 128
+_SCORED_AT_ONCE = 8192
 _TINY = np.finfo(np.float32).tiny
 _MESSAGE = "sender int, stripe int, rows binary, visits binary, changes binary"
 _SUMS = "n_tokens long, n_known long, log_counts double, log_context double, unlisted array<string>"
@@ -155,7 +158,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     @F.arrow_udf(_SUMS)
     def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, listed = shared.value
-        network = _Network(slots, weights)
+        network, listed = _Network(slots, weights), _ListedWords(listed, slots.settings)
         for texts in batches:
             for block in blocks(texts, _BLOCK_BYTES):
                 yield _sum_tokens(texts[block], network, listed)
@@ -181,74 +184,111 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
 
 
 class _Network:
-    """The softmaxes of the tree. Their logits start from the counts, so zero weights give the unigram model."""
+    """The softmaxes of the tree. Their logits start from the counts, so zero weights give the unigram model.
+
+    Weights are held as ``factors``, their exponentials, so that neither scoring nor learning takes one per token.
+    """
 
     def __init__(self, slots: Slots, weights: np.ndarray) -> None:
-        self.slots, self.settings, self.weights = slots, slots.settings, weights
+        self.slots, self.settings, self.factors = slots, slots.settings, np.exp(weights, out=_aligned_like(weights))
         levels = [slots.mass.reshape(-1, self.settings.width)]
         while len(levels[0]) > 1:
             levels.insert(0, levels[0].sum(axis=1).reshape(-1, self.settings.width))
         # Row 0 is the root, and the children of row r follow row r * width.
         choices, self._depth = np.vstack(levels) + _TINY, len(levels)
-        self._unigram = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._unigram = (choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, list, np.ndarray, tuple]]:
-        """Per mini-batch and level: its tokens' places, their rows per feature, the probabilities, the true cells."""
+    def decisions(self, tokens: Tokens, batch_tokens: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per mini-batch and level: its tokens' places, their nodes, their rows for each feature, and their outcomes.
+
+        A context hashes to a row, and its rows for the nodes of the tree follow that one.
+        """
         settings, slots = self.settings, tokens.leaves // self.slots.mass.shape[1]
         seen = [(tokens.hashes, feature) for feature in settings.word_features]
         seen += [(slots, feature) for feature in settings.features]
-        contexts = [[_earlier(values, tokens.lengths, distance) for distance in feature] for values, feature in seen]
-        for start in range(0, len(slots), settings.batch_tokens):
-            batch = slice(start, start + settings.batch_tokens)
-            hashes = [reduce(mix, (part[batch] for part in parts), kind << 32) for kind, parts in enumerate(contexts)]
-            places, leaves = np.arange(*batch.indices(len(slots))), tokens.leaves[batch]
-            nodes = np.zeros_like(leaves)
+        contexts = np.empty((len(seen), len(slots)), np.int32)
+        for kind, (values, feature) in enumerate(seen):
+            parts = (_earlier(values, tokens.lengths, distance) for distance in feature)
+            contexts[kind] = top_bits(reduce(mix, parts, kind << 32), settings.feature_bits)
+        for start in range(0, len(slots), batch_tokens):
+            batch = slice(start, start + batch_tokens)
+            firsts, leaves = contexts[:, batch], tokens.leaves[batch]
+            places, nodes = np.arange(start, start + len(leaves)), np.zeros(len(leaves), np.int64)
             for level in range(self._depth):
                 if level == 2:
                     shared = np.flatnonzero(slots[batch] >= settings.own_slots)
                     places, leaves, nodes = places[shared], leaves[shared], nodes[shared]
-                    hashes = [feature[shared] for feature in hashes[: len(settings.word_features)]]
+                    firsts = firsts[: len(settings.word_features), shared]
                 outcomes, leaves = np.divmod(leaves, settings.width ** (self._depth - level - 1))
-                rows = [top_bits(mix(feature, nodes), settings.feature_bits) for feature in hashes]
-                yield places, rows, self._softmax(nodes, rows), (np.arange(len(outcomes)), outcomes)
+                yield places, nodes, (firsts + nodes) & len(self.factors) - 1, outcomes
                 nodes = nodes * settings.width + outcomes + 1
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """log10 P(leaf | history) of every token."""
         result = np.zeros(len(tokens.leaves))
-        for places, _, probabilities, truth in self.decisions(tokens):
-            result[places] += np.log10(np.maximum(probabilities[truth], _TINY))
+        for places, nodes, rows, outcomes in self.decisions(tokens, _SCORED_AT_ONCE):
+            held = (self.factors.take(some, axis=0) for some in rows)
+            odds = reduce(operator.imul, held, self._unigram.take(nodes, axis=0))
+            chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + outcomes)
+            result[places] += np.log10(np.maximum(chosen / np.einsum("ij->i", odds), _TINY))
         return result
 
     def learn(self, tokens: Tokens, visits: np.ndarray, rate: float) -> None:
-        """Gradient steps that shrink as a row is visited, and that never add up to more than 1 within a batch."""
-        # Scattering is paid per element, so neighbouring weights are added in pairs, as complex numbers.
-        cells = self.weights.view(np.complex64)
-        columns, chosen = np.arange(cells.shape[1]), np.empty(len(cells), np.int32)
-        whole_rows = self.weights.view(f"V{self.weights.strides[0]}").ravel()
-        for _, feature_rows, gradient, truth in self.decisions(tokens):
-            gradient[truth] -= 1
-            for rows in feature_rows:
-                earlier = visits[rows]
-                np.add.at(visits, rows, 1)
-                in_batch = visits[rows] - earlier
-                steps = (-1 / ((1 + earlier / self.settings.patience) / rate + in_batch)).astype(np.float32)
-                changes = gradient * steps[:, None]
-                # One change per row is stored with the row as a whole, and only the others are scattered.
-                chosen[rows] = numbers = np.arange(len(rows))
-                first, further = np.flatnonzero(is_first := chosen[rows] == numbers), np.flatnonzero(~is_first)
-                updated = self.weights.take(rows[first], axis=0) + changes.take(first, axis=0)
-                whole_rows[rows[first]] = updated.view(whole_rows.dtype).ravel()
-                places = (rows[further] * len(columns))[:, None] + columns
-                np.add.at(cells.ravel(), places.ravel(), changes.take(further, axis=0).view(np.complex64).ravel())
-
-    def _softmax(self, choice: np.ndarray, feature_rows: list[np.ndarray]) -> np.ndarray:
-        logits = self._unigram.take(choice, axis=0)
-        for rows in feature_rows:
-            logits += self.weights.take(rows, axis=0)
-        odds = np.exp(logits, out=logits)
-        odds *= (1 / np.einsum("ij->i", odds))[:, None]
-        return odds
+        """Gradient steps that shrink as a row is visited, and that never add up to more than 1 within a batch.
+
+        A step ``s`` multiplies a factor by ``1 + s``, which is ``exp(s)`` to the first order and keeps it positive.
+        """
+        # Scattering is paid per element. Rows are thus stored whole, and only their further changes are scattered, with
+        # neighbouring weights taken in pairs as complex numbers.
+        whole_rows, pairs = self.factors.view(f"V{self.factors.strides[0]}").ravel(), self.factors.view(np.complex64)
+        columns, last_use = np.arange(pairs.shape[1]), np.empty(len(pairs), np.int32)
+        for _, nodes, rows, outcomes in self.decisions(tokens, self.settings.batch_tokens):
+            held, rows = self.factors.take(rows, axis=0), rows.ravel()
+            errors = reduce(operator.imul, held, self._unigram.take(nodes, axis=0))
+            totals = np.einsum("ij->i", errors)
+            errors.ravel()[np.arange(0, errors.size, errors.shape[1]) + outcomes] -= totals
+
+            last_use[rows] = uses = np.arange(len(rows), dtype=np.int32)
+            last, earlier = last_use.take(rows), visits.take(rows)
+            in_batch = np.bincount(last).astype(np.float32).take(last)
+            visits[rows] = earlier + in_batch
+            damping = earlier * (1 / self.settings.patience / rate) + in_batch + 1 / rate
+            changes = np.einsum("fi,ij->fij", -1 / (damping.reshape(held.shape[:2]) * totals), errors)
+            changes *= held
+            held += changes
+            whole_rows.put(rows, held.view(whole_rows.dtype))
+            further = np.flatnonzero(last != uses)
+            scattered = changes.view(np.complex64).reshape(-1, len(columns)).take(further, axis=0)
+            np.add.at(pairs.ravel(), np.add.outer(rows[further] * len(columns), columns).ravel(), scattered.ravel())
+
+
+class _ListedWords:
+    """Finds words in the list without hashing the list again for every block of texts.
+
+    Each cell of a table names the most frequent word that hashes to it. The few words that have no cell are searched.
+    """
+
+    def __init__(self, listed: pa.Table, settings: MaxEntSettings) -> None:
+        self.words, self.counts = listed["word"].combine_chunks(), np.append(listed["count"].to_numpy(), 0)
+        self._cells, numbers = np.zeros(4 << len(listed).bit_length(), np.int32), np.arange(len(listed))
+        cells = _shared_slots_and_hashes(self.words, settings)[1] & len(self._cells) - 1
+        self._cells[cells[::-1]] = numbers[::-1]
+        self._others = np.append(np.flatnonzero(self._cells[cells] != numbers), len(listed))
+
+    def places(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place in the list, or else the list's length."""
+        words, places = words.cast(self.words.type), self._cells.take(hashes & len(self._cells) - 1)
+        if len(self.words):
+            missed = np.flatnonzero(pc.not_equal(self.words.take(places), words))
+            found = pc.index_in(words.take(missed), self.words.take(self._others[:-1]))
+            places[missed] = self._others[found.fill_null(-1).to_numpy()]
+        return places
+
+
+def _aligned_like(table: np.ndarray) -> np.ndarray:
+    """Rows are fetched at random, and span fewer cache lines if the table starts on one."""
+    room = np.empty(table.nbytes + _CACHE_LINE, np.uint8)
+    return np.ndarray(table.shape, table.dtype, room, offset=-room.ctypes.data % _CACHE_LINE)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> Column:
@@ -347,13 +387,13 @@ def _training_round(texts: DataFrame, slots: Slots, weights: np.ndarray, rate: f
 def _learn_changes(
     batches: Iterator[pa.RecordBatch], slots: Slots, shared: Broadcast, rate: float
 ) -> Iterator[pa.RecordBatch]:
-    network, sender = _Network(slots, shared.value.copy()), TaskContext.get().partitionId()
-    visits = np.zeros(len(network.weights), np.int64)
+    network, sender = _Network(slots, shared.value), TaskContext.get().partitionId()
+    visits = np.zeros(len(network.factors), np.float32)
     for words, lengths in _word_blocks(batches):
         network.learn(slots.of(words, lengths), visits, rate)
     for start in range(0, len(visits), _ROWS_PER_MESSAGE):
         if len(rows := start + np.flatnonzero(visits[start : start + _ROWS_PER_MESSAGE])):
-            yield _pack(sender, rows, visits[rows], network.weights[rows] - shared.value[rows])
+            yield _pack(sender, rows, visits[rows], np.log(network.factors[rows] + _TINY) - shared.value[rows])
 
 
 def _combine_changes(messages: pa.Table, settings: MaxEntSettings) -> pa.Table:
@@ -379,13 +419,13 @@ def _unpack(messages: pa.Table, settings: MaxEntSettings) -> tuple[np.ndarray, n
     return rows, visits, changes.reshape(-1, settings.width)
 
 
-def _sum_tokens(texts: pa.Array, network: _Network, listed: pa.Table) -> pa.StructArray:
+def _sum_tokens(texts: pa.Array, network: _Network, listed: _ListedWords) -> pa.StructArray:
     words, lengths = split_words(pc.ascii_lower(texts))
     tokens, owners = network.slots.of(words, lengths), owners_of(lengths + 1)
-    places = pc.index_in(words, listed["word"].cast(words.type)).fill_null(len(listed)).to_numpy()
-    counts = np.append(listed["count"].to_numpy(), 0)[np.insert(places, np.cumsum(lengths), 0)]
+    places = listed.places(words, np.delete(tokens.hashes, np.cumsum(lengths + 1) - 1))
+    counts = listed.counts[np.insert(places, np.cumsum(lengths), 0)]
     context = network.log_probabilities(tokens) - np.log10(network.slots.mass.ravel()[tokens.leaves])
-    unlisted = places == len(listed)
+    unlisted = places == len(listed.words)
     sums = {
         "n_tokens": lengths + 1,
         "n_known": np.bincount(owners[counts > 0], minlength=len(texts)),

@@ -67,8 +67,8 @@ def test_scores_equal_a_walk_down_the_tree_whose_leaves_add_up_to_one(spark):
             odds = parts.sum(axis=1)
             for kind, (values, distances) in enumerate(seen[:1] if len(mass) <= per_slot else seen):
                 context = [values[place - back] if back <= place else 0 for back in distances]
-                hashed = reduce(mix, np.array([*context, node])[:, None], kind << 32)
-                odds = odds * np.exp(model.weights[top_bits(hashed, TINY.feature_bits)[0]])
+                hashed = reduce(mix, np.array(context)[:, None], kind << 32)
+                odds = odds * np.exp(model.weights.take(top_bits(hashed, TINY.feature_bits)[0] + node, 0, mode="wrap"))
             branch, leaf = divmod(leaf, parts.shape[1])
             node, mass, result = node * TINY.width + branch + 1, parts[branch], result * odds[branch] / odds.sum()
         return result
