@@ -24,8 +24,8 @@ from panelfit.plans.fit import (
     resume_fitting,
     study_inputs,
 )
-from panelfit.plans.maintenance import apply_delivery, store_panel
-from panelfit.plans.prepare import prepare_inputs, refresh_inputs
+from panelfit.plans.maintenance import apply_delivery, compact_panel, store_panel
+from panelfit.plans.prepare import VERDICTS, prepare_inputs, refresh_inputs
 from panelfit.plans.sales_data import merge_observations, merged_observations, pull_panel
 from panelfit.plans.stored_fits import stored_run_log
 from panelfit.plans.study import backtest_study, run_study, update_study
@@ -36,6 +36,7 @@ from panelfit.session import build_session
 from panelfit.sources.bucketed import write_bucketed_sales
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.tables import read_table
+from panelfit.streaming.runner import compact_outputs
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -54,6 +55,7 @@ ARGUMENTS = {
     "category": {"help": "only this category"},
     "changes": {"help": "Parquet file or folder of changes; earlier ones need not be given again"},
     "panel": {"help": "the folder of a maintained panel"},
+    "tables": {"help": "the folder of a study, a maintained panel or a stream"},
     "day": {"type": date.fromisoformat, "help": "the delivery's date in the history, as YYYY-MM-DD"},
     "cutoffs": {"type": int, "nargs": "+", "help": "the last period of each repeated study"},
     "horizon": {"type": int, "help": "how many later periods to predict (default %(default)s)"},
@@ -172,6 +174,13 @@ def deliver(spark: SparkSession, config: StudyConfig, panel: str, changes: str,
     apply_delivery(panel, spark.read.parquet(changes), day)
 
 
+def compact(spark: SparkSession, config: StudyConfig, tables: str) -> None:
+    """Rewrite the tables that grow batch by batch in one folder each. No row changes and nothing is deleted."""
+    compact_outputs(spark, tables)
+    for location in (tables, f"{tables}/{VERDICTS}"):
+        compact_panel(spark, location)
+
+
 def merge(spark: SparkSession, config: StudyConfig, data: str, output: str) -> None:
     """Merge the change feed into the observations, going on from an earlier merge in the same output."""
     earlier = merged_observations(spark, output)
@@ -194,7 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelfit", description="Brand growth studies on retail sales panels.")
     commands = parser.add_subparsers(required=True, metavar="job")
     stages = prepare, refresh, fit, resume, finish, refit, converge, combine, summarize
-    for job in (study, update, backtest, compare, calibrate, *stages, pull, bucket, maintain, deliver, merge, report):
+    upkeep = pull, bucket, maintain, deliver, merge, compact
+    for job in (study, update, backtest, compare, calibrate, *stages, *upkeep, report):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--settings", help="the study's TOML file")

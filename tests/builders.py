@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -89,7 +90,8 @@ def write_tree(root: Path, files: dict[str, str]) -> str:
 def read_tree(root: Path, pattern: str = "*") -> dict[str, str]:
     """The text files under a folder, leaving out stored tables."""
     files = [path for path in root.rglob(pattern) if path.is_file() and path.name != "_current.json"]
-    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files if "/write=" not in str(path)}
+    texts = [path for path in files if not re.search("/write=[0-9a-f]{32}", str(path))]
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in texts}
 
 
 def growth_input(lengths: list[int], growth: float = 0.02, seed: int = 1) -> dict[str, list]:

@@ -7,9 +7,12 @@ import pytest
 
 from panelfit.cli import main
 from panelfit.config import StudyConfig
+from panelfit.plans.maintenance import StoredVerdicts
 from panelfit.plans.stored_fits import stored_draws
+from panelfit.queries.preparation_sql import PANEL_BEFORE_DAY
 from panelfit.queries.standard import SAMPLING, SCREENING
 from panelfit.sources.stored_tables import StoredTable
+from tests.compare import assert_matches_sql
 
 EXAMPLE = str(Path(__file__).parent.parent / "examples/study.toml")
 
@@ -51,6 +54,15 @@ def test_merged_changes_reach_the_inputs_and_the_next_fit(spark, data_root, tmp_
     assert changed and changed <= inputs == fitted
 
 
+def test_a_panel_of_bucketed_sales_follows_a_delivery_and_survives_compaction(spark, data_root, tmp_path):
+    data, copy, panel = data_root / "sf0.001", tmp_path / "copy", tmp_path / "panel"
+    delivery = ["deliver", panel, data / "obs_feed.parquet", "2022-01-03"]
+    run(["bucket", data, copy], ["maintain", copy, panel], delivery, ["compact", panel])
+    everything = PANEL_BEFORE_DAY.replace("$day", "'9999-01-01'")
+    found = StoredVerdicts(spark, str(panel)).panel().select("obs_id", "brand_id", "t", "dollars")
+    assert_matches_sql(found, f"SELECT obs_id, brand_id, t, dollars FROM ({everything})", data)
+
+
 def test_a_report_follows_the_settings_and_is_stored_as_a_table(spark, data_dir, tmp_path):
     def products_left(*settings):
         main(["report", "screening_funnel", data_dir, "--output", str(tmp_path), *settings])
