@@ -3,8 +3,11 @@
 Rows are dealt into shards of bounded size by a hash of their id, so that neither a dense cluster nor a vector with
 many copies can overload one. Each shard gets a graph of its own: a greedy search for every node proposes neighbours,
 and pruning keeps an edge only if no nearer neighbour already leads most of the way there. The index is an ordinary
-DataFrame, to be stored and searched many times. Queries visit every shard in blocks, by beam search, and Spark merges
-the shards' answers.
+DataFrame, to be stored and searched many times.
+
+A search stores the queries in the shared folder. A task loads one shard and streams them past it in blocks, so neither
+side is shuffled once per part of the other. Shards are visited in waves of growing size, and a wave reports only what
+reaches a query's k-th best score so far. The answers that Spark merges thus grow with the logarithm of the shards.
 """
 
 from __future__ import annotations
@@ -15,17 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import named
 from panelfit.llm.text import first_of_runs, offsets_of, owners_of, ranges
 from panelfit.operators.skew import lookup_join
-from panelfit.session import checkpoint, task_count
+from panelfit.session import checkpoint, new_folder, task_count
+from panelfit.sources.folders import Folder
 
 _SHARD = ["dimensions", "shard"]
 _INDEX = "dimensions int, shard int, node int, ids array<long>, vector array<double>, neighbours array<int>"
+_FOUND = "query_id long, vec_id long, score double"
 _NONE = -1
+_ONE_SHARD_ROWS = 1024
 _SEARCHES_AT_ONCE = 256
 _EXPANDED_AT_ONCE = 4
 # How far from 1 a number may be in single precision if it is to be squared, or only to be added up.
@@ -35,12 +43,21 @@ _SQUARED_RANGE, _SUMMED_RANGE = 1e8, 1e30
 @dataclass(frozen=True)
 class GraphSettings:
     """Nodes keep up to ``degree`` edges, proposed by searches of ``build_beam`` candidates. An edge is pruned if a
-    kept neighbour is ``relaxation`` times nearer to its end than the node is; above 1, some long edges survive."""
+    kept neighbour is ``relaxation`` times nearer to its end than the node is; above 1, some long edges survive.
+
+    A shard holds about ``shard_rows`` vectors or ``shard_bytes`` of them at most, whichever is less.
+    """
 
-    shard_rows: int = 4096
+    shard_rows: int = 32_768
     degree: int = 32
     build_beam: int = 64
     relaxation: float = 1.2
+    shard_bytes: int = 64 << 20
+
+    def shards_for(self, rows: Column, dimensions: Column) -> Column:
+        """Many shards are built sooner and large ones searched sooner, so number and size grow alike up to the limits."""
+        most_rows = F.least(F.lit(self.shard_rows), F.ceil(self.shard_bytes / (8 * dimensions)))
+        return F.ceil(F.greatest(rows / most_rows, F.sqrt(rows / _ONE_SHARD_ROWS)))
 
 
 def build_graph_index(
@@ -53,7 +70,8 @@ def build_graph_index(
     other columns are left out, and no rows give an empty index.
     """
     usable = _usable(vectors, key, vector)
-    sizes = checkpoint(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards")))
+    n_shards = settings.shards_for(F.count("*"), F.col("dimensions"))
+    sizes = checkpoint(usable.groupBy("dimensions").agg(n_shards.alias("shards")))
     shard = F.pmod(F.xxhash64("id", "vector"), F.col("shards")).cast("int").alias("shard")
     dealt = lookup_join(usable, sizes, ["dimensions"], ["id"]).select("dimensions", shard, "id", "vector")
     # Shards are few and costly, so they are dealt in turn: hashing would pile several on one task.
@@ -70,29 +88,62 @@ def search_graph_index(
     block_rows: int = 4096,
     key: str = "vec_id",
     vector: str = "embedding",
+    wave_growth: int = 16,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found, ties to the smaller id.
 
     ``score`` is the exact inner product in double precision. ``skip_own`` leaves out rows with the query's own id.
     Queries are usable or not as indexed rows are, and meet only vectors of their length. An id that stands for several
-    vectors, on either side, is listed once, at its best score. ``index`` is read twice, so it should be stored.
+    vectors, on either side, is listed once, at its best score. An empty index or no queries give no rows.
+
+    The beam is ``beam`` wide, or the square root of its shard's size if that is more, which keeps recall level as shards
+    grow. Each wave multiplies the shards visited by ``wave_growth``, which does not change the result. ``index`` is read
+    once per wave, so it should be stored.
     """
-    usable, tasks = _usable(queries, key, vector), task_count(queries.sparkSession)
-    n_blocks = max(1, math.ceil(usable.count() / block_rows))
-    last_shards = checkpoint(index.groupBy("dimensions").agg(F.max("shard").alias("last")))
-    visits = lookup_join(usable, last_shards, ["dimensions"], ["id"]).select(
-        "dimensions",
-        F.explode(F.sequence(F.lit(0), "last")).alias("shard"),
-        F.pmod(F.hash("id"), F.lit(n_blocks)).alias("block"),
-        "id",
-        "vector",
-    )
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    nodes, asked = (rows.repartition(tasks, *_SHARD, "block").groupBy(*_SHARD, "block") for rows in (copies, visits))
-    found = nodes.cogroup(asked).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1), skip_own),
-        "query_id long, vec_id long, score double",
-    )
+    if wave_growth < 2:
+        raise ValueError("wave_growth must be at least 2")
+    usable, search = _usable(queries, key, vector), _Search(k, max(beam, k + 1), skip_own, block_rows)
+    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    wave = range(min(wave_growth, n_shards))
+    best = _ranked(_visit(index, wave, usable.withColumn("floor", F.lit(-math.inf)), search), k)
+    while wave := range(wave.stop, min(wave.stop * wave_growth, n_shards)):
+        best = checkpoint(best)
+        floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        asked = lookup_join(usable, floors, ["id"], ["vector"], "left").fillna({"floor": -math.inf})
+        best = _ranked(_visit(index, wave, asked, search).unionByName(best.drop("rank")), k)
+    return best
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    beam: int
+    skip_own: bool
+    block_rows: int
+
+
+def _visit(index: DataFrame, wave: range, asked: DataFrame, search: _Search) -> DataFrame:
+    """What the shards of one wave answer. If they are too few for all tasks, several share a shard and split the files."""
+    spark = index.sparkSession
+    folder, tasks = Folder(new_folder(spark, "queries")), task_count(spark)
+    asked.hint("rebalance").write.parquet(folder.uri)
+    files = sorted(uri.rpartition("/")[2] for uri in spark.read.schema(asked.schema).parquet(folder.uri).inputFiles())
+    lanes = max(1, min(tasks // len(wave), len(files)))
+
+    def answer(group: tuple[pa.Scalar, ...], nodes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dimensions, _, lane, _ = (value.as_py() for value in group)
+        shard = _LoadedShard(pa.Table.from_batches(nodes), search)
+        for name in files[lane::lanes]:
+            with folder.open(name) as source:
+                for block in pq.ParquetFile(source).iter_batches(search.block_rows, use_threads=False):
+                    yield from shard.answers(pa.table(block).filter(pc.equal(block["dimensions"], dimensions)))
+
+    nodes = index.where(F.col("shard").between(wave[0], wave[-1])).withColumn("lane", F.explode(F.lit([*range(lanes)])))
+    dealt = nodes.withColumn("task", F.col("shard") * lanes + F.col("lane")).repartitionById(tasks, "task")
+    return dealt.groupBy(*_SHARD, "lane", "task").applyInArrow(answer, _FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -198,18 +249,18 @@ def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, wid
     width = min(width, size)
     beam = np.tile(np.arange(width, dtype=np.int32), (len(queries), 1))
     scores, expanded = queries @ points[:width].T, np.zeros(beam.shape, bool)
-    # Which of a step's offers first met each node. The extra last column swallows the padding of short edge lists.
-    met_by = np.zeros((len(queries), size + 1), np.int32)
-    met_by[:, :width] = met_by[:, _NONE] = -1
+    # One bit per query and node says whether they have met.
+    met = np.tile(np.packbits(np.arange(size) < width, bitorder="little"), len(queries))
+    stride = len(met) // len(queries)
     result = beam.copy()
     while len(rows):
         turn = np.argsort(np.where(expanded, np.inf, -scores), axis=1)[:, :_EXPANDED_AT_ONCE]
         np.put_along_axis(expanded, turn, True, axis=1)
-        offers = graph[np.take_along_axis(beam, turn, axis=1)].reshape(len(rows), -1)
-        cells = (offers + rows[:, None] * (size + 1)).ravel()
-        new = np.flatnonzero(met_by.ravel()[cells] == 0)
-        met_by.ravel()[cells[new]] = new + 1
-        new = new[met_by.ravel()[cells[new]] == new + 1]
+        offers = np.sort(graph[np.take_along_axis(beam, turn, axis=1)].reshape(len(rows), -1), axis=1)
+        cells, bits = (offers >> 3) + rows[:, None] * stride, np.uint8(1) << (offers & 7).astype(np.uint8)
+        # Sorting puts the padding of short edge lists first and repeated offers side by side.
+        new = np.flatnonzero((np.diff(offers, axis=1, prepend=np.int32(_NONE)) != 0) & (met.take(cells) & bits == 0))
+        np.add.at(met, cells.ravel()[new], bits.ravel()[new])
         gains = np.full(offers.shape, -np.inf, np.float32)
         askers = queries.take(rows[new // offers.shape[1]], axis=0)
         gains.ravel()[new] = np.einsum("ij,ij->i", points.take(offers.ravel()[new], axis=0), askers)
@@ -222,22 +273,30 @@ def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, wid
     return result
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, skip_own: bool) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        shard = shard.sort_by("node")
-        vectors, asked, asker_ids = _matrix(shard["vector"]), _matrix(block["vector"]), block["id"].to_numpy()
-        points, directions = _scaled(vectors, _SUMMED_RANGE), _scaled(asked, within=1)
-        graph, _ = _padded(shard["neighbours"])
+class _LoadedShard:
+    """One shard as arrays, for any number of query blocks."""
+
+    def __init__(self, nodes: pa.Table, search: _Search) -> None:
+        nodes = nodes.sort_by("node")
+        self.search, self.vectors = search, _matrix(nodes["vector"])
+        self.points = _scaled(self.vectors, _SUMMED_RANGE)
+        self.graph, _ = _padded(nodes["neighbours"])
+        self.beam = max(search.beam, math.isqrt(len(nodes)))
         # Of a vector's copies only the smallest ids can rank.
-        ids, filled = _padded(shard["ids"], k + 1)
-        for some in _batches(np.arange(len(block))):
-            nodes = _beam_search(points, graph, directions[some], beam)
-            exact = np.cumsum(vectors[nodes] * asked[some, None], axis=2)[:, :, -1]
-            own = (ids[nodes] == asker_ids[some, None, None]) & skip_own
-            askers, places, copies = np.nonzero(filled[nodes] & ~own)
-            found.append(_best(asker_ids[some[askers]], ids[nodes[askers, places], copies], exact[askers, places], k))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+        self.ids, self.filled = _padded(nodes["ids"], search.k + 1)
+
+    def answers(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Each query's best rows in this shard, as far as they reach its ``floor``."""
+        for some in map(block.take, _batches(np.arange(len(block)))):
+            asked, asker_ids, floors = _matrix(some["vector"]), some["id"].to_numpy(), some["floor"].to_numpy()
+            nodes = _beam_search(self.points, self.graph, _scaled(asked, within=1), self.beam)
+            exact = np.cumsum(self.vectors[nodes] * asked[:, None], axis=2)[:, :, -1]
+            own = (self.ids[nodes] == asker_ids[:, None, None]) & self.search.skip_own
+            beaten = (exact < floors[:, None])[:, :, None]
+            askers, places, copies = np.nonzero(self.filled[nodes] & ~own & ~beaten)
+            ids = self.ids[nodes[askers, places], copies]
+            best = _best(asker_ids[askers], ids, exact[askers, places], self.search.k)
+            yield pa.record_batch(list(best), ["query_id", "vec_id", "score"])
 
 
 def _best(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
