@@ -51,22 +51,23 @@ def write_archive(
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response and all
     others revisit it. A null ``html`` is empty. A null ``url`` is empty, and characters that no URI may hold are
-    percent-encoded. A page without an id is always a response, and a repeated row gets a record each time. Payloads are
-    not shuffled while the list of repeated ones is small enough to broadcast.
+    percent-encoded. A page without an id is always a response. A repeated row gets a record with an id of its own each
+    time, and its revisits name it by URI and date alone. Payloads are not shuffled while the list of repeated ones is
+    small enough to broadcast.
     """
     payload = F.encode(or_empty("html"), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), or_empty("url").alias("url"), payload.alias("payload"))
     eligible = F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes)
     rows = rows.withColumns({"key": url_key(F.col("url")), "content": F.when(eligible, F.sha2("payload", 256))})
-    latest = F.max(F.struct("page_id", "url", "key")).alias("original")
-    copies = rows.where(eligible).groupBy("content").agg(latest, F.count("*").alias("copies"))
+    distinct = rows.where(eligible).groupBy("content", "page_id", "url", "key").agg(F.count("*").alias("repeats"))
+    latest = F.max(F.struct("page_id", "url", "key", "repeats")).alias("original")
+    copies = distinct.groupBy("content").agg(latest, F.count("*").alias("copies"))
     originals = checkpoint(copies.where(F.col("copies") > 1).drop("copies"))
     paired = lookup_join(rows, originals, ["content"], ["page_id", "url"], "left")
-    original = F.when(F.col("original.page_id") != F.col("page_id"), F.col("original")).alias("original")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=Folder(location), date=date, file_bytes=file_bytes)
-    captures = checkpoint(paired.select("page_id", "url", "key", "payload", original).mapInArrow(write, CAPTURE))
+    captures = checkpoint(paired.select("page_id", "url", "key", "payload", "original").mapInArrow(write, CAPTURE))
     return write_capture_index(captures, location, block_captures)
 
 
@@ -99,32 +100,35 @@ def _digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page: dict, digest: str) -> str:
-    """An id that the task which writes a revisit can derive without seeing the response."""
-    name = f"{page['page_id']} {digest} {page['url']}"
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+def _original_id(original: dict, digest: str) -> str | None:
+    """An id that the task which writes a revisit can derive without seeing the response, unless there are several."""
+    name = f"{original['page_id']} {digest} {original['url']}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>" if original["repeats"] == 1 else None
 
 
 def _page_member(page: dict, date: str) -> bytes:
     payload, original, digest = page["payload"], page["original"], _digest(page["payload"])
+    is_revisit = original and original["page_id"] != page["page_id"]
+    is_original = original and not is_revisit and original["url"] == page["url"]
+    known_id = _original_id(original, digest) if is_original else None
     fields = {
-        "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Type": REVISIT if is_revisit else RESPONSE,
+        "WARC-Record-ID": known_id or f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"], _URI_SIGNS),
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
     }
-    if original:
+    if is_revisit:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest),
+            "WARC-Refers-To": _original_id(original, digest),
             "WARC-Refers-To-Target-URI": quote(original["url"], _URI_SIGNS),
             "WARC-Refers-To-Date": date,
             "Refers-To-Capture": f"{original['key']} {original['page_id']}",
         }
-    return _member(fields, _HTTP_HEAD % len(payload) + (b"" if original else payload))
+    return _member(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
 def _write_files(
@@ -158,13 +162,13 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], index: CaptureIndex) -> Iter
     reader = index.reader()
 
     @lru_cache(maxsize=16)
-    def response(capture: str, record_id: str) -> tuple[int, bytes]:
+    def response(capture: str, digest: str) -> tuple[int, bytes]:
         for found in reader.starting_with(f"{capture} "):
             with index.folder.open(found.file) as source:
                 fields, payload = _parse(source.read_at(found.length, found.offset))
-            if fields["WARC-Record-ID"] == record_id:
+            if (fields["WARC-Type"], fields["WARC-Payload-Digest"]) == (RESPONSE, digest):
                 return int(fields["Page-ID"]), payload
-        raise LookupError(f"the archive lacks the response {record_id}")
+        raise LookupError(f"the archive lacks the response {capture} with payload {digest}")
 
     def records() -> Iterator[tuple]:
         wanted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -173,7 +177,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], index: CaptureIndex) -> Iter
                 for _, offset, length in ranges:
                     (fields, payload), refers_to = _parse(source.read_at(length, offset)), None
                     if fields["WARC-Type"] == REVISIT:
-                        refers_to, payload = response(fields["Refers-To-Capture"], fields["WARC-Refers-To"])
+                        refers_to, payload = response(fields["Refers-To-Capture"], fields["WARC-Payload-Digest"])
                     if _digest(payload) != fields["WARC-Payload-Digest"]:
                         raise ValueError(f"the payload at byte {offset} of {file} does not match its digest")
                     page_id = int(fields["Page-ID"]) if "Page-ID" in fields else None

@@ -42,6 +42,18 @@ def test_files_are_plain_warc(spark, tmp_path):
     assert empty["WARC-Payload-Digest"] == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_repeated_rows_get_ids_of_their_own(spark, tmp_path):
+    repeated = [(1, "a", LARGE), (2, "b", LARGE), (3, "c", "small"), (None, "d", LARGE), (4, "e", LARGE + "!")]
+    pages = make_pages(spark, [*repeated * 3, (5, "f", LARGE + "!")]).repartition(3)
+    index = write_archive(pages, str(tmp_path))
+    records = [fields for fields, _ in records_in(tmp_path)]
+    by_id = {fields["WARC-Record-ID"]: fields for fields in records}
+    assert len(by_id) == len(records)
+    assert [by_id[fields["WARC-Refers-To"]]["Page-ID"] for fields in records if "WARC-Refers-To" in fields] == ["5"] * 3
+    revisits = read_records(index.find_urls(pages), index).where("record_type = 'revisit'")
+    assert_same_rows(revisits.select("page_id", "refers_to").collect(), [(1, 2), (4, 5)] * 3)
+
+
 def test_odd_pages_round_trip_through_many_files_and_blocks(spark, tmp_path, either_limits):
     copies = [(i, "http://hot.test/", LARGE) for i in range(60)]
     others = [(None, None, LARGE), (59, "http://hot.test/", LARGE), (70, "", None), (71, "x", "s"), (72, "x", "s")]
