@@ -6,12 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +52,9 @@ BROADCAST_BYTES = Limit("spark.panelfit.broadcastBytes", 32 << 20)
 CHUNK_BYTES = Limit("spark.panelfit.chunkBytes", 4 << 20)
 """Text files are read in byte ranges of this size."""
 
+PARALLEL_STEPS = Limit("spark.panelfit.parallelSteps", 4)
+"""How many independent steps of a job are handed to Spark at once."""
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the options that the jobs are tuned for."""
@@ -96,6 +104,18 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(task_count(scan.sparkSession), key) if len(scan.inputFiles()) < cores else scan
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent steps, run at once so that each uses the cores that the others' small stages leave.
+
+    Steps keep the caller's job group and scheduler pool, and must not change session options. If one fails, those that
+    have started are waited for, so nothing still writes when the error is raised.
+    """
+    # A session without a shared folder must get just one, not one from each step.
+    shared_folder(spark)
+    with ThreadPoolExecutor(PARALLEL_STEPS.of(spark)) as pool:
+        return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
+
+
 @contextmanager
 def session_option(spark: SparkSession, option: str, value: str) -> Iterator[None]:
     """Set a SQL option for the duration of a block."""

@@ -1,10 +1,12 @@
-"""Where jobs keep their working files."""
+"""Where jobs keep their working files, and how their steps run side by side."""
 
+import threading
+import time
 from types import SimpleNamespace
 
 import pytest
 
-from panelfit.session import new_folder, shared_folder
+from panelfit.session import PARALLEL_STEPS, new_folder, session_option, shared_folder, side_by_side
 from panelfit.sources.folders import qualified
 
 
@@ -44,3 +46,39 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_single_machine_gets_one_temporary_folder():
     spark = stand_in("local[2]", {})
     assert shared_folder(spark) == shared_folder(spark) == spark.sparkContext.getCheckpointDir()
+
+
+def test_steps_overlap_and_keep_their_order_and_the_callers_properties(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def count(rows):
+        meeting.wait()
+        return spark.range(rows).count(), context.getLocalProperty("spark.scheduler.pool")
+
+    context.setLocalProperty("spark.scheduler.pool", "studies")
+    try:
+        assert side_by_side(spark, lambda: count(9), lambda: count(2)) == [(9, "studies"), (2, "studies")]
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", None)
+
+
+def test_a_failure_is_raised_only_after_the_other_steps_have_ended(spark):
+    meeting, ended = threading.Barrier(2, timeout=60), []
+
+    def fail():
+        meeting.wait()
+        raise OSError("no space")
+
+    def linger():
+        meeting.wait()
+        time.sleep(0.3)
+        ended.append(True)
+
+    with pytest.raises(OSError, match="no space"):
+        side_by_side(spark, fail, linger)
+    assert ended
+
+
+def test_a_limit_of_one_runs_steps_in_turn(spark):
+    with session_option(spark, PARALLEL_STEPS.option, "1"):
+        assert len(set(side_by_side(spark, *[threading.get_ident] * 3))) == 1
