@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,6 +72,25 @@ def compact_outputs(spark: SparkSession, location: str) -> None:
             table.compact()
 
 
+def start_with_feedback(stream: DataFrame, store: Store, location: str, every: str | None) -> StreamingQuery:
+    """:func:`start` for a stream that reads files which ``store`` writes: those of one batch are all in the next.
+
+    Spark's trigger for the files available now lists them only once. So without ``every``, batches follow each other at
+    once, and the stream is stopped when one finds nothing new.
+    """
+    query = start(stream, store, location, every or "0 seconds")
+
+    def stop_when_idle() -> None:
+        # A failure reaches whoever waits for the query.
+        with suppress(StreamingQueryException):
+            query.processAllAvailable()
+            query.stop()
+
+    if not every:
+        Thread(target=stop_when_idle, daemon=True).start()
+    return query
+
+
 def start(stream: DataFrame, store: Store, location: str, every: str | None, has_state: bool = True) -> StreamingQuery:
     """Call ``store(rows, batch)`` with each batch's new or changed rows: ``every`` so often, or until all is read.
 

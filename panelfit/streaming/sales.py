@@ -17,8 +17,9 @@ from panelfit.operators.sales_history import Periods
 from panelfit.operators.skew import fits_broadcast, with_keys
 from panelfit.session import checkpoint
 from panelfit.sources.batches import Batches
-from panelfit.streaming.runner import arrivals, output, start
-from panelfit.streaming.state import first_deliveries, greatest_nearby
+from panelfit.sources.folders import Folder
+from panelfit.streaming.runner import arrivals, output, start, start_with_feedback
+from panelfit.streaming.state import first_deliveries
 
 UNKNOWN_CATEGORY = "(unknown)"
 
@@ -103,42 +104,40 @@ def track_brand_totals(
 ) -> StreamingQuery:
     """Keep the table ``brand_totals``: each brand's valid sales in ``window``, starting from ``sales``.
 
-    The stored observations are read once, and enter the state as their own first versions. A change then takes back
-    what the version before it contributed and adds what it contributes itself. Totals are kept as decimals, in one of
-    the ``parts`` per order of magnitude, so any finite value fits and taking it back leaves no residue.
+    An observation's state is two versions, however often it changes: its winner, and the one that the totals have
+    *booked*. Where they differ, a batch takes the booked one back, adds the winner, and writes it to a folder that the
+    stream itself reads, by which the next batch knows it as booked. The stored observations are read once, as the first
+    booked versions, and a batch touches only the state of its own changes and of those before it.
     """
     require_columns(feed, "obs_feed", FEED_COLUMNS)
     require_columns(sales.observations, "obs_table", STORED_COLUMNS)
     spark, brands = feed.sparkSession, listed_products(sales).select("upc_id", "brand_id")
-    totals, initial = output(spark, location, "brand_totals"), Batches(spark, f"{location}/initial_versions")
+    totals = output(spark, location, "brand_totals")
+    initial, later = (Batches(spark, f"{location}/{name}_versions") for name in ("initial", "later"))
 
     def versions(changes: DataFrame) -> DataFrame:
         counts = (F.col("op") == "U") & is_valid() & F.col("t").between(*window)
         rows = changes.withColumn("dollars", F.when(counts, F.col("dollars")))
         return rows.select(*(F.col(name).cast(kind) for name, kind in map(str.split, _VERSION.split(","))))
 
-    def add_up(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key, "magnitude").agg(F.sum("n_obs").alias("n_obs"), F.sum("amount").alias("amount"))
-
-    def store(moves: DataFrame, batch: int) -> None:
-        dollars, sign = F.col("dollars"), F.col("n_obs")
-        moves = moves.withColumns({"magnitude": magnitude(dollars), "amount": in_exact_units(sign * dollars)})
-        parts = add_up(moves, "upc_id").join(brands, "upc_id").drop("upc_id")
-        if totals.exists():
-            parts = parts.unionByName(totals.read().select("brand_id", F.inline("parts")))
-        parts = add_up(parts, "brand_id").where(F.col("n_obs") > 0)
-        total = to_cents(F.sum(F.col("amount") * unit_of(F.col("magnitude"))))
-        current = parts.groupBy("brand_id").agg(
-            F.sum("n_obs").alias("n_obs"),
-            total.alias("window_dollars"),
-            (total > min_dollars).alias("eligible"),
-            F.collect_list(F.struct("magnitude", "n_obs", "amount")).alias("parts"),
-        )
-        totals.write(current, batch, whole=True)
+    def store(touched: DataFrame, batch: int) -> None:
+        changed = touched.where(~F.col("winner").eqNullSafe(F.col("booked")))
+        # A batch without a change must write no file, or there would always be one more to read.
+        if batch and changed.isEmpty():
+            return
+        signed = (F.col(name).withField("n_obs", F.lit(sign)) for name, sign in (("booked", -1), ("winner", 1)))
+        moves = changed.select(F.inline(F.array(*signed))).select("upc_id", "dollars", "n_obs")
+        if not batch:
+            moves = moves.union(initial.read_batch(0).select("upc_id", "dollars", F.lit(1)))
+        totals.write(_moved_totals(totals.read() if batch else None, moves, brands, min_dollars), batch, whole=True)
+        later.write(changed.select("obs_id", "winner.*"), batch)
 
     initial.write(versions(sales.observations.withColumns({"op": F.lit("U"), "change_id": F.lit(None)})), batch=0)
-    changes = versions(feed.where(change_status() == "accepted"))
-    return start(_moves(arrivals(spark, initial.folder_of(0), _VERSION).union(changes)), store, location, every)
+    # Spark follows only a folder that exists.
+    Folder(later.location).write_text("_started", "")
+    booked = arrivals(spark, initial.folder_of(0), _VERSION).union(arrivals(spark, later.location, _VERSION))
+    state = _winners_and_booked(versions(feed.where(change_status() == "accepted")), booked)
+    return start_with_feedback(state, store, location, every)
 
 
 def _with_categories(changes: DataFrame, products: DataFrame) -> DataFrame:
@@ -153,14 +152,34 @@ def _with_categories(changes: DataFrame, products: DataFrame) -> DataFrame:
     return joined.fillna({"thg_category": UNKNOWN_CATEGORY})
 
 
-def _moves(versions: DataFrame) -> DataFrame:
-    """Where a batch changes an observation's winning version: the old one with ``n_obs`` -1, the new one with 1.
+def _winners_and_booked(changes: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each observation's greatest version of all, and its greatest booked one, which is null if it has none."""
+    version = F.struct(*(name for name in changes.columns if name != "obs_id"))
+    both = changes.withColumn("is_booked", F.lit(False)).union(booked.withColumn("is_booked", F.lit(True)))
+    greatest = F.max(version).alias("winner"), F.max(F.when(F.col("is_booked"), version)).alias("booked")
+    return both.groupBy("obs_id").agg(*greatest)
+
+
+def _moved_totals(before: DataFrame | None, moves: DataFrame, brands: DataFrame, min_dollars: float) -> DataFrame:
+    """The brands' totals after ``moves``: observations that are added, with ``n_obs`` 1, or taken back, with -1.
 
-    In a stream the current time is that of the batch, also when it is replayed, so it tells old versions from new.
+    Totals are kept as decimals, in one of the ``parts`` per order of magnitude, so any finite value fits and taking it
+    back leaves no residue.
     """
-    fields = [name for name in versions.columns if name != "obs_id"]
-    stamped = greatest_nearby(versions, "obs_id", fields[:2]).withColumn("batch_time", F.current_timestamp())
-    known = stamped.groupBy("obs_id").agg(F.collect_list(F.struct(*fields, "batch_time")).alias("versions"))
-    earlier = F.filter("versions", lambda version: version["batch_time"] != F.current_timestamp())
-    winners = [F.array_max(some).withField("n_obs", F.lit(sign)) for some, sign in ((earlier, -1), ("versions", 1))]
-    return known.select(F.inline(F.array(*winners))).select("upc_id", "dollars", "n_obs").dropna()
+
+    def add_up(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key, "magnitude").agg(F.sum("n_obs").alias("n_obs"), F.sum("amount").alias("amount"))
+
+    dollars, sign = F.col("dollars"), F.col("n_obs")
+    moves = moves.dropna().withColumns({"magnitude": magnitude(dollars), "amount": in_exact_units(sign * dollars)})
+    parts = add_up(moves, "upc_id").join(brands, "upc_id").drop("upc_id")
+    if before is not None:
+        parts = parts.unionByName(before.select("brand_id", F.inline("parts")))
+    parts = add_up(parts, "brand_id").where(F.col("n_obs") > 0)
+    total = to_cents(F.sum(F.col("amount") * unit_of(F.col("magnitude"))))
+    return parts.groupBy("brand_id").agg(
+        F.sum("n_obs").alias("n_obs"),
+        total.alias("window_dollars"),
+        (total > min_dollars).alias("eligible"),
+        F.collect_list(F.struct("magnitude", "n_obs", "amount")).alias("parts"),
+    )

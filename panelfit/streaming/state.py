@@ -5,24 +5,18 @@ Spark's stateful operators shuffle every row of a key to one task, so each task
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def greatest_nearby(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """Of the rows of one ``key`` that a task reads together, keep only the greatest by ``order``. No shuffle."""
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered rows, however far apart they arrive. ``key`` is an id that is never null."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([(name, "descending") for name in order]) if order else batch
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return stream.mapInArrow(reduce, stream.schema)
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered rows, however far apart they arrive. ``key`` is an id that is never null."""
-    return greatest_nearby(stream, key).dropDuplicates([key])
+    return stream.mapInArrow(reduce, stream.schema).dropDuplicates([key])

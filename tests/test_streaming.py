@@ -4,6 +4,7 @@ import math
 import random
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -147,12 +148,41 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_the_history(spark, tmp_pat
         query.awaitTermination()
 
     states = [progress.stateOperators[0] for progress in query.recentProgress]
-    assert [state.numRowsUpdated for state in states] == [5100] + [100] * 39
-    assert len({state.customMetrics["rocksdbGetCount"] for state in states[1:]}) == 1
+    # A batch meets its own changes and the bookings of the one before, so the last has only bookings.
+    assert [state.numRowsUpdated for state in states] == [5100] + [200] * 39 + [100]
+    assert len({state.customMetrics["rocksdbGetCount"] for state in states[1:-1]}) == 1
     assert rows_read.value == 5000 and max(scanned) < 25
     assert runner.output(spark, f"{tmp_path}/out", "brand_totals").read().first()[:3] == (1, 9000, 54_000)
 
 
+def test_an_observation_keeps_two_versions_however_often_it_changes(spark, tmp_path, stop_after_first_write):
+    stored, dice, out = stored_sales(spark, 2), random.Random(0), f"{tmp_path}/out"
+
+    def start():
+        changes = runner.arrivals(spark, f"{tmp_path}/in", runner.FEED_SCHEMA, 1)
+        return sales.track_brand_totals(changes, stored, out, (109, 160), 0)
+
+    # Every batch is mostly one observation, which is deleted, restored, moved between brands and sent outdated changes.
+    winners = [("U", 5, 2), ("D", 6, 2), ("U", 4, 1), ("U", 8, 1), ("U", 9, 2), ("U", 7, 1)]
+    for batch, (op, day, upc_id) in enumerate(winners):
+        rows = [change(1000 * batch + i, 1, "U", 4, dice.random(), dice.choice((1, 2))) for i in range(300)]
+        rows += [change(1000 * batch + 999, 1, op, day, float(day), upc_id), change(-1, 2, "U", 4, 1.0)]
+        spark.createDataFrame(rows, runner.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        if batch == 0:
+            start().awaitTermination()
+    stop_after_first_write(start)
+    start().awaitTermination()
+
+    table = runner.output(spark, out, "brand_totals")
+    history = (table.read(batch).select("brand_id", "window_dollars").collect() for batch in range(table.last() + 1))
+    assert [totals for totals, _ in groupby(map(dict, history))] == [{1: 1, 2: 5}, {1: 1}, {1: 9}, {1: 1, 2: 9}]
+
+    with session_option(spark, *next(iter(runner.STATE_OPTIONS.items()))):
+        state = spark.read.format("statestore").load(f"{out}/progress").collect()
+    kept = {row.key.obs_id: [version.change_id for version in row.value] for row in state}
+    assert kept == {1: [4999, 4999], 2: [-1, -1]}
+
+
 def test_late_rows_join_and_split_runs(spark, odd_dir, stream):
     table = stream("obs_table", lambda rows, output: sales.track_longest_runs(rows, output, 13))
     runs = list_runs(read_table(spark, odd_dir, "obs_table").where(is_valid()))
