@@ -60,7 +60,8 @@ class MaxEntSettings:
 
     The weights take ``2 ** feature_bits * width * 4`` bytes, and the tree has at most ``max_leaves`` leaves. The counts
     of the ``listed_words`` most frequent words are broadcast; those of all other words are joined. ``patience`` is how
-    many visits of a row halve its step.
+    many visits of a row halve its step. Files are joined into training tasks of about ``task_tokens`` at most, which
+    bounds the work that is lost with one.
     """
 
     width: int = 32
@@ -70,6 +71,7 @@ class MaxEntSettings:
     feature_bits: int = 17
     listed_words: int = 1 << 18
     rounds: int = 2
+    task_tokens: int = 1 << 25
     batch_tokens: int = 2048
     learning_rate: float = 0.3
     patience: float = 100.0
@@ -139,9 +141,10 @@ def fit_language_model(
     slots = _measure_slots(counts, distinct, listed["word"][: settings.own_slots].to_pylist(), settings)
 
     weights = np.zeros((1 << settings.feature_bits, settings.width), np.float32)
+    tasks = max(task_count(docs.sparkSession), math.ceil(tokens / settings.rounds / settings.task_tokens))
     for number in range(settings.rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
-        weights = weights + _training_round(share, slots, weights, settings.learning_rate / (number + 1))
+        weights = weights + _training_round(share, tasks, slots, weights, settings.learning_rate / (number + 1))
 
     listed, unlisted = listed.select(["word", "count"]), counts.where(~is_listed).select("word", "count")
     return LanguageModel(slots, weights, listed, unlisted, tokens, distinct)
@@ -366,12 +369,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield combined(pending)
 
 
-def _training_round(texts: DataFrame, slots: Slots, weights: np.ndarray, rate: float) -> np.ndarray:
+def _training_round(texts: DataFrame, senders: int, slots: Slots, weights: np.ndarray, rate: float) -> np.ndarray:
     """The combined change of the weights. Each stripe of rows is combined in a tree, a few tasks at a time."""
     spark, settings = texts.sparkSession, slots.settings
     shared = spark.sparkContext.broadcast(weights)
     learn = partial(_learn_changes, slots=slots, shared=shared, rate=rate)
-    senders = task_count(spark)
     changes = texts.coalesce(senders).mapInArrow(learn, _MESSAGE)
     while senders > 1:
         groups = changes.withColumn("sender", (F.col("sender") / _FAN_IN).cast("int")).groupBy("stripe", "sender")

@@ -97,6 +97,22 @@ def test_combining_the_changes_in_a_tree_gives_the_same_weights(spark, monkeypat
     assert np.abs(at_once).max() > 0.5
 
 
+def test_a_larger_corpus_is_trained_in_more_tasks_and_not_in_longer_ones(spark):
+    context, settings = spark.sparkContext, replace(TINY, rounds=1, task_tokens=610)
+
+    def task_counts(n_texts):
+        docs = make_docs(spark, [prose(i, 60) for i in range(n_texts)]).repartition(20)
+        context.setLocalProperty("spark.jobGroup.id", group := f"training on {n_texts} texts")
+        fit_language_model(docs, settings)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        status = context.statusTracker()
+        jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+        return {stage.numTasks for job in jobs for stage in map(status.getStageInfo, job.stageIds) if stage}
+
+    small, large = task_counts(50), task_counts(100)
+    assert 5 in small - large and 10 in large - small
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model = fit_language_model(make_docs(spark, []), TINY)
     (row,) = score_texts(make_docs(spark, ["two words"]), model).collect()
