@@ -1,4 +1,4 @@
-"""Dropping unwanted rows at the scan when the wanted keys are too many to broadcast.
+"""Keeping or dropping rows by their keys at the scan, when the keys are too many to broadcast.
 
 The keys are reduced to a blocked Bloom filter (Putze et al., 2007): a table with a row of 512 bits per block, in one of
 which each key sets a few. The number of blocks is bounded by the broadcast limit, whatever the number of keys, and both
@@ -35,6 +35,24 @@ def probably_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(named, rows.columns))
+    return rows.join(*_bloom_filter(keys, rows), "left_semi")
+
+
+def sieve_out_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match no row of ``keys``. Only those that :func:`probably_with_keys` keeps are shuffled.
+
+    If the keys do not fit a broadcast, ``rows`` is scanned twice. Both should thus be stored or cheap.
+    """
+    columns = list(map(named, rows.columns))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*columns)
+    blocks, may_match = _bloom_filter(keys, rows)
+    doubtful = rows.join(blocks, may_match, "left_semi").join(keys, keys.columns, "left_anti")
+    return rows.join(blocks, may_match, "left_anti").union(doubtful.select(*columns))
+
+
+def _bloom_filter(keys: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The blocks, marked for broadcast, and the condition on which one of ``rows`` may have one of ``keys``."""
     # Equal values of different types have different hashes.
     keys = keys.select(*(named(name).try_cast(rows.schema[name].dataType).alias(name) for name in keys.columns))
     n_keys, most_blocks = keys.count(), BROADCAST_BYTES.of(rows.sparkSession) // _BLOCK_BYTES
@@ -51,7 +69,7 @@ def probably_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     blocks = keys.groupBy(block.alias("_block")).agg(F.array(*map(word, range(_WORDS))).alias("_words"))
     is_set = reduce(operator.and_, (F.getbit(F.col("_words")[at], bit) == 1 for at, bit in probes))
-    return rows.join(F.broadcast(blocks), (block == F.col("_block")) & is_set, "left_semi")
+    return F.broadcast(blocks), (block == F.col("_block")) & is_set
 
 
 def _bits(hashed: Column, lowest: int, count: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelfit.models import LinearGrowth
 from panelfit.operators import rescreening
-from panelfit.operators.bloom import probably_with_keys
+from panelfit.operators.bloom import probably_with_keys, sieve_out_keys
 from panelfit.operators.panel import join_panel
 from panelfit.operators.screening import candidate_observations, check_products, screen_panel
 from panelfit.plans.study import Study, backtest_study
@@ -47,6 +47,27 @@ def test_a_filter_loses_no_row_and_leaks_little_within_the_broadcast_limit(spark
     assert len(found) - n_keys <= leaked * (200_000 - n_keys)
 
 
+def test_keys_are_sieved_out_exactly_and_only_the_doubtful_rows_are_shuffled(spark):
+    rows = spark.range(200_000).select(F.col("id").alias("number"), F.nullifzero(F.col("id") % 100_000).alias("id"))
+    keys = spark.range(0, 30_000, 3).select(F.nullifzero("id").alias("id"))
+    with (
+        session_option(spark, BROADCAST_BYTES.option, "32000"),
+        session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_option(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        found = (kept := sieve_out_keys(rows, keys)).toArrow()
+    assert found.column_names == rows.columns
+    assert sorted(found["number"].to_pylist()) == [n for n in range(200_000) if n % 100_000 not in range(3, 30_000, 3)]
+    # The keys, the two rows that match each, and a little for the filter and what it leaks.
+    assert 30_000 < shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 34_000
+
+
+def shuffled_rows(step):
+    written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_other_categories_are_dropped_before_the_shuffle_although_the_products_are_too_many(spark, data_dir, capsys):
     sales = read_sales(spark, data_dir)
     wanted, everything = candidate_observations(sales, SCREENING).count(), sales.observations.count()
