@@ -94,6 +94,20 @@ WITH obs_feed AS (FROM main.obs_feed WHERE received_at < $day::DATE)
 SELECT * REPLACE (if(isfinite(avgunitprice), avgunitprice, NULL) AS avgunitprice)
 FROM (WITH observations AS ({MERGED_OBSERVATIONS}), {SCREENS}, {RENAMED} {PANEL_OF_KEPT}) ORDER BY upc_id, t"""
 
+PANEL_HISTORY = f"""
+WITH deliveries AS (SELECT DISTINCT date_trunc('week', received_at)::DATE AS delivery FROM obs_feed),
+cuts AS (SELECT *, delivery + 7 * is_after::INT AS cut FROM deliveries, unnest([false, true]) s(is_after)),
+products AS (
+  SELECT delivery, is_after, upc_id, brand_id, thg_category, min(t) AS first_t, max(t) AS last_t,
+         sum(dollars) AS total, list((t, obs_id, dollars, units, acv, avgunitprice) ORDER BY t) AS series
+  FROM cuts, LATERAL ({PANEL_BEFORE_DAY.replace("$day", "cut")}) GROUP BY ALL)
+SELECT delivery, upc_id, brand_id, thg_category,
+       CASE WHEN was.series IS NULL THEN 'entered' WHEN now.series IS NULL THEN 'left' ELSE 'changed' END AS status,
+       now.first_t, now.last_t, now.total AS dollars
+FROM (FROM products WHERE NOT is_after) was
+FULL JOIN (FROM products WHERE is_after) now USING (delivery, upc_id, brand_id, thg_category)
+WHERE was.series IS DISTINCT FROM now.series"""
+
 CHANGED_INPUTS = f"""
 WITH sides AS (
   SELECT 1 AS was, 0 AS now, * FROM ({SCREENED_PANEL})

@@ -19,6 +19,7 @@ STATEMENTS = {
     preparation.export_screened_panel: preparation_sql.SCREENED_PANEL,
     preparation.prepare_model_inputs: preparation_sql.MODEL_INPUTS,
     preparation.refresh_changed_inputs: preparation_sql.CHANGED_INPUTS,
+    preparation.maintain_screened_panel: preparation_sql.PANEL_HISTORY,
     preparation.merge_observation_feed: preparation_sql.MERGED_OBSERVATIONS,
     preparation.validate_observations: preparation_sql.OBSERVATION_PROBLEMS,
     preparation.screening_funnel: preparation_sql.SCREENING_FUNNEL,

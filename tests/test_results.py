@@ -10,10 +10,11 @@ from panelfit.operators.draws import DrawFiles
 from panelfit.plans import imports, summarize
 from panelfit.plans.combine import combine_chain_files
 from panelfit.queries.results_sql import STRONGEST_CORRELATIONS
+from panelfit.sources import text_files
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.study_files import read_input_files, read_result_files
 from panelfit.sources.tables import archived_results
-from tests.builders import as_lines, read_tree, write_tree
+from tests.builders import as_lines, count_reads, read_tree, write_tree
 from tests.compare import assert_matches_sql, assert_same_rows
 
 HEADER = "lp__,brand_g,upc_l.1,upc_l.2\n"
@@ -32,6 +33,19 @@ STUDY = {
 }
 
 
+def test_each_result_file_passes_through_python_once(spark, tmp_path, monkeypatch):
+    counters, read_chunks = [], text_files.read_chunks
+
+    def counted_chunks(*arguments):
+        chunks, counter = count_reads(read_chunks(*arguments))
+        counters.append(counter)
+        return chunks
+
+    monkeypatch.setattr(text_files, "read_chunks", counted_chunks)
+    assert summarize.summarize_results(spark, write_tree(tmp_path / "study", STUDY), f"{tmp_path}/out").collect()
+    assert sum(counter.value for counter in counters) == sum(path.endswith(".csv") for path in STUDY)
+
+
 def test_only_finished_groups_are_combined(spark, tmp_path, either_limits):
     long_chain = "".join(f"-{i},{i},0,0\n" for i in range(150))
     chains = {
