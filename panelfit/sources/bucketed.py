@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from panelfit.functions.columns import named
 from panelfit.operators.categories import Renames
 from panelfit.operators.panel import Sales, rows_per_product
 from panelfit.operators.skew import HeavyGroups
-from panelfit.session import checkpoint, task_count
+from panelfit.session import checkpoint, side_by_side, task_count
 from panelfit.sources.folders import Folder, new_data_folder
 
 LAYOUT = "bucketed_sales.json"
@@ -63,11 +64,11 @@ def write_bucketed_sales(sales: Sales, location: str, renames: Renames = ()) ->
 
     # Tasks are dealt as buckets are, which makes one file per bucket.
     writer = marked.where(~is_apart).select(*columns).repartition(n_buckets, "upc_id").write.format("parquet")
-    with _catalog_entry(spark) as table:
-        writer.bucketBy(n_buckets, "upc_id").sortBy(*_ORDER).saveAsTable(table, path=f"{folder.uri}/{name}/bucketed")
+    writer, data = writer.bucketBy(n_buckets, "upc_id").sortBy(*_ORDER), f"{folder.uri}/{name}"
     others = {"apart": marked.where(is_apart).select(*columns), "products": sales.products, "brands": sales.brands}
-    for part, rows in others.items():
-        rows.write.parquet(f"{folder.uri}/{name}/{part}")
+    with _catalog_entry(spark) as table:
+        plain_writes = (partial(rows.write.parquet, f"{data}/{part}") for part, rows in others.items())
+        side_by_side(spark, partial(writer.saveAsTable, table, path=f"{data}/bucketed"), *plain_writes)
     schemas = {part: rows.schema.toDDL() for part, rows in others.items()}
     layout = {"folder": name, "buckets": n_buckets, "renames": list(renames), "schemas": schemas}
     folder.write_text(LAYOUT, json.dumps(layout, indent=1))
