@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelfit.functions.arrays import to_matrix, to_vector
 from panelfit.functions.parameters import base_name, is_brand_name
 from panelfit.models.base import Dice, Simulator
 from panelfit.operators.model_inputs import OBSERVATION_FIELDS
-from panelfit.operators.tiles import draw_series, summarize_draws
+from panelfit.operators.tiles import summarize_draws
 
 
 def with_replicates(rows: DataFrame, replicates: int) -> DataFrame:
@@ -57,13 +59,33 @@ def simulate_inputs(
     return copies.withColumn("dollars", F.transform("dollars", dollars)).select(*slices.columns)
 
 
+def count_below_truths(tiles: DataFrame, simulator: Simulator, seed: int) -> DataFrame:
+    """Give tiles the ``truths`` of their names, and ``n_below``, the number of each name's draws below its truth.
+
+    Tiles that were summarized where they were drawn have no further use for their ``values``, and lose them.
+    """
+
+    def truth(name: Column) -> Column:
+        return F.when(_is_simulated(name, simulator), simulator.prior_draw(name, _dice(seed)))
+
+    @F.arrow_udf("array<bigint>")
+    def count_below(values: pa.Array, truths: pa.Array) -> pa.Array:
+        counts = [
+            (to_matrix(drawn.values) < to_vector(true)[:, None]).sum(axis=1) if drawn.is_valid else None
+            for drawn, true in zip(values, truths)
+        ]
+        return pa.array(counts, pa.list_(pa.int64()))
+
+    counted = {"n_below": count_below("values", "truths"), "values": F.expr("IF(pooled, NULL, values)")}
+    return tiles.withColumn("truths", F.transform("names", truth)).withColumns(counted)
+
+
 def rank_truths(tiles: DataFrame, simulator: Simulator, seed: int) -> DataFrame:
     """``summarize_draws`` of the simulated parameters, with their ``truth`` and the ``share_below`` it of the draws."""
-    name = F.col("name")
-    is_simulated = name.isin(*simulator.brand_params) | base_name(name).isin(*simulator.product_params)
-    series = draw_series(tiles).where(is_simulated).withColumn("truth", simulator.prior_draw(name, _dice(seed)))
-    below = F.sum(F.size(F.filter("values", lambda value: value < F.col("truth")))) / F.sum(F.size("values"))
-    shares = series.groupBy("path", "name", "truth").agg(below.alias("share_below"))
+    counted = tiles if "n_below" in tiles.columns else count_below_truths(tiles, simulator, seed)
+    entries = F.inline(F.arrays_zip("names", "truths", "n_below")).alias("name", "truth", "n_below")
+    series = counted.select("path", F.size("draw").alias("n"), entries).where(_is_simulated(F.col("name"), simulator))
+    shares = series.groupBy("path", "name", "truth").agg((F.sum("n_below") / F.sum("n")).alias("share_below"))
     return shares.join(summarize_draws(tiles).drop("pos"), ["path", "name"])
 
 
@@ -83,6 +105,10 @@ def coverage(ranked: DataFrame) -> DataFrame:
     )
 
 
+def _is_simulated(name: Column, simulator: Simulator) -> Column:
+    return name.isin(*simulator.brand_params) | base_name(name).isin(*simulator.product_params)
+
+
 def _element(param: str, upc_index: Column) -> Column:
     return F.concat_ws(".", F.lit(param), upc_index)
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfit.functions.columns import union_all
 from panelfit.models.base import Model, Simulator
-from panelfit.operators.fitting import group_outcomes
+from panelfit.models.versions import content_digest
+from panelfit.operators.fitting import PreparedInputs, group_outcomes
 from panelfit.operators.model_inputs import check_fittable, input_products
 from panelfit.operators.simulation import (
     by_replicate,
+    count_below_truths,
     coverage,
     rank_truths,
     simulate_inputs,
@@ -39,7 +43,8 @@ def calibrate_model(
     If model and sampler are right, a truth is as likely to fall in any part of its draws as in any other. ``simulator``
     defaults to the model. The fit reads the table ``inputs`` and never ``truths``. ``coverage`` has the verdict per
     parameter, and ``unfitted`` the inputs that cannot be fitted and the replicates that failed. A stopped run goes on
-    without refitting.
+    without refitting. Draws are set against their truths as they leave the sampler, so ``util/draws`` holds their
+    counts and summaries, and the draws themselves only where a group's chains ran in different tasks.
 
     Returns a row per ``path``, ``replicate`` and parameter, as ``rank_truths`` gives it.
     """
@@ -54,12 +59,15 @@ def calibrate_model(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return StoredTable(spark, f"{location}/{name}").replace(rows).read()
 
+    def prepare(wave: DataFrame) -> PreparedInputs:
+        return prepare_slices(model, with_keys(simulated, wave.select("path")))
+
     store("truths", by_replicate(true_parameters(with_replicates(products, replicates), simulator, sampling.seed)))
     simulated = store("inputs", simulate_inputs(slices, products, simulator, replicates, sampling.seed))
-    groups = checkpoint(simulated.groupBy("path").agg(F.bit_xor(F.xxhash64(*simulated.columns)).alias("digest")))
-    fit = fit_into_table(
-        groups, lambda wave: prepare_slices(model, with_keys(simulated, wave.select("path"))), location, model, sampling
-    )
+    digest = F.xxhash64(F.bit_xor(F.xxhash64(*simulated.columns)), F.lit(content_digest(simulator)))
+    groups = checkpoint(simulated.groupBy("path").agg(digest.alias("digest")))
+    count = partial(count_below_truths, simulator=simulator, seed=sampling.seed)
+    fit = fit_into_table(groups, prepare, location, model, sampling, condense=count)
 
     outcomes = groups.select("path").join(group_outcomes(fit).select("path", "status", "error"), "path", "left")
     faults = union_all([by_replicate(outcomes), unfit]).fillna({"status": "bad_input"}).where("status != 'fitted'")

@@ -7,7 +7,10 @@ import pytest
 
 from panelfit.models import HierarchicalGrowth, LinearGrowth
 from panelfit.models.external import example_program
+from panelfit.operators.fitting import fit_groups
+from panelfit.operators.tiles import single_draws
 from panelfit.plans.calibrate import calibrate_model
+from panelfit.plans.stored_fits import prepare_slices, stored_draws
 from panelfit.queries.fitting import calibrate_by_simulation
 from panelfit.settings import Sampling
 from panelfit.sources.stored_tables import StoredTable
@@ -61,3 +64,15 @@ def test_a_program_is_calibrated_on_files_and_cut_inputs_are_simulated_alike(spa
 def test_a_model_without_a_simulator_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="simulator"):
         calibrate_model(as_inputs(spark, {}), str(tmp_path), HierarchicalGrowth(), SHORT, 1)
+
+
+def test_truths_are_ranked_among_all_draws_although_none_is_stored(spark, tmp_path):
+    inputs = as_inputs(spark, {"A/1.R": growth_input([9, 6]), "A/blocks.R": growth_input([2] * 70)})
+    ranked = calibrate_model(inputs, str(tmp_path), MODEL, SHORT, replicates=1).collect()
+    assert stored_draws(spark, str(tmp_path)).read().where("values IS NOT NULL").isEmpty()
+
+    prepared = prepare_slices(MODEL, StoredTable(spark, f"{tmp_path}/inputs").read())
+    draws = single_draws(fit_groups(prepared, prepared.inputs, SHORT).draws).toPandas().groupby(["path", "name"]).value
+    assert len(ranked) == 3 + 71
+    for row in ranked:
+        assert row.share_below == (draws.get_group((f"1/{row.path}", row.name)) < row.truth).mean()
