@@ -1,5 +1,7 @@
 """From raw chains to result files to summaries, on files that can be checked by hand."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,10 +9,14 @@ import pytest
 from panelfit.operators.chains import ChainFiles
 from panelfit.operators.correlations import strongest_correlations
 from panelfit.operators.draws import DrawFiles
+from panelfit.operators.parsed_results import ParsedResults
+from panelfit.operators.summaries import summarize_columns
 from panelfit.plans import imports, summarize
 from panelfit.plans.combine import combine_chain_files
 from panelfit.queries.results_sql import STRONGEST_CORRELATIONS
+from panelfit.session import shared_folder
 from panelfit.sources import text_files
+from panelfit.sources.folders import Folder
 from panelfit.sources.stored_tables import StoredTable
 from panelfit.sources.study_files import read_input_files, read_result_files
 from panelfit.sources.tables import archived_results
@@ -149,3 +155,31 @@ def test_a_column_that_is_constant_only_on_the_shared_draws_is_left_out(spark, t
     lines += [f"0,{i}e7,," for i in range(1, 6)]
     found = strongest_correlations(DrawFiles(as_lines(spark, {"x.csv": "\n".join(lines)})), 10, tile_draws=tile_draws)
     assert found.collect() == [("x.csv", "brand_b", "brand_c", 1, 3, -1.0)]
+
+
+def test_summarizing_makes_no_working_copy_of_the_results(spark, tmp_path):
+    draws = np.random.default_rng(0).normal(size=(20_000, 4))
+    text = HEADER + "".join(",".join(map(repr, row)) + "\n" for row in draws.tolist())
+    study = write_tree(tmp_path / "study", {"A/7.R": INPUT, "A/7.csv": text})
+    shared = Path(Folder(shared_folder(spark)).mounted_path())
+    before = set(shared.rglob("part-*"))
+    rows = summarize.summarize_results(spark, study, f"{tmp_path}/out")
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before if file.exists()) < len(text) / 10
+    assert rows.where("level = 'brand'").first().low == pytest.approx(np.quantile(draws[:, 1], 0.1))
+
+
+def test_results_parsed_in_chunks_have_the_summaries_of_their_lines(spark, tmp_path, either_limits):
+    # Made up for the test, and deliberately faulty.
+    odd = ["+1", "2.", ".5", " 3\r", "\v4", "1e999", "1e-999", "inf", "NaN", "0x1p3", "1d", "1_0", "", "٣", "-7E+1"]
+    texts = {
+        "long.csv": "# model\n1,2\n" + HEADER + 9 * "".join(f"0,{field},1\n" for field in odd) + "lp__,brand_x\n",
+        "short.csv": "lp__,a,b,a,c\n" + "".join(f"0,{field}\n" for field in odd) + "\nlost,9\né,1,2,3,,5",
+        "headless.csv": "1,2\n",
+        "no_draws.csv": HEADER,
+        "blank.csv": "\n",
+        "empty.csv": "",
+    }
+    files = text_files.list_files(spark, folder := write_tree(tmp_path, texts))
+    both = ParsedResults(text_files.read_line_chunks(files, folder)), DrawFiles(text_files.read_lines(files, folder))
+    assert_same_rows(*(results.files.select("path", "header", "n_draws").collect() for results in both))
+    assert_same_rows(*(summarize_columns(results, results.columns()).collect() for results in both))
