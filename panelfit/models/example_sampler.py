@@ -2,10 +2,12 @@
 
 It takes the command line and writes the output of a compiled model. The model is that of
 ``LinearGrowth``, explored by Gibbs sampling from a random start, so its chains need their warm-up and
-are autocorrelated as those of a real sampler are.
+are autocorrelated as those of a real sampler are. With ``num_chains`` it runs that many, from ``id`` on, and puts
+each one's number into the name of its output.
 """
 
 import math
+import operator
 import random
 import re
 import sys
@@ -29,8 +31,33 @@ def read_vector(text, name):
     return [int(element) if element.strip().isdigit() else float(element) for element in (vector or bare).split(",")]
 
 
+def standard_normals(seed):
+    """Endless standard normal numbers, by the Box-Muller transform."""
+    uniform = random.Random(seed).random
+    while True:
+        angle, radius = uniform() * math.tau, math.sqrt(-2.0 * math.log(1.0 - uniform()))
+        yield math.cos(angle) * radius
+        yield math.sin(angle) * radius
+
+
+def run_chain(sums, xx, xy, steps, seed, output):
+    started, shocks = time.monotonic(), standard_normals(seed)
+    products, ages, growth_sd = [(n, x, y, n**-0.5) for n, x, y in sums], [x for _, x, _ in sums], xx**-0.5
+    growth, line = next(shocks), ",".join(["%.9g"] * (2 + len(sums))) + "\n"
+    print("lp__", "brand_growth", *(f"upc_level.{i + 1}" for i in range(len(sums))), sep=",", file=output)
+    for step in steps:
+        levels = [(y - growth * x) / n + next(shocks) * sd for n, x, y, sd in products]
+        pull = xy - sum(map(operator.mul, levels, ages))
+        growth = pull / xx + next(shocks) * growth_sd
+        if step >= 0:
+            density = growth * (pull - growth * xx / 2)
+            density += sum([a * (y - a * n / 2) for a, (n, _, y) in zip(levels, sums)])
+            output.write(line % (density, growth, *levels))
+    print(f"# Elapsed Time: {time.monotonic() - started:.3f} seconds", file=output)
+
+
 def main():
-    started, arguments = time.monotonic(), read_arguments(sys.argv)
+    arguments = read_arguments(sys.argv)
     with open(arguments["data"], encoding="utf-8") as data:
         text = data.read()
 
@@ -42,19 +69,12 @@ def main():
         xx, xy = xx + x * x, xy + x * y
     sums = list(products.values())
 
-    normal = random.Random(int(arguments["seed"]) << 32 | int(arguments["id"])).gauss
-    growth = normal(0, 1)
-    with open(arguments["output"], "w", encoding="utf-8") as output:
-        print("lp__", "brand_growth", *(f"upc_level.{i + 1}" for i in range(len(sums))), sep=",", file=output)
-        for step in range(-int(arguments["num_warmup"]), int(arguments["num_samples"])):
-            levels = [normal((y - growth * x) / n, n**-0.5) for n, x, y in sums]
-            pull = xy - sum(level * x for level, (_, x, _) in zip(levels, sums))
-            growth = normal(pull / xx, xx**-0.5)
-            if step >= 0:
-                density = growth * (pull - growth * xx / 2)
-                density += sum(a * (y - a * n / 2) for a, (n, _, y) in zip(levels, sums))
-                output.write(",".join([f"{value:.9g}" for value in (density, growth, *levels)]) + "\n")
-        print(f"# Elapsed Time: {time.monotonic() - started:.3f} seconds", file=output)
+    first, n_chains = int(arguments["id"]), int(arguments.get("num_chains", 1))
+    steps = range(-int(arguments["num_warmup"]), int(arguments["num_samples"]))
+    for chain in range(first, first + n_chains):
+        name = arguments["output"] if n_chains == 1 else f"{arguments['output'].removesuffix('.csv')}_{chain}.csv"
+        with open(name, "w", encoding="utf-8") as output:
+            run_chain(sums, xx, xy, steps, int(arguments["seed"]) << 32 | chain, output)
 
 
 if __name__ == "__main__":

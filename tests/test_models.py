@@ -219,3 +219,24 @@ def test_the_standard_program_runs_account_for_every_input(spark, odd_dir):
     assert {(row.path, row.status) for row in grown} == statuses
     for row in (row for row in grown if row.path in inputs):
         assert row.converged and row.max_rhat < 1.05 and row.n_draws == 8 * row.num_samples == 500 * 2**row.n_fits
+
+
+def test_small_inputs_take_one_process_for_the_draws_that_their_chains_give_alone(spark, tmp_path):
+    *command, source = example_program().command
+    counted = replace(example_program(), command=[*command, f"open('{tmp_path}/starts', 'a').write('.')\n{source}"])
+    inputs = {"A/large.R": growth_input([900]), **{f"A/{seed}.R": growth_input([4, 3], seed=seed) for seed in range(3)}}
+    together = fit(spark, counted, inputs, SHORT)
+    assert len((tmp_path / "starts").read_text()) == SHORT.chains + 3
+    assert {row.path for row in together.draws.where("NOT pooled").collect()} == {"A/large.R"}
+    assert together.log.where("exit_code = 0 AND seconds > 0").count() == 4 * SHORT.chains
+    alone = fit(spark, replace(counted, multi_chain=False), inputs, SHORT)
+    assert sorted(single_draws(together.draws).collect()) == sorted(single_draws(alone.draws).collect())
+
+
+def test_chains_whose_shared_process_fails_get_outcomes_of_their_own(spark):
+    script = "import sys; {'num_chains=2', 'id=2'} & set(sys.argv) and sys.exit(3); "
+    script += "open(sys.argv[-1][5:], 'w').write('lp__\\n0')"
+    model = ProgramModel([PYTHON, "-c", script], multi_chain=True)
+    inputs = {"A/large.R": growth_input([900]), "A/small.R": growth_input([3])}
+    reports = fit(spark, model, inputs, replace(SHORT, max_attempts=1)).log.select("input_path", "chain", "exit_code")
+    assert set(reports.collect()) == {(path, *outcome) for path in inputs for outcome in ((1, 0), (2, 3))}
