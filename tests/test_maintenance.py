@@ -11,6 +11,7 @@ from panelfit.operators import rescreening
 from panelfit.operators.categories import regroup
 from panelfit.operators.screening import screen
 from panelfit.operators.screening_reports import funnel_of
+from panelfit.plans import maintenance
 from panelfit.plans.maintenance import StoredVerdicts, apply_delivery, store_panel
 from panelfit.queries import preparation, preparation_sql
 from panelfit.settings import Screening
@@ -135,3 +136,21 @@ def test_the_weekly_history_is_the_difference_between_whole_screenings(spark, da
                 expected.append((monday, *product, status, *extent))
     assert len({row[4] for row in expected}) > 1
     assert_same_rows(preparation.maintain_screened_panel(spark, data_dir).collect(), expected)
+
+
+def test_a_delivery_decides_only_its_own_changes_and_merges_only_those_of_its_products(spark, panel, monkeypatch):
+    def watch(name):
+        calls, step = [], getattr(maintenance, name)
+
+        def watched(stored, changes):
+            calls.append({row.obs_id for row in changes.collect()})
+            return step(stored, changes)
+
+        monkeypatch.setattr(maintenance, name, watched)
+        return calls
+
+    decided, merged = watch("decide_changes"), watch("apply_changes")
+    deliver(spark, panel, 1, (1, 13, 5, 1, 3), (2, 31, 5))
+    verdicts = deliver(spark, panel, 2, (3, 36, 5, 3, 6))
+    assert decided == [{13, 31}, {36}] and merged == [{13, 31}, {31, 36}]
+    assert history(verdicts)[-2:] == [(1, 3, "left", None), (2, 3, "entered", 50.0)]
