@@ -10,8 +10,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from panelfit.models import FunctionModel, HierarchicalGrowth, LinearGrowth, ProgramModel
+from panelfit.models import FunctionModel, HierarchicalGrowth, LinearGrowth, ProgramModel, hierarchical
 from panelfit.models.external import PYTHON, example_program
+from panelfit.models.product_sums import BLOCK_PRODUCTS
 from panelfit.operators import solver
 from panelfit.operators.fitting import fit_groups, fit_until_converged
 from panelfit.operators.tiles import single_draws, summarize_draws
@@ -79,6 +80,22 @@ def test_a_grid_that_runs_out_of_quick_zooms_still_gives_the_posterior(spark, mo
     assert_close_to(hierarchical_posterior, fit(spark, HierarchicalGrowth(), inputs).draws, inputs)
 
 
+def test_only_brands_of_several_blocks_carry_their_grids_and_the_draws_stay_the_same(spark, monkeypatch):
+    sizes = {"A/one.R": 1, "A/full.R": BLOCK_PRODUCTS, "A/more.R": BLOCK_PRODUCTS + 1}
+    inputs = as_inputs(spark, {path: growth_input([4] * size) for path, size in sizes.items()})
+
+    def carriers_and_draws():
+        prepared = prepare_files(HierarchicalGrowth(), inputs)
+        draws = single_draws(fit_groups(prepared, prepared.inputs, SHORT).draws).collect()
+        carriers = {row.path for row in prepared.work.where("totals IS NOT NULL").collect()}
+        return carriers, {row[:-1]: row.value for row in draws}
+
+    carriers, draws = carriers_and_draws()
+    assert carriers == {"A/more.R"} and len(draws) == 20 * sum(4 + 2 * size for size in sizes.values())
+    monkeypatch.setattr(hierarchical, "BLOCK_PRODUCTS", 0)
+    assert carriers_and_draws() == (set(sizes), pytest.approx(draws, rel=1e-11))
+
+
 def test_summaries_made_in_the_task_equal_those_of_the_gathered_draws(spark):
     tiles = fit(spark, LinearGrowth(), INPUTS, SHORT).draws
     assert tiles.where("NOT pooled").isEmpty()
