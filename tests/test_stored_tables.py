@@ -39,6 +39,14 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, rows):
     assert_same_rows(table.read(through=0).collect(), first)
 
 
+def test_reading_rows_as_wide_changes_none(spark, tmp_path, rows, either_limits):
+    table = Batches(spark, str(tmp_path / "with space"), ["name"])
+    for batch, names in enumerate((range(60), range(20, 70), [], range(10, 30))):
+        table.write(rows(*2 * [(str(name), None, batch) for name in names]))
+        assert_same_rows(table.read(wide=True).collect(), table.read().collect())
+    assert_same_rows(table.read(through=1, wide=True).collect(), table.read(through=1).collect())
+
+
 @pytest.mark.parametrize("key", [[], ["name"]])
 def test_compaction_changes_no_row_and_spares_readers_the_earlier_batches(spark, tmp_path, rows, key):
     table = Batches(spark, str(tmp_path), key)
