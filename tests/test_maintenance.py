@@ -14,10 +14,11 @@ from panelfit.operators.screening_reports import funnel_of
 from panelfit.plans import maintenance
 from panelfit.plans.maintenance import StoredVerdicts, apply_delivery, store_panel
 from panelfit.queries import preparation, preparation_sql
+from panelfit.session import checkpoint
 from panelfit.settings import Screening
 from panelfit.sources.batches import Batches
 from panelfit.streaming.runner import FEED_SCHEMA
-from tests.builders import level_sales, loaded, make_sales
+from tests.builders import count_reads, level_sales, loaded, make_sales
 from tests.compare import assert_same_rows, run_sql
 
 SCREENING = Screening(["A", "B"], min_periods=2, min_brand_dollars_in_period=45)
@@ -154,3 +155,38 @@ def test_a_delivery_decides_only_its_own_changes_and_merges_only_those_of_its_pr
     verdicts = deliver(spark, panel, 2, (3, 36, 5, 3, 6))
     assert decided == [{13, 31}, {36}] and merged == [{13, 31}, {31, 36}]
     assert history(verdicts)[-2:] == [(1, 3, "left", None), (2, 3, "entered", 50.0)]
+
+
+def test_a_delivery_screens_its_products_in_one_pass_over_their_sales(spark, panel, monkeypatch):
+    counters, apply_changes = [], maintenance.apply_changes
+
+    def counted(stored, decided):
+        rows, reads = count_reads(apply_changes(stored, decided))
+        counters.append(reads)
+        return rows
+
+    monkeypatch.setattr(maintenance, "apply_changes", counted)
+    assert history(deliver(spark, panel, 1, (1, 36, 5, 3, 6))) == [(1, 3, "changed", 60.0)]
+    assert [reads.value for reads in counters] == [12]
+
+
+def test_naming_the_touched_products_changes_no_verdict(spark, either_limits):
+    """Product 1 stays, 2 loses all rows, 3 all passing ones, 4 is listed twice, 5 is new, 6 never sells, 7 swells."""
+    products = [(upc, 1, "A") for upc in (1, 2, 3, 4, 4, 5, 6, 7, None)]
+
+    def sales_of(rows):
+        rows = [dict(zip(("obs_id", "upc_id", "t", "dollars"), row)) for row in rows]
+        return make_sales(spark, rows, products, [(1, None)])
+
+    before = [(10 * upc + t, upc, t, 10.0) for upc in (1, 2, 3, 4, 7) for t in (1, 2)]
+    after = [row for row in before if row[1] in (1, 4, 7)] + [(100 + i, 7, i // 3, 10.0) for i in range(20)]
+    after += [(31, 3, None, 10.0), (32, 3, 2, math.nan), (33, 3, 3, None), (42, 4, 2, 10.0), (40, 4, 0, -1.0)]
+    after += [(51, 5, 1, 10.0), (52, 5, 2, 0.0), (53, 5, 2, 10.0), (81, 8, 1, 10.0), (91, None, 1, 10.0)]
+    stored = checkpoint(rescreening.rescreen_products(sales_of(before), SCREENING, [], None))
+    among = spark.range(1, 9).selectExpr("id AS upc_id", "if(id = 7, 20L, 3L) AS n_changes")
+    expected = rescreening.rescreen_products(sales_of(after), SCREENING, [], stored)
+    found = rescreening.rescreen_products(sales_of(after), SCREENING, [], stored, among)
+    assert sorted(found.dtypes) == sorted(expected.dtypes)
+    rows = found.select(*expected.columns).collect()
+    assert sorted(row.upc_id for row in rows) == [2, 3, 4, 4, 5, 7]
+    assert_same_rows(rows, expected.collect())
