refresh_changed_inputs: take the changed products from the merged feed

Symptom: After merging a feed, the refresh read all observations once more only to learn which products had changed.
Evidence: The 268,722 observations were scanned 5 times, 1,343,610 of the 1,451,385 rows read, although the merge had already named every product it touched.
Fix: refresh_inputs optionally takes those products and screens them in one pass. Without them it still finds changes to any table or setting by digest. All groups are still compared with the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1662 -> 1193 s, shuffle 2.78 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.06 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 7704 -> 4631 s, shuffle 17.36 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 37.94 -> 37.07 GB, longest task 77 -> 18 s, peak JVM execution memory of a task 406 -> 406 MB; with hot keys, at 1 GB of input CPU 1022 -> 963 s, shuffle 1.40 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.22 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.operators import categories, quality, screening_reports
-from panelfit.operators.feed import merge_feed, weekly_deliveries
+from panelfit.operators.feed import merge_feed, touched_products, weekly_deliveries
 from panelfit.operators.model_inputs import whole_inputs
 from panelfit.operators.panel import GROUP, OBSERVATION_COLUMNS, is_valid
 from panelfit.operators.runs import list_runs
@@ -56,8 +56,9 @@ def refresh_changed_inputs(spark: SparkSession, data_dir: str, settings: ReportS
     sales, renames = read_sales(spark, data_dir), settings.renames_for(spark, data_dir)
     study = new_folder(spark, "study")
     prepare.store_inputs(prepare.study_series(sales, settings.screening, renames, study), study)
-    merged, _ = merge_feed(sales.observations, read_table(spark, data_dir, "obs_feed"))
-    return prepare.refresh_inputs(sales.with_observations(merged), settings.screening, renames, study)
+    merged, decided = merge_feed(sales.observations, read_table(spark, data_dir, "obs_feed"))
+    touched = touched_products(decided)
+    return prepare.refresh_inputs(sales.with_observations(merged), settings.screening, renames, study, touched)
 
 
 def maintain_screened_panel(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD) -> DataFrame:
